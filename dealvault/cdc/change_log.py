@@ -9,9 +9,9 @@ from dealvault.cdc.messages import decode
 from dealvault.functions.times import instant, to_epoch_millis
 from dealvault.operators.joins import lookup
 from dealvault.operators.sequences import along, position
-from dealvault.schemas import BUSINESS, LOG_ORDER, MESSAGE_ID, MESSAGE_TYPES, OPERATIONS, PRODUCT_ID, ddl
+from dealvault.schemas import BUSINESS, LOG_ORDER, MESSAGE_ID, OPERATIONS, PRODUCT_ID
 from dealvault.session import job_folder
-from dealvault.sources.inputs import read_input
+from dealvault.sources.inputs import read_input, stream_files
 from dealvault.sources.tables import Layout, Table
 
 TOPIC_PARTITIONS = 3
@@ -64,9 +64,9 @@ class Topic:
         self.publish(due)
 
     def stream(self) -> DataFrame:
-        """The messages as a stream. A retried batch may land twice, as on any topic."""
-        reader = self.table.spark.readStream.schema(ddl(MESSAGE_TYPES))
-        return reader.parquet(f"{self.table.path}/load=*")
+        """The messages published so far, as a stream."""
+        loads = ",".join(folder.rpartition("/")[2] for folder in self.table.folders)
+        return stream_files(self.table.spark, f"{self.table.path}/{{{loads}}}", "cdc_messages")
 
 
 def number_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -62,12 +62,6 @@ def rejects(decoded: DataFrame) -> DataFrame:
     )
 
 
-def first_of_each_fingerprint(decoded: DataFrame, known: Table) -> DataFrame:
-    """The first upsert to arrive of each fingerprint that the table ``known`` does not hold."""
-    firsts = first_by(decoded.where(has_status(UPSERT)), FINGERPRINT, ARRIVAL_ORDER)
-    return absent_from(firsts, known, FINGERPRINT)
-
-
 def cdc_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's status and, for upserts and deletes, its shape, op, product and change time."""
     details = ["shape", "op", PRODUCT_ID, "change_time"]

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampNTZType
 
 from dealvault.operators.columns import with_evaluated
-from dealvault.session import materialize_counted
+from dealvault.session import Tally, materialize, materialize_counted
 from dealvault.sources.tables import Table
 
-# Key columns are broadcast up to this many counted rows, and shuffled beyond.
+# Keys of fixed width are broadcast up to this many counted rows, and shuffled beyond.
 BROADCAST_ROWS = 500_000
 
 
@@ -28,12 +29,23 @@ def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns.
 
-    The few keys of a micro-batch are broadcast, so a large table is scanned but not shuffled.
+    The few keys of a micro-batch are broadcast, so a large table is not shuffled, and their range
+    goes into the scan, which then skips the row groups of older offsets and load dates.
     """
+    kinds = dict(keys.dtypes)
+    tally = Tally(**{name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in kinds})
+    keys = materialize(tally.watch(keys.distinct()))
+    if not tally.rows:
+        return rows.limit(0)
+    for name, kind in kinds.items():
+        rows = rows.where(F.col(name).between(*(F.lit(end).cast(kind) for end in tally[name])))
+    return _filter_by(rows, keys, tally.rows, "left_semi")
+
+
+def without_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with no row of ``keys`` in all of its columns."""
     keys, count = materialize_counted(keys.distinct())
-    if count <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
-    return lookup(rows, keys, keys.columns, "left_semi")
+    return _filter_by(rows, keys, count, "left_anti") if count else rows
 
 
 def absent_from(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
@@ -42,11 +54,9 @@ def absent_from(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame
     if not stored_rows:
         return rows
     stored = table.read().select(*keys)
-    if stored_rows > BROADCAST_ROWS:
-        stored, stored_rows = materialize_counted(with_keys_in(stored, rows.select(*keys)).distinct())
-    if stored_rows > BROADCAST_ROWS:
-        return lookup(rows, stored, keys, "left_anti")
-    return rows.join(F.broadcast(stored), list(keys), "left_anti").select(*rows.columns)
+    if stored_rows <= BROADCAST_ROWS:
+        return _filter_by(rows, stored, stored_rows, "left_anti")
+    return without_keys_in(rows, with_keys_in(stored, rows.select(*keys)))
 
 
 def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -55,3 +65,10 @@ def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(found) > limit:
         raise ValueError(f"there are more than {limit} {what}")
     return found
+
+
+def _filter_by(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
+    fixed_width = all(isinstance(key.dataType, (NumericType, TimestampNTZType)) for key in keys.schema)
+    if fixed_width and key_count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), keys.columns, how).select(*rows.columns)
+    return lookup(rows, keys, keys.columns, how)

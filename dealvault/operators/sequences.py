@@ -52,12 +52,12 @@ def running_sum(value: Column) -> Step:
 
 def greatest_before(value: Column) -> Step:
     """The greatest value among the earlier rows, null if there is none."""
-    return Step(
-        local=lambda window: F.max(value).over(_before(window)),
-        summary=lambda order: F.max(value),
-        carry=lambda summary, window: F.max(summary).over(_before(window)),
-        finish=F.greatest,
-    )
+    return _extreme_before(value, F.max, F.greatest)
+
+
+def least_before(value: Column) -> Step:
+    """The least value among the earlier rows, null if there is none."""
+    return _extreme_before(value, F.min, F.least)
 
 
 def previous(*columns: str) -> Step:
@@ -143,6 +143,15 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _extreme_before(value: Column, extreme: Callable, of_two: Callable) -> Step:
+    return Step(
+        local=lambda window: extreme(value).over(_before(window)),
+        summary=lambda order: extreme(value),
+        carry=lambda summary, window: extreme(summary).over(_before(window)),
+        finish=of_two,
+    )
+
+
 def _neighbour(value: Column, shift: Callable, edge: Callable) -> Step:
     return Step(
         local=lambda window: shift(value).over(window),

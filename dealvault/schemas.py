@@ -47,6 +47,9 @@ INITIAL_LOAD = "initial_load"
 CHANGE_FEED = "cdc_kafka"
 CHANGE_FEED_DELETE = "cdc_kafka_delete"
 
+# Ledgers count deletes, which pass no deal rules, under this name.
+NO_DEAL = "unknown"
+
 # The type of a sum of amounts.
 AMOUNT_TOTAL = "decimal(28,2)"
 

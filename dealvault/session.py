@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
+import pyarrow
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dealvault.schemas import ddl
+
 Result = TypeVar("Result")
 
 # No result depends on these settings; they save time and disk space.
@@ -52,18 +55,23 @@ def job_folder(spark: SparkSession, location: str | None) -> str:
     return location or f"{shared_folder(spark)}/job-{uuid.uuid4().hex}"
 
 
-class RowCounter:
-    """Counts rows while they pass into a write, which saves reading them a second time."""
+class Tally:
+    """Aggregates over rows, taken while they pass into a write, which saves reading them again."""
 
-    def __init__(self) -> None:
+    def __init__(self, **aggregates: Column):
+        self._aggregates = {"rows": F.count("*"), **aggregates}
         self._observation = Observation()
 
     def watch(self, rows: DataFrame) -> DataFrame:
-        return rows.observe(self._observation, F.expr("count(*) AS rows"))
+        return rows.observe(self._observation, *(value.alias(name) for name, value in self._aggregates.items()))
+
+    def __getitem__(self, name: str) -> Any:
+        # Spark reports nothing for a part of the plan that turned out to be empty.
+        return self._observation.get.get(name)
 
     @property
-    def total(self) -> int:
-        return self._observation.get.get("rows", 0)
+    def rows(self) -> int:
+        return self["rows"] or 0
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -74,8 +82,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, along with the number of rows."""
-    counter = RowCounter()
-    return materialize(counter.watch(rows)), counter.total
+    tally = Tally()
+    return materialize(tally.watch(rows)), tally.rows
+
+
+def local_rows(spark: SparkSession, rows: Sequence[tuple], types: dict[str, str]) -> DataFrame:
+    """A few rows, such as the lines of a report, as a DataFrame that needs no Python worker."""
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(types)}
+    return spark.createDataFrame(pyarrow.table(columns), ddl(types))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

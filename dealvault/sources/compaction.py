@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealvault.schemas import AMOUNT_TOTAL
 from dealvault.session import materialize
 from dealvault.sources.tables import Table
 
@@ -41,3 +42,18 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
         raise RuntimeError(f"compacting {table.path} gave {load.row_count} rows instead of {row_count}")
     load.commit()
     return True
+
+
+def compact_deals(table: Table) -> DataFrame:
+    """``compact`` a table of staged rows; gives control totals and numbers of files per deal."""
+    before = with_file(table.read()).groupBy("deal_name").agg(F.count_distinct("file").alias("files_before"))
+    compact(table)
+    rows = table.read()
+    after = with_file(rows).groupBy("deal_name").agg(F.count_distinct("file").alias("files_after"))
+    totals = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"), F.sum("revenue").alias("revenue_total"))
+    totals = totals.groupBy("deal_name").agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        F.sum("revenue_total").cast(AMOUNT_TOTAL).alias("revenue_total"),
+    )
+    return totals.join(before, "deal_name").join(after, "deal_name")

@@ -17,16 +17,22 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table as a stream of the files that land in it.
+    """One input table as a stream of the files that land in it."""
+    # The file source takes a folder or a pattern; braces make a pattern of a single file's name.
+    return stream_files(spark, f"{data_dir}/{{{table}.parquet}}", table)
+
+
+def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The files in ``path`` as a stream with the schema of an input table.
 
     The session setting ``spark.dealvault.maxFilesPerBatch`` bounds a micro-batch; without it a
     batch takes all files that wait.
     """
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFileAge", "36500d")
     if files_per_batch := spark.conf.get("spark.dealvault.maxFilesPerBatch", None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a folder or a pattern; braces make a pattern of a single file's name.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    return reader.parquet(path)
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:

@@ -6,7 +6,7 @@ table is rewritten in its merged form.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.operators.joins import with_keys_in
@@ -63,3 +63,14 @@ class UpsertTable(MergingTable):
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("revision", F.lit(self.version + 1))
+
+
+def rolled_up(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
+    """A merge that reduces each named column by its aggregate function and keeps its type."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        kinds = dict(rows.dtypes)
+        reduced = (aggregate(name).cast(kinds[name]).alias(name) for name, aggregate in aggregates.items())
+        return rows.groupBy(*keys).agg(*reduced)
+
+    return merge

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.schemas import PRODUCT_ID, ddl
-from dealvault.session import RowCounter
+from dealvault.session import Tally
 from dealvault.sources.files import TextFolder
 from dealvault.sources.inputs import require_columns
 
@@ -166,9 +166,9 @@ class Table:
         rows = self.layout.with_partition(rows)
         if partition and self.layout.rebalance:
             rows = rows.hint("rebalance", *partition)
-        counter = RowCounter()
-        rows = counter.watch(rows)
+        tally = Tally()
+        rows = tally.watch(rows)
         if partition or order:
             rows = rows.sortWithinPartitions(*partition, *order)
         rows.write.partitionBy(*partition).parquet(folder)
-        return counter.total
+        return tally.rows

@@ -68,6 +68,19 @@ def last_staged(staged: DataFrame, keys: Sequence[str], **totals: Column) -> Dat
     return last_by(with_hashes(staged, "product_hash_diff"), keys, STAGING_ORDER, **totals)
 
 
+def newest_attributes(staged: DataFrame, *attributes: str, per: Sequence[str] = ()) -> DataFrame:
+    """These attributes of each product's last staged row, under whatever deal.
+
+    Rows that tie in product_hash_diff agree in the hashed columns, and a column cannot decide
+    about those before it in content order. So only the columns that matter are read.
+    """
+    hashed = HASHED_COLUMNS["product_hash_diff"]
+    reach = max((BUSINESS.index(name) for name in attributes if name not in hashed), default=0)
+    order = ["load_date", "product_hash_diff", *BUSINESS[1 : reach + 1]]
+    rows = with_hashes(staged, "product_hash_diff").select(PRODUCT_ID, *per, *dict.fromkeys([*order, *attributes]))
+    return last_by(rows, [PRODUCT_ID, *per], order).select(PRODUCT_ID, *per, *attributes)
+
+
 def final_figures(staged: DataFrame) -> DataFrame:
     """The revenue and quantity last staged for each product, deal and sales month.
 

@@ -58,6 +58,14 @@ class Warehouse:
         log.info("vault rows added: %s", {model.name: load.row_count for model, load in committed.items()})
         return committed
 
+    def build(self, staged: DataFrame) -> None:
+        """``extend`` all tables, and replace the history whole."""
+        if self.tables[SAT_PRODUCT].exists:
+            self.extend(staged)
+            self.rebuild_history()
+        else:
+            self.refresh(staged)
+
     def catch_up(self) -> None:
         """``refresh`` from the loads that staging has gained since the last complete catch-up."""
         done, latest = self.history.progress.get("staging_version", 0), self.staging.version
