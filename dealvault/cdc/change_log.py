@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dealvault.cdc.messages import decode
 from dealvault.functions.times import instant, to_epoch_millis
+from dealvault.operators.columns import spread
 from dealvault.operators.joins import lookup
 from dealvault.operators.sequences import along, position
 from dealvault.schemas import BUSINESS, LOG_ORDER, MESSAGE_ID, OPERATIONS, PRODUCT_ID
@@ -95,7 +96,7 @@ def change_log_publish(spark: SparkSession, data_dir: str, location: str | None
     for number in range(1, polls if first else 1):
         topic.poll(log, until=first + (last - first) * number / polls)
     topic.poll(log)
-    return published_changes(topic.table.read())
+    return published_changes(spread(topic.table.read()))
 
 
 def change_log_poll_batches(spark: SparkSession, data_dir: str, poll_rows: int = POLL_ROWS) -> DataFrame:

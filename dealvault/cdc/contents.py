@@ -14,12 +14,10 @@ from dealvault.cdc.messages import (
     has_status,
     open_messages,
     read_decoded,
-    record_fields,
-    typed_field,
+    read_messages,
 )
-from dealvault.operators.columns import with_evaluated
+from dealvault.operators.columns import with_evaluated_apart
 from dealvault.schemas import BUSINESS, FINGERPRINT, MESSAGE_ID, PRODUCT_ID
-from dealvault.sources.inputs import read_input
 
 
 def cdc_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,29 +47,28 @@ def cdc_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of the fields that each update changed, from its before and after images."""
-    decoded = decode(read_input(spark, data_dir, "cdc_messages"), F.col("body.before"))
-    updates = decoded.where(has_status(UPSERT) & (F.col("op") == "u"))
-    updates = with_evaluated(updates, old=record_fields(F.col("before"))).where(F.col("old").isNotNull())
-    images = each_once(updates, *BUSINESS, *(typed_field("old", name).alias(f"old_{name}") for name in BUSINESS))
+    decoded = decode(read_messages(spark, data_dir), before_image=True)
+    updates = with_evaluated_apart(decoded.where(has_status(UPSERT) & (F.col("op") == "u")), old=F.col("before"))
 
     def comparison(name: str) -> Column:
-        old, new = F.col(f"old_{name}"), F.col(name)
+        old, new = F.col(f"old.{name}"), F.col(name)
         differs = ~old.eqNullSafe(new)
         if name == "product_rating":
             old, new = old.try_cast("decimal(38,2)"), new.try_cast("decimal(38,2)")
         texts = old.cast("string").alias("old_value"), new.cast("string").alias("new_value")
         return F.when(differs, F.struct(F.lit(name).alias("field_name"), *texts))
 
-    changed = F.array_compact(F.array(*map(comparison, BUSINESS)))
-    return images.select(*MESSAGE_ID, PRODUCT_ID, F.inline(changed)).select(
-        *MESSAGE_ID, "field_name", PRODUCT_ID, "old_value", "new_value"
-    )
+    compared = with_evaluated_apart(updates.where(F.col("old").isNotNull()), fields=F.array(*map(comparison, BUSINESS)))
+    changes = compared.select(*MESSAGE_ID, PRODUCT_ID, F.inline("fields"))
+    columns = [*MESSAGE_ID, "field_name", PRODUCT_ID, "old_value", "new_value"]
+    return changes.where(F.col("field_name").isNotNull()).select(*columns).distinct()
 
 
 def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the change records really carry, and since when."""
-    opened = open_messages(read_input(spark, data_dir, "cdc_messages").distinct())
-    fields = F.explode(F.try_variant_get("record", "$", "map<string, variant>")).alias("field_name", "value")
+    opened = open_messages(read_messages(spark, data_dir).distinct())
+    record = F.try_variant_get(F.try_parse_json("msg_value"), F.col("path"), "map<string, variant>")
+    fields = F.explode(record).alias("field_name", "value")
     kind = F.lower(F.substring_index(F.schema_of_variant("value"), "<", 1))
     json_type = F.when(F.col("kind").isin("string", "boolean", "array", "object"), F.col("kind")).otherwise("number")
     return (

@@ -4,24 +4,27 @@ A message's value is a JSON object. An envelope ``{"op", "before", "after"}`` ca
 ``before`` if it is a delete and in ``after`` otherwise; its op defaults to c. An object with
 ``operation_type`` and none of those three is flat: it is its own record. A JSON null is absent.
 
-The JSON is parsed to a variant, which, unlike ``from_json``, is strict and keeps all digits of a
-decimal number. Everything here is stateless and works on tables and streams alike.
+Each message is parsed once, by ``from_json`` with every field as text. The slower variant parser
+is asked only where that leaves a doubt. Everything here is stateless, for tables and streams alike.
 """
 
+from collections.abc import Collection, Iterable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.functions.text import read_amount, read_float, read_whole_number
 from dealvault.functions.times import from_epoch_millis
-from dealvault.operators.columns import with_evaluated
+from dealvault.operators.columns import spread, with_evaluated, with_evaluated_apart
 from dealvault.schemas import (
     ARRIVAL_ORDER,
     BUSINESS,
     BUSINESS_TYPES,
     DELETE_OPERATION,
+    MESSAGE_ID,
     OPERATIONS,
     PRODUCT_ID,
-    ddl,
 )
 from dealvault.sources.inputs import read_input
 
@@ -32,107 +35,149 @@ REJECTED = ["malformed", "unknown_op", "missing_field", "bad_type"]
 # An upsert needs all of these, a delete only the first.
 REQUIRED = [PRODUCT_ID, "product_name", "category", "price", "revenue", "sale_month"]
 RECORD_TYPES = {**BUSINESS_TYPES, "change_timestamp": "bigint"}
+DELETE_FIELDS = [PRODUCT_ID, "change_timestamp"]
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
 
+def open_messages(messages: DataFrame, before_fields: Collection[str] = DELETE_FIELDS) -> DataFrame:
+    """Add ``op``, ``path``, ``has_before``, and as texts the fields ``record_*`` and ``before_*``.
 
-def open_messages(messages: DataFrame) -> DataFrame:
-    """Add ``body`` and ``record`` as variants, null unless they are objects, ``shape`` and ``op``."""
-    # The parser ignores whatever follows a complete value, so the text is parsed as the first item
-    # of an array whose second item, a hash of the text, proves that the whole text was read.
-    seal = F.xxhash64("msg_value").cast("string")
-    sealed = F.concat(F.lit("["), "msg_value", F.lit(","), seal, F.lit("]"))
-    parsed = with_evaluated(messages, _parsed=F.try_parse_json(sealed))
-    fields = "struct<op: string, operation_type: string, before: variant, after: variant>"
-    whole = F.try_variant_get("_parsed", "$[1]", "string") == seal
-    parsed = with_evaluated(parsed, body=F.when(whole, F.try_variant_get("_parsed", "$[0]", fields)))
-
-    def absent(name: str) -> Column:
-        return F.col(name).isNull() | F.is_variant_null(name)
-
-    flat = F.expr("body.operation_type IS NOT NULL AND body.op IS NULL") & absent("body.before") & absent("body.after")
-    op = F.when(flat, F.col("body.operation_type")).otherwise(F.coalesce("body.op", F.lit("c")))
-    record = (
-        F.when(flat, F.try_variant_get("_parsed", "$[0]", "variant"))
-        .when(F.col("body.op") == DELETE_OPERATION, F.col("body.before"))
-        .otherwise(F.col("body.after"))
+    ``op`` is null unless the value is one JSON object. ``path`` is where in it the record lies.
+    """
+    record, before = (", ".join(f"{name}: string" for name in names) for names in (RECORD_TYPES, before_fields))
+    body = f"struct<op: string, operation_type: string, before: struct<{before}>, after: struct<{record}>, {record}>"
+    # Spark's parsers ignore whatever follows a complete value. So the text is parsed as the first
+    # item of an array, whose second item proves that nothing else stood in between.
+    sealed = """concat('{"sealed":[', msg_value, ',{"op":"end of message"}]}')"""
+    parsed = F.from_json(F.expr(sealed), f"sealed array<{body}>, fault string", STRICT_JSON)
+    # Where the JSON is valid, a fault means that before or after is there but is no object.
+    valid = f"""size(parsed.sealed) = 2 AND get(parsed.sealed, 1).op = 'end of message'
+        AND (parsed.fault IS NULL OR try_parse_json({sealed}) IS NOT NULL)"""
+    flat = """body.operation_type IS NOT NULL AND body.op IS NULL
+        AND body.before IS NULL AND body.after IS NULL AND parsed.fault IS NULL"""
+
+    def by_shape(if_flat: str, if_delete: str, otherwise: str) -> str:
+        cases = f"WHEN {flat} THEN {if_flat} WHEN body.op = '{DELETE_OPERATION}' THEN {if_delete}"
+        return f"CASE {cases} WHEN body IS NOT NULL THEN {otherwise} END"
+
+    def record_in(parent: str, fields: Collection[str] = RECORD_TYPES) -> str:
+        texts = (f"{f'{parent}.{name}' if name in fields else 'NULL'} AS record_{name}" for name in RECORD_TYPES)
+        return f"struct({', '.join(texts)})"
+
+    opened = [
+        by_shape("body.operation_type", "body.op", "coalesce(body.op, 'c')") + " AS op",
+        by_shape("'$'", "'$.before'", "'$.after'") + " AS path",
+        "record.*",
+        "body.before IS NOT NULL AS has_before",
+        *(f"body.before.{name} AS before_{name}" for name in before_fields),
+    ]
+    chosen = by_shape(record_in("body"), record_in("body.before", DELETE_FIELDS), record_in("body.after"))
+    # As in ``with_evaluated``, the generator keeps later filters from parsing the text again.
+    return (
+        messages.withColumn("parsed", parsed)
+        .selectExpr("*", f"if({valid}, parsed.sealed[0], NULL) AS body")
+        .selectExpr("*", f"{chosen} AS record")
+        .selectExpr(*messages.columns, f"inline(array(struct({', '.join(opened)})))")
     )
-    shape = F.when(flat, "flat").otherwise("envelope")
-    return with_evaluated(parsed, shape=shape, op=op, record=record).drop("_parsed")
 
 
-def record_fields(record: Column) -> Column:
-    """A record's known fields as a struct, still untyped; null unless the variant is an object."""
-    fields = {name: "variant" if kind == "bigint" else "string" for name, kind in RECORD_TYPES.items()}
-    return F.try_variant_get(record, "$", f"struct<{ddl(fields)}>")
+def decode(messages: DataFrame, before_image: bool = False) -> DataFrame:
+    """Add ``status``, ``field_name``, ``shape``, ``op``, ``change_time`` and the typed record.
+
+    ``field_name`` is the first field that is missing or unreadable in a message rejected for that.
+    ``change_time`` falls back on the time of arrival. Of an envelope's delete, only the id and the
+    time are read. ``before_image`` adds ``before``, a typed struct, or null if there is no such object.
+    """
+    rows = open_messages(messages, RECORD_TYPES if before_image else DELETE_FIELDS)
+    rows = with_evaluated_apart(rows, **_deciding_fields())
+    rows = with_evaluated(rows, **_verdict())
+    return rows.select(*messages.columns, *_decoded_columns(), *([_before_image()] if before_image else []))
+
+
+def has_status(*statuses: str) -> Column:
+    return F.col("status").isin(*statuses)
+
+
+def each_once(decoded: DataFrame, *columns: Column | str) -> DataFrame:
+    """The arrival and these columns of each message, once even if it landed several times.
+
+    Copies of a message agree in every column, so they are dropped after narrowing the rows.
+    """
+    return decoded.select(*ARRIVAL_ORDER, *columns).distinct()
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_input(spark, data_dir, "cdc_messages"), *MESSAGE_ID)
 
 
-def typed_field(fields: str, name: str) -> Column:
-    """One field of a ``record_fields`` column in its declared type; null if absent or unreadable."""
-    value = F.col(f"{fields}.{name}")
+def read_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode(read_messages(spark, data_dir))
+
+
+def _text(name: str) -> Column:
+    return F.col(f"record_{name}")
+
+
+def _typed(name: str, text: Column, path: Column) -> Column:
+    """A field of the object at ``path`` in its declared type; null if absent or unreadable."""
     match RECORD_TYPES[name]:
+        case "string":
+            return text
         case "bigint":
-            # A variant prints 12.0 as 12, so only its type tells that it had a fraction.
-            plain = F.schema_of_variant(value).isin("BIGINT", "STRING")
-            return F.when(plain, read_whole_number(value.try_cast("string")))
+            return read_whole_number(text)
         case "float":
-            return read_float(value)
-        case "string":
-            return value
-        case _:
-            return read_amount(value)
+            return read_float(text)
+    # An unquoted fraction has passed through a double. If that came out as whole cents, the digits
+    # as written round to the same; any other amount is read again, exactly.
+    rough = text.try_cast("double")
+    in_doubt = (F.abs(rough) >= 1e13) | (F.rint(rough * 100) / 100 != rough)
+    written = F.try_variant_get(F.try_parse_json("msg_value"), F.concat(path, F.lit(f".{name}")), "string")
+    return F.when(in_doubt, read_amount(F.coalesce(written, text))).otherwise(read_amount(text))
 
 
-def decode(messages: DataFrame, *keep: Column) -> DataFrame:
-    """Add ``status``, ``field_name``, ``shape``, ``op``, ``change_time`` and the typed record.
+# The expressions below are the same for every batch, and take far longer to build than to reuse.
 
-    ``field_name`` is the first field that is missing or unreadable in a message rejected for that.
-    ``change_time`` falls back on the time of arrival. ``keep`` may select from the columns that
-    ``open_messages`` adds.
-    """
-    rows = with_evaluated(open_messages(messages), _fields=record_fields(F.col("record")))
-    rows = with_evaluated(rows, **{name: typed_field("_fields", name) for name in REQUIRED})
 
-    def first_null(prefix: str) -> Column:
-        others = " ".join(f"WHEN {prefix}{name} IS NULL THEN '{name}'" for name in REQUIRED[1:])
-        return F.expr(
-            f"CASE WHEN {prefix}{PRODUCT_ID} IS NULL THEN '{PRODUCT_ID}' "
-            f"WHEN op = '{DELETE_OPERATION}' THEN NULL {others} END"
-        )
+@cache
+def _deciding_fields() -> dict[str, Column]:
+    return {name: _typed(name, _text(name), F.col("path")) for name in (*REQUIRED, "change_timestamp")}
+
 
-    missing, unreadable = first_null("_fields."), first_null("")
+@cache
+def _verdict() -> dict[str, Column]:
+    unreadable = _first_null(map(F.col, REQUIRED)).isNotNull()
     status = (
         F.when(F.coalesce("msg_value", F.lit("")) == "", TOMBSTONE)
-        .when(F.col("body").isNull(), "malformed")
+        .when(F.col("op").isNull(), "malformed")
         .when(~F.col("op").isin(OPERATIONS), "unknown_op")
-        .when(missing.isNotNull(), "missing_field")
-        .when(unreadable.isNotNull(), "bad_type")
+        .when(unreadable, F.nvl2(_first_null(map(_text, REQUIRED)), F.lit("missing_field"), F.lit("bad_type")))
         .when(F.col("op") == DELETE_OPERATION, DELETE)
         .otherwise(UPSERT)
     )
-    blamed = F.when(F.col("status").isin("missing_field", "bad_type"), F.coalesce(missing, unreadable))
-    changed = from_epoch_millis(typed_field("_fields", "change_timestamp"))
-    return with_evaluated(rows, status=status, change_time=F.coalesce(changed, "msg_timestamp")).select(
-        *messages.columns,
-        "status",
-        blamed.alias("field_name"),
-        "shape",
-        "op",
-        "change_time",
-        *(name if name in REQUIRED else typed_field("_fields", name).alias(name) for name in BUSINESS),
-        *keep,
-    )
+    return {"status": status, "change_time": F.coalesce(from_epoch_millis(F.col("change_timestamp")), "msg_timestamp")}
 
 
-def has_status(*statuses: str) -> Column:
-    return F.col("status").isin(*statuses)
+@cache
+def _decoded_columns() -> list[Column | str]:
+    blamed = F.when(has_status("missing_field"), _first_null(map(_text, REQUIRED))).when(
+        has_status("bad_type"), _first_null(map(F.col, REQUIRED))
+    )
+    record = (name if name in REQUIRED else _typed(name, _text(name), F.col("path")).alias(name) for name in BUSINESS)
+    shape = F.when(F.col("path") == "$", "flat").otherwise("envelope")
+    return ["status", blamed.alias("field_name"), shape.alias("shape"), "op", "change_time", *record]
 
 
-def each_once(decoded: DataFrame, *columns: Column | str) -> DataFrame:
-    """The arrival and these columns of each message, once even if it landed several times.
+@cache
+def _before_image() -> Column:
+    fields = (_typed(name, F.col(f"before_{name}"), F.lit("$.before")).alias(name) for name in BUSINESS)
+    return F.when(F.col("has_before"), F.struct(*fields)).alias("before")
 
-    Copies of a message agree in every column, so they are dropped after narrowing the rows.
-    """
-    return decoded.select(*ARRIVAL_ORDER, *columns).distinct()
 
-
-def read_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode(read_input(spark, data_dir, "cdc_messages"))
+def _first_null(required: Iterable[Column]) -> Column:
+    """The name of the first required field whose value is null."""
+    key, *others = required
+    name = F.when(key.isNull(), PRODUCT_ID).when(F.col("op") == DELETE_OPERATION, None)
+    for field, value in zip(REQUIRED[1:], others):
+        name = name.when(value.isNull(), field)
+    return name

@@ -40,5 +40,5 @@ def read_amount(text: Column) -> Column:
     The size is judged on a double first: rescaling a decimal such as 1e-999999999 would stall
     the task.
     """
-    size = F.when(text.rlike(NUMBER), F.abs(text.try_cast("double")))
-    return F.when(size < 0.001, "0").when(size <= 1e16, text).try_cast("decimal(18,2)")
+    size = F.abs(text.try_cast("double"))
+    return F.when(text.rlike(NUMBER), F.when(size < 0.001, "0").when(size <= 1e16, text)).try_cast("decimal(18,2)")

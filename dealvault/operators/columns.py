@@ -1,14 +1,34 @@
-"""Control over where an expression is evaluated."""
+"""Control over where costly expressions are evaluated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_evaluated(rows: DataFrame, **columns: Column | str) -> DataFrame:
     """Add columns that are computed here, once per row.
 
     Spark pushes a filter below a plain projection by copying the projected expressions into it,
     which would parse a message again for every test on it. It does not look through a generator.
     """
-    named = (column.alias(name) for name, column in columns.items())
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
+    return rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
+
+
+def with_evaluated_apart(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``with_evaluated`` for very large expressions.
+
+    The call of a higher-order function, which is always true, keeps their projection out of
+    whole-stage code generation. There it would become a single method too large for the JVM to
+    compile, and run several times slower; elsewhere Spark splits it into small ones.
+    """
+    always = F.expr("forall(array(), item -> false)")
+    hidden = {f"_apart_{name}": F.when(always, column) for name, column in columns.items()}
+    return with_evaluated(rows.withColumns(hidden), **dict(zip(columns, hidden))).drop(*hidden)
+
+
+def spread(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of an input that has few partitions, such as a topic's three.
+
+    Parsing and tagging cost far more than that shuffle. A large input is returned as it is.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, *keys) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned

@@ -6,11 +6,12 @@ Tagging needs no join and no shuffle, and works on tables and streams alike.
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealvault.operators.columns import with_evaluated
+from dealvault.operators.columns import with_evaluated_apart
 from dealvault.operators.joins import collect_small
 from dealvault.rules.conditions import OPERATORS, clean_conditions
 from dealvault.rules.predicates import SHARED_CELLS, Condition, Dialect, predicate, text_literal
@@ -87,8 +88,11 @@ class RuleBook:
 
     def matching_deals(self, dialect: Dialect) -> Column:
         """For ``evaluate``: the names of the deals whose conditions all hold, in order."""
-        named = (f"if({all_hold(deal, dialect)}, {text_literal(name)}, NULL)" for name, deal in self.deals.items())
-        return F.array_compact(array_of(named, "string"))
+        # Joining the few matching names and splitting them again beats filtering an array of all.
+        mark = next(mark for mark in map(chr, count(0xE000)) if not any(mark in name for name in self.deals))
+        named = [f"if({all_hold(deal, dialect)}, {text_literal(name)}, NULL)" for name, deal in self.deals.items()]
+        joined = f"concat_ws({', '.join([text_literal(mark), text_literal(''), *named])})"
+        return F.expr(f"slice(split({joined}, {text_literal(mark)}), 2, {len(named)})")
 
     def failures(self, dialect: Dialect) -> Column:
         """For ``evaluate``: ``failures_of`` for every deal, in the order of ``names``."""
@@ -106,14 +110,8 @@ class RuleBook:
 
 
 def evaluate(rows: DataFrame, **verdicts: Column) -> DataFrame:
-    """Add columns that are built from a workbook's predicates.
-
-    Each is evaluated within a higher-order function, which keeps it out of whole-stage code
-    generation. There a workbook would become a single method too large for the JVM to compile,
-    and run about six times slower.
-    """
-    contained = {name: F.transform(F.array(verdict), lambda same: same)[0] for name, verdict in verdicts.items()}
-    return with_evaluated(_with_shared_cells(rows), **contained).drop(*SHARED_CELLS)
+    """Add columns that are built from a workbook's predicates."""
+    return with_evaluated_apart(_with_shared_cells(rows), **verdicts).drop(*SHARED_CELLS)
 
 
 def all_hold(conditions: Iterable[Condition], dialect: Dialect) -> str:

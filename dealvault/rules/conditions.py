@@ -1,10 +1,12 @@
 """Turning the rows of a rule workbook into clean, checked conditions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealvault.functions.text import NUMBER, trimmed
-from dealvault.schemas import BUSINESS, NUMBER_COLUMNS, RULE_TYPES
+from dealvault.schemas import BUSINESS, NUMBER_COLUMNS
 from dealvault.sources.inputs import read_input
 
 TEXT_OPERATORS = ["STARTS_WITH", "ENDS_WITH", "CONTAINS"]
@@ -20,14 +22,12 @@ def clean_conditions(rules: DataFrame) -> DataFrame:
     ``operands`` holds the value, or the trimmed items of a list. ``fault`` says why the condition
     cannot be evaluated; a faulty condition never affects another deal.
     """
-    conditions = rules.dropna(subset=["rule_column", "rule_operator"]).withColumns(
-        {
-            "rule_column": trimmed("rule_column"),
-            "rule_operator": F.upper(trimmed("rule_operator")),
-            "logical_operator": F.coalesce(F.upper(trimmed("logical_operator")), F.lit("AND")),
-        }
-    )
-    column, operator, value = F.col("rule_column"), F.col("rule_operator"), F.col("rule_value")
+    return rules.dropna(subset=["rule_column", "rule_operator"]).select(*_condition_columns())
+
+
+@cache
+def _condition_columns() -> list[Column | str]:
+    column, operator, value = trimmed("rule_column"), F.upper(trimmed("rule_operator")), F.col("rule_value")
     items = F.transform(F.split(value, ","), trimmed)
     operands = F.when(operator.isin(LIST_OPERATORS), items).otherwise(F.array(value))
     on_number = column.isin(NUMBER_COLUMNS)
@@ -40,7 +40,16 @@ def clean_conditions(rules: DataFrame) -> DataFrame:
         .when((operator == "BETWEEN") & (F.size(operands) != 2), "bad_value")
         .when(on_number & ~F.forall(operands, lambda item: item.rlike(NUMBER)), "bad_value")
     )
-    return conditions.select(*RULE_TYPES, operands.alias("operands"), fault.alias("fault"))
+    return [
+        "deal_name",
+        "seq",
+        column.alias("rule_column"),
+        operator.alias("rule_operator"),
+        value,
+        F.coalesce(F.upper(trimmed("logical_operator")), F.lit("AND")).alias("logical_operator"),
+        operands.alias("operands"),
+        fault.alias("fault"),
+    ]
 
 
 def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,12 +52,15 @@ def rule_condition_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_dialect_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that a batch load and the change consumer would put into different deals."""
-    failures = failures_by_dialect(read_current_products(spark, data_dir), RuleBook.read(spark, data_dir))
-    in_batch, in_record = F.col("batch") == "", F.col("record") == ""
-    return failures.where(in_batch != in_record).select(
+    book = RuleBook.read(spark, data_dir)
+    deals = {dialect.value: book.matching_deals(dialect) for dialect in Dialect}
+    disputed = F.concat(F.array_except("batch", "record"), F.array_except("record", "batch"))
+    pairs = evaluate(read_current_products(spark, data_dir), **deals).withColumn("deal_name", F.explode(disputed))
+    failed = F.concat(*(book.failures_of("deal_name", dialect) for dialect in Dialect))
+    return evaluate(pairs, failed=failed).select(
         *LINK,
-        F.when(in_batch, Dialect.BATCH.value).otherwise(Dialect.RECORD.value).alias("matched_by"),
-        F.substring_index(F.concat("batch", "record"), ",", 1).cast("bigint").alias("first_seq"),
+        F.when(F.array_contains("batch", F.col("deal_name")), "batch").otherwise("record").alias("matched_by"),
+        F.substring_index("failed", ",", 1).cast("bigint").alias("first_seq"),
     )
 
 

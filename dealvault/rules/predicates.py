@@ -1,11 +1,12 @@
 """A condition as a Spark SQL predicate.
 
 Predicates are built as SQL text because a workbook has hundreds of them, and one ``F.expr`` is far
-cheaper than thousands of Column calls. Rule values never enter that text as they stand: strings go
-in as hex literals and numbers as parsed decimals.
+cheaper than thousands of Column calls. Rule values are never read as SQL: strings with anything
+but letters, digits and spaces go in as hex literals, and numbers as parsed decimals.
 """
 
 import math
+import re
 from dataclasses import dataclass
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 from enum import Enum
@@ -53,7 +54,7 @@ def predicate(condition: Condition, dialect: Dialect) -> str:
 
 
 def text_literal(text: str) -> str:
-    return f"string(X'{text.encode().hex()}')"
+    return f"'{text}'" if re.fullmatch(r"[\w ]*", text) else f"string(X'{text.encode().hex()}')"
 
 
 def _text_predicate(condition: Condition, dialect: Dialect) -> str:
@@ -61,15 +62,22 @@ def _text_predicate(condition: Condition, dialect: Dialect) -> str:
     if dialect is Dialect.RECORD:
         cell, values = f"_lower_{cell}", [f"lower({value})" for value in values]
     elif condition.operator == "CONTAINS":
-        # Without its Unicode flag, a Java pattern ignores the case of A to Z only.
-        pattern = "(?i)" + "".join(f"\\x{{{ord(letter):x}}}" for letter in condition.value)
-        return f"{cell} RLIKE {text_literal(pattern)}"
+        return _contains_ignoring_ascii_case(condition)
     if condition.operator in ("EQUALS", "IN"):
         return f"{cell} IN ({', '.join(values)})"
     function = {"CONTAINS": "contains", "STARTS_WITH": "startswith", "ENDS_WITH": "endswith"}
     return f"{function[condition.operator]}({cell}, {values[0]})"
 
 
+def _contains_ignoring_ascii_case(condition: Condition) -> str:
+    # Without its Unicode flag, a Java pattern ignores the case of A to Z only.
+    pattern = "(?i)" + "".join(f"\\x{{{ord(letter):x}}}" for letter in condition.value)
+    exact = f"{condition.column} RLIKE {text_literal(pattern)}"
+    # The far cheaper search in lower case rules out most rows first. It cannot be trusted with a
+    # capital sigma, the one letter whose lower case depends on its neighbours.
+    return exact if "Σ" in condition.value else f"({_text_predicate(condition, Dialect.RECORD)} AND {exact})"
+
+
 def _number_predicate(condition: Condition) -> str:
     """Every operator becomes closed ranges of values that the column can hold.
 
@@ -99,7 +107,8 @@ def _number_predicate(condition: Condition) -> str:
         return "false"
     if condition.operator in ("EQUALS", "IN"):
         return f"{cell} IN ({', '.join(low for low, _ in bounds)})"
-    return f"({cell} >= {bounds[0][0]} AND {cell} <= {bounds[0][1]})"
+    at_least, at_most = f"{cell} >= {bounds[0][0]}", f"{cell} <= {bounds[0][1]}"
+    return {"GREATER_THAN": at_least, "LESS_THAN": at_most, "BETWEEN": f"({at_least} AND {at_most})"}[condition.operator]
 
 
 def _number(text: str) -> Decimal:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.functions.times import instant
+from dealvault.operators.columns import spread
 from dealvault.rules.book import RuleBook, all_hold, array_of, evaluate
 from dealvault.rules.predicates import Condition, Dialect, text_literal
 from dealvault.schemas import BUSINESS, INITIAL_LOAD, PRODUCT_ID, UPSERT_OPERATIONS
@@ -20,7 +21,7 @@ def extract_deals(products: DataFrame, book: RuleBook, load_time: datetime) -> D
     """The full source history of the workbook's deals, stamped for staging, in a single scan."""
     rows = products.select(*BUSINESS)
     if len(book.deals) > 1:
-        tagged = book.tag(rows, Dialect.BATCH)
+        tagged = book.tag(spread(rows), Dialect.BATCH)
     else:
         tagged = book.extract(rows, next(iter(book.deals), ""), Dialect.BATCH)
     return tagged.withColumns({"load_date": instant(load_time), "record_source": F.lit(INITIAL_LOAD)})
@@ -36,13 +37,13 @@ def extract_single_deal(
 
 def tag_deals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source row with every deal that it matches, as a batch load reads the rules."""
-    tagged = RuleBook.read(spark, data_dir).tag(read_input(spark, data_dir, "products"), Dialect.BATCH)
+    tagged = RuleBook.read(spark, data_dir).tag(spread(read_input(spark, data_dir, "products")), Dialect.BATCH)
     return tagged.select(PRODUCT_ID, "updated_at", "price", "deal_name")
 
 
 def tag_deals_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of deals of every logged upsert, as the change consumer reads the rules."""
-    changes = read_input(spark, data_dir, "product_changes_log")
+    changes = spread(read_input(spark, data_dir, "product_changes_log"))
     upserts = changes.where(F.col("operation_type").isin(UPSERT_OPERATIONS))
     deal_names = RuleBook.read(spark, data_dir).matching_deals(Dialect.RECORD)
     return evaluate(upserts, deal_names=deal_names).select(

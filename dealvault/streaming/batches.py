@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from dealvault.operators.columns import spread
 from dealvault.operators.joins import absent_from
 from dealvault.schemas import MESSAGE_ID
 from dealvault.session import concurrently
@@ -76,8 +77,8 @@ def consume_messages(messages: DataFrame, table: Table, process: Callable[[Batch
     receipts = Table(table.spark, f"{table.path}_receipts", Layout(MESSAGE_ID))
 
     def process_unread(batch: Batch) -> None:
-        unread = replace(batch, rows=absent_from(batch.rows, receipts, MESSAGE_ID))
-        write_receipts = partial(batch.write, {receipts: unread.rows.select(*MESSAGE_ID)})
+        unread = replace(batch, rows=absent_from(spread(batch.rows, *MESSAGE_ID), receipts, MESSAGE_ID))
+        write_receipts = partial(batch.write, {receipts: batch.rows.select(*MESSAGE_ID)})
         loads, _ = concurrently(table.spark, [write_receipts, partial(process, unread)])
         batch.commit(loads)
 

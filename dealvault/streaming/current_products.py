@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dealvault.cdc.messages import ACCEPTED, DELETE, decode, has_status
 from dealvault.functions.times import instant
+from dealvault.operators.columns import spread
 from dealvault.operators.picking import last_by
 from dealvault.schemas import ARRIVAL_ORDER, BUSINESS, CHANGE_FEED, INITIAL_LOAD, MESSAGE_TYPES, PRODUCT_ID
 from dealvault.session import job_folder
@@ -50,7 +51,7 @@ def cdc_apply_changes(
         table.append(starting_rows(read_input(spark, data_dir, "products"), start))
 
     def process(batch: Batch) -> None:
-        batch.store({table: changed_rows(batch.rows)})
+        batch.store({table: changed_rows(spread(batch.rows))})
 
     consume(stream_input(spark, data_dir, "cdc_messages"), table, process)
     return table.merged().where(~F.col("deleted")).select(*COLUMNS)

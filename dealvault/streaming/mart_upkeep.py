@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.cdc.messages import ACCEPTED, UPSERT, decode, has_status
+from dealvault.operators.columns import spread
 from dealvault.operators.joins import lookup
 from dealvault.operators.picking import last_by
 from dealvault.rules.book import RuleBook, evaluate
@@ -60,7 +61,7 @@ def stream_mart_upkeep(spark: SparkSession, data_dir: str, location: str | None
     latest = MergingTable(spark, f"{root}/live_product_month", _latest, Layout([PRODUCT_ID]))
 
     def process(batch: Batch) -> None:
-        arrived = materialize(latest_changes(batch.rows, RuleBook.read(spark, data_dir)))
+        arrived = materialize(latest_changes(spread(batch.rows), RuleBook.read(spark, data_dir)))
         if latest.exists:
             before = materialize(latest.merged(arrived.select(PRODUCT_ID)))
             change = contributions(_latest(before.unionByName(arrived))).union(contributions(before, sign=-1))

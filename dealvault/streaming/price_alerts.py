@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.cdc.messages import ACCEPTED, UPSERT, decode, each_once, has_status
+from dealvault.operators.columns import spread
 from dealvault.operators.joins import absent_from, with_keys_in
 from dealvault.operators.picking import last_by
 from dealvault.operators.sequences import along, greatest_before
@@ -56,7 +57,7 @@ class PriceWatch:
         self.events = Table(spark, f"{root}/price_events", Layout(MESSAGE_ID))
 
     def process(self, batch: Batch) -> None:
-        events = materialize(price_events(absent_from(batch.rows, self.events, MESSAGE_ID)))
+        events = materialize(price_events(absent_from(spread(batch.rows, *MESSAGE_ID), self.events, MESSAGE_ID)))
         batch.store(
             {
                 self.alerts: self._alert_changes(events) if self.events.exists else self._raised(events),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.functions.times import instant
+from dealvault.operators.columns import spread
 from dealvault.rules.book import RuleBook
 from dealvault.rules.predicates import Dialect
 from dealvault.schemas import PRODUCT_ID, UPSERT_OPERATIONS
@@ -31,7 +32,7 @@ def stream_rule_reload(
 
     def process(batch: Batch) -> None:
         old, new = RuleBook.read(spark, data_dir), RuleBook.read(spark, data_dir, "deal_rules_next")
-        batch.store({tagged: tag_across_switch(batch.rows, old, new, switch)})
+        batch.store({tagged: tag_across_switch(spread(batch.rows), old, new, switch)})
 
     changes = stream_input(spark, data_dir, "product_changes_log")
     consume(changes.where(F.col("operation_type").isin(UPSERT_OPERATIONS)), tagged, process)

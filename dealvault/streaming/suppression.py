@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.cdc.messages import UPSERT, decode, has_status
+from dealvault.operators.columns import spread
 from dealvault.operators.joins import with_keys_in, without_keys_in
 from dealvault.operators.picking import first_by
 from dealvault.schemas import ARRIVAL_ORDER, FINGERPRINT, MESSAGE_ID, PRODUCT_ID
@@ -56,7 +57,7 @@ def cdc_dedup_first(spark: SparkSession, data_dir: str, location: str | None = N
     passed = PassedChanges(spark, job_folder(spark, location))
 
     def process(batch: Batch) -> None:
-        upserts = decode(batch.rows).where(has_status(UPSERT)).select(*PASSED_COLUMNS)
+        upserts = decode(spread(batch.rows)).where(has_status(UPSERT)).select(*PASSED_COLUMNS)
         batch.store({passed.table: passed.admit(upserts)})
 
     consume(stream_input(spark, data_dir, "cdc_messages"), passed.table, process)
