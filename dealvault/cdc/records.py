@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealvault.cdc.messages import ACCEPTED, DELETE, REJECTED, UPSERT, each_once, has_status, read_decoded
+from dealvault.cdc.messages import ACCEPTED, DELETE, REJECTED, each_once, has_status, read_decoded
 from dealvault.functions.hashing import vault_hash
 from dealvault.functions.times import floor_minutes
 from dealvault.operators.joins import absent_from, lookup
 from dealvault.operators.picking import first_by
-from dealvault.rules.book import RuleBook
+from dealvault.rules.book import RuleBook, evaluate
 from dealvault.rules.predicates import Dialect
 from dealvault.schemas import (
     ARRIVAL_ORDER,
@@ -29,17 +29,22 @@ from dealvault.sources.tables import Layout, Table
 BATCH_MINUTES = 5
 
 
-def change_records(decoded: DataFrame, book: RuleBook) -> DataFrame:
-    """One staging record per upsert and deal that it matches."""
-    records = decoded.where(has_status(UPSERT)).select(
+def with_deals(upserts: DataFrame, book: RuleBook) -> DataFrame:
+    """Add the ``deals`` that each upsert matches."""
+    return evaluate(upserts, deals=book.matching_deals(Dialect.RECORD))
+
+
+def change_records(tagged: DataFrame) -> DataFrame:
+    """One staging record per upsert and each of its ``deals``."""
+    return tagged.select(
         *MESSAGE_ID,
         *BUSINESS,
+        F.explode("deals").alias("deal_name"),
         F.col("op").alias("operation_type"),
         F.col("change_time").alias("change_timestamp"),
         F.col("msg_timestamp").alias("load_date"),
         F.lit(CHANGE_FEED).alias("record_source"),
     )
-    return book.tag(records, Dialect.RECORD)
 
 
 def delete_records(decoded: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dealvault.rules.tagging import DEFAULT_LOAD_TIME, extract_deals
 from dealvault.schemas import LINK, PRODUCT_ID
 from dealvault.session import job_folder
 from dealvault.sources.inputs import read_input
-from dealvault.sources.tables import Table, deal_folder
+from dealvault.sources.tables import Table
 from dealvault.vault.models import HUB_DEAL, HUB_PRODUCT, PROVENANCE
 from dealvault.vault.staging import bulk_load, staging_rows, staging_table
 from dealvault.vault.warehouse import Warehouse
@@ -68,13 +68,6 @@ def initial_load(
     return lookup(links, added, [PRODUCT_ID]).fillna({"new_product": False})
 
 
-def reload_deals(staging: Table, names: list[str], products: DataFrame, book: RuleBook, load_time: datetime) -> None:
-    """Replace these deals' partitions by a fresh extract, all at once; a deal without rows is cleared."""
-    named = staging.spark.range(1).select(F.explode(F.lit(names)).alias("deal_name"))
-    folders = [folder for (folder,) in named.select(deal_folder(F.col("deal_name"))).collect()]
-    staging.replace(staging_rows(extract_deals(products, book.only(names), load_time)), folders)
-
-
 def deal_backfill(
     spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
@@ -85,7 +78,8 @@ def deal_backfill(
     changed = RuleBook.read(spark, data_dir).changed_in(edited)
     before = staging.read()
     if changed:
-        reload_deals(staging, changed, read_input(spark, data_dir, "products"), edited, load_time)
+        extract = extract_deals(read_input(spark, data_dir, "products"), edited.only(changed), load_time)
+        staging.replace(staging_rows(extract), partitions=changed)
     return _comparison(before, staging.read(), changed)
 
 

@@ -73,5 +73,5 @@ def vault_incremental_refresh(spark: SparkSession, data_dir: str, location: str
     report = []
     for month, staged in monthly_loads(read_input(spark, data_dir, "stg_products")).items():
         for model, load in warehouse.refresh(staged).items():
-            report.append((month.isoformat()[:7], model.name, load.row_count, load.table.stored_rows))
+            report.append((month, model.name, load.row_count, load.table.stored_rows))
     return local_rows(spark, report, REFRESH_REPORT)

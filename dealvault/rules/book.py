@@ -15,7 +15,7 @@ from dealvault.operators.columns import with_evaluated_apart
 from dealvault.operators.joins import collect_small
 from dealvault.rules.conditions import OPERATORS, clean_conditions
 from dealvault.rules.predicates import SHARED_CELLS, Condition, Dialect, predicate, text_literal
-from dealvault.sources.inputs import read_input
+from dealvault.sources.workbook import read_rules
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ class RuleBook:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, table: str = "deal_rules") -> "RuleBook":
-        return cls.of(read_input(spark, data_dir, table))
+        return cls.of(read_rules(spark, data_dir, table))
 
     def only(self, names: Iterable[str]) -> "RuleBook":
         """The part of the workbook for these deals; names that it lacks are ignored."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dealvault.functions.text import NUMBER, trimmed
 from dealvault.schemas import BUSINESS, NUMBER_COLUMNS
 from dealvault.sources.inputs import read_input
+from dealvault.sources.workbook import read_rules
 
 TEXT_OPERATORS = ["STARTS_WITH", "ENDS_WITH", "CONTAINS"]
 RANGE_OPERATORS = ["GREATER_THAN", "LESS_THAN", "BETWEEN"]
@@ -54,13 +55,13 @@ def _condition_columns() -> list[Column | str]:
 
 def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbook's conditions with their faults, and whether each deal is free of faults."""
-    conditions = clean_conditions(read_input(spark, data_dir, "deal_rules")).drop("operands")
+    conditions = clean_conditions(read_rules(spark, data_dir)).drop("operands")
     return conditions.withColumn("deal_sound", F.count("fault").over(Window.partitionBy("deal_name")) == 0)
 
 
 def new_deal_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which deals are new to the warehouse, loaded, or retired from the workbook."""
-    conditions = clean_conditions(read_input(spark, data_dir, "deal_rules"))
+    conditions = clean_conditions(read_rules(spark, data_dir))
     staged = read_input(spark, data_dir, "stg_products")
     sizes = (
         conditions.select("deal_name", F.lit(True).alias("is_rule"))

@@ -12,6 +12,7 @@ from dealvault.schemas import BUSINESS, PRODUCT_ID
 from dealvault.session import materialize
 from dealvault.sources.inputs import read_input
 from dealvault.sources.products import read_current_products
+from dealvault.sources.workbook import read_rules
 
 # A share p is then estimated with a standard error of at most 0.0032 times the root of p.
 PREVIEW_ROWS = 100_000
@@ -95,7 +96,7 @@ def weighted_sample(rows: DataFrame, rate: float) -> DataFrame:
 def approx_rule_preview(spark: SparkSession, data_dir: str, sample_rows: int = PREVIEW_ROWS) -> DataFrame:
     """An estimate, from a sample, of the share of the source that each drafted deal would extract."""
     products = read_input(spark, data_dir, "products").select(*BUSINESS)
-    rules = read_input(spark, data_dir, "deal_rules_next")
+    rules = read_rules(spark, data_dir, "deal_rules_next")
     source_rows = products.count()
     sample = weighted_sample(products, sample_rows / max(source_rows, 1))
     matches = RuleBook.of(rules).tag(sample, Dialect.BATCH).select("deal_name", "weight")

@@ -9,6 +9,7 @@ from dealvault.rules.predicates import Dialect
 from dealvault.schemas import LINK, PRODUCT_ID
 from dealvault.sources.inputs import read_input
 from dealvault.sources.products import read_current_products
+from dealvault.sources.workbook import read_rules
 from dealvault.vault.staging import last_staged
 
 
@@ -24,7 +25,7 @@ def failures_by_dialect(products: DataFrame, book: RuleBook) -> DataFrame:
 
 def rule_condition_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products each condition admits in either dialect, and how many it alone keeps out."""
-    rules = read_input(spark, data_dir, "deal_rules")
+    rules = read_rules(spark, data_dir)
     outcomes = (
         failures_by_dialect(read_current_products(spark, data_dir), RuleBook.of(rules))
         .groupBy("deal_name", "batch", "record")

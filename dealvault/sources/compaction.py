@@ -5,38 +5,47 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealvault.operators.joins import BROADCAST_ROWS
 from dealvault.schemas import AMOUNT_TOTAL
 from dealvault.session import materialize
+from dealvault.sources.merging import MergingTable
 from dealvault.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
 def with_file(rows: DataFrame) -> DataFrame:
-    """Add the ``file`` that each row was read from, and its size ``file_bytes``."""
-    return rows.selectExpr("*", "_metadata.file_path AS file", "_metadata.file_size AS file_bytes")
+    """Add a number for the ``file`` that each row was read from, and its size ``file_bytes``."""
+    return rows.selectExpr("*", "xxhash64(_metadata.file_path) AS file", "_metadata.file_size AS file_bytes")
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
-    """Merge each partition's files up to the target size. Returns whether there were any to merge.
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, spare_files: int = 0) -> bool:
+    """Merge each partition's files up to the target size, if that saves more than ``spare_files``.
 
     Whole files are packed into bins, so a task's work is bounded whatever the keys are, and a
     partition never gains files. The table switches over only if the row count is unchanged.
+    Returns whether the table was rewritten.
     """
-    partition = table.layout.partition_columns
+    if isinstance(table, MergingTable) and len(table.folders) > 1:
+        table.replace(table.merged())
+        return True
     stored = table.read()
-    rows = table.layout.with_partition(with_file(stored))
+    if len(stored.inputFiles()) <= spare_files + 1:
+        return False
+    partition = table.layout.partition_columns
     earlier = Window.partitionBy(*partition).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     bytes_before = F.coalesce(F.sum("file_bytes").over(earlier), F.lit(0))
     files = materialize(
-        rows.groupBy(*partition, "file", "file_bytes")
+        with_file(stored)
+        .groupBy(*partition, "file", "file_bytes")
         .count()
         .select("file", "count", F.xxhash64(*partition, F.floor(bytes_before / target_bytes)).alias("bin"))
     )
     file_count, bin_count, row_count = files.agg(F.count("*"), F.count_distinct("bin"), F.sum("count")).first()
-    if bin_count == file_count:
+    if file_count - bin_count <= spare_files:
         return False
-    packed = rows.join(files, "file").repartition("bin").select(*stored.columns)
+    bins = F.broadcast(files) if file_count <= BROADCAST_ROWS else files
+    packed = with_file(stored).join(bins.drop("count"), "file").repartition("bin").select(*stored.columns)
     load = Table(table.spark, table.path, replace(table.layout, rebalance=False)).write_replacement(packed)
     if load.row_count != row_count:
         raise RuntimeError(f"compacting {table.path} gave {load.row_count} rows instead of {row_count}")

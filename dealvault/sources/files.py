@@ -1,38 +1,50 @@
-"""Small text files on any file system that Spark can reach."""
+"""Small files, such as commit records and rule workbooks, on any file system that Spark can reach."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
+MAX_BYTES = 64 * 2**20
 
-class TextFolder:
-    """A folder of small files that are written once and never changed."""
+
+class SmallFiles:
+    """The files of one folder. They are written once and never changed."""
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
-        self._folder = self._path(path)
+        self._folder = self._path(str(path))
         self._files = self._folder.getFileSystem(context._jsc.hadoopConfiguration())
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the matching file with the greatest name, if there is one."""
-        found = self._files.globStatus(self._path(self._folder, pattern))
+    def names(self, pattern: str) -> list[str]:
+        """The names that match, in order."""
+        return [found.getPath().getName() for found in self._matching(pattern)]
+
+    def read_last(self, pattern: str) -> bytes | None:
+        """The content of the matching file with the greatest name, if there is one."""
+        found = self._matching(pattern)
         if not found:
             return None
-        stream = self._files.open(found[-1].getPath())
+        last = found[-1]
+        if last.getLen() > MAX_BYTES:
+            raise ValueError(f"{last.getPath().toString()} has more than {MAX_BYTES} bytes")
+        stream = self._files.open(last.getPath())
         try:
-            return stream.readAllBytes().decode()
+            return stream.readAllBytes()
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
         target = self._path(self._folder, name)
         draft = self._path(self._folder, f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def _matching(self, pattern: str) -> list:
+        return self._files.globStatus(self._path(self._folder, pattern)) or []

@@ -11,7 +11,7 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dealvault.schemas import PRODUCT_ID, ddl
 from dealvault.session import Tally
-from dealvault.sources.files import TextFolder
+from dealvault.sources.files import SmallFiles
 from dealvault.sources.inputs import require_columns
 
 
@@ -27,32 +27,39 @@ from dealvault.sources.inputs import require_columns
 class Layout:
     """How rows are spread over folders and ordered within files.
 
-    ``partition`` names a column of the rows, or else one that ``derive`` computes for the folder
-    names alone. Rebalancing gives a small partition one file and splits a huge one over many tasks.
+    There is a folder per value of the column ``partition``. It is named by that value, or by what
+    ``folder_name`` makes of it. Rebalancing gives a small partition one file and splits a huge one
+    over many tasks.
     """
 
     order: Sequence[str] = ()
     partition: str | None = None
-    derive: Callable[[], Column] | None = None
+    folder_name: Callable[[Column], Column] | None = None
     rebalance: bool = True
 
     @property
     def partition_columns(self) -> list[str]:
         return [self.partition] if self.partition else []
 
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition, self.derive()) if self.derive else rows
+    @property
+    def folder_column(self) -> str | None:
+        return f"{self.partition}_folder" if self.folder_name else self.partition
+
+    def in_partitions(self, values: Iterable) -> Column:
+        """A test on the folder names, by which Spark skips the other folders."""
+        name = self.folder_name or (lambda value: value)
+        return F.col(self.folder_column).isin([name(F.lit(value)) for value in values])
 
 
-def deal_folder(deal_name: Column) -> Column:
-    """A short ASCII folder name for a deal: readable, and unique whatever the name's characters."""
-    readable = F.substring(F.regexp_replace(deal_name, "[^A-Za-z0-9]+", "-"), 1, 40)
-    return F.concat_ws("_", F.lower(readable), F.substring(F.md5(deal_name), 1, 15))
+def safe_name(text: Column) -> Column:
+    """A short ASCII folder name: readable, and distinct whatever the text's characters or case."""
+    readable = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), 1, 40)
+    return F.concat_ws("_", readable, F.hex(F.xxhash64(text)))
 
 
 def by_deal(*order: str) -> Layout:
     """One folder per deal; by default ordered by product within files."""
-    return Layout(order or (PRODUCT_ID,), "deal", lambda: deal_folder(F.col("deal_name")))
+    return Layout(order or (PRODUCT_ID,), "deal_name", safe_name)
 
 
 @dataclass(frozen=True)
@@ -66,7 +73,7 @@ class Load:
     def commit(self, **progress: object) -> "Load":
         """Publish the load, and store the writer's progress in the same step."""
         state = self.state | {"progress": self.state["progress"] | progress}
-        self.table.commits.create(f"{state['version']:010d}.json", json.dumps(state))
+        self.table.commits.create(f"{state['version']:010d}.json", json.dumps(state).encode())
         return self
 
 
@@ -77,7 +84,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.layout = layout
-        self.commits = TextFolder(spark, f"{path}/_commits")
+        self.commits = SmallFiles(spark, f"{path}/_commits")
 
     def _state(self) -> dict:
         text = self.commits.read_last("*.json")
@@ -99,9 +106,15 @@ class Table:
 
     @property
     def folders(self) -> list[str]:
-        """The load folders in use. All others are superseded or were never committed."""
+        """The load folders in use."""
         return [f"{self.path}/load={load['name']}" for load in self._state()["loads"]]
 
+    @property
+    def unused_folders(self) -> list[str]:
+        """The loads that are superseded or were never committed. They may go once no job is running."""
+        present = {f"{self.path}/{name}" for name in SmallFiles(self.spark, self.path).names("load=*")}
+        return sorted(present.difference(self.folders))
+
     @property
     def stored_rows(self) -> int:
         """The rows in those folders, known without reading them; replaced partitions count too."""
@@ -113,8 +126,7 @@ class Table:
         if not state["version"]:
             raise FileNotFoundError(f"there is no table in {self.path} yet")
         loads = [load for load in state["loads"] if load["version"] > after]
-        partition = self.layout.partition
-        folder_columns = {"load": "string"} | ({partition: "string"} if self.layout.derive else {})
+        folder_columns = {"load": "string"} | ({self.layout.folder_column: "string"} if self.layout.folder_name else {})
         rows = (
             self.spark.read.schema(ddl(state["columns"] | folder_columns))
             .option("basePath", self.path)
@@ -122,9 +134,9 @@ class Table:
         )
         for load in loads:
             if replaced := load.get("replaced"):
-                rows = rows.where((F.col("load") != load["name"]) | ~F.col(partition).isin(replaced))
+                rows = rows.where((F.col("load") != load["name"]) | ~self.layout.in_partitions(replaced))
         if partitions is not None:
-            rows = rows.where(F.col(partition).isin(list(partitions)))
+            rows = rows.where(self.layout.in_partitions(partitions))
         return rows.select(*state["columns"])
 
     def write(self, rows: DataFrame) -> Load:
@@ -162,13 +174,14 @@ class Table:
         return Load(self, row_count, state | {"version": version, "columns": columns, "loads": loads})
 
     def _write_files(self, rows: DataFrame, folder: str) -> int:
-        partition, order = self.layout.partition_columns, self.layout.order
-        rows = self.layout.with_partition(rows)
-        if partition and self.layout.rebalance:
-            rows = rows.hint("rebalance", *partition)
-        tally = Tally()
+        layout, tally = self.layout, Tally()
+        folders = [layout.folder_column] if layout.partition else []
+        if layout.partition and layout.rebalance:
+            rows = rows.hint("rebalance", layout.partition)
+        if layout.folder_name:
+            rows = rows.withColumn(layout.folder_column, layout.folder_name(F.col(layout.partition)))
         rows = tally.watch(rows)
-        if partition or order:
-            rows = rows.sortWithinPartitions(*partition, *order)
-        rows.write.partitionBy(*partition).parquet(folder)
+        if folders or layout.order:
+            rows = rows.sortWithinPartitions(*folders, *layout.order)
+        rows.write.partitionBy(*folders).parquet(folder)
         return tally.rows

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.cdc.messages import REJECTED, UPSERT, decode, has_status
-from dealvault.cdc.records import change_records, delete_records, rejects
+from dealvault.cdc.records import change_records, delete_records, rejects, with_deals
 from dealvault.rules.book import RuleBook
-from dealvault.schemas import ARRIVAL_ORDER, MESSAGE_ID
+from dealvault.schemas import ARRIVAL_ORDER, BUSINESS, MESSAGE_ID
 from dealvault.session import materialize
 from dealvault.sources.tables import Layout, Table
 from dealvault.streaming.batches import Batch, consume_messages
@@ -53,16 +53,17 @@ class ChangeConsumer:
 
     def _outputs(self, batch: Batch) -> dict[Table, DataFrame]:
         raw_if_rejected = F.when(has_status(*REJECTED), F.col("msg_value"))
-        decoded = materialize(decode(batch.rows.distinct()).withColumn("msg_value", raw_if_rejected))
-        passed = materialize(self.passed.admit(decoded.where(has_status(UPSERT))))
-        records = materialize(change_records(passed, self.rules()))
+        decoded = materialize(decode(batch.rows).withColumn("msg_value", raw_if_rejected))
+        upserts = decoded.where(has_status(UPSERT)).select(*ARRIVAL_ORDER, *BUSINESS, "op", "change_time")
+        passed = materialize(with_deals(self.passed.admit(upserts), self.rules()))
+        records = change_records(passed)
         batch_id = F.lit(batch.number).cast("bigint").alias("batch_id")
         return {
-            self.quarantine: rejects(decoded),
-            self.deletes: delete_records(decoded),
+            self.quarantine: rejects(decoded).distinct(),
+            self.deletes: delete_records(decoded).distinct(),
             self.staging: staging_rows(records),
             self.message_counts: decoded.groupBy(batch_id, "partition_id", "status").agg(
-                F.count("*").alias("messages")
+                F.count_distinct("msg_offset").alias("messages")
             ),
             self.deal_counts: records.groupBy(batch_id, "deal_name").agg(
                 F.count("*").alias("staged_rows"),

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealvault.cdc.messages import ACCEPTED, decode, has_status
-from dealvault.cdc.records import change_records, rejects
+from dealvault.cdc.messages import ACCEPTED, UPSERT, decode, has_status
+from dealvault.cdc.records import change_records, rejects, with_deals
 from dealvault.functions.hashing import STAGED_HASHES
 from dealvault.rules.book import RuleBook
 from dealvault.schemas import BUSINESS, MESSAGE_ID, MESSAGE_TYPES
@@ -37,7 +37,8 @@ def cdc_change_records(spark: SparkSession, data_dir: str, location: str | None
     staging = staging_table(spark, job_folder(spark, location))
 
     def process(batch: Batch) -> None:
-        records = change_records(decode(batch.rows.distinct()), RuleBook.read(spark, data_dir))
+        upserts = decode(batch.rows.distinct()).where(has_status(UPSERT))
+        records = change_records(with_deals(upserts, RuleBook.read(spark, data_dir)))
         batch.store({staging: staging_rows(records)})
 
     consume_messages(stream_input(spark, data_dir, "cdc_messages"), staging, process)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.cdc.messages import ACCEPTED, UPSERT, decode, has_status
+from dealvault.cdc.records import with_deals
 from dealvault.operators.columns import spread
 from dealvault.operators.joins import lookup
 from dealvault.operators.picking import last_by
-from dealvault.rules.book import RuleBook, evaluate
-from dealvault.rules.predicates import Dialect
+from dealvault.rules.book import RuleBook
 from dealvault.schemas import AMOUNT_TOTAL, ARRIVAL_ORDER, PRODUCT_ID
 from dealvault.session import job_folder, materialize
 from dealvault.sources.inputs import stream_input
@@ -26,7 +26,7 @@ GROUP = ["deal_name", "sale_month"]
 def latest_changes(messages: DataFrame, book: RuleBook) -> DataFrame:
     """Per product its last upsert of each sales month and, with a null month, its last delete."""
     accepted = decode(messages).where(has_status(*ACCEPTED))
-    changes = evaluate(accepted, deals=book.matching_deals(Dialect.RECORD)).select(
+    changes = with_deals(accepted, book).select(
         PRODUCT_ID,
         F.when(has_status(UPSERT), F.col("sale_month")).alias("sale_month"),
         F.struct("change_time", *ARRIVAL_ORDER).alias("rank"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dealvault.cdc.messages import ACCEPTED, DELETE, UPSERT, decode, each_once, has_status
 from dealvault.cdc.ordering import LATE_AFTER_MS
-from dealvault.cdc.records import BATCH_MINUTES
+from dealvault.cdc.records import BATCH_MINUTES, with_deals
 from dealvault.functions.times import floor_minutes, millis_between
 from dealvault.operators.joins import with_keys_in
 from dealvault.rules.book import RuleBook, evaluate
@@ -70,8 +70,7 @@ def activity_rows(messages: DataFrame, book: RuleBook) -> DataFrame:
     """What each upsert adds to its hour's window, per deal that it matches."""
     delay = millis_between(F.col("change_time"), F.col("msg_timestamp"))
     upserts = decode(messages).where(has_status(UPSERT) & (delay <= STALE_AFTER_MS))
-    tagged = evaluate(upserts, deals=book.matching_deals(Dialect.RECORD))
-    return each_once(tagged, "deals", "op", "change_time", "price").select(
+    return each_once(with_deals(upserts, book), "deals", "op", "change_time", "price").select(
         floor_minutes(F.col("change_time"), WINDOW_MINUTES).alias("window_start"),
         F.explode("deals").alias("deal_name"),
         F.lit(1).cast("bigint").alias("changes"),

@@ -20,6 +20,8 @@ from dealvault.vault.staging import last_staged, product_versions
 
 HISTORY = "sat_product_history"
 SIGHTING = ["product_hash_key", "load_date"]
+# Saving no more files than this is not worth writing the history a second time.
+SPARE_FILES = 32
 
 
 def history_table(spark: SparkSession, root: str) -> UpsertTable:
@@ -92,7 +94,7 @@ def sat_product_history(spark: SparkSession, data_dir: str, location: str | None
     """Rebuild the history table, with a validity range per version and the current one flagged."""
     history = history_table(spark, job_folder(spark, location))
     history.replace(build_history(_satellite_rows(spark, data_dir)))
-    compact(history)
+    compact(history, spare_files=SPARE_FILES)
     return history.merged()
 
 

@@ -3,19 +3,18 @@
 import logging
 import time
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.functions.hashing import HASH_KEYS, HASHED_COLUMNS, STAGED_HASHES, vault_hash, with_hashes
-from dealvault.functions.times import instant, month_number, month_start
+from dealvault.functions.times import month_number, month_start
 from dealvault.operators.joins import collect_small
 from dealvault.operators.picking import last_by
 from dealvault.schemas import AMOUNT_TOTAL, BUSINESS, FIGURES, LINK, PRODUCT_ID, STAGING_ORDER, STAGING_TYPES
 from dealvault.session import job_folder
 from dealvault.sources.inputs import read_input, require_columns
-from dealvault.sources.tables import Load, Table, by_deal
+from dealvault.sources.tables import Layout, Load, Table, by_deal
 
 log = logging.getLogger(__name__)
 
@@ -90,12 +89,20 @@ def final_figures(staged: DataFrame) -> DataFrame:
     return last_by(figures, [*LINK, "sale_month"], ["load_date", "quantity", "revenue"]).drop("load_date")
 
 
-def monthly_loads(staged: DataFrame) -> dict[datetime, DataFrame]:
-    """The rows of each calendar month with loads, by the month's start and in order."""
-    loaded = F.col("load_date")
-    months = collect_small(staged.select(month_number(loaded)).distinct(), CALENDAR_MONTHS, "load months")
-    bounds = [(month_start(number), month_start(number + 1)) for (number,) in sorted(months)]
-    return {start: staged.where((loaded >= instant(start)) & (loaded < instant(end))) for start, end in bounds}
+def monthly_loads(staged: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each calendar month with loads, by yyyy-MM and in order.
+
+    One pass lays the rows out by month, so that no month has to read the others.
+    """
+    spark = staged.sparkSession
+    table = Table(spark, job_folder(spark, None), Layout(partition="load_month", rebalance=False))
+    table.append(staged.withColumn("load_month", month_number(F.col("load_date"))))
+    rows = table.read()
+    months = collect_small(rows.select("load_month").distinct(), CALENDAR_MONTHS, "load months")
+    return {
+        month_start(number).isoformat()[:7]: rows.where(F.col("load_month") == number).drop("load_month")
+        for (number,) in sorted(months)
+    }
 
 
 def staging_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
