@@ -34,7 +34,8 @@ class Topic:
         stored = self.table.progress
         offsets = stored.get("next_offsets", [0] * self.partitions)
         changes = changes.withColumn("partition_id", F.pmod(PRODUCT_ID, F.lit(self.partitions)))
-        value = F.struct(*BUSINESS, "operation_type", to_epoch_millis(F.col("change_timestamp")).alias("change_timestamp"))
+        millis = to_epoch_millis(F.col("change_timestamp")).alias("change_timestamp")
+        value = F.struct(*BUSINESS, "operation_type", millis)
         first_offset = F.get(F.lit(offsets), F.col("partition_id").cast("int"))
         load = self.table.write(
             number_rows(changes, ["partition_id"], LOG_ORDER).select(

@@ -11,7 +11,6 @@ from dealvault.operators.picking import first_by
 from dealvault.rules.book import RuleBook, evaluate
 from dealvault.rules.predicates import Dialect
 from dealvault.schemas import (
-    ARRIVAL_ORDER,
     BUSINESS,
     CHANGE_FEED,
     CHANGE_FEED_DELETE,
@@ -91,4 +90,5 @@ def cdc_batch_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     batched = upserts.withColumn("batch_start", floor_minutes(F.col("change_timestamp"), BATCH_MINUTES))
     keys = ["batch_start", *LINK, "operation_type", *FINGERPRINT[1:]]
     tagged = RuleBook.read(spark, data_dir).tag(batched, Dialect.RECORD)
-    return first_by(tagged, keys, LOG_ORDER, copies=F.count("*")).select(*keys, "change_timestamp", "quantity", "copies")
+    firsts = first_by(tagged, keys, LOG_ORDER, copies=F.count("*"))
+    return firsts.select(*keys, "change_timestamp", "quantity", "copies")

@@ -5,7 +5,7 @@ share among all, from 0 to 1. A product's traits are taken as independent causes
 that is most likely caused wins. Learning is counting, and predicting is one join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealvault.operators.joins import lookup
@@ -18,6 +18,11 @@ MIN_POWER = 0.2
 SMOOTHING = 2
 
 
+def weight(power: Column) -> Column:
+    """A power in the form that adds up. Decimals give the same total in any order."""
+    return (-F.log1p(-power)).cast("decimal(8,6)").alias("weight")
+
+
 def label_shares(examples: DataFrame) -> DataFrame:
     """Each label's ``share`` of the examples."""
     counts = materialize(examples.groupBy("label").count())
@@ -33,8 +38,7 @@ def learn(examples: DataFrame, shares: DataFrame) -> DataFrame:
     return (
         lookup(lookup(counts, totals, ["trait"], "inner").where(count >= seen * MIN_POWER), shares, ["label"], "inner")
         .where(power >= MIN_POWER)
-        # Decimals add up to the same total in any order, so predictions can be reproduced.
-        .select("trait", "label", (-F.log1p(-power)).cast("decimal(8,6)").alias("weight"))
+        .select("trait", "label", weight(power))
     )
 
 

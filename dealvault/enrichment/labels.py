@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.enrichment import traits
-from dealvault.enrichment.classifier import label_shares, learn, predict
+from dealvault.enrichment.classifier import label_shares, learn, predict, weight
 from dealvault.functions.text import folded
 from dealvault.schemas import PRODUCT_ID
 from dealvault.session import materialize
@@ -12,6 +12,8 @@ from dealvault.sources.products import read_current_products
 
 # Products are held out by the remainder of their id, one of this many folds at a time.
 FOLDS = 5
+# A name that spells out a known brand speaks for it with this power, even if the brand is rare.
+MENTION_POWER = 0.98
 
 
 def category_enrichment(spark: SparkSession, data_dir: str, fold: int = 0) -> DataFrame:
@@ -39,13 +41,16 @@ def brand_enrichment(spark: SparkSession, data_dir: str, fold: int = 0) -> DataF
     """A brand for each product that names none and, as a test of the guesses, for those of one fold."""
     described = traits.combined(
         traits.words("name", "product_name"),
+        traits.word_pairs("name", "product_name"),
         traits.value("category", folded("category")),
         traits.value("shop", F.col("shop_name")),
     )
     products = _labelled(spark, data_dir, traits.known_brand(), described)
     is_target = F.col("label").isNull() | _in_fold(fold)
     training, targets = products.where(~is_target), products.where(is_target)
-    return targets.join(predict(targets, learn(training, label_shares(training))), PRODUCT_ID, "left").select(
+    brands = label_shares(training)
+    mentions = brands.select(F.explode(traits.value("name", F.col("label"))), "label", weight(F.lit(MENTION_POWER)))
+    return targets.join(predict(targets, learn(training, brands).union(mentions)), PRODUCT_ID, "left").select(
         PRODUCT_ID, F.col("label").alias("known_brand"), F.col("predicted").alias("predicted_brand")
     )
 

@@ -26,7 +26,7 @@ MIN_SIMILARITY = 0.2
 
 
 def deal_profiles(products: DataFrame, product_count: int, members: DataFrame) -> DataFrame:
-    """Each deal's telling traits, with weights that add up to 1.
+    """Each deal's telling traits, with a ``weight`` and a ``weight_without_brand`` that each add up to 1.
 
     A trait weighs what it adds to the divergence of the members from the catalogue.
     """
@@ -37,11 +37,9 @@ def deal_profiles(products: DataFrame, product_count: int, members: DataFrame) -
     repeated = _each_trait(described).groupBy("deal_name", "trait").count().where(F.col("count") > 1)
     common = lookup(repeated, sizes, ["deal_name"], "inner").where(share >= MIN_MEMBER_SHARE)
     weight = (share * F.log(lift)).cast("decimal(8,6)")
-    return (
-        lookup(common, overall, ["trait"], "inner")
-        .where(lift >= MIN_LIFT)
-        .select("deal_name", "trait", (weight / F.sum(weight).over(Window.partitionBy("deal_name"))).alias("weight"))
-    )
+    weights = {"weight": weight, "weight_without_brand": F.when(~F.col("trait").startswith("brand:"), weight)}
+    scaled = ((each / F.sum(each).over(Window.partitionBy("deal_name"))).alias(name) for name, each in weights.items())
+    return lookup(common, overall, ["trait"], "inner").where(lift >= MIN_LIFT).select("deal_name", "trait", *scaled)
 
 
 def suggest_members(current: DataFrame, staged: DataFrame, book: RuleBook, top: int) -> DataFrame:
@@ -59,10 +57,12 @@ def suggest_members(current: DataFrame, staged: DataFrame, book: RuleBook, top:
     profiles = materialize(deal_profiles(products, product_count, members))
 
     rank = F.row_number().over(Window.partitionBy("deal_name").orderBy(F.desc("similarity"), PRODUCT_ID))
+    # A listing that names no brand is judged by the rest: that is a common reason for being missed.
+    candidates = products.select(PRODUCT_ID, "traits", traits.known_brand().isNull().alias("unbranded"))
     best = materialize(
-        lookup(_each_trait(products.select(PRODUCT_ID, "traits")), profiles, ["trait"], "inner")
+        lookup(_each_trait(candidates), profiles, ["trait"], "inner")
         .groupBy(*LINK)
-        .agg(F.round(F.sum("weight"), 4).cast("double").alias("similarity"))
+        .agg(F.expr("double(round(sum(if(unbranded, weight_without_brand, weight)), 4)) AS similarity"))
         .where(F.col("similarity") >= MIN_SIMILARITY)
         .join(members, LINK, "left_anti")
         .withColumn("suggestion_rank", rank)

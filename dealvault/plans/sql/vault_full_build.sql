@@ -3,7 +3,8 @@ WITH vault(table_name, hash_key, hash_diff) AS (
     SELECT DISTINCT 'hub_product', product_hash_key, NULL::BIGINT FROM hashed_staging
     UNION ALL SELECT DISTINCT 'hub_deal', deal_hash_key, NULL FROM hashed_staging
     UNION ALL SELECT DISTINCT 'link_product_deal', product_deal_hash_key, NULL FROM hashed_staging
-    UNION ALL SELECT DISTINCT ON (content) 'sat_product_current', product_hash_key, product_hash_diff FROM hashed_staging
+    UNION ALL SELECT DISTINCT ON (content) 'sat_product_current', product_hash_key, product_hash_diff
+    FROM hashed_staging
     UNION ALL SELECT 'sat_product_deal_current', product_deal_hash_key, revenue_hash_diff FROM hashed_staging
     UNION ALL SELECT DISTINCT 'sat_product_history', product_hash_key, product_hash_diff FROM hashed_staging
 ), vault_tables(table_name) AS (

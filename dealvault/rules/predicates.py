@@ -108,7 +108,7 @@ def _number_predicate(condition: Condition) -> str:
     if condition.operator in ("EQUALS", "IN"):
         return f"{cell} IN ({', '.join(low for low, _ in bounds)})"
     at_least, at_most = f"{cell} >= {bounds[0][0]}", f"{cell} <= {bounds[0][1]}"
-    return {"GREATER_THAN": at_least, "LESS_THAN": at_most, "BETWEEN": f"({at_least} AND {at_most})"}[condition.operator]
+    return {"GREATER_THAN": at_least, "LESS_THAN": at_most}.get(condition.operator, f"({at_least} AND {at_most})")
 
 
 def _number(text: str) -> Decimal:

@@ -38,7 +38,9 @@ WITH contents AS (
             WHEN 'IN' THEN list_contains(items, cell)
             WHEN 'STARTS_WITH' THEN starts_with(cell, rule_value)
             WHEN 'ENDS_WITH' THEN ends_with(cell, rule_value)
-            ELSE contains(ascii_lower, translate(rule_value, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+            ELSE contains(
+                ascii_lower, translate(rule_value, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            )
         END) IS TRUE AS in_batch,
         if(on_number, as_number, CASE rule_operator
             WHEN 'EQUALS' THEN unicode_lower = lower(rule_value)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from dealvault.functions.times import from_epoch_millis
 from dealvault.schemas import INPUT_TABLES, ddl
+from dealvault.session import local_rows
+from dealvault.sources.files import SmallFiles
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -16,8 +18,21 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_optional_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One input table, or no rows if the folder lacks it."""
+    if SmallFiles(spark, data_dir).names(f"{table}.parquet"):
+        return read_input(spark, data_dir, table)
+    return local_rows(spark, [], INPUT_TABLES[table])
+
+
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table as a stream of the files that land in it."""
+    """One input table as a stream of the files that land in it.
+
+    The messages come from Kafka instead if the session has settings ``spark.dealvault.topic.*``.
+    Those are the options of Spark's Kafka source, such as ``subscribe``.
+    """
+    if table == "cdc_messages" and (options := topic_options(spark)):
+        return kafka_messages(spark.readStream.load(format="kafka", **{"startingOffsets": "earliest"} | options))
     # The file source takes a folder or a pattern; braces make a pattern of a single file's name.
     return stream_files(spark, f"{data_dir}/{{{table}.parquet}}", table)
 
@@ -35,10 +50,9 @@ def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def stream_kafka(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """A Kafka topic as a stream of change messages. Needs Spark's Kafka connector."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return kafka_messages(spark.readStream.format("kafka").options(**settings | options).load())
+def topic_options(spark: SparkSession) -> dict[str, str]:
+    prefix = "spark.dealvault.topic."
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

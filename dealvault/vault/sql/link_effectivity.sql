@@ -1,6 +1,7 @@
 -- uses: log_rows, record_tags
 WITH changes AS (
-    SELECT *, row_number() OVER (PARTITION BY product_base_id ORDER BY change_timestamp, operation_type, content) AS step
+    SELECT *,
+        row_number() OVER (PARTITION BY product_base_id ORDER BY change_timestamp, operation_type, content) AS step
     FROM (SELECT DISTINCT * FROM log_rows WHERE operation_type IN ('c', 'u', 'r', 'd'))
 ), inside AS (
     SELECT *, step - row_number() OVER (PARTITION BY product_base_id, deal_name ORDER BY step) AS island

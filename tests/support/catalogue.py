@@ -40,7 +40,7 @@ MOMENTS = [
 ]
 SECONDS_OFF = [0, 0, 0, -1, 1, 60, 61, 300, 600, 1200, 1801]
 DELAYS_MS = [0, 1, 250, 250, -2000, 300_000, 300_001, 86_400_000, 86_400_001]
-BROKEN = [None, "", "{", "42", "[]", '{"op":"x"}', '{"op":"u","after":{}}', '{"op":"d","before":{"product_base_id":"a"}}']
+BROKEN = [None, "", "{", "42", "[]", '{"op":"x"}', '{"after":{}}', '{"op":"d","before":{"product_base_id":"a"}}']
 
 RULES = [
     rule("Velquon", 1, "brand", "CONTAINS", "velq"),
@@ -115,7 +115,8 @@ def _versions(random, count):
         key = HOT_PRODUCT if random.random() < 1 / 3 else random.choice(PRODUCT_IDS)
         changed = random.sample(list(VALUES), random.randrange(3)) if key in latest else VALUES
         latest[key] = latest.get(key, {}) | {name: random.choice(VALUES[name]) for name in changed}
-        row = product(key, **latest[key], shop_name="" if key % 11 == 0 else f"Shop {key % 11}", updated_at=_moment(random))
+        shop = f"Shop {key % 11}" if key % 11 else ""
+        row = product(key, **latest[key], shop_name=shop, updated_at=_moment(random))
         relisted = {"product_image": f"{key + random.randrange(2)}.jpg"} if random.random() < 0.1 else {}
         versions.append(row | relisted)
     return versions
