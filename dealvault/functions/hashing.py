@@ -4,6 +4,8 @@ They are computed from typed values, so a product hashes the same whether it cam
 load or a change message, however that message spelled its numbers.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +25,21 @@ HASH_KEYS = ["product_hash_key", "deal_hash_key", "product_deal_hash_key"]
 STAGED_HASHES = [*HASH_KEYS, "product_hash_diff"]
 
 
-def hash_of(*parts: Column) -> Column:
-    """The vault's hash of the parts' text forms. A null part is written as nothing."""
-    text = F.concat_ws(SEPARATOR, *(F.coalesce(part.cast("string"), F.lit("")) for part in parts))
-    return F.conv(F.substring(F.md5(text), 1, HEX_DIGITS), 16, 10).cast("bigint")
+def hash_of(value: Column) -> Column:
+    """The vault's hash of a value's text form."""
+    return F.conv(F.substring(F.md5(value.cast("string")), 1, HEX_DIGITS), 16, 10).cast("bigint")
+
+
+def hashed_text(name: str) -> Column:
+    """The text behind one of the hashes in ``HASHED_COLUMNS``. A null is written as nothing."""
+    parts = (F.col(column).cast(STAGING_TYPES[column]).cast("string") for column in HASHED_COLUMNS[name])
+    return F.concat_ws(SEPARATOR, *(F.coalesce(part, F.lit("")) for part in parts))
 
 
+@cache
 def vault_hash(name: str) -> Column:
     """One of the hashes in ``HASHED_COLUMNS``, under its name."""
-    parts = (F.col(column).cast(STAGING_TYPES[column]) for column in HASHED_COLUMNS[name])
-    return hash_of(*parts).alias(name)
+    return hash_of(hashed_text(name)).alias(name)
 
 
 def with_hashes(rows: DataFrame, *names: str) -> DataFrame:

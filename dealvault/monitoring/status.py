@@ -30,6 +30,15 @@ def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, lines)
 
 
+def deal_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows of each deal by the flow that brought them, and when each flow last did."""
+    return read_input(spark, data_dir, "stg_products").groupBy("deal_name", "record_source").agg(
+        F.count("*").alias("row_count"),
+        F.min("load_date").alias("first_load_date"),
+        F.max("load_date").alias("last_load_date"),
+    )
+
+
 def load_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a deal's staged changes jump or collapse against the mean of the week before."""
     changes = read_input(spark, data_dir, "stg_products").where(F.col("record_source") == CHANGE_FEED)

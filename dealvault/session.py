@@ -27,8 +27,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise every stream gets class loaders of its own, and compiles all of its code again.
     "spark.sql.artifact.isolation.enabled": "false",
-    # A table publishes a load only once it is whole, so tasks may move their files into place.
-    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+    # Tables record their complete loads themselves.
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 

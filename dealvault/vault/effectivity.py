@@ -1,14 +1,17 @@
-"""When each product entered and left each deal, which the insert-only link cannot tell."""
+"""When each product was listed, and when it was in each deal, which hubs and links cannot tell."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealvault.functions.hashing import vault_hash
 from dealvault.functions.times import OPEN_END, instant
 from dealvault.operators.sequences import along, following, position, previous, running_sum
 from dealvault.rules.book import RuleBook, evaluate
 from dealvault.rules.predicates import Dialect
 from dealvault.schemas import DELETE_OPERATION, LINK, LOG_ORDER, OPERATIONS, PRODUCT_ID
+from dealvault.session import job_folder
 from dealvault.sources.inputs import read_input
+from dealvault.sources.tables import Layout, Table
 
 
 def deal_moves(changes: DataFrame, book: RuleBook) -> DataFrame:
@@ -53,3 +56,27 @@ def deal_spells(changes: DataFrame, book: RuleBook) -> DataFrame:
 def link_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay of a product in a deal, derived from the change log."""
     return deal_spells(read_input(spark, data_dir, "product_changes_log"), RuleBook.read(spark, data_dir))
+
+
+def status_periods(changes: DataFrame) -> DataFrame:
+    """One row per unbroken period in which a product was 'active' or 'deleted', in log order."""
+    order = ["change_timestamp", "operation_type"]
+    status = F.when(F.col("operation_type") == DELETE_OPERATION, "deleted").otherwise("active").alias("status")
+    steps = changes.where(F.col("operation_type").isin(OPERATIONS)).select(PRODUCT_ID, *order, status).distinct()
+    turns = along(steps, [PRODUCT_ID], order, before=previous("status")).where("status IS DISTINCT FROM before.status")
+    periods = along(turns.drop("before"), [PRODUCT_ID], order, number=position(), next=following("change_timestamp"))
+    return periods.select(
+        vault_hash("product_hash_key"),
+        PRODUCT_ID,
+        F.col("number").alias("period_no"),
+        "status",
+        F.col("change_timestamp").alias("valid_from"),
+        F.coalesce("next.change_timestamp", instant(OPEN_END)).alias("valid_to"),
+    )
+
+
+def sat_product_status(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write the satellite that says when each product was deleted or back, so that marts can heed deletes."""
+    table = Table(spark, f"{job_folder(spark, location)}/sat_product_status", Layout(["product_hash_key", "period_no"]))
+    table.replace(status_periods(read_input(spark, data_dir, "product_changes_log")))
+    return table.read()

@@ -5,9 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from dealvault.functions import hashing
 from dealvault.functions.hashing import HASHED_COLUMNS, content_digest, vault_hash
 from dealvault.functions.times import floor_minutes, from_epoch_millis, instant, sale_month_number, to_epoch_millis
-from tests.support.rows import frame, product
+from dealvault.monitoring.collisions import hash_collision_audit
+from tests.support.rows import frame, product, write_inputs
 
 
 def test_hashes_are_the_first_60_bits_of_md5(spark):
@@ -52,3 +54,11 @@ def test_only_well_formed_months_have_a_number(spark):
     numbers = spark.range(1).select(*(sale_month_number(F.lit(month)) for month in months)).first()
     assert numbers[1] - numbers[0] == 1
     assert set(numbers[2:]) == {None}
+
+
+def test_the_audit_finds_the_collisions_of_a_shortened_hash(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hashing, "HEX_DIGITS", 1)
+    data_dir = write_inputs(tmp_path, stg_products=[product(key) for key in range(200)] * 2)
+    found = {row.hash_name: (row.inputs, row.collisions) for row in hash_collision_audit(spark, data_dir).collect()}
+    assert found["product_hash_key"] == (200, 200 - 16)
+    assert found["deal_hash_key"] == (1, 0)

@@ -17,8 +17,8 @@ from dealvault.sources.workbook import workbook_rows
 from tests.support.rows import frame, product, rule, write_inputs
 
 # Some of these texts imitate attacks on SQL; they are made up for the test.
-TEXTS = ["", " ", "Soap", "sOAP bar", "ÉLQO", "élqo", "e\u0301lqo", "İz", "ΟΔΟΣ", "Σ", "\u212a", "k", "50%", "a_b", "a.b"]
-TEXTS += ["x' OR '1'='1", "\\", "${env:HOME}", "a,b", "line\nbreak", "🎁", "\ue000"]
+TEXTS = ["", " ", "Soap", "sOAP bar", "ÉLQO", "élqo", "e\u0301lqo", "İz", "ΟΔΟΣ", "Σ", "\u212a", "k"]
+TEXTS += ["50%", "a_b", "a.b", "x' OR '1'='1", "\\", "${env:HOME}", "a,b", "line\nbreak", "🎁", "\ue000"]
 NUMBERS = ["0", "-1", "4.3", "4.30001", "10", " 10.00 ", "9.999", "1e1", "1e400", "-1e400", "1e-400"]
 
 
