@@ -19,6 +19,8 @@ from dealvault.cdc.messages import (
 from dealvault.operators.columns import with_evaluated_apart
 from dealvault.schemas import BUSINESS, FINGERPRINT, MESSAGE_ID, PRODUCT_ID
 
+JSON_TYPES = {'"': "string", "tf": "boolean", "[": "array", "{": "object", "n": "null"}
+
 
 def cdc_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival, the messages received, rejected for each reason, suppressed and accepted."""
@@ -66,20 +68,17 @@ def cdc_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the change records really carry, and since when."""
-    opened = open_messages(read_messages(spark, data_dir).distinct())
     record = F.try_variant_get(F.try_parse_json("msg_value"), F.col("path"), "map<string, variant>")
-    fields = F.explode(record).alias("field_name", "value")
-    kind = F.lower(F.substring_index(F.schema_of_variant("value"), "<", 1))
-    json_type = F.when(F.col("kind").isin("string", "boolean", "array", "object"), F.col("kind")).otherwise("number")
+    # The first character of a value's JSON text tells its type.
+    initials = F.map_entries(F.transform_values(record, lambda _, value: F.to_json(value).substr(1, 1)))
+    shapes = each_once(open_messages(read_messages(spark, data_dir)), initials.alias("fields")).groupBy("fields").agg(
+        F.count("*").alias("messages"), F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("last")
+    )
+    named = (F.when(F.col("value").isin(list(letters)), kind) for letters, kind in JSON_TYPES.items())
     return (
-        opened.select("msg_timestamp", fields)
-        .where(~F.is_variant_null("value"))
-        .withColumn("kind", kind)
-        .groupBy("field_name", json_type.alias("json_type"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("msg_timestamp").alias("first_seen"),
-            F.max("msg_timestamp").alias("last_seen"),
-        )
+        shapes.select("messages", "first", "last", F.inline("fields"))
+        .groupBy(F.col("key").alias("field_name"), F.coalesce(*named, F.lit("number")).alias("json_type"))
+        .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+        .where(F.col("json_type") != "null")
         .withColumn("expected", F.col("field_name").isin(*RECORD_TYPES, "operation_type"))
     )

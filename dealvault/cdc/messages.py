@@ -17,15 +17,7 @@ from pyspark.sql import functions as F
 from dealvault.functions.text import read_amount, read_float, read_whole_number
 from dealvault.functions.times import from_epoch_millis
 from dealvault.operators.columns import spread, with_evaluated, with_evaluated_apart
-from dealvault.schemas import (
-    ARRIVAL_ORDER,
-    BUSINESS,
-    BUSINESS_TYPES,
-    DELETE_OPERATION,
-    MESSAGE_ID,
-    OPERATIONS,
-    PRODUCT_ID,
-)
+from dealvault.schemas import ARRIVAL_ORDER, BUSINESS, BUSINESS_TYPES, DELETE_OPERATION, OPERATIONS, PRODUCT_ID
 from dealvault.sources.inputs import read_input
 
 UPSERT, DELETE, TOMBSTONE = "upsert", "delete", "tombstone"
@@ -108,7 +100,7 @@ def each_once(decoded: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, "cdc_messages"), *MESSAGE_ID)
+    return spread(read_input(spark, data_dir, "cdc_messages"))
 
 
 def read_decoded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealvault.operators.joins import collect_small
@@ -47,22 +47,36 @@ def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind in each partition, and whether messages wait for it."""
     positions = committed_positions(read_input(spark, data_dir, "consumer_offsets"))
-    groups = F.parse_json(F.lit(json.dumps(positions))).cast("map<string, map<string, bigint>>")
-    position = F.col("committed_position")
-    unread = position.isNull() | (F.col("msg_offset") >= position)
-    first, end = F.min("msg_offset"), F.max("msg_offset") + 1
-    return (
+    marks = {}
+    for group in positions.values():
+        for partition, offset in group.items():
+            marks.setdefault(partition, []).append(offset)
+    partition, offset = F.col("partition_id").cast("string"), F.col("msg_offset")
+    # All messages between two neighbouring positions are alike to every group, so they are counted first.
+    passed = F.filter(F.try_element_at(_literal(marks, "array<bigint>"), partition), lambda mark: mark <= offset)
+    stretches = (
         read_input(spark, data_dir, "cdc_messages")
         .select(*ARRIVAL_ORDER)
         .distinct()
-        .select("*", F.explode(groups).alias("group_id", "positions"))
-        .withColumn("committed_position", F.try_element_at("positions", F.col("partition_id").cast("string")))
+        .groupBy("partition_id", F.size(passed).alias("stretch"))
+        .agg(
+            F.min(offset).alias("first"),
+            F.max(offset).alias("last"),
+            F.count("*").alias("messages"),
+            F.min("msg_timestamp").alias("oldest"),
+        )
+    )
+    position, first, end = F.col("committed_position"), F.min("first"), F.max("last") + 1
+    unread = position.isNull() | (F.col("first") >= position)
+    return (
+        stretches.select("*", F.explode(_literal(positions, "map<string, bigint>")).alias("group_id", "positions"))
+        .withColumn("committed_position", F.try_element_at("positions", partition))
         .groupBy("group_id", "partition_id", position)
         .agg(
             end.alias("end_offset"),
             F.greatest(end - F.greatest(position, first), F.lit(0)).alias("offset_lag"),
-            F.count_if(unread).alias("unread"),
-            F.min(F.when(unread, F.col("msg_timestamp"))).alias("oldest_unread"),
+            F.sum(F.when(unread, F.col("messages")).otherwise(0)).alias("unread"),
+            F.min(F.when(unread, F.col("oldest"))).alias("oldest_unread"),
             F.coalesce(position < first, F.lit(False)).alias("fell_behind"),
         )
         .withColumn("group_has_work", F.sum("unread").over(Window.partitionBy("group_id")) > 0)
@@ -85,3 +99,8 @@ def topic_compaction(spark: SparkSession, data_dir: str, location: str | None =
     survivors = compact_messages(read_input(spark, data_dir, "cdc_messages"))
     table.replace(survivors.repartitionByRange(*MESSAGE_ID))
     return table.read()
+
+
+def _literal(mapping: dict, value_type: str) -> Column:
+    """A dictionary as a map whose keys are text."""
+    return F.parse_json(F.lit(json.dumps(mapping))).cast(f"map<string, {value_type}>")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealvault.catalog import Job, jobs
 from dealvault.session import build_session, local_rows
 from dealvault.sources.compaction import compact
+from dealvault.sources.tables import Table
 from dealvault.vault.warehouse import Warehouse
 
 OPTION_TYPES = {datetime: datetime.fromisoformat, int: int}
@@ -26,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = command(build_session(master), **options)
     if output:
         result.write.parquet(output)
-    else:
+    elif rows:
         result.show(rows, truncate=60)
 
 
@@ -37,9 +38,9 @@ def run_sql(spark: SparkSession, location: str, query: str) -> DataFrame:
 
 
 def compact_warehouse(spark: SparkSession, location: str) -> DataFrame:
-    """Merge the small files of a warehouse's tables; gives the folders that are no longer in use."""
+    """Merge the small files of all tables in a location; gives the folders that are no longer in use."""
     unused = []
-    for name, table in Warehouse(spark, location).stored_tables().items():
+    for name, table in Table.all_in(spark, location).items():
         compact(table)
         unused += [(name, folder) for folder in table.unused_folders]
     return local_rows(spark, unused, {"table_name": "string", "unused_folder": "string"})
@@ -68,4 +69,4 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             add(type=OPTION_TYPES.get(parameter.annotation, str), help="default: %(default)s")
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     parser.add_argument("--output", help="a new folder for the result, as Parquet")
-    parser.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")
+    parser.add_argument("--rows", type=int, default=20, help="rows to show without --output; 0 skips the report")

@@ -25,10 +25,10 @@ def with_evaluated_apart(rows: DataFrame, **columns: Column) -> DataFrame:
     return with_evaluated(rows.withColumns(hidden), **dict(zip(columns, hidden))).drop(*hidden)
 
 
-def spread(scanned: DataFrame, *keys: str) -> DataFrame:
+def spread(scanned: DataFrame) -> DataFrame:
     """Give every core a share of an input that has few partitions, such as a topic's three.
 
     Parsing and tagging cost far more than that shuffle. A large input is returned as it is.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, *keys) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned

@@ -1,8 +1,10 @@
-"""Joins whose left side may be dominated by one key."""
+"""Joins whose left side may be dominated by one key. Nothing is broadcast before its size is known."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
@@ -10,8 +12,9 @@ from dealvault.operators.columns import with_evaluated
 from dealvault.session import Tally, materialize, materialize_counted
 from dealvault.sources.tables import Table
 
-# Keys of fixed width are broadcast up to this many counted rows, and shuffled beyond.
+# Keys of fixed width are broadcast up to this many rows, other columns up to this many bytes.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 * 2**20
 
 
 def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,25 +24,32 @@ def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     the aggregation before the join nor the one after it shares the join's partitioning. Joining
     on copies of the keys keeps them apart.
     """
-    copies = {f"_key_{name}": F.col(name) for name in keys}
+    copies = {f"_key_{name}": name for name in keys}
     right = with_evaluated(details, **copies).drop(*keys)
     return with_evaluated(rows, **copies).join(right, list(copies), how).drop(*copies)
 
 
+class SideTable:
+    """Rows that are computed once and measured, so that joins broadcast them only if they are small."""
+
+    def __init__(self, rows: DataFrame, **aggregates: Column):
+        self.tally = Tally(bytes=F.expr("sum(octet_length(to_json(struct(*))))"), **aggregates)
+        self.rows = materialize(self.tally.watch(rows))
+
+    def add_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        if (self.tally["bytes"] or 0) <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return lookup(rows, self.rows, keys, how)
+
+
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns.
 
     The few keys of a micro-batch are broadcast, so a large table is not shuffled, and their range
     goes into the scan, which then skips the row groups of older offsets and load dates.
     """
-    kinds = dict(keys.dtypes)
-    tally = Tally(**{name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in kinds})
-    keys = materialize(tally.watch(keys.distinct()))
-    if not tally.rows:
-        return rows.limit(0)
-    for name, kind in kinds.items():
-        rows = rows.where(F.col(name).between(*(F.lit(end).cast(kind) for end in tally[name])))
-    return _filter_by(rows, keys, tally.rows, "left_semi")
+    keys, count, in_range = _with_key_range(keys.distinct(), keys.columns)
+    return _filter_by(rows.where(in_range), keys, count, "left_semi") if count else rows.limit(0)
 
 
 def without_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -49,14 +59,21 @@ def without_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def absent_from(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key, which is never null, the table does not hold. Repeats all stay."""
-    stored_rows = table.stored_rows
-    if not stored_rows:
+    """The rows whose key, which is never null, the table does not hold. Repeats all stay.
+
+    The table's keys are shuffled only if both sides are large.
+    """
+    at_most = table.stored_rows
+    if not at_most:
         return rows
     stored = table.read().select(*keys)
-    if stored_rows <= BROADCAST_ROWS:
-        return _filter_by(rows, stored, stored_rows, "left_anti")
-    return without_keys_in(rows, with_keys_in(stored, rows.select(*keys)))
+    if at_most > BROADCAST_ROWS:
+        rows, count, in_range = _with_key_range(rows, keys)
+        stored = stored.where(in_range)
+        if count <= BROADCAST_ROWS:
+            stored, at_most = _filter_by(stored, rows.select(*keys), count, "left_semi"), count
+        stored = stored.distinct()
+    return _filter_by(rows, stored, at_most, "left_anti")
 
 
 def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -67,8 +84,19 @@ def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
-def _filter_by(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
+def _with_key_range(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int, Column]:
+    """The rows, computed once; their number; and a test for lying between their least and greatest keys."""
+    kinds = dict(rows.dtypes)
+    tally = Tally(**{name: F.expr(f"array(string(min({name})), string(max({name})))") for name in keys})
+    rows = materialize(tally.watch(rows))
+    if not tally.rows:
+        return rows, 0, F.lit(False)
+    tests = (F.col(name).between(*(F.lit(end).cast(kinds[name]) for end in tally[name])) for name in keys)
+    return rows, tally.rows, reduce(operator.and_, tests)
+
+
+def _filter_by(rows: DataFrame, keys: DataFrame, at_most: int, how: str) -> DataFrame:
     fixed_width = all(isinstance(key.dataType, (NumericType, TimestampNTZType)) for key in keys.schema)
-    if fixed_width and key_count <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(keys), keys.columns, how).select(*rows.columns)
+    if fixed_width and at_most <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), keys.columns, how).selectExpr(*rows.columns)
     return lookup(rows, keys, keys.columns, how)

@@ -4,7 +4,7 @@ These are aggregations, not windows, so every task reduces its own share of a ho
 anything is shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +15,19 @@ def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals
 
     Nulls sort lowest, and the columns not in ``order`` break ties from left to right.
     """
-    return _pick(F.max, rows, keys, order, totals)
+    return _pick("max", rows, keys, order, totals)
 
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The counterpart of ``last_by``."""
-    return _pick(F.min, rows, keys, order, totals)
+    return _pick("min", rows, keys, order, totals)
 
 
-def _pick(
-    extreme: Callable[[Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: dict[str, Column],
-) -> DataFrame:
+def _pick(extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict) -> DataFrame:
     columns = [name for name in rows.columns if name not in totals]
     compared = [name for name in dict.fromkeys([*order, *columns]) if name not in keys]
     picked = rows.groupBy(*keys).agg(
-        extreme(F.struct(*compared)).alias("_picked"),
+        F.expr(f"{extreme}(struct({', '.join(compared)})) AS _picked"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    return picked.select(*(name if name in keys else f"_picked.{name}" for name in columns), *totals)
+    return picked.selectExpr(*(name if name in keys else f"_picked.{name}" for name in columns), *totals)

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dealvault.operators.columns import with_evaluated
-from dealvault.session import materialize, materialize_counted
+from dealvault.operators.joins import SideTable
+from dealvault.session import materialize_counted
 
 MIN_SLICE_ROWS = 100_000
-MAX_SLICES = 16_384
+MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 20
 
 
@@ -81,40 +82,35 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **steps: S
     if not keys:
         rows, keys = rows.withColumn("_all", F.lit(0)), ["_all"]
     rows, count = materialize_counted(rows)
-    cuts, most = _find_cuts(rows, count, keys, order)
-    if most:
-        long_sequences = _with_slice(rows.join(F.broadcast(cuts), list(keys)), order, most)
-        carried = _carries(long_sequences, keys, order, steps)
-        rows = _with_slice(rows.join(F.broadcast(cuts), list(keys), "left"), order, most)
+    cuts = _find_cuts(rows, count, keys, order)
+    if cuts:
+        most = cuts.tally["most"]
+        carries = SideTable(_carries(_with_slice(cuts.add_to(rows, keys, "inner"), order, most), keys, order, steps))
+        rows = _with_slice(cuts.add_to(rows, keys), order, most)
         keys = [*keys, "_slice"]
-        rows = rows.join(F.broadcast(carried), keys, "left")
+        rows = carries.add_to(rows, keys)
     window = Window.partitionBy(*keys).orderBy(*order)
-    values = (
-        step.finish(step.local(window), F.col(f"_carry_{name}") if most else F.lit(None)).alias(name)
-        for name, step in steps.items()
-    )
-    return rows.select(*columns, *values)
-
+    values = {name: step.local(window) for name, step in steps.items()}
+    if cuts:
+        values = {name: steps[name].finish(local, F.col(f"_carry_{name}")) for name, local in values.items()}
+    return rows.withColumns(values).selectExpr(*columns, *values)
 
-def _find_cuts(
-    rows: DataFrame, count: int, keys: Sequence[str], order: list[str]
-) -> tuple[DataFrame | None, int]:
-    """The cut points of every sequence longer than a slice, and the most that one has.
 
-    There are about ``MAX_SLICES`` cuts at most, which bounds all that ``along`` broadcasts.
-    """
+def _find_cuts(rows: DataFrame, count: int, keys: Sequence[str], order: list[str]) -> SideTable | None:
+    """The ``_cuts`` of every sequence longer than a slice, if any is; about ``MAX_SLICES`` in all."""
     slice_rows = max(MIN_SLICE_ROWS, count // MAX_SLICES)
     if count <= slice_rows:
-        return None, 0
+        return None
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
-    cuts = materialize(
+    cuts = SideTable(
         rows.sample(spacing / slice_rows, seed=0)
         .withColumn("_sampled", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_sampled") % spacing == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")),
+        most=F.max(F.array_size("_cuts")),
     )
-    return cuts, cuts.agg(F.max(F.array_size("_cuts"))).first()[0] or 0
+    return cuts if cuts.tally.rows else None
 
 
 def _with_slice(rows: DataFrame, order: list[str], most: int) -> DataFrame:

@@ -18,8 +18,9 @@ from dealvault.streaming.consumer import ChangeConsumer
 from dealvault.vault.models import HUB_DEAL, LINK_PRODUCT_DEAL
 from dealvault.vault.warehouse import Warehouse
 
-# Among captured source rows, the first is that with the earliest update, then by content order.
-SOURCE_ORDER = ["change_time", *BUSINESS]
+# A published message is timed at its row's update. Content order breaks ties, since offsets would
+# depend on how the rows were cut into batches.
+SOURCE_ORDER = ["msg_timestamp", *BUSINESS]
 
 
 def publish_stream(changes: DataFrame, topic: Topic) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealvault.functions.text import folded, folded_or_empty
+from dealvault.operators.columns import spread
 from dealvault.operators.joins import with_keys_in
 from dealvault.rules.book import RuleBook, evaluate
 from dealvault.rules.conditions import clean_conditions
@@ -85,7 +86,7 @@ def weighted_sample(rows: DataFrame, rate: float) -> DataFrame:
     copies is always drawn and weighs exactly what it is.
     """
     if rate >= 1:
-        return rows.withColumn("weight", F.lit(1.0))
+        return spread(rows).withColumn("weight", F.lit(1.0))
     hashed = rows.withColumn("_draw", F.xxhash64(*rows.columns))
     lot = F.pmod("_draw", F.lit(2**53)) / 2**53
     drawn = materialize(hashed.groupBy("_draw").count().where(lot < F.col("count") * rate))

@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep their intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -30,12 +31,22 @@ SETTINGS = {
     # Tables record their complete loads themselves.
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+# On one machine, tables are small enough that the cost per file and per task matters most.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for warehouse jobs. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("dealvault").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("dealvault").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=settings or {}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,11 +72,11 @@ class Tally:
     """Aggregates over rows, taken while they pass into a write, which saves reading them again."""
 
     def __init__(self, **aggregates: Column):
-        self._aggregates = {"rows": F.count("*"), **aggregates}
+        self._aggregates = [F.expr("count(*) AS rows"), *(value.alias(name) for name, value in aggregates.items())]
         self._observation = Observation()
 
     def watch(self, rows: DataFrame) -> DataFrame:
-        return rows.observe(self._observation, *(value.alias(name) for name, value in self._aggregates.items()))
+        return rows.observe(self._observation, *self._aggregates)
 
     def __getitem__(self, name: str) -> Any:
         # Spark reports nothing for a part of the plan that turned out to be empty.

@@ -5,10 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealvault.operators.joins import BROADCAST_ROWS
+from dealvault.operators.joins import SideTable
 from dealvault.schemas import AMOUNT_TOTAL
-from dealvault.session import materialize
-from dealvault.sources.merging import MergingTable
 from dealvault.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -24,29 +22,25 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, spare_files: in
 
     Whole files are packed into bins, so a task's work is bounded whatever the keys are, and a
     partition never gains files. The table switches over only if the row count is unchanged.
-    Returns whether the table was rewritten.
+    Loads that a table has yet to merge are left to it. Returns whether the table was rewritten.
     """
-    if isinstance(table, MergingTable) and len(table.folders) > 1:
-        table.replace(table.merged())
-        return True
     stored = table.read()
-    if len(stored.inputFiles()) <= spare_files + 1:
+    if (table.merges_loads and len(table.folders) > 1) or len(stored.inputFiles()) <= spare_files + 1:
         return False
     partition = table.layout.partition_columns
     earlier = Window.partitionBy(*partition).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     bytes_before = F.coalesce(F.sum("file_bytes").over(earlier), F.lit(0))
-    files = materialize(
+    files = SideTable(
         with_file(stored)
         .groupBy(*partition, "file", "file_bytes")
         .count()
         .select("file", "count", F.xxhash64(*partition, F.floor(bytes_before / target_bytes)).alias("bin"))
     )
-    file_count, bin_count, row_count = files.agg(F.count("*"), F.count_distinct("bin"), F.sum("count")).first()
+    file_count, bin_count, row_count = files.rows.agg(F.count("*"), F.count_distinct("bin"), F.sum("count")).first()
     if file_count - bin_count <= spare_files:
         return False
-    bins = F.broadcast(files) if file_count <= BROADCAST_ROWS else files
-    packed = with_file(stored).join(bins.drop("count"), "file").repartition("bin").select(*stored.columns)
-    load = Table(table.spark, table.path, replace(table.layout, rebalance=False)).write_replacement(packed)
+    packed = files.add_to(with_file(stored), ["file"], "inner").repartition("bin").select(*stored.columns)
+    load = Table(table.spark, table.path, replace(table.layout, rebalance=False)).write_rearranged(packed)
     if load.row_count != row_count:
         raise RuntimeError(f"compacting {table.path} gave {load.row_count} rows instead of {row_count}")
     load.commit()

@@ -1,7 +1,7 @@
 """Tables that take changes as appends and merge them when read.
 
-A micro-batch then costs what it changes, not the size of the table. Every ``MAX_LOADS`` loads the
-table is rewritten in its merged form.
+A micro-batch then costs what it changes, not the size of the table. At ``MAX_LOADS`` loads the
+recent ones are merged into one; a large old load joins them only once they have outgrown it.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +23,8 @@ class MergingTable(Table):
     loads, as sums, extremes and "latest wins" do.
     """
 
+    merges_loads = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -40,10 +42,11 @@ class MergingTable(Table):
 
     def write(self, rows: DataFrame) -> Load:
         """Write changes to be merged into the table."""
-        changes = self._prepare(rows)
-        if len(self.folders) < MAX_LOADS:
-            return super().write(changes)
-        return super().write_replacement(self.merge(self.read().unionByName(changes)))
+        sizes = self.load_sizes
+        if len(sizes) >= MAX_LOADS:
+            after = _last_dominant(sizes)
+            self.write_rearranged(self.merge(self.read(after)), after).commit()
+        return super().write(self._prepare(rows))
 
     def write_replacement(self, rows: DataFrame, partitions: Sequence | None = None) -> Load:
         return super().write_replacement(self._prepare(rows), partitions)
@@ -74,3 +77,14 @@ def rolled_up(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Cal
         return rows.groupBy(*keys).agg(*reduced)
 
     return merge
+
+
+def _last_dominant(sizes: dict[int, int]) -> int:
+    """The version up to which each load is larger than all later ones together; two are always left."""
+    dominant, later = 0, sum(sizes.values())
+    for version, rows in list(sizes.items())[:-2]:
+        later -= rows
+        if rows <= later:
+            break
+        dominant = version
+    return dominant

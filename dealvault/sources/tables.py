@@ -11,8 +11,8 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +27,14 @@ from dealvault.sources.inputs import require_columns
 class Layout:
     """How rows are spread over folders and ordered within files.
 
-    There is a folder per value of the column ``partition``. It is named by that value, or by what
-    ``folder_name`` makes of it. Rebalancing gives a small partition one file and splits a huge one
+    There is a folder per value of the column ``partition``, named by that value or, for free
+    text, by its ``safe_name``. Rebalancing gives a small partition one file and splits a huge one
     over many tasks.
     """
 
     order: Sequence[str] = ()
     partition: str | None = None
-    folder_name: Callable[[Column], Column] | None = None
+    safe_names: bool = False
     rebalance: bool = True
 
     @property
@@ -43,12 +43,13 @@ class Layout:
 
     @property
     def folder_column(self) -> str | None:
-        return f"{self.partition}_folder" if self.folder_name else self.partition
+        return f"{self.partition}_folder" if self.safe_names else self.partition
 
     def in_partitions(self, values: Iterable) -> Column:
         """A test on the folder names, by which Spark skips the other folders."""
-        name = self.folder_name or (lambda value: value)
-        return F.col(self.folder_column).isin([name(F.lit(value)) for value in values])
+        listed = F.lit(list(values))
+        names = F.transform(listed, safe_name) if self.safe_names else listed
+        return F.array_contains(names, F.col(self.folder_column))
 
 
 def safe_name(text: Column) -> Column:
@@ -59,7 +60,7 @@ def safe_name(text: Column) -> Column:
 
 def by_deal(*order: str) -> Layout:
     """One folder per deal; by default ordered by product within files."""
-    return Layout(order or (PRODUCT_ID,), "deal_name", safe_name)
+    return Layout(order or (PRODUCT_ID,), "deal_name", safe_names=True)
 
 
 @dataclass(frozen=True)
@@ -80,12 +81,24 @@ class Load:
 class Table:
     """A table in a folder. It comes into being with its first load."""
 
+    merges_loads = False
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark = spark
         self.path = path
         self.layout = layout
         self.commits = SmallFiles(spark, f"{path}/_commits")
 
+    @classmethod
+    def all_in(cls, spark: SparkSession, root: str) -> dict[str, "Table"]:
+        """The tables in a folder by name, with the layouts that their last commits record."""
+        tables = {name: cls(spark, f"{root}/{name}") for name in SmallFiles(spark, root).names("*")}
+        tables = {name: table for name, table in tables.items() if table.exists}
+        for table in tables.values():
+            state = table._state()
+            table.layout, table.merges_loads = Layout(**state["layout"]), state["merges_loads"]
+        return tables
+
     def _state(self) -> dict:
         text = self.commits.read_last("*.json")
         return json.loads(text) if text else {"version": 0, "loads": [], "progress": {}}
@@ -115,10 +128,14 @@ class Table:
         present = {f"{self.path}/{name}" for name in SmallFiles(self.spark, self.path).names("load=*")}
         return sorted(present.difference(self.folders))
 
+    @property
+    def load_sizes(self) -> dict[int, int]:
+        """The rows of each load in use, by version and without reading them; replaced partitions count too."""
+        return {load["version"]: load["rows"] for load in self._state()["loads"]}
+
     @property
     def stored_rows(self) -> int:
-        """The rows in those folders, known without reading them; replaced partitions count too."""
-        return sum(load["rows"] for load in self._state()["loads"])
+        return sum(self.load_sizes.values())
 
     def read(self, after: int = 0, partitions: Sequence | None = None) -> DataFrame:
         """The rows, or only those loaded after a version, or only those of some partitions."""
@@ -126,7 +143,7 @@ class Table:
         if not state["version"]:
             raise FileNotFoundError(f"there is no table in {self.path} yet")
         loads = [load for load in state["loads"] if load["version"] > after]
-        folder_columns = {"load": "string"} | ({self.layout.folder_column: "string"} if self.layout.folder_name else {})
+        folder_columns = {"load": "string"} | ({self.layout.folder_column: "string"} if self.layout.safe_names else {})
         rows = (
             self.spark.read.schema(ddl(state["columns"] | folder_columns))
             .option("basePath", self.path)
@@ -137,7 +154,7 @@ class Table:
                 rows = rows.where((F.col("load") != load["name"]) | ~self.layout.in_partitions(replaced))
         if partitions is not None:
             rows = rows.where(self.layout.in_partitions(partitions))
-        return rows.select(*state["columns"])
+        return rows.selectExpr(*state["columns"])
 
     def write(self, rows: DataFrame) -> Load:
         """Write rows to be appended."""
@@ -158,28 +175,35 @@ class Table:
         ]
         return self._write(rows, state, kept)
 
+    def write_rearranged(self, rows: DataFrame, after: int = 0) -> Load:
+        """Write the rows of ``read(after)`` anew. They do not count as loaded again."""
+        state = self._state()
+        kept = [load for load in state["loads"] if load["version"] <= after]
+        return self._write(rows, state, kept, loaded_as=state["loads"][-1]["version"])
+
     def append(self, rows: DataFrame, **progress: object) -> Load:
         return self.write(rows).commit(**progress)
 
     def replace(self, rows: DataFrame, partitions: Sequence | None = None) -> Load:
         return self.write_replacement(rows, partitions).commit()
 
-    def _write(self, rows: DataFrame, state: dict, kept: list[dict]) -> Load:
+    def _write(self, rows: DataFrame, state: dict, kept: list[dict], loaded_as: int | None = None) -> Load:
         columns = state["columns"] if kept else dict(rows.dtypes)
         require_columns(rows, columns, self.path)
         version = state["version"] + 1
         name = f"{version:06d}-{uuid.uuid4().hex[:12]}"
-        row_count = self._write_files(rows.select(*columns), f"{self.path}/load={name}")
-        loads = [*kept, {"name": name, "version": version, "rows": row_count}]
-        return Load(self, row_count, state | {"version": version, "columns": columns, "loads": loads})
+        row_count = self._write_files(rows.selectExpr(*columns), f"{self.path}/load={name}")
+        loads = [*kept, {"name": name, "version": loaded_as or version, "rows": row_count}]
+        shape = {"columns": columns, "layout": asdict(self.layout), "merges_loads": self.merges_loads}
+        return Load(self, row_count, state | shape | {"version": version, "loads": loads})
 
     def _write_files(self, rows: DataFrame, folder: str) -> int:
         layout, tally = self.layout, Tally()
         folders = [layout.folder_column] if layout.partition else []
         if layout.partition and layout.rebalance:
             rows = rows.hint("rebalance", layout.partition)
-        if layout.folder_name:
-            rows = rows.withColumn(layout.folder_column, layout.folder_name(F.col(layout.partition)))
+        if layout.safe_names:
+            rows = rows.withColumn(layout.folder_column, safe_name(F.col(layout.partition)))
         rows = tally.watch(rows)
         if folders or layout.order:
             rows = rows.sortWithinPartitions(*folders, *layout.order)

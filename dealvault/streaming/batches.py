@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from dealvault.operators.columns import spread
 from dealvault.operators.joins import absent_from
 from dealvault.schemas import MESSAGE_ID
-from dealvault.session import concurrently
+from dealvault.session import concurrently, local_rows
 from dealvault.sources.tables import Layout, Load, Table
 
 
@@ -66,7 +66,7 @@ def consume(stream: DataFrame, table: Table, process: Callable[[Batch], None]) -
     writer = stream.writeStream.foreachBatch(process_numbered).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{table.path}/_checkpoint").awaitTermination()
     if not table.exists:
-        process(Batch(spark.createDataFrame([], stream.schema), "before_any_input", 0))
+        process(Batch(local_rows(spark, [], dict(stream.dtypes)), "before_any_input", 0))
 
 
 def consume_messages(messages: DataFrame, table: Table, process: Callable[[Batch], None]) -> None:
@@ -77,7 +77,7 @@ def consume_messages(messages: DataFrame, table: Table, process: Callable[[Batch
     receipts = Table(table.spark, f"{table.path}_receipts", Layout(MESSAGE_ID))
 
     def process_unread(batch: Batch) -> None:
-        unread = replace(batch, rows=absent_from(spread(batch.rows, *MESSAGE_ID), receipts, MESSAGE_ID))
+        unread = replace(batch, rows=absent_from(spread(batch.rows), receipts, MESSAGE_ID))
         write_receipts = partial(batch.write, {receipts: batch.rows.select(*MESSAGE_ID)})
         loads, _ = concurrently(table.spark, [write_receipts, partial(process, unread)])
         batch.commit(loads)

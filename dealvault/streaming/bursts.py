@@ -5,55 +5,58 @@ from pyspark.sql import functions as F
 
 from dealvault.functions.hashing import content_digest
 from dealvault.functions.times import floor_minutes
+from dealvault.operators.joins import with_keys_in
 from dealvault.schemas import PRODUCT_ID
-from dealvault.session import job_folder
+from dealvault.session import job_folder, materialize
 from dealvault.sources.inputs import stream_input
-from dealvault.sources.merging import MergingTable
+from dealvault.sources.merging import MergingTable, rolled_up
+from dealvault.sources.tables import Layout, Table
 from dealvault.streaming.batches import Batch, consume
 
 GAP_MINUTES = 10
 MIN_CHANGES = 3
 
+_add_up = rolled_up(
+    [PRODUCT_ID, "group"], burst_start=F.min, burst_end=F.max, changes=F.sum, min_price=F.min, max_price=F.max
+)
 
-def bursts(changes: DataFrame, gap_minutes: int = GAP_MINUTES, min_changes: int = MIN_CHANGES) -> DataFrame:
-    """Each product's runs of changes with no longer pause than the gap.
 
-    Changes within one slot as long as the gap belong to one burst, so they are added up first.
+def single_bursts(changes: DataFrame) -> DataFrame:
+    """Each change as a burst of its own."""
+    times = ["change_timestamp AS burst_start", "change_timestamp AS burst_end"]
+    return changes.selectExpr(PRODUCT_ID, *times, "1L AS changes", "price AS min_price", "price AS max_price")
+
+
+def join_bursts(bursts: DataFrame) -> DataFrame:
+    """Join each product's bursts wherever the pause between them is no longer than the gap.
+
+    Those that start within one slot as long as the gap belong together, so they are added up first.
     The window then sees a row per slot of the calendar at most, however busy the product is.
     """
-    slots = changes.groupBy(PRODUCT_ID, floor_minutes(F.col("change_timestamp"), gap_minutes)).agg(
-        F.min("change_timestamp").alias("first"),
-        F.max("change_timestamp").alias("last"),
-        F.count("*").alias("changes"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-    )
-    timeline = Window.partitionBy(PRODUCT_ID).orderBy("first")
-    reach = F.timestamp_add("MINUTE", F.lit(gap_minutes), F.lag("last").over(timeline))
-    return (
-        slots.withColumn("after_pause", F.col("first") > reach)
-        .withColumn("burst", F.count_if("after_pause").over(timeline))
-        .groupBy(PRODUCT_ID, "burst")
-        .agg(
-            F.min("first").alias("burst_start"),
-            F.max("last").alias("burst_end"),
-            F.sum("changes").alias("changes"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
-        )
-        .where(F.col("changes") >= min_changes)
-        .drop("burst")
-    )
-
-
-def stream_update_bursts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Follow the change log and give its bursts of updates; a late row may join two of them."""
-    changes = MergingTable(spark, f"{job_folder(spark, location)}/distinct_changes", DataFrame.distinct)
+    slots = _add_up(bursts.withColumn("group", floor_minutes(F.col("burst_start"), GAP_MINUTES)))
+    timeline = Window.partitionBy(PRODUCT_ID).orderBy("burst_start")
+    busy_until = F.max("burst_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    after_pause = F.col("burst_start") > F.timestamp_add("MINUTE", F.lit(GAP_MINUTES), busy_until)
+    numbered = slots.withColumn("group", after_pause).withColumn("group", F.count_if("group").over(timeline))
+    return _add_up(numbered).drop("group")
+
+
+def stream_update_bursts(
+    spark: SparkSession, data_dir: str, location: str | None = None, min_changes: int = MIN_CHANGES
+) -> DataFrame:
+    """Keep each product's bursts of updates in the change log; a late row may join two of them."""
+    root = job_folder(spark, location)
+    bursts = MergingTable(spark, f"{root}/update_bursts", join_bursts, Layout([PRODUCT_ID]))
+    counted = Table(spark, f"{root}/update_bursts_counted", Layout(["change_timestamp"]))
 
     def process(batch: Batch) -> None:
-        batch.store({changes: batch.rows})
+        changes = batch.rows.distinct()
+        if counted.exists:
+            changes = changes.subtract(with_keys_in(counted.read(), batch.rows.select(PRODUCT_ID, "change_timestamp")))
+        changes = materialize(changes)
+        batch.store({bursts: single_bursts(changes), counted: changes})
 
     log = stream_input(spark, data_dir, "product_changes_log")
     narrow = log.select(PRODUCT_ID, "change_timestamp", "operation_type", "price", content_digest().alias("content"))
-    consume(narrow, changes, process)
-    return bursts(changes.merged())
+    consume(narrow, bursts, process)
+    return bursts.merged().where(F.col("changes") >= min_changes)

@@ -1,8 +1,9 @@
 """Single steps of taking in change messages: setting rejects aside, and staging the upserts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dealvault.cdc.messages import ACCEPTED, UPSERT, decode, has_status
+from dealvault.cdc.messages import ACCEPTED, UPSERT, decode, each_once, has_status
 from dealvault.cdc.records import change_records, rejects, with_deals
 from dealvault.functions.hashing import STAGED_HASHES
 from dealvault.rules.book import RuleBook
@@ -25,7 +26,7 @@ def cdc_quarantine(spark: SparkSession, data_dir: str, location: str | None = No
     accepted = Table(spark, f"{root}/accepted_messages", Layout(MESSAGE_ID))
 
     def process(batch: Batch) -> None:
-        judged = materialize(decode(batch.rows.distinct()).select(*MESSAGE_TYPES, "status", "field_name"))
+        judged = materialize(decode(batch.rows).select(*MESSAGE_TYPES, "status", "field_name").distinct())
         batch.store({quarantine: rejects(judged), accepted: judged.where(has_status(*ACCEPTED)).drop("field_name")})
 
     consume_messages(stream_input(spark, data_dir, "cdc_messages"), quarantine, process)
@@ -37,8 +38,8 @@ def cdc_change_records(spark: SparkSession, data_dir: str, location: str | None
     staging = staging_table(spark, job_folder(spark, location))
 
     def process(batch: Batch) -> None:
-        upserts = decode(batch.rows.distinct()).where(has_status(UPSERT))
-        records = change_records(with_deals(upserts, RuleBook.read(spark, data_dir)))
+        tagged = with_deals(decode(batch.rows).where(has_status(UPSERT)), RuleBook.read(spark, data_dir))
+        records = change_records(each_once(tagged.where(F.size("deals") > 0), *BUSINESS, "deals", "op", "change_time"))
         batch.store({staging: staging_rows(records)})
 
     consume_messages(stream_input(spark, data_dir, "cdc_messages"), staging, process)

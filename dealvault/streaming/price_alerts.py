@@ -57,7 +57,7 @@ class PriceWatch:
         self.events = Table(spark, f"{root}/price_events", Layout(MESSAGE_ID))
 
     def process(self, batch: Batch) -> None:
-        events = materialize(price_events(absent_from(spread(batch.rows, *MESSAGE_ID), self.events, MESSAGE_ID)))
+        events = materialize(price_events(absent_from(spread(batch.rows), self.events, MESSAGE_ID)))
         batch.store(
             {
                 self.alerts: self._alert_changes(events) if self.events.exists else self._raised(events),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dealvault.functions.hashing import vault_hash, with_hashes
 from dealvault.functions.times import OPEN_END, instant
+from dealvault.operators.joins import with_keys_in
 from dealvault.operators.picking import last_by
 from dealvault.operators.sequences import along, following, position, previous, running_sum
 from dealvault.schemas import ATTRIBUTES, CHANGE_FEED, PRODUCT_ID
@@ -15,7 +16,7 @@ from dealvault.sources.compaction import compact
 from dealvault.sources.inputs import read_input
 from dealvault.sources.merging import UpsertTable
 from dealvault.sources.tables import Layout, Table
-from dealvault.vault.models import PRODUCT_VERSION, SAT_PRODUCT, TIE_BREAKERS
+from dealvault.vault.models import PRODUCT_VERSION, PROVENANCE, SAT_PRODUCT, TIE_BREAKERS
 from dealvault.vault.staging import last_staged, product_versions
 
 HISTORY = "sat_product_history"
@@ -46,19 +47,22 @@ def with_validity(versions: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def build_history(satellite: DataFrame) -> DataFrame:
     """The whole history of the products in these satellite rows."""
-    return with_validity(_history_versions(satellite), ["load_date", "product_hash_diff"])
+    versions = merge_versions(SAT_PRODUCT.rows(satellite)).drop(*TIE_BREAKERS)
+    return with_validity(versions, ["load_date", "product_hash_diff"])
 
 
 def history_changes(history: UpsertTable, satellite: DataFrame) -> DataFrame:
     """The history rows that new satellite rows add, renumber or shorten, however late they come."""
     if not history.exists:
         return build_history(satellite)
-    arriving = _history_versions(satellite)
     validity = F.struct("version_no", "load_end_date", "is_current")
-    stored = history.merged(satellite.select("product_hash_key")).select(*arriving.columns, validity.alias("was"))
-    # At the same load date the stored row wins, as it does in the insert-only satellite.
-    versions = last_by(stored.unionByName(arriving, allowMissingColumns=True), PRODUCT_VERSION, ["load_date", "was"])
-    ranged = with_validity(versions, ["load_date", "product_hash_diff"])
+    stored = with_keys_in(history.read(), satellite.select("product_hash_key"))
+    stored = stored.select(*PRODUCT_VERSION, *ATTRIBUTES, *PROVENANCE, "revision", validity.alias("was"))
+    # A version's load date only ever grows, so this also picks the latest of its stored rows. At
+    # the same load date a stored row wins, as it does in the insert-only satellite.
+    candidates = stored.unionByName(SAT_PRODUCT.rows(satellite), allowMissingColumns=True)
+    versions = last_by(candidates, PRODUCT_VERSION, ["load_date", "revision", *ATTRIBUTES, *TIE_BREAKERS])
+    ranged = with_validity(versions.drop("revision", *TIE_BREAKERS), ["load_date", "product_hash_diff"])
     return ranged.where(~F.col("was").eqNullSafe(validity)).drop("was")
 
 
@@ -132,7 +136,3 @@ def sat_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _satellite_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return SAT_PRODUCT.rows(product_versions(read_input(spark, data_dir, "stg_products")))
-
-
-def _history_versions(satellite: DataFrame) -> DataFrame:
-    return merge_versions(SAT_PRODUCT.rows(satellite)).drop(*TIE_BREAKERS)

@@ -14,7 +14,7 @@ from dealvault.sources.tables import Layout, Load, Table
 from dealvault.vault import integrity
 from dealvault.vault.history import HISTORY, build_history, history_changes, history_table
 from dealvault.vault.models import MODELS, SAT_PRODUCT, Model, Transform
-from dealvault.vault.staging import staging_table
+from dealvault.vault.staging import product_deal_pairs, product_versions, staging_table
 
 log = logging.getLogger(__name__)
 
@@ -32,20 +32,19 @@ class Warehouse:
     def read(self, model: Model) -> DataFrame:
         return self.tables[model].read()
 
-    def stored_tables(self) -> dict[str, Table]:
-        """Staging and the vault's tables by name, as far as they exist."""
-        tables = [self.staging, *self.tables.values(), self.history]
-        return {table.path.rpartition("/")[2]: table for table in tables if table.exists}
-
     def read_vault(self) -> dict[str, DataFrame]:
         """All vault tables that exist, by name."""
         stored = {model.name: table.read() for model, table in self.tables.items() if table.exists}
         return stored | ({HISTORY: self.history.merged()} if self.history.exists else {})
 
     def create_views(self) -> None:
-        """Let Spark SQL read staging and the vault, as they stand now, under their names."""
-        for name, table in self.stored_tables().items():
-            (self.history.merged() if table is self.history else table.read()).createOrReplaceTempView(name)
+        """Let Spark SQL read staging, its two normalised views and the vault, as they stand now."""
+        views = self.read_vault()
+        if self.staging.exists:
+            staged = views["stg_products"] = self.staging.read()
+            views |= {"stg_product": product_versions(staged), "stg_product_deals": product_deal_pairs(staged)}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
 
     def extend(self, staged: DataFrame, models: Sequence[Model] = MODELS) -> dict[Model, Load]:
         """Append to each table what these staged rows hold and the table lacks."""

@@ -86,9 +86,9 @@ def test_a_stopped_initial_load_completes_without_staging_twice(spark, tmp_path)
     assert bag(staged) == Counter([(1, "Soap"), (1, "Cheap"), (2, "Cheap")])
     assert list(sizes(warehouse).values()) == [2, 2, 3, 3, 3, 2]
 
-    versions = {name: table.version for name, table in warehouse.stored_tables().items()}
+    versions = {name: table.version for name, table in Table.all_in(spark, warehouse.root).items()}
     assert initial_load(spark, data_dir, warehouse.root).isEmpty()
-    assert {name: table.version for name, table in warehouse.stored_tables().items()} == versions
+    assert {name: table.version for name, table in Table.all_in(spark, warehouse.root).items()} == versions
 
 
 def test_a_repeated_backfill_replaces_only_the_edited_deals(spark, tmp_path):
@@ -157,7 +157,7 @@ def test_the_sync_keeps_rejects_deletes_and_ledgers_and_ends_quietly(spark, tmp_
     counted = dict(consumer.message_counts.read().select("status", "messages").collect())
     assert counted == {"upsert": 3, "delete": 1, "malformed": 1, "tombstone": 1}
     assert list(sizes(warehouse).values()) == [1, 2, 2, 2, 3, 2]
-    assert {table.version for table in warehouse.stored_tables().values()} == {1}
+    assert {table.version for table in Table.all_in(spark, warehouse.root).values()} == {1}
 
 
 def test_a_poll_finds_rows_logged_later_under_its_marks_timestamp(spark, tmp_path):

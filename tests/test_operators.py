@@ -27,8 +27,9 @@ def largest_task(rows):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize("slice_rows", [50, 100_000])
-def test_along_equals_plain_windows(spark, monkeypatch, keys, slice_rows):
+@pytest.mark.parametrize(("slice_rows", "broadcast_bytes"), [(50, 0), (50, 2**20), (100_000, 2**20)])
+def test_along_equals_plain_windows(spark, monkeypatch, keys, slice_rows, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", slice_rows)
     rows, value = skewed(spark, 3000), F.col("value")
     window = Window.partitionBy(*keys).orderBy("time")

@@ -55,7 +55,7 @@ def test_the_range_of_a_batchs_keys_reaches_the_scan(spark, odd_dir, plan):
 def test_reading_one_deal_skips_the_other_folders(spark, odd_dir, tmp_path, plan):
     table = Table(spark, str(tmp_path), by_deal())
     table.append(read_input(spark, odd_dir, "stg_products"))
-    assert re.search(r"PartitionFilters:.*= Cheap_", plan(table.read(partitions=["Cheap"])))
+    assert re.search(r"PartitionFilters:.*Cheap.*deal_name_folder", plan(table.read(partitions=["Cheap"])))
 
 
 def test_a_products_price_is_found_without_reading_descriptions(spark, odd_dir, plan):

@@ -73,15 +73,26 @@ def test_rewriting_one_month_leaves_the_others_untouched(spark, tmp_path):
     assert sorted(table.read().select("yyyymm", "price").collect()) == [(202504, 1), (202505, 2)]
 
 
-def test_upserts_survive_the_periodic_rewrite_and_compaction(spark, tmp_path, monkeypatch):
+def test_recent_upserts_are_merged_without_rewriting_a_large_old_load(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merging, "MAX_LOADS", 3)
-    table = UpsertTable(spark, str(tmp_path), ["key"])
-    for load in range(5):
-        table.append(local_rows(spark, [(load, -load), (load + 1, -load)], {"key": "int", "value": "int"}))
-    expected = [(0, 0), (1, -1), (2, -2), (3, -3), (4, -4), (5, -4)]
-    assert (len(table.folders), sorted(table.merged().collect())) == (2, expected)
-    compact(table)
-    assert (len(table.folders), sorted(table.merged().collect())) == (1, expected)
+    table = UpsertTable(spark, str(tmp_path / "table"), ["key"])
+    expected = {}
+
+    def upsert(values):
+        expected.update(values)
+        table.append(local_rows(spark, list(values.items()), {"key": "int", "value": "int"}))
+        assert len(table.folders) <= 3
+        assert sorted(table.merged().collect()) == sorted(expected.items())
+
+    upsert(dict.fromkeys(range(20), 0))
+    (large,) = table.folders
+    for load in range(1, 5):
+        upsert({load: -load, load + 1: -load})
+    assert large in table.folders
+    assert not compact(Table.all_in(spark, str(tmp_path))["table"])
+    upsert(dict.fromkeys(range(10, 40), 7))
+    upsert({0: 1})
+    assert large not in table.folders
 
 
 @pytest.fixture
@@ -96,6 +107,7 @@ def test_compaction_keeps_all_rows_in_fewer_ordered_files(fragmented):
     before = bag(fragmented.read())
     assert sorted(compact_deals(fragmented).collect()) == [("A", 6, 4, 600, 3, 1), ("a", 6, 4, 600, 3, 1)]
     assert bag(fragmented.read()) == before
+    assert fragmented.read(after=3).isEmpty()
     for file in fragmented.read().inputFiles():
         ids = pyarrow.parquet.ParquetFile(urlparse(file).path).read(["product_base_id"])
         assert ids.column(0).to_pylist() == [1, 1, 3, 3, 4, 5]
