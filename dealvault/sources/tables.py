@@ -74,7 +74,7 @@ class Load:
     def commit(self, **progress: object) -> "Load":
         """Publish the load, and store the writer's progress in the same step."""
         state = self.state | {"progress": self.state["progress"] | progress}
-        self.table.commits.create(f"{state['version']:010d}.json", json.dumps(state).encode())
+        self.table.commits.create(_commit_name(state["version"]), json.dumps(state).encode())
         return self
 
 
@@ -88,6 +88,7 @@ class Table:
         self.path = path
         self.layout = layout
         self.commits = SmallFiles(spark, f"{path}/_commits")
+        self._last: dict | None = None
 
     @classmethod
     def all_in(cls, spark: SparkSession, root: str) -> dict[str, "Table"]:
@@ -100,8 +101,10 @@ class Table:
         return tables
 
     def _state(self) -> dict:
-        text = self.commits.read_last("*.json")
-        return json.loads(text) if text else {"version": 0, "loads": [], "progress": {}}
+        """The last commit. Once one is known, only its successors are looked for."""
+        while text := self.commits.read_last(_commit_name(self._last["version"] + 1) if self._last else "*.json"):
+            self._last = json.loads(text)
+        return self._last or {"version": 0, "loads": [], "progress": {}}
 
     @property
     def version(self) -> int:
@@ -209,3 +212,7 @@ class Table:
             rows = rows.sortWithinPartitions(*folders, *layout.order)
         rows.write.partitionBy(*folders).parquet(folder)
         return tally.rows
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
