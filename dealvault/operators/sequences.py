@@ -6,6 +6,7 @@ corrects each slice's values with what the other slices of the key contribute. T
 are one row per slice. The sample only decides where the cuts fall, never the result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,10 @@ from dealvault.operators.columns import with_evaluated
 from dealvault.operators.joins import SideTable
 from dealvault.session import materialize_counted
 
-MIN_SLICE_ROWS = 100_000
+# Up to this many rows in all, nothing is cut.
+UNSLICED_ROWS = 100_000
+# Several slices per shuffle partition even out how they happen to fall.
+SLICES_PER_PARTITION = 16
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 20
 
@@ -97,10 +101,13 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **steps: S
 
 
 def _find_cuts(rows: DataFrame, count: int, keys: Sequence[str], order: list[str]) -> SideTable | None:
-    """The ``_cuts`` of every sequence longer than a slice, if any is; about ``MAX_SLICES`` in all."""
-    slice_rows = max(MIN_SLICE_ROWS, count // MAX_SLICES)
-    if count <= slice_rows:
+    """The ``_cuts`` of every sequence longer than a slice, if any is; about ``MAX_SLICES`` at most."""
+    if count <= UNSLICED_ROWS:
         return None
+    settings = rows.sparkSession.conf
+    partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    slices = int(partitions or settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
+    slice_rows = math.ceil(count / min(slices, MAX_SLICES))
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
     cuts = SideTable(
         rows.sample(spacing / slice_rows, seed=0)

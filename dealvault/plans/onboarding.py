@@ -11,7 +11,7 @@ from dealvault.rules.book import RuleBook
 from dealvault.rules.tagging import DEFAULT_LOAD_TIME, extract_deals
 from dealvault.schemas import LINK, PRODUCT_ID
 from dealvault.session import job_folder
-from dealvault.sources.inputs import read_input, read_optional_input
+from dealvault.sources.inputs import read_input, read_landed
 from dealvault.sources.tables import Table
 from dealvault.vault.models import HUB_DEAL, HUB_PRODUCT, PROVENANCE
 from dealvault.vault.staging import bulk_load, staging_rows, staging_table
@@ -86,7 +86,7 @@ def deal_backfill(
 def _adopt_staged_rows(spark: SparkSession, data_dir: str, staging: Table) -> None:
     """A new warehouse starts from the rows that earlier runs have staged, if there are any."""
     if not staging.exists:
-        bulk_load(read_optional_input(spark, data_dir, "stg_products"), staging)
+        bulk_load(read_landed(spark, data_dir, "stg_products", optional=True), staging)
 
 
 def _comparison(before: DataFrame, after: DataFrame, changed: list[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The warehouse's inputs, always read with their declared schemas.
 
 An input folder holds one ``<table>.parquet`` per table of ``schemas.INPUT_TABLES``; each may be a
-single file or a folder of files.
+single file or a folder in which files land.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +11,21 @@ from dealvault.functions.times import from_epoch_millis
 from dealvault.schemas import INPUT_TABLES, ddl
 from dealvault.session import local_rows
 from dealvault.sources.files import SmallFiles
+from dealvault.sources.tables import Table
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table."""
-    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{data_dir}/{table}.parquet")
+    """One input table. If the folder is also a warehouse's, its staging table is ``stg_products``."""
+    if stored := Table.find(spark, f"{data_dir}/{table}"):
+        return stored.read().selectExpr(*INPUT_TABLES[table])
+    return read_landed(spark, data_dir, table)
 
 
-def read_optional_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table, or no rows if the folder lacks it."""
-    if SmallFiles(spark, data_dir).names(f"{table}.parquet"):
-        return read_input(spark, data_dir, table)
-    return local_rows(spark, [], INPUT_TABLES[table])
+def read_landed(spark: SparkSession, data_dir: str, table: str, optional: bool = False) -> DataFrame:
+    """The rows of ``<table>.parquet``; none if that is missing and ``optional``."""
+    if optional and not SmallFiles(spark, data_dir).names(f"{table}.parquet"):
+        return local_rows(spark, [], INPUT_TABLES[table])
+    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{data_dir}/{table}.parquet")
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -64,15 +67,3 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         F.col("offset").alias("msg_offset"),
         from_epoch_millis(F.unix_millis("timestamp")).alias("msg_timestamp"),
     )
-
-
-def require_columns(rows: DataFrame, types: dict[str, str], what: str) -> None:
-    """Raise unless the rows have all these columns, with exactly these types."""
-    found = dict(rows.dtypes)
-    wrong = [
-        f"{name} is {found.get(name, 'missing')}, expected {kind}"
-        for name, kind in types.items()
-        if found.get(name) != kind
-    ]
-    if wrong:
-        raise ValueError(f"the rows do not fit {what}: {'; '.join(wrong)}")

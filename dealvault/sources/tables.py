@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from dealvault.schemas import PRODUCT_ID, ddl
 from dealvault.session import Tally
 from dealvault.sources.files import SmallFiles
-from dealvault.sources.inputs import require_columns
 
 
 @dataclass(frozen=True)
@@ -90,15 +89,21 @@ class Table:
         self.commits = SmallFiles(spark, f"{path}/_commits")
         self._last: dict | None = None
 
-    @classmethod
-    def all_in(cls, spark: SparkSession, root: str) -> dict[str, "Table"]:
-        """The tables in a folder by name, with the layouts that their last commits record."""
-        tables = {name: cls(spark, f"{root}/{name}") for name in SmallFiles(spark, root).names("*")}
-        tables = {name: table for name, table in tables.items() if table.exists}
-        for table in tables.values():
-            state = table._state()
-            table.layout, table.merges_loads = Layout(**state["layout"]), state["merges_loads"]
-        return tables
+    @staticmethod
+    def find(spark: SparkSession, path: str) -> "Table | None":
+        """The table in that folder, if there is one, with the layout that its last commit records."""
+        table = Table(spark, path)
+        state = table._state()
+        if not state["version"]:
+            return None
+        table.layout, table.merges_loads = Layout(**state["layout"]), state["merges_loads"]
+        return table
+
+    @staticmethod
+    def all_in(spark: SparkSession, root: str) -> dict[str, "Table"]:
+        """The tables in a folder, by name."""
+        names = SmallFiles(spark, root).names("*")
+        return {name: table for name in names if (table := Table.find(spark, f"{root}/{name}"))}
 
     def _state(self) -> dict:
         """The last commit. Once one is known, only its successors are looked for."""
@@ -214,5 +219,17 @@ class Table:
         return tally.rows
 
 
+def require_columns(rows: DataFrame, types: dict[str, str], what: str) -> None:
+    """Raise unless the rows have all these columns, with exactly these types."""
+    found = dict(rows.dtypes)
+    wrong = [
+        f"{name} is {found.get(name, 'missing')}, expected {kind}"
+        for name, kind in types.items()
+        if found.get(name) != kind
+    ]
+    if wrong:
+        raise ValueError(f"the rows do not fit {what}: {'; '.join(wrong)}")
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

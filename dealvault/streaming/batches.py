@@ -64,8 +64,10 @@ def consume(stream: DataFrame, table: Table, process: Callable[[Batch], None]) -
         process(Batch(rows, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     writer = stream.writeStream.foreachBatch(process_numbered).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{table.path}/_checkpoint").awaitTermination()
-    if not table.exists:
+    query = writer.start(checkpointLocation=f"{table.path}/_checkpoint")
+    query.awaitTermination()
+    if query.id not in table.progress:
+        # Nothing has ever arrived. An empty batch creates the tables, so that they can be read.
         process(Batch(local_rows(spark, [], dict(stream.dtypes)), "before_any_input", 0))
 
 

@@ -13,8 +13,8 @@ from dealvault.operators.joins import collect_small
 from dealvault.operators.picking import last_by
 from dealvault.schemas import AMOUNT_TOTAL, BUSINESS, FIGURES, LINK, PRODUCT_ID, STAGING_ORDER, STAGING_TYPES
 from dealvault.session import job_folder
-from dealvault.sources.inputs import read_input, require_columns
-from dealvault.sources.tables import Layout, Load, Table, by_deal
+from dealvault.sources.inputs import read_input, read_landed
+from dealvault.sources.tables import Layout, Load, Table, by_deal, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -124,7 +124,7 @@ def stg_product_deal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_bulk_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append rows to the staging table in ``location``, and give control totals per deal."""
     staging = staging_table(spark, job_folder(spark, location))
-    bulk_load(read_input(spark, data_dir, "stg_products"), staging)
+    bulk_load(read_landed(spark, data_dir, "stg_products"), staging)
     links = staging.read().groupBy("deal_name", PRODUCT_ID, "product_deal_hash_key").agg(
         F.count("*").alias("rows"),
         F.min("load_date").alias("first"),

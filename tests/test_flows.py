@@ -188,6 +188,13 @@ def test_the_handover_stores_its_mark_and_what_it_dropped(spark, tmp_path):
         initial_to_cdc_handover(spark, data_dir, capture_from=datetime(2025, 4, 16))
 
 
+def test_reports_read_the_staging_table_of_a_warehouse_in_their_folder(spark, tmp_path):
+    folder = write_inputs(tmp_path, products=[product(1), product(2)], stg_products=[product(1)], deal_rules=[CHEAP])
+    initial_load(spark, folder, location=folder)
+    summary = jobs()["mart_deal_month"](spark, folder)
+    assert dict(summary.select("deal_name", "products").collect()) == {"Soap": 1, "Cheap": 2}
+
+
 def test_the_command_line_loads_compacts_and_queries_a_warehouse(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("dealvault.cli.build_session", lambda master: spark)
     land(tmp_path / "in", products=[product(1), product(2)], deal_rules=[CHEAP])

@@ -27,10 +27,10 @@ def largest_task(rows):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize(("slice_rows", "broadcast_bytes"), [(50, 0), (50, 2**20), (100_000, 2**20)])
-def test_along_equals_plain_windows(spark, monkeypatch, keys, slice_rows, broadcast_bytes):
+@pytest.mark.parametrize(("unsliced_rows", "broadcast_bytes"), [(50, 0), (50, 2**20), (100_000, 2**20)])
+def test_along_equals_plain_windows(spark, monkeypatch, keys, unsliced_rows, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", slice_rows)
+    monkeypatch.setattr(sequences, "UNSLICED_ROWS", unsliced_rows)
     rows, value = skewed(spark, 3000), F.col("value")
     window = Window.partitionBy(*keys).orderBy("time")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -48,7 +48,7 @@ def test_along_equals_plain_windows(spark, monkeypatch, keys, slice_rows, broadc
 
 
 def test_along_spreads_a_hot_key_over_tasks(spark, monkeypatch):
-    monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 500)
+    monkeypatch.setattr(sequences, "UNSLICED_ROWS", 500)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = along(skewed(session, 60_000), ["key"], ["time"], number=sequences.position())
