@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         merge = materialize(_merge_targets(edges, seed))
         merges.append(merge)
-        edges, remaining = materialize_counted(_contract(edges, merge))
+        edges, remaining = materialize_counted(_merged_edges(edges, merge))
         if not remaining:
             break
     components = merges.pop()
@@ -42,7 +42,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("best")["node"].alias("target"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, merge.toDF(end, f"new_{end}"), [end], "inner")
     return (

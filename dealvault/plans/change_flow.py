@@ -69,7 +69,7 @@ def cdc_source_to_vault(spark: SparkSession, data_dir: str, location: str | None
     """
     root = job_folder(spark, location)
     warehouse, topic = Warehouse(spark, root), Topic(spark, f"{root}/topic")
-    consumer = ChangeConsumer(spark, root, partial(RuleBook.read, spark, data_dir), SOURCE_ORDER)
+    consumer = ChangeConsumer(spark, root, partial(RuleBook.read, spark, data_dir), "capture", SOURCE_ORDER)
     change_log = capture_inserts(stream_input(spark, data_dir, "products"), root)
     publish_stream(stream_files(spark, change_log, "product_changes_log"), topic)
     consumer.run(topic.stream())

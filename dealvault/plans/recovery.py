@@ -64,22 +64,27 @@ def cdc_resume_from_commit(
     """
     root = job_folder(spark, location)
     consumer = ChangeConsumer(spark, root, partial(RuleBook.read, spark, data_dir))
-    commits = Table(spark, f"{root}/consumer_offsets")
+    commits = Table(spark, f"{root}/committed_offsets")
     start = start_offset(committed_positions(read_input(spark, data_dir, "consumer_offsets")).get(group, {}))
     unread = stream_input(spark, data_dir, "cdc_messages").where(start.isNull() | (F.col("msg_offset") >= start))
     if drill:
         stop_before_commit(consumer, unread)
     consumer.run(unread, after_writes=lambda batch: batch.store({commits: next_positions(batch.rows, group)}))
+    messages = read_input(spark, data_dir, "cdc_messages")
+    committed = commits.read() if commits.exists else next_positions(messages.limit(0), group)
+    return _progress_report(messages, consumer, committed, start)
 
+
+def _progress_report(messages: DataFrame, consumer: ChangeConsumer, committed: DataFrame, start: Column) -> DataFrame:
     def total(name: str, *statuses: str) -> Column:
         counted = F.when(has_status(*statuses), F.col(name)) if statuses else F.col(name)
         return F.coalesce(F.sum(counted), F.lit(0))
 
     facts = [
-        read_input(spark, data_dir, "cdc_messages").select("partition_id"),
+        messages.select("partition_id"),
         consumer.message_counts.read(),
         consumer.staged_changes().select("partition_id", F.lit(1).alias("staged_rows")),
-        commits.read(),
+        committed,
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts).groupBy("partition_id").agg(
         start.alias("start_offset"),

@@ -34,12 +34,15 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, spare_files: in
         with_file(stored)
         .groupBy(*partition, "file", "file_bytes")
         .count()
-        .select("file", "count", F.xxhash64(*partition, F.floor(bytes_before / target_bytes)).alias("bin"))
+        .withColumn("bin", F.xxhash64(*partition, F.floor(bytes_before / target_bytes)))
+        .selectExpr("file", "bin", "count AS file_rows", "file_bytes AS bytes")
     )
-    file_count, bin_count, row_count = files.rows.agg(F.count("*"), F.count_distinct("bin"), F.sum("count")).first()
+    totals = files.rows.agg(F.count("*"), F.count_distinct("bin"), F.sum("file_rows"), F.sum("bytes"))
+    file_count, bin_count, row_count, size = totals.first()
     if file_count - bin_count <= spare_files:
         return False
-    packed = files.add_to(with_file(stored), ["file"], "inner").repartition("bin").select(*stored.columns)
+    tasks = max(table.spark.sparkContext.defaultParallelism, size // target_bytes)
+    packed = files.add_to(with_file(stored), ["file"], "inner").repartition(tasks, "bin").select(*stored.columns)
     load = Table(table.spark, table.path, replace(table.layout, rebalance=False)).write_rearranged(packed)
     if load.row_count != row_count:
         raise RuntimeError(f"compacting {table.path} gave {load.row_count} rows instead of {row_count}")

@@ -12,7 +12,6 @@ from dealvault.schemas import ARRIVAL_ORDER, BUSINESS, MESSAGE_ID
 from dealvault.session import materialize
 from dealvault.sources.tables import Layout, Table
 from dealvault.streaming.batches import Batch, consume_messages
-from dealvault.streaming.intake import quarantine_table
 from dealvault.streaming.suppression import PassedChanges
 from dealvault.vault.staging import staging_rows, staging_table
 
@@ -20,20 +19,26 @@ from dealvault.vault.staging import staging_rows, staging_table
 class ChangeConsumer:
     """Validates, de-duplicates, tags and stages change messages; no message makes it fail.
 
-    Beside staging it keeps the rejects, the deletes, and two ledgers: per batch the messages by
-    partition and status, and the staged rows by deal. ``rules`` is asked anew for each batch.
+    Beside staging it keeps, under its ``name``, the rejects, the deletes, the known fingerprints
+    and two ledgers: per batch the messages by partition and status, and the staged rows by deal.
+    Each topic needs a consumer of its own name. ``rules`` is asked anew for each batch.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, rules: Callable[[], RuleBook], order: Sequence[str] = ARRIVAL_ORDER
+        self,
+        spark: SparkSession,
+        root: str,
+        rules: Callable[[], RuleBook],
+        name: str = "sync",
+        order: Sequence[str] = ARRIVAL_ORDER,
     ):
         self.rules = rules
         self.staging = staging_table(spark, root)
-        self.quarantine = quarantine_table(spark, root)
-        self.deletes = Table(spark, f"{root}/stg_deletes", Layout(MESSAGE_ID))
-        self.message_counts = Table(spark, f"{root}/batch_message_counts")
-        self.deal_counts = Table(spark, f"{root}/batch_deal_counts")
-        self.passed = PassedChanges(spark, root, order)
+        self.quarantine = Table(spark, f"{root}/{name}_quarantine", Layout(MESSAGE_ID))
+        self.deletes = Table(spark, f"{root}/{name}_deletes", Layout(MESSAGE_ID))
+        self.message_counts = Table(spark, f"{root}/{name}_message_counts")
+        self.deal_counts = Table(spark, f"{root}/{name}_deal_counts")
+        self.passed = PassedChanges(spark, f"{root}/{name}_passed_changes", order)
 
     def run(self, messages: DataFrame, after_writes: Callable[[Batch], None] | None = None) -> None:
         """Consume what is new in the stream. ``after_writes`` runs before a batch counts as done."""

@@ -15,18 +15,24 @@ KINDS = {"product": PRODUCT_ID, "shop": "shop_name", "brand": "brand"}
 # never underestimates it. So every item above 1 % is reported, and none below 0.55 %.
 TRACKED_ITEMS = 1500
 REPORTED_SHARE = 0.0075
+# Sketches are merged in two steps, so that no task receives those of all others.
+MERGE_GROUPS = 512
 
 
 def item_sketches(changes: DataFrame) -> DataFrame:
-    """A single row: the number of changes, and a sketch of each kind's frequent items."""
-    sketches = (f"approx_top_k_accumulate(string({name}), {TRACKED_ITEMS}) AS {kind}" for kind, name in KINDS.items())
-    return changes.selectExpr("count(*) AS total_rows", *sketches)
+    """Per kind and group of tasks, the number of changes and a sketch of their frequent items."""
+    items = changes.select(*(F.col(name).cast("string").alias(kind) for kind, name in KINDS.items()))
+    return (
+        items.unpivot([], list(KINDS), "kind", "item")
+        .withColumn("tasks", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("kind", "tasks")
+        .agg(F.count("*").alias("total_rows"), F.expr(f"approx_top_k_accumulate(item, {TRACKED_ITEMS}) AS sketch"))
+    )
 
 
 def frequent_items(sketches: DataFrame) -> DataFrame:
     return (
-        sketches.unpivot("total_rows", list(KINDS), "kind", "sketch")
-        .select("kind", "total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_ITEMS})")))
+        sketches.selectExpr("kind", "total_rows", f"inline(approx_top_k_estimate(sketch, {TRACKED_ITEMS}))")
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total_rows") * REPORTED_SHARE))
         .select("kind", "item", F.col("count").alias("estimated_rows"), "total_rows")
     )
@@ -44,5 +50,5 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, location: str | Non
 
 
 def _combined(sketches: DataFrame) -> DataFrame:
-    combined = (f"approx_top_k_combine({kind}, {TRACKED_ITEMS}) AS {kind}" for kind in KINDS)
-    return sketches.selectExpr("sum(total_rows) AS total_rows", *combined)
+    combined = F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch")
+    return sketches.groupBy("kind").agg(F.sum("total_rows").alias("total_rows"), combined)

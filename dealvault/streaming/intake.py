@@ -15,19 +15,15 @@ from dealvault.streaming.batches import Batch, consume_messages
 from dealvault.vault.staging import staging_rows, staging_table
 
 
-def quarantine_table(spark: SparkSession, root: str) -> Table:
-    return Table(spark, f"{root}/quarantine", Layout(MESSAGE_ID))
-
-
 def cdc_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Split the topic into accepted messages and a quarantine; gives the rejects with their reasons."""
     root = job_folder(spark, location)
-    quarantine = quarantine_table(spark, root)
+    quarantine = Table(spark, f"{root}/quarantine", Layout(MESSAGE_ID))
     accepted = Table(spark, f"{root}/accepted_messages", Layout(MESSAGE_ID))
 
     def process(batch: Batch) -> None:
-        judged = materialize(decode(batch.rows).select(*MESSAGE_TYPES, "status", "field_name").distinct())
-        batch.store({quarantine: rejects(judged), accepted: judged.where(has_status(*ACCEPTED)).drop("field_name")})
+        checked = materialize(decode(batch.rows).select(*MESSAGE_TYPES, "status", "field_name").distinct())
+        batch.store({quarantine: rejects(checked), accepted: checked.where(has_status(*ACCEPTED)).drop("field_name")})
 
     consume_messages(stream_input(spark, data_dir, "cdc_messages"), quarantine, process)
     return quarantine.read()

@@ -26,8 +26,8 @@ class PassedChanges:
     overtaken ones out.
     """
 
-    def __init__(self, spark: SparkSession, root: str, order: Sequence[str] = ARRIVAL_ORDER):
-        self.table = Table(spark, f"{root}/passed_changes", Layout([PRODUCT_ID]))
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = ARRIVAL_ORDER):
+        self.table = Table(spark, path, Layout([PRODUCT_ID]))
         self.order = order
         self.columns = list(dict.fromkeys([*PASSED_COLUMNS, *order, "overtakes"]))
 
@@ -54,7 +54,7 @@ class PassedChanges:
 
 def cdc_dedup_first(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Let only the first upsert of each fingerprint through, however much later its repeats come."""
-    passed = PassedChanges(spark, job_folder(spark, location))
+    passed = PassedChanges(spark, f"{job_folder(spark, location)}/first_changes")
 
     def process(batch: Batch) -> None:
         upserts = decode(spread(batch.rows)).where(has_status(UPSERT)).select(*PASSED_COLUMNS)

@@ -12,7 +12,7 @@ from random import Random
 
 import pytest
 
-from dealvault.cdc.messages import REQUIRED, decode
+from dealvault.cdc.messages import REJECTED, REQUIRED, decode
 from dealvault.functions.times import EPOCH
 from dealvault.schemas import BUSINESS, BUSINESS_TYPES, MESSAGE_TYPES
 from dealvault.sources.inputs import kafka_messages
@@ -110,7 +110,7 @@ def test_numbers_are_read_as_written(spark, shape):
 
 def test_every_mix_of_envelope_parts_is_routed(spark):
     ops = [None, "null", '"c"', '"d"', '"U"', '""', "1", '{"a":"u"}']
-    images = [None, "null", "{}", "5", '""', "[{}]", json.dumps(record_text()), record_text()]
+    images = [None, "null", "{}", "5", '""', "[]", "[{}]", "true", json.dumps(record_text()), record_text()]
     texts = [
         record_text(op=op, before=before, operation_type=flat_op, after=after)
         for op in ops
@@ -147,6 +147,12 @@ def test_random_damage_never_fools_the_decoder(spark):
     assert_decoded_plainly(spark, [damaged(random.choice(sound)) for _ in range(5000)])
 
 
+def test_absurd_messages_are_rejected_without_an_error(spark):
+    texts = ["[" * 100_000, '{"after":' * 5000 + "1" + "}" * 5000, f'{{"after":{record_text(price="9" * 5000)}}}', "\0"]
+    messages = frame(spark, "cdc_messages", [message(offset, text) for offset, text in enumerate(texts)])
+    assert {status for (status,) in decode(messages).select("status").collect()} <= set(REJECTED)
+
+
 def test_kafka_records_get_the_layout_of_landed_messages(spark):
     arrival = datetime(2025, 5, 1, 2, 3, 4, 5000)
     records = spark.createDataFrame(
