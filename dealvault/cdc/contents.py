@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealvault.cdc.envelope import RECORD_TYPES, open_messages
 from dealvault.cdc.messages import (
     DELETE,
-    RECORD_TYPES,
     REJECTED,
     TOMBSTONE,
     UPSERT,
     decode,
     each_once,
     has_status,
-    open_messages,
     read_decoded,
     read_messages,
 )

@@ -1,23 +1,19 @@
 """Decoding and validating change messages. No message, however broken, raises an error.
 
-A message's value is a JSON object. An envelope ``{"op", "before", "after"}`` carries its record in
-``before`` if it is a delete and in ``after`` otherwise; its op defaults to c. An object with
-``operation_type`` and none of those three is flat: it is its own record. A JSON null is absent.
-
-Each message is parsed once, by ``from_json`` with every field as text. The slower variant parser
-is asked only where that leaves a doubt. Everything here is stateless, for tables and streams alike.
+Everything here is stateless, and works on tables and streams alike.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealvault.cdc.envelope import DELETE_FIELDS, RECORD_TYPES, open_messages
 from dealvault.functions.text import read_amount, read_float, read_whole_number
 from dealvault.functions.times import from_epoch_millis
 from dealvault.operators.columns import spread, with_evaluated, with_evaluated_apart
-from dealvault.schemas import ARRIVAL_ORDER, BUSINESS, BUSINESS_TYPES, DELETE_OPERATION, OPERATIONS, PRODUCT_ID
+from dealvault.schemas import ARRIVAL_ORDER, BUSINESS, DELETE_OPERATION, OPERATIONS, PRODUCT_ID
 from dealvault.sources.inputs import read_input
 
 UPSERT, DELETE, TOMBSTONE = "upsert", "delete", "tombstone"
@@ -26,52 +22,6 @@ REJECTED = ["malformed", "unknown_op", "missing_field", "bad_type"]
 
 # An upsert needs all of these, a delete only the first.
 REQUIRED = [PRODUCT_ID, "product_name", "category", "price", "revenue", "sale_month"]
-RECORD_TYPES = {**BUSINESS_TYPES, "change_timestamp": "bigint"}
-DELETE_FIELDS = [PRODUCT_ID, "change_timestamp"]
-
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-
-
-def open_messages(messages: DataFrame, before_fields: Collection[str] = DELETE_FIELDS) -> DataFrame:
-    """Add ``op``, ``path``, ``has_before``, and as texts the fields ``record_*`` and ``before_*``.
-
-    ``op`` is null unless the value is one JSON object. ``path`` is where in it the record lies.
-    """
-    record, before = (", ".join(f"{name}: string" for name in names) for names in (RECORD_TYPES, before_fields))
-    body = f"struct<op: string, operation_type: string, before: struct<{before}>, after: struct<{record}>, {record}>"
-    # Spark's parsers ignore whatever follows a complete value. So the text is parsed as the first
-    # item of an array, whose second item proves that nothing else stood in between.
-    sealed = """concat('{"sealed":[', msg_value, ',{"op":"end of message"}]}')"""
-    parsed = F.from_json(F.expr(sealed), f"sealed array<{body}>, fault string", STRICT_JSON)
-    # Where the JSON is valid, a fault means that before or after is there but is no object.
-    valid = f"""size(parsed.sealed) = 2 AND get(parsed.sealed, 1).op = 'end of message'
-        AND (parsed.fault IS NULL OR try_parse_json({sealed}) IS NOT NULL)"""
-    flat = """body.operation_type IS NOT NULL AND body.op IS NULL
-        AND body.before IS NULL AND body.after IS NULL AND parsed.fault IS NULL"""
-
-    def by_shape(if_flat: str, if_delete: str, otherwise: str) -> str:
-        cases = f"WHEN {flat} THEN {if_flat} WHEN body.op = '{DELETE_OPERATION}' THEN {if_delete}"
-        return f"CASE {cases} WHEN body IS NOT NULL THEN {otherwise} END"
-
-    def record_in(parent: str, fields: Collection[str] = RECORD_TYPES) -> str:
-        texts = (f"{f'{parent}.{name}' if name in fields else 'NULL'} AS record_{name}" for name in RECORD_TYPES)
-        return f"struct({', '.join(texts)})"
-
-    opened = [
-        by_shape("body.operation_type", "body.op", "coalesce(body.op, 'c')") + " AS op",
-        by_shape("'$'", "'$.before'", "'$.after'") + " AS path",
-        "record.*",
-        "body.before IS NOT NULL AS has_before",
-        *(f"body.before.{name} AS before_{name}" for name in before_fields),
-    ]
-    chosen = by_shape(record_in("body"), record_in("body.before", DELETE_FIELDS), record_in("body.after"))
-    # As in ``with_evaluated``, the generator keeps later filters from parsing the text again.
-    return (
-        messages.withColumn("parsed", parsed)
-        .selectExpr("*", f"if({valid}, parsed.sealed[0], NULL) AS body")
-        .selectExpr("*", f"{chosen} AS record")
-        .selectExpr(*messages.columns, f"inline(array(struct({', '.join(opened)})))")
-    )
 
 
 def decode(messages: DataFrame, before_image: bool = False) -> DataFrame:

@@ -42,24 +42,12 @@ def deal_profiles(products: DataFrame, product_count: int, members: DataFrame) -
     return lookup(common, overall, ["trait"], "inner").where(lift >= MIN_LIFT).select("deal_name", "trait", *scaled)
 
 
-def suggest_members(current: DataFrame, staged: DataFrame, book: RuleBook, top: int) -> DataFrame:
-    """Per deal of the workbook the products most like its members: those staged for it or matching it."""
-    described = traits.combined(
-        traits.words("name", "product_name"),
-        traits.value("brand", traits.known_brand()),
-        traits.value("category", folded("category")),
-        traits.value("shop", F.col("shop_name")),
-        traits.price_band(),
-    )
-    products, product_count = materialize_counted(current.select("*", described))
-    loaded = staged.select(*LINK).where(F.array_contains(book.names(), F.col("deal_name")))
-    members = materialize(book.tag(products, Dialect.BATCH).select(*LINK).union(loaded).distinct())
-    profiles = materialize(deal_profiles(products, product_count, members))
-
-    rank = F.row_number().over(Window.partitionBy("deal_name").orderBy(F.desc("similarity"), PRODUCT_ID))
-    # A listing that names no brand is judged by the rest: that is a common reason for being missed.
+def closest_outsiders(products: DataFrame, profiles: DataFrame, members: DataFrame, top: int) -> DataFrame:
+    """Per deal the products outside it that have the greatest share of its profile's weight."""
+    # A listing that names no brand is compared by the rest: that is a common reason for being missed.
     candidates = products.select(PRODUCT_ID, "traits", traits.known_brand().isNull().alias("unbranded"))
-    best = materialize(
+    rank = F.row_number().over(Window.partitionBy("deal_name").orderBy(F.desc("similarity"), PRODUCT_ID))
+    return (
         lookup(_each_trait(candidates), profiles, ["trait"], "inner")
         .groupBy(*LINK)
         .agg(F.expr("double(round(sum(if(unbranded, weight_without_brand, weight)), 4)) AS similarity"))
@@ -68,11 +56,14 @@ def suggest_members(current: DataFrame, staged: DataFrame, book: RuleBook, top:
         .withColumn("suggestion_rank", rank)
         .where(F.col("suggestion_rank") <= top)
     )
+
+
+def with_reasons(suggested: DataFrame, products: DataFrame, profiles: DataFrame, book: RuleBook) -> DataFrame:
+    """Each suggestion with its listing, the traits that it shares with the deal and the conditions that fail."""
     heaviest_first = F.sort_array(F.collect_list(F.struct("weight", "trait")), asc=False)["trait"]
-    explained = best.join(with_keys_in(products, best.select(PRODUCT_ID)), PRODUCT_ID).join(
-        profiles.groupBy("deal_name").agg(heaviest_first.alias("profile")), "deal_name"
-    )
-    return evaluate(explained, failed_seqs=book.failures_of("deal_name", Dialect.BATCH)).select(
+    listings = suggested.join(with_keys_in(products, suggested.select(PRODUCT_ID)), PRODUCT_ID)
+    compared = listings.join(profiles.groupBy("deal_name").agg(heaviest_first.alias("profile")), "deal_name")
+    return evaluate(compared, failed_seqs=book.failures_of("deal_name", Dialect.BATCH)).select(
         "deal_name",
         "suggestion_rank",
         PRODUCT_ID,
@@ -86,6 +77,22 @@ def suggest_members(current: DataFrame, staged: DataFrame, book: RuleBook, top:
     )
 
 
+def suggest_members(current: DataFrame, staged: DataFrame, book: RuleBook, top: int) -> DataFrame:
+    """Per deal of the workbook the products most like its members: those staged for it or matching it."""
+    described = traits.combined(
+        traits.words("name", "product_name"),
+        traits.value("brand", traits.known_brand()),
+        traits.value("category", folded("category")),
+        traits.value("shop", F.col("shop_name")),
+        traits.price_band(),
+    )
+    products, product_count = materialize_counted(current.select("*", described))
+    loaded = staged.select(*LINK).where(F.array_contains(book.names(), F.col("deal_name")))
+    members = materialize(book.tag(products, Dialect.BATCH).select(*LINK).union(loaded).distinct())
+    profiles = materialize(deal_profiles(products, product_count, members))
+    return with_reasons(materialize(closest_outsiders(products, profiles, members, top)), products, profiles, book)
+
+
 def deal_member_suggestions(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """A review list per deal: the products most like its members, why, and which conditions keep them out."""
     staged = read_input(spark, data_dir, "stg_products")

@@ -50,6 +50,6 @@ def run_ahead(request, run):
     Yields the futures by test id.
     """
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {item.nodeid: pool.submit(run, **item.callspec.params) for item in tests}
     pool.shutdown(cancel_futures=True)
