@@ -11,7 +11,7 @@ from dealvault.operators.columns import spread
 from dealvault.operators.joins import lookup
 from dealvault.operators.sequences import along, position
 from dealvault.schemas import BUSINESS, LOG_ORDER, MESSAGE_ID, OPERATIONS, PRODUCT_ID
-from dealvault.session import job_folder
+from dealvault.session import Tally, job_folder
 from dealvault.sources.inputs import read_input, stream_files
 from dealvault.sources.tables import Layout, Table
 
@@ -37,19 +37,19 @@ class Topic:
         millis = to_epoch_millis(F.col("change_timestamp")).alias("change_timestamp")
         value = F.struct(*BUSINESS, "operation_type", millis)
         first_offset = F.get(F.lit(offsets), F.col("partition_id").cast("int"))
-        load = self.table.write(
-            number_rows(changes, ["partition_id"], LOG_ORDER).select(
-                F.col(PRODUCT_ID).cast("string").alias("msg_key"),
-                F.to_json(value, {"ignoreNullFields": "false"}).alias("msg_value"),
-                "partition_id",
-                (first_offset + F.col("row_no") - 1).alias("msg_offset"),
-                F.col("change_timestamp").alias("msg_timestamp"),
-            )
+        messages = number_rows(changes, ["partition_id"], LOG_ORDER).select(
+            F.col(PRODUCT_ID).cast("string").alias("msg_key"),
+            F.to_json(value, {"ignoreNullFields": "false"}).alias("msg_value"),
+            "partition_id",
+            (first_offset + F.col("row_no") - 1).alias("msg_offset"),
+            F.col("change_timestamp").alias("msg_timestamp"),
         )
-        counts = (F.count_if(F.col("partition_id") == number) + offset for number, offset in enumerate(offsets))
-        newest, *next_offsets = changes.agg(F.max("change_timestamp"), *counts).first()
-        marks = filter(None, [stored.get("mark"), newest and newest.isoformat()])
-        load.commit(next_offsets=next_offsets, mark=max(marks, default=None), **progress)
+        ends = (F.count_if(F.col("partition_id") == number) + offset for number, offset in enumerate(offsets))
+        sent = Tally(newest=F.max("msg_timestamp").cast("string"), next_offsets=F.array(*ends))
+        load = self.table.write(sent.watch(messages))
+        if sent.rows:
+            progress |= {"next_offsets": sent["next_offsets"], "mark": max(sent["newest"], stored.get("mark", ""))}
+        load.commit(**progress)
 
     def poll(self, log: DataFrame, until: datetime | None = None) -> None:
         """Publish the log's rows from the stored mark on, up to ``until`` if it is given.

@@ -9,7 +9,7 @@ Each message is parsed once, by ``from_json`` with every field as text.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealvault.schemas import BUSINESS_TYPES, DELETE_OPERATION, PRODUCT_ID
@@ -55,6 +55,11 @@ def open_messages(messages: DataFrame, before_fields: Collection[str] = DELETE_F
     )
 
 
+def may_be_delete() -> Column:
+    """A test that spares parsing most messages: JSON has just these two ways of writing the op d."""
+    return F.col("msg_value").contains('"d"') | F.col("msg_value").contains(r'"\u0064"')
+
+
 def _sealed_schema(before_fields: Collection[str]) -> str:
     record, before = (", ".join(f"{name}: string" for name in names) for names in (RECORD_TYPES, before_fields))
     body = f"struct<op: string, operation_type: string, before: struct<{before}>, after: struct<{record}>, {record}>"

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealvault.cdc.messages import ACCEPTED, DELETE, REJECTED, each_once, has_status, read_decoded
+from dealvault.cdc.envelope import may_be_delete
+from dealvault.cdc.messages import ACCEPTED, DELETE, REJECTED, decode, each_once, has_status, read_decoded
 from dealvault.functions.hashing import vault_hash
 from dealvault.functions.times import floor_minutes
 from dealvault.operators.columns import spread
@@ -77,7 +78,8 @@ def cdc_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_delete_records(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Record the topic's deletes, each with the number of deals that hold its product."""
     table = Table(spark, f"{job_folder(spark, location)}/delete_impact", Layout(MESSAGE_ID))
-    deletes = absent_from(delete_records(read_decoded(spark, data_dir)).distinct(), table, MESSAGE_ID)
+    candidates = read_input(spark, data_dir, "cdc_messages").where(may_be_delete())
+    deletes = absent_from(delete_records(decode(candidates)).distinct(), table, MESSAGE_ID)
     staged = read_input(spark, data_dir, "stg_products")
     linked = staged.groupBy(PRODUCT_ID).agg(F.count_distinct("deal_name").alias("linked_deals"))
     table.append(lookup(deletes, linked, [PRODUCT_ID]).fillna({"linked_deals": 0}))

@@ -78,7 +78,9 @@ class Warehouse:
     def catch_up(self) -> None:
         """``refresh`` from the loads that staging has gained since the last complete catch-up."""
         done, latest = self.history.progress.get("staging_version", 0), self.staging.version
-        if done < latest:
+        waiting = [rows for version, rows in self.staging.load_sizes.items() if version > done]
+        # Even an empty first load creates the tables.
+        if any(waiting) or (waiting and not self.history.exists):
             self.refresh(self.staging.read(after=done), staging_version=latest)
 
     def rebuild_history(self) -> None:

@@ -13,10 +13,11 @@ from random import Random
 import pytest
 
 from dealvault.cdc.messages import REJECTED, REQUIRED, decode
+from dealvault.cdc.records import cdc_delete_records
 from dealvault.functions.times import EPOCH
 from dealvault.schemas import BUSINESS, BUSINESS_TYPES, MESSAGE_TYPES
 from dealvault.sources.inputs import kafka_messages
-from tests.support.rows import frame, message, minute
+from tests.support.rows import frame, message, minute, write_inputs
 
 FIELDS = {
     "product_base_id": "12",
@@ -147,6 +148,12 @@ def test_random_damage_never_fools_the_decoder(spark):
     assert_decoded_plainly(spark, [damaged(random.choice(sound)) for _ in range(5000)])
 
 
+def test_a_delete_is_recorded_however_its_op_is_spelled(spark, tmp_path):
+    texts = [f'{{"op" : {op},"before":{{"product_base_id":0}}}}' for op in ('"d"', r'"\u0064"', '"D"', '["d"]')]
+    data_dir = write_inputs(tmp_path, cdc_messages=[message(offset, text) for offset, text in enumerate(texts)])
+    assert sorted(cdc_delete_records(spark, data_dir).select("msg_offset").collect()) == [(0,), (1,)]
+
+
 def test_absurd_messages_are_rejected_without_an_error(spark):
     texts = ["[" * 100_000, '{"after":' * 5000 + "1" + "}" * 5000, f'{{"after":{record_text(price="9" * 5000)}}}', "\0"]
     messages = frame(spark, "cdc_messages", [message(offset, text) for offset, text in enumerate(texts)])
