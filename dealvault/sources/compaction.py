@@ -24,7 +24,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, spare_files: in
     partition never gains files. The table switches over only if the row count is unchanged.
     Loads that a table has yet to merge are left to it. Returns whether the table was rewritten.
     """
-    stored = table.read()
+    version, stored = table.version, table.read()
     if (table.merges_loads and len(table.folders) > 1) or len(stored.inputFiles()) <= spare_files + 1:
         return False
     partition = table.layout.partition_columns
@@ -44,6 +44,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, spare_files: in
     tasks = max(table.spark.sparkContext.defaultParallelism, size // target_bytes)
     packed = files.add_to(with_file(stored), ["file"], "inner").repartition(tasks, "bin").select(*stored.columns)
     load = Table(table.spark, table.path, replace(table.layout, rebalance=False)).write_rearranged(packed)
+    if table.version != version:
+        raise RuntimeError(f"{table.path} was written to while it was being compacted")
     if load.row_count != row_count:
         raise RuntimeError(f"compacting {table.path} gave {load.row_count} rows instead of {row_count}")
     load.commit()

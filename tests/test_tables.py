@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow.parquet
@@ -128,5 +129,24 @@ def test_a_stopped_compaction_leaves_the_old_table(fragmented, monkeypatch):
     assert bag(fragmented.read()) == before
 
 
+def test_compaction_gives_way_to_a_load_that_comes_in_between(spark, fragmented, monkeypatch):
+    rearrange = Table.write_rearranged
+
+    def append_then_rearrange(table, rows):
+        fragmented.append(staged(spark, [9]))
+        return rearrange(table, rows)
+
+    monkeypatch.setattr(Table, "write_rearranged", append_then_rearrange)
+    with pytest.raises(RuntimeError, match="written to"):
+        compact(fragmented)
+    assert fragmented.read().count() == 13
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        job_folder(SimpleNamespace(sparkContext=context, conf={}), None)
+
+
 def test_jobs_without_a_location_work_in_the_shared_folder(spark):
     assert Path(urlparse(job_folder(spark, None)).path).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
