@@ -9,7 +9,7 @@ from dealvault.cdc.messages import decode
 from dealvault.functions.times import instant, to_epoch_millis
 from dealvault.operators.columns import spread
 from dealvault.operators.joins import lookup
-from dealvault.operators.sequences import along, position
+from dealvault.operators.sequences import along_with_ties, position
 from dealvault.schemas import BUSINESS, LOG_ORDER, MESSAGE_ID, OPERATIONS, PRODUCT_ID
 from dealvault.session import Tally, job_folder
 from dealvault.sources.inputs import read_input, stream_files
@@ -37,7 +37,7 @@ class Topic:
         millis = to_epoch_millis(F.col("change_timestamp")).alias("change_timestamp")
         value = F.struct(*BUSINESS, "operation_type", millis)
         first_offset = F.get(F.lit(offsets), F.col("partition_id").cast("int"))
-        messages = number_rows(changes, ["partition_id"], LOG_ORDER).select(
+        messages = along_with_ties(changes, ["partition_id"], LOG_ORDER, row_no=position()).select(
             F.col(PRODUCT_ID).cast("string").alias("msg_key"),
             F.to_json(value, {"ignoreNullFields": "false"}).alias("msg_value"),
             "partition_id",
@@ -71,13 +71,6 @@ class Topic:
         return stream_files(self.table.spark, f"{self.table.path}/{{{loads}}}", "cdc_messages")
 
 
-def number_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Add ``row_no``, from 1 per key. Rows that tie in the order take their numbers either way."""
-    # ``along`` stores its input before any shuffle, so these ids cannot change in a retried task.
-    distinguished = rows.withColumn("_copy", F.monotonically_increasing_id())
-    return along(distinguished, keys, [*order, "_copy"], row_no=position()).drop("_copy")
-
-
 def published_changes(messages: DataFrame) -> DataFrame:
     """Published messages, decoded into log rows again."""
     return decode(messages).select(
@@ -103,7 +96,8 @@ def change_log_publish(spark: SparkSession, data_dir: str, location: str | None
 def change_log_poll_batches(spark: SparkSession, data_dir: str, poll_rows: int = POLL_ROWS) -> DataFrame:
     """The log cut into polls of a fixed size: each one's mark, and the rows that a bare timestamp would skip."""
     order = ["change_timestamp", PRODUCT_ID]
-    numbered = number_rows(read_input(spark, data_dir, "product_changes_log").select(*order), [], order)
+    log = read_input(spark, data_dir, "product_changes_log").select(*order)
+    numbered = along_with_ties(log, [], order, row_no=position())
     moments = numbered.groupBy(F.expr(f"(row_no - 1) DIV {poll_rows:d} + 1 AS poll_no"), "change_timestamp").agg(
         F.count("*").alias("rows"), F.max(PRODUCT_ID).alias("last_id"), F.max("row_no").alias("last_row")
     )

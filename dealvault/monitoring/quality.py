@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dealvault.functions.hashing import with_hashes
 from dealvault.functions.text import trimmed
 from dealvault.functions.times import WELL_FORMED_MONTH
-from dealvault.operators.sequences import along, previous
+from dealvault.operators.sequences import along_with_ties, previous
 from dealvault.schemas import ATTRIBUTES, BUSINESS, PRODUCT_ID, TEXT_COLUMNS
 from dealvault.sources.inputs import read_input
 from dealvault.sources.products import VERSION_ORDER
@@ -44,9 +44,9 @@ def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_diff_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per attribute, how many of its changes leave the change fingerprint as it was and so reach no history."""
-    versions = read_input(spark, data_dir, "products").select(*VERSION_ORDER).distinct()
-    compared = ["product_hash_diff", *UNWATCHED]
-    steps = along(with_hashes(versions, "product_hash_diff"), [PRODUCT_ID], VERSION_ORDER, before=previous(*compared))
+    versions = with_hashes(read_input(spark, data_dir, "products").select(*VERSION_ORDER), "product_hash_diff")
+    # A repeated row differs in nothing from the one before, so repeats need no shuffle to drop them.
+    steps = along_with_ties(versions, [PRODUCT_ID], VERSION_ORDER, before=previous("product_hash_diff", *UNWATCHED))
     changed = (F.when(~F.col(name).eqNullSafe(F.col(f"before.{name}")), name) for name in UNWATCHED)
     unseen = F.col("product_hash_diff") == F.col("before.product_hash_diff")
     changes = steps.where(F.col("before").isNotNull()).select(

@@ -100,6 +100,13 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **steps: S
     return rows.withColumns(values).selectExpr(*columns, *values)
 
 
+def along_with_ties(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **steps: Step) -> DataFrame:
+    """``along`` for rows that may tie in the order. Those fall either way, and even a mass of copies is cut."""
+    # ``along`` stores its input before it shuffles, so these ids cannot change in a retried task.
+    distinguished = rows.withColumn("_copy", F.monotonically_increasing_id())
+    return along(distinguished, keys, [*order, "_copy"], **steps).drop("_copy")
+
+
 def _find_cuts(rows: DataFrame, count: int, keys: Sequence[str], order: list[str]) -> SideTable | None:
     """The ``_cuts`` of every sequence longer than a slice, if any is; about ``MAX_SLICES`` at most."""
     if count <= UNSLICED_ROWS:

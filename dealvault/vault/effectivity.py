@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from dealvault.functions.hashing import vault_hash
 from dealvault.functions.times import OPEN_END, instant
-from dealvault.operators.sequences import along, following, position, previous, running_sum
+from dealvault.operators.columns import spread
+from dealvault.operators.sequences import along, along_with_ties, following, position, previous, running_sum
 from dealvault.rules.book import RuleBook, evaluate
 from dealvault.rules.predicates import Dialect
 from dealvault.schemas import DELETE_OPERATION, LINK, LOG_ORDER, OPERATIONS, PRODUCT_ID
@@ -19,10 +20,11 @@ def deal_moves(changes: DataFrame, book: RuleBook) -> DataFrame:
     no_deals = F.array().cast("array<string>")
     deleted = F.col("operation_type") == DELETE_OPERATION
     tagged = evaluate(
-        changes.where(F.col("operation_type").isin(OPERATIONS)).select(*LOG_ORDER).distinct(),
+        changes.where(F.col("operation_type").isin(OPERATIONS)).select(*LOG_ORDER),
         deals=F.when(deleted, no_deals).otherwise(book.matching_deals(Dialect.RECORD)),
     )
-    ordered = along(tagged, [PRODUCT_ID], LOG_ORDER, change_no=position(), before=previous("deals"))
+    # A repeated row moves nothing, so repeats need no shuffle to drop them.
+    ordered = along_with_ties(tagged, [PRODUCT_ID], LOG_ORDER, change_no=position(), before=previous("deals"))
     before = F.coalesce("before.deals", no_deals)
     moved = F.concat(F.array_except("deals", before), F.array_except(before, "deals"))
     return ordered.withColumn("deal_name", F.explode(moved)).select(
@@ -55,7 +57,7 @@ def deal_spells(changes: DataFrame, book: RuleBook) -> DataFrame:
 
 def link_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay of a product in a deal, derived from the change log."""
-    return deal_spells(read_input(spark, data_dir, "product_changes_log"), RuleBook.read(spark, data_dir))
+    return deal_spells(spread(read_input(spark, data_dir, "product_changes_log")), RuleBook.read(spark, data_dir))
 
 
 def status_periods(changes: DataFrame) -> DataFrame:
