@@ -1,4 +1,4 @@
-"""Finding the library's jobs, and the SQL that states what a job should return.
+"""Finding the warehouse's jobs, and the SQL that states what a job should return.
 
 A job is a public function whose first two parameters are ``spark`` and ``data_dir`` and whose
 others all have defaults. Where plain SQL can state its result, ``sql/<job>.sql`` in the job's
@@ -14,10 +14,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-import dealvault
-
 Job = Callable[..., DataFrame]
 
+ROOT = Path(__file__).parent
+JOB_PACKAGES = ("cdc", "enrichment", "marts", "monitoring", "plans", "rules", "sources", "streaming", "vault")
 # A first line "-- uses: a, b" makes the results of a.sql and b.sql available under those names.
 USES = "-- uses:"
 
@@ -25,8 +25,11 @@ USES = "-- uses:"
 @cache
 def jobs() -> dict[str, Job]:
     """All jobs by name, grouped by module."""
-    names = (module.name for module in pkgutil.walk_packages(dealvault.__path__, "dealvault."))
-    modules = [importlib.import_module(name) for name in names if name.count(".") > 1]
+    modules = [
+        importlib.import_module(f"dealvault.{package}.{module.name}")
+        for package in JOB_PACKAGES
+        for module in pkgutil.iter_modules([str(ROOT / package)])
+    ]
     return {
         name: function
         for module in modules
@@ -58,7 +61,7 @@ def self_contained(query: str) -> str:
 
 @cache
 def _sql_files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(dealvault.__file__).parent.glob("*/sql/*.sql")}
+    return {path.stem: path for package in JOB_PACKAGES for path in ROOT.glob(f"{package}/sql/*.sql")}
 
 
 def _is_job(function: Callable) -> bool:
