@@ -5,48 +5,45 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealvault.operators.joins import lookup
+from dealvault.operators.joins import SideTable
 from dealvault.session import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)``, give every node on an edge the ``component`` that it lies in.
 
-    A component is named by an arbitrary one of its nodes. Each pass merges every node into the
-    neighbour, or itself, with the least hash, and drops the edges that become loops. A fresh hash
-    per pass shrinks any graph by a constant factor in expectation, so even a long chain takes
-    only logarithmically many passes ("randomised contraction", Bögeholz, Brand and Todor, 2020).
+    A component is named by an arbitrary one of its nodes. In each pass every node points to its
+    neighbour with the least hash, and is merged into the lesser of that one and the one that it
+    points to; the edges that become loops go. A star or a clique takes one pass. A fresh hash per
+    pass shrinks any graph by a constant factor in expectation, so even a long chain takes only
+    logarithmically many ("randomised contraction", Bögeholz, Brand and Todor, 2020).
     """
     merges = []
     edges = materialize(edges.toDF("a", "b"))
     for seed in count():
-        merge = materialize(_merge_targets(edges, seed))
-        merges.append(merge)
-        edges, remaining = materialize_counted(_merged_edges(edges, merge))
+        merges.append(SideTable(_merge_targets(edges, seed)))
+        edges, remaining = materialize_counted(_merged_edges(edges, merges[-1]))
         if not remaining:
             break
     components = merges.pop()
     for merge in reversed(merges):
-        later = components.toDF("target", "final")
-        components = lookup(merge, later, ["target"]).select("node", F.coalesce("final", "target"))
-    return components.toDF("node", "component")
+        followed = components.add_to(merge.rows.toDF("start", "node"), ["node"])
+        components = SideTable(followed.selectExpr("start AS node", "coalesce(target, node) AS target"))
+    return components.rows.toDF("node", "component")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node"))
-
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best")
-    )
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("target"))
-
-
-def _merged_edges(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = lookup(edges, merge.toDF(end, f"new_{end}"), [end], "inner")
-    return (
-        edges.where(F.col("new_a") != F.col("new_b"))
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        .distinct()
-    )
+    def pointing(start: str, end: str) -> Column:
+        ranked = F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node"))
+        return F.struct(F.col(start).alias("node"), ranked.alias("best"))
+
+    ends = edges.select(F.inline(F.array(pointing("a", "b"), pointing("b", "a"))))
+    pointers = SideTable(ends.groupBy("node").agg(F.min("best").alias("best")))
+    followed = pointers.add_to(pointers.rows.selectExpr("node AS start", "best AS near", "best.node"), ["node"])
+    return followed.selectExpr("start AS node", "least(near, best).node AS target")
+
+
+def _merged_edges(edges: DataFrame, merge: SideTable) -> DataFrame:
+    half = merge.add_to(edges.toDF("node", "b"), ["node"], "inner").selectExpr("target AS a", "b AS node")
+    whole = merge.add_to(half, ["node"], "inner").where("a != target")
+    return whole.selectExpr("least(a, target) AS a", "greatest(a, target) AS b").distinct()
