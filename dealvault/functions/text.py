@@ -1,5 +1,7 @@
 """Trimming, folding and strict reading of numbers written as text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(BLANKS))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z, and no other letters, in lower case."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def folded(text: Column | str) -> Column:
     """Trimmed and lower-cased, so that spelling variants of a label fall together."""
     return F.lower(trimmed(text))
