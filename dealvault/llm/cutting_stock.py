@@ -6,11 +6,14 @@ not on the size of the corpus. A *pattern* says how many pieces of each size one
 
 import numpy as np
 
+Plan = list[tuple[np.ndarray, int]]
+
 TOLERANCE = 1e-9
 # Column generation ends once it is proven to be within this share of the linear program's optimum.
-OPTIMALITY_GAP = 2e-4
+OPTIMALITY_GAP = 1e-3
 # Every basis packs all pieces, so ending after this many rounds of pricing could only cost padding.
 MAX_PRICINGS = 500
+ROUND_UP_ABOVE = 0.25
 
 
 def size_classes(lengths: np.ndarray, counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -26,7 +29,7 @@ def size_classes(lengths: np.ndarray, counts: np.ndarray, limit: int) -> tuple[n
     return sizes, demand
 
 
-def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Plan:
     """Patterns, each with its number of sequences, that together hold exactly the demand.
 
     The linear program's solution is rounded down, then up where enough pieces are left, largest
@@ -35,21 +38,20 @@ def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[
     if not len(sizes):
         return []
     patterns, uses = solve_relaxation(sizes, demand, capacity)
-    left, copies = demand.copy(), np.zeros(len(patterns), np.int64)
-
-    def take(pattern: np.ndarray, wanted: int) -> int:
-        taken = min(wanted, int((left[pattern > 0] // pattern[pattern > 0]).min()))
-        left[:] -= taken * pattern
-        return taken
-
-    for index, use in enumerate(uses):
-        copies[index] = take(patterns[index], int(use + TOLERANCE))
-    for index in np.argsort(copies - uses, kind="stable"):
-        copies[index] += take(patterns[index], int(uses[index] - copies[index] > TOLERANCE))
-    plan = [(pattern, int(count)) for pattern, count in zip(patterns, copies) if count]
+    left, plan = demand.copy(), []
+
+    def take(pattern: np.ndarray, wanted: int) -> None:
+        if copies := int(min(wanted, (left[pattern > 0] // pattern[pattern > 0]).min())):
+            left[:] -= copies * pattern
+            plan.append((pattern, copies))
+
+    wholes, fractions = np.divmod(uses + TOLERANCE, 1)
+    for pattern, whole in zip(patterns, wholes):
+        take(pattern, whole)
+    for index in np.argsort(-fractions, kind="stable")[: np.count_nonzero(fractions > ROUND_UP_ABOVE)]:
+        take(patterns[index], 1)
     while left.any():
-        pattern = _first_fit(sizes, left, capacity)
-        plan.append((pattern, take(pattern, int(left.sum()))))
+        take(_first_fit(sizes, left, capacity), left.sum())
     return plan
 
 
@@ -57,13 +59,15 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     """The patterns, and fractional uses of them, that meet the demand with the fewest sequences.
 
     A revised simplex method keeps one pattern per size. Its dual values price the sizes, and a pattern
-    that is worth more than the one sequence that it costs enters the basis.
+    that is worth more than the one sequence that it costs enters the basis. The knapsack offers such
+    patterns; those of a greedy packing are on offer throughout, which saves most rounds of pricing.
     """
-    basis, uses = _starting_basis(sizes, demand, capacity)
-    inverse, bound = np.linalg.inv(basis.T), sizes @ demand / capacity
+    basis, greedy = np.diag(capacity // sizes), _greedy_patterns(sizes, demand, capacity)
+    bound = sizes @ demand / capacity
     for _ in range(MAX_PRICINGS):
-        prices = inverse.sum(axis=0)
-        offered = best_patterns(sizes, prices, capacity).astype(float)
+        inverse = np.linalg.inv(basis.T)
+        uses, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
+        offered = np.vstack([best_patterns(sizes, prices, capacity), greedy], dtype=float)
         # Prices scaled so that no pattern is worth more than 1 are feasible for the dual (Farley, 1990).
         bound = max(bound, prices @ demand / (offered @ prices).max())
         if uses.sum() <= bound * (1 + OPTIMALITY_GAP):
@@ -98,26 +102,23 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return patterns
 
 
-def _starting_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """First-fit patterns, each used until one size runs out. No later one holds that size, so none is redundant."""
-    left, in_stock = demand.astype(float), np.ones(len(sizes), bool)
-    basis, uses = [], []
-    for _ in sizes:
-        pattern = _first_fit(sizes, np.maximum(np.ceil(left), 1) * in_stock, capacity)
-        held = np.flatnonzero(pattern)
-        exhausted = held[np.argmin(left[held] / pattern[held])]
-        basis.append(pattern)
-        uses.append(left[exhausted] / pattern[exhausted])
-        left, in_stock[exhausted] = np.maximum(left - uses[-1] * pattern, 0), False
-    return np.array(basis), np.array(uses)
+def _greedy_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[np.ndarray]:
+    """First-fit patterns, each used, in fractions too, until one of its sizes runs out."""
+    left, patterns = demand.astype(float), []
+    while (stock := np.ceil(left - TOLERANCE * demand).clip(0)).any():
+        pattern = _first_fit(sizes, stock, capacity)
+        left -= (left[pattern > 0] / pattern[pattern > 0]).min() * pattern
+        patterns.append(pattern)
+    return patterns
 
 
 def _pivot(inverse: np.ndarray, uses: np.ndarray, pattern: np.ndarray) -> int:
     """Use the pattern as often as the others allow, in place; gives the row of the one that it replaces."""
     held = np.flatnonzero(pattern)
     displaced = inverse[:, held] @ pattern[held]
-    shrinking = np.flatnonzero(displaced > 1e-7)
-    leaving = shrinking[np.argmin(uses[shrinking] / displaced[shrinking])]
+    shrinking = np.flatnonzero(displaced > 1e-6)
+    # Of rows that run out together, the one that shrinks fastest keeps the basis well conditioned.
+    leaving = shrinking[np.argmin((uses[shrinking] + TOLERANCE) / displaced[shrinking])]
     row, use = inverse[leaving] / displaced[leaving], uses[leaving] / displaced[leaving]
     inverse -= np.outer(displaced, row)
     np.maximum(uses - use * displaced, 0, out=uses)
