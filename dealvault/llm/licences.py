@@ -46,13 +46,13 @@ class TemplateIndex:
         self._foreign_weight = self._idf[terms].mean()
         term, self._templates, counts = _tally(terms, template)
         weights = self._weigh(term, counts)
-        self._lengths = np.sqrt(np.bincount(self._templates, weights**2, len(self.licences)))
-        self._weights, self._bounds = weights / self._lengths[self._templates], bounds_of(np.bincount(term))
+        self._weights = weights / np.sqrt(np.bincount(self._templates, weights**2))[self._templates]
+        self._bounds, self._template_words = bounds_of(np.bincount(term)), words.counts
 
     def match(self, texts: pa.Array, threshold: float) -> dict[str, pa.Array]:
         """Per text the licence that it ``declared`` and the ``similarity``, or nulls.
 
-        Of several matches the one with the most evidence wins: the cosine times the template's length.
+        Of several matches the one with the most evidence wins: the cosine times the template's words.
         So a licence outranks the "All rights reserved" above it.
         """
         words = _words(texts)
@@ -64,7 +64,7 @@ class TemplateIndex:
             passage, template, cosine = self._nearest_templates(terms, np.cumsum(opens) - 1, threshold)
             found.append((text[opens][passage], template, cosine))
         holder, template, cosine = map(np.concatenate, zip(*found))
-        ranked = np.lexsort((template, -cosine * self._lengths[template]))
+        ranked = np.lexsort((template, -cosine * self._template_words[template]))
         best = pa.array(ranked).take(pc.index_in(np.arange(len(texts)), pa.array(holder[ranked])))
         return {"declared": self.licences.take(template).take(best), "similarity": pa.array(cosine).take(best)}
 
