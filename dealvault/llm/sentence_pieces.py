@@ -73,7 +73,7 @@ def rebuild_tokenizer(model: ModelProto) -> Tokenizer:
     tokenizer = Tokenizer(_unigram(model) if kind == TrainerSpec.UNIGRAM else _byte_pairs(model))
     steps = [normalizers.Precompiled(rules.precompiled_charsmap)] if rules.precompiled_charsmap else []
     if rules.remove_extra_whitespaces:
-        steps.append(normalizers.Replace(Regex(r"\A +| +\z|(?<= ) +"), ""))
+        steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
     if rules.add_dummy_prefix:
         steps.append(normalizers.Prepend(" "))
     if steps:
