@@ -33,7 +33,7 @@ def parse_archive(content: bytes) -> Iterator[tuple[Fields, bytes | None]]:
     """
     stream = io.BytesIO(content)
     if content.startswith(GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline():
             if line.startswith(b"WARC/"):
