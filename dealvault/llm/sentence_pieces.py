@@ -97,6 +97,8 @@ class Codec:
         rules = model.normalizer_spec
         self._native = SentencePieceProcessor(model_proto=proto)
         self._surfaces = _surfaces(model)
+        inside, opening = np.split(pc.binary_length(self._surfaces).to_numpy() > 0, 2)
+        self._shows = opening if rules.remove_extra_whitespaces else inside
         self._disputed = False
         by_fragments = not rules.precompiled_charsmap and not rules.remove_extra_whitespaces
         # A fragment from inside a text gets no dummy prefix, so the text gets it before it is cut.
@@ -116,13 +118,16 @@ class Codec:
         return ids, np.array([ours == theirs for ours, theirs in zip(ids.to_pylist(), expected)], bool)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        vocabulary = len(self._surfaces) // 2 - 1
+        vocabulary = len(self._shows) - 1
         flat, bounds = ids.flatten().fill_null(-1).to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
         flat = np.where((flat >= 0) & (flat < vocabulary), flat, vocabulary)
-        # The first piece of a text that shows anything takes its opening form.
-        showing = np.append(np.flatnonzero(pc.binary_length(self._surfaces).to_numpy()[flat]), len(flat))
-        openers = showing[np.searchsorted(showing, bounds[:-1])]
-        flat[openers[openers < bounds[1:]]] += vocabulary + 1
+        # Up to the first that shows anything, a text's pieces take their opening forms.
+        starts, ends = bounds[:-1], bounds[1:]
+        while (unopened := starts < ends).any():
+            starts, ends = starts[unopened], ends[unopened]
+            blank = ~self._shows[flat[starts]]
+            flat[starts] += vocabulary + 1
+            starts, ends = starts[blank] + 1, ends[blank]
         joined = pc.binary_join(lists(self._surfaces.take(flat), bounds), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
