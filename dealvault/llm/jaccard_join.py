@@ -4,7 +4,8 @@ With shingles ordered from rare to common, two similar sets share two shingles o
 (Wang, Li and Feng, 2012), so boilerplate seldom makes candidates. There are two ways to find such sets:
 
 - A small set enumerates the two-shingle subsets of its prefix, and meets the small sets with an
-  equal subset. The cost is quadratic in its size, however common its shingles are.
+  equal subset. That makes quadratically many entries, but their lists are short even if the
+  shingles are common, unless those always come together.
 - A large set scans the inverted list of each shingle of its prefix, and counts the sets that it
   meets. The cost is the length of those lists.
 
@@ -97,13 +98,14 @@ def choose_boundary(prefixes: DataFrame, similarity: Similarity) -> int:
     """The size from which sets are large: that with the least cost of subsets, list entries and scans."""
     length = F.size("prefix").cast("double")
     by_size = prefixes.groupBy(F.least("size", F.lit(MAX_BOUNDARY))).agg(
-        F.sum(length * (length - 1) / 2), F.sum(length), F.sum("scanned")
+        F.sum(length * (length - 1) / 2), F.sum(length), F.sum("met_by_subsets"), F.sum("met_by_shingles")
     )
-    sizes, subsets, entries, scanned = np.array(by_size.collect(), float).reshape(-1, 4).T
+    sizes, subsets, entries, met_by_subsets, met_by_shingles = np.array(by_size.collect(), float).reshape(-1, 5).T
 
     def cost(boundary: int) -> float:
         large, listed = sizes >= boundary, 100 * sizes >= similarity.percent * boundary
-        return ENTRY_COST * (subsets[~large].sum() + entries[listed].sum()) + scanned[large].sum()
+        scanned = met_by_subsets[~large].sum() + met_by_shingles[large].sum()
+        return ENTRY_COST * (subsets[~large].sum() + entries[listed].sum()) + scanned
 
     boundary = min(range(1, MAX_BOUNDARY + 1), key=cost)
     log.info("sets of %d shingles or more scan inverted lists", boundary)
@@ -111,21 +113,31 @@ def choose_boundary(prefixes: DataFrame, similarity: Similarity) -> int:
 
 
 def prefixes_of(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per set its ``shared`` shingles, the rarest of them as ``prefix``, and the sets ``scanned`` for those.
+    """Per set its ``shared`` shingles, the rarest of them as ``prefix``, and about how many sets either way meets.
 
     The shingles that a set has to itself come first in the order and lead to no other set, so they
-    shorten its prefix.
+    shorten its prefix. Two shingles have the same first holder about as often as their holders overlap,
+    which estimates the lists of the subsets.
     """
     held = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    ordered = lookup(held, holders, ["shingle"], "inner").groupBy("set_id")
-    ordered = ordered.agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("by_rarity"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("first"))
+    ordered = lookup(held, holders.where("holders > 1"), ["shingle"], "inner").groupBy("set_id")
+    ordered = ordered.agg(F.sort_array(F.collect_list(F.struct("holders", "shingle", "first"))).alias("by_rarity"))
     shared = F.size("by_rarity").cast("bigint")
     spare = shared - similarity.least_overlap(F.col("size"))
-    prefix = F.slice("by_rarity", F.lit(1), (spare + SUBSET_SIZE).cast("int"))
-    scanned = F.aggregate(prefix["holders"], F.lit(0.0), operator.add)
-    described = ordered.join(sets.select("set_id", "size", "bitmap"), "set_id").where(spare >= 0)
-    return described.withColumns({"shared": shared, "prefix": prefix["shingle"], "scanned": scanned}).drop("by_rarity")
+    rarest = F.slice("by_rarity", F.lit(1), (spare + SUBSET_SIZE).cast("int"))
+    neighbours = F.zip_with(
+        rarest, F.slice(rarest, 2, F.size(rarest)), lambda a, b: F.when(a.first == b.first, a.holders).otherwise(1)
+    )
+    return ordered.join(sets.select("set_id", "size", "bitmap"), "set_id").where(spare >= 0).select(
+        "set_id",
+        "size",
+        "bitmap",
+        shared.alias("shared"),
+        rarest["shingle"].alias("prefix"),
+        F.aggregate(rarest["holders"], F.lit(0.0), operator.add).alias("met_by_shingles"),
+        (F.aggregate(neighbours, F.lit(0.0), operator.add) * F.size(rarest) / 2).alias("met_by_subsets"),
+    )
 
 
 def _list_entries(sets: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
