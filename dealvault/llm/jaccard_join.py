@@ -57,7 +57,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), bound
     to_pivots = _verified(_pivot_candidates(entries, similarity), sets, similarity)
     groups = SideTable(connected_components(to_pivots.select("a", "b")).toDF("set_id", "group"))
     across = _verified(_remaining_candidates(_with_groups(entries, groups), similarity), sets, similarity)
-    copies = _copies(described).where("doc_id != copy_of")
+    copies = described.where("doc_id != copy_of").select("doc_id", "copy_of")
     components = connected_components(to_pivots.union(across).select("doc_a", "doc_b").union(copies))
     names = SideTable(components.groupBy("component").agg(F.min("node").alias("least")))
     named = SideTable(names.add_to(components, ["component"]).selectExpr("node AS doc_id", "least"))
@@ -78,7 +78,8 @@ def similar_pairs(
     sets = linkable_sets(docs, described, similarity)
     apart = _list_entries(sets, similarity, boundary).selectExpr("*", "set_id AS group", "pivot.set_id AS pivot_group")
     links = _verified(_remaining_candidates(apart, similarity), sets, similarity)
-    return links.selectExpr("least(doc_a, doc_b) doc_a", "greatest(doc_a, doc_b) doc_b", "jaccard"), _copies(described)
+    links = links.selectExpr("least(doc_a, doc_b) AS doc_a", "greatest(doc_a, doc_b) AS doc_b", "jaccard")
+    return links.where("jaccard < 1").distinct(), described.select("doc_id", "copy_of").dropna()
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -226,11 +227,3 @@ def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
     links = measured.where(similarity.suffices(overlap, size, other_size))
     jaccard = overlap / (size + other_size - overlap)
     return materialize(links.select("a", "b", "doc_a", "doc_b", jaccard.alias("jaccard")))
-
-
-def _copies(described: DataFrame) -> DataFrame:
-    """Per document with words, the smallest id that has the same set."""
-    worded = described.where("size > 0 AND doc_id IS NOT NULL").select("doc_id", "fingerprint")
-    firsts = worded.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    repeated = SideTable(firsts.where("copies > 1"))
-    return repeated.add_to(worded, ["fingerprint"]).selectExpr("doc_id", "coalesce(first, doc_id) AS copy_of")

@@ -16,12 +16,14 @@ from xxhash import xxh3_128_digest
 
 from dealvault.llm.runtime import id_of, map_texts, store, store_numbered, text_of
 from dealvault.llm.words import Words, bounds_of, lists, window_hashes
-from dealvault.operators.joins import with_keys_in
+from dealvault.operators.joins import SideTable, with_keys_in
 
 # The 64-bit words of a set's parity bitmap.
 BITMAP_WORDS = 8
 # The counted shingles are this many times as many as a set may have to itself and still be linked.
 COUNTED_MARGIN = 1.6
+# Counting ignores these low bits. Shingles that then collide only seem shared, which keeps their sets in.
+UNCOUNTED_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -55,44 +57,52 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: doc_id, the ``size`` and 128-bit ``fingerprint`` of its set, and its ``counted`` shingles.
+    """Per row: doc_id, the ``size`` of its set, its ``counted`` shingles, and whose ``copy_of`` it is.
 
-    Those are the shingles whose hashes lie in a fixed range, the same for all sets.
+    The counted shingles are those whose hashes lie in a fixed range, the same for all sets. ``copy_of`` is
+    the smallest id with the same 128-bit hash of the whole set, and null without an id or a word.
     """
     share = min(COUNTED_MARGIN * (100 - similarity.percent) / 100, 1)
     highest = max(math.floor(share * 2**64) - 1, 0) - 2**63
 
     def describe(texts: pa.Array) -> dict:
         sets = shingle_sets(texts, similarity.words)
-        return _identities(sets) | {"counted": _as_lists([each[each <= highest] for each in sets])}
+        return {
+            "size": [len(each) for each in sets],
+            "fingerprint": [xxh3_128_digest(each) for each in sets],
+            "counted": _as_lists([each[each <= highest] >> UNCOUNTED_BITS for each in sets]),
+        }
 
     columns = "size bigint, fingerprint binary, counted array<bigint>"
-    return store(map_texts(docs.select(id_of(), text_of()), describe, columns))
+    described = store(map_texts(docs.select(id_of(), text_of()), describe, columns))
+    firsts = described.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    copy_of = F.expr("if(size > 0 AND doc_id IS NOT NULL, coalesce(first, doc_id), NULL) AS copy_of")
+    repeated = SideTable(firsts.where("rows > 1").drop("rows"))
+    return repeated.add_to(described, ["fingerprint"]).select("doc_id", "size", "counted", copy_of)
 
 
 def linkable_sets(docs: DataFrame, described: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each distinct set that may link to another: set_id, doc_id, size, fingerprint, shingles and bitmap.
+    """Each distinct set that may link to another: set_id, doc_id, size, shingles and bitmap.
 
     A set is left out only if so many of its counted shingles occur in no other set that the rest
     cannot reach the threshold. That loses no link, and spares the join most of a corpus.
     """
-    distinct = described.where("size > 0 AND doc_id IS NOT NULL").groupBy("fingerprint", "size")
-    counted = distinct.agg(F.min("doc_id").alias("doc_id"), F.any_value("counted").alias("counted"))
-    holders = counted.select("doc_id", F.explode("counted").alias("shingle")).groupBy("shingle")
+    distinct = described.where("doc_id = copy_of")
+    holders = distinct.select("doc_id", F.explode("counted").alias("shingle")).groupBy("shingle")
     unique = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("sets")).where("sets = 1")
-    sizes = distinct.agg(F.min("doc_id").alias("doc_id")).selectExpr("doc_id", "size", "size AS shareable")
+    sizes = distinct.selectExpr("doc_id", "size", "size AS shareable")
     # An id that stands for several texts is judged by what they can share in all and the least needs.
     ledger = sizes.unionByName(unique.selectExpr("doc_id", "NULL AS size", "-1 AS shareable")).groupBy("doc_id")
     ids = ledger.agg((F.sum("shareable") >= similarity.least_overlap(F.min("size"))).alias("linkable"))
 
     def expand(texts: pa.Array) -> dict:
         sets = shingle_sets(texts, similarity.words)
-        return _identities(sets) | {"shingles": _as_lists(sets), "bitmap": _as_lists([*map(_parity_bitmap, sets)])}
+        bitmaps = [_parity_bitmap(each) for each in sets]
+        return {"size": [len(each) for each in sets], "shingles": _as_lists(sets), "bitmap": _as_lists(bitmaps)}
 
     texts = with_keys_in(docs.select(id_of(), "text"), ids.where("linkable").select("doc_id"))
-    columns = "size bigint, fingerprint binary, shingles array<bigint>, bitmap array<bigint>"
-    sets = map_texts(texts.select("doc_id", text_of()), expand, columns)
-    return store_numbered(sets.where("size > 0").dropDuplicates(["fingerprint"]), "set_id")
+    columns = "size bigint, shingles array<bigint>, bitmap array<bigint>"
+    return store_numbered(map_texts(texts.select("doc_id", text_of()), expand, columns).where("size > 0"), "set_id")
 
 
 def _distinct(shingles: np.ndarray) -> np.ndarray:
@@ -100,11 +110,6 @@ def _distinct(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def _identities(sets: list[np.ndarray]) -> dict[str, pa.Array]:
-    fingerprints = pa.array([xxh3_128_digest(each) for each in sets], pa.binary())
-    return {"size": pa.array([len(each) for each in sets], pa.int64()), "fingerprint": fingerprints}
-
-
 def _as_lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return lists(np.concatenate(arrays), bounds_of([len(each) for each in arrays]))
 
