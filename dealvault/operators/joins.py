@@ -63,7 +63,7 @@ def absent_from(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame
 
     The table's keys are shuffled only if both sides are large.
     """
-    at_most = table.stored_rows
+    at_most = table.stored_rows()
     if not at_most:
         return rows
     stored = table.read().select(*keys)

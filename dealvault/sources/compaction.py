@@ -1,14 +1,16 @@
-"""Rewriting a table of many small files into few ordered ones."""
+"""Rewriting parts of a stored table: to merge small files, or to take rows out."""
 
-from dataclasses import replace
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealvault.operators.joins import SideTable
+from dealvault.operators.joins import collect_small, with_keys_in, without_keys_in
 from dealvault.schemas import AMOUNT_TOTAL
+from dealvault.session import materialize
 from dealvault.sources.tables import Table
 
+MAX_PARTITIONS = 100_000
 TARGET_FILE_BYTES = 128 * 2**20
 
 
@@ -17,41 +19,46 @@ def with_file(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "xxhash64(_metadata.file_path) AS file", "_metadata.file_size AS file_bytes")
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, spare_files: int = 0) -> bool:
-    """Merge each partition's files up to the target size, if that saves more than ``spare_files``.
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
+    """Rewrite the partitions whose files average half the target size or less; returns whether there were any.
 
-    Whole files are packed into bins, so a task's work is bounded whatever the keys are, and a
-    partition never gains files. The table switches over only if the row count is unchanged.
-    Loads that a table has yet to merge are left to it. Returns whether the table was rewritten.
+    A partition that fits one file gets one, and a larger one gets files of consecutive ranges of the
+    table's order. The table switches over only if no row was lost and no load came in between.
     """
-    version, stored = table.version, table.read()
-    if (table.merges_loads and len(table.folders) > 1) or len(stored.inputFiles()) <= spare_files + 1:
+    layout = table.layout
+    partition = F.col(layout.partition) if layout.partition else F.lit("")
+    files = with_file(table.read()).select(partition.alias("partition"), "file", "file_bytes").distinct()
+    sizes = files.groupBy("partition").agg(F.sum("file_bytes").alias("bytes"), F.count("*").alias("files"))
+    fragmented = sizes.where(f"files > 1 AND 2 * bytes <= files * {target_bytes:d}").drop("files")
+    if layout.streamed or not (sizes := dict(collect_small(fragmented, MAX_PARTITIONS, "partitions"))):
         return False
-    partition = table.layout.partition_columns
-    earlier = Window.partitionBy(*partition).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    bytes_before = F.coalesce(F.sum("file_bytes").over(earlier), F.lit(0))
-    files = SideTable(
-        with_file(stored)
-        .groupBy(*partition, "file", "file_bytes")
-        .count()
-        .withColumn("bin", F.xxhash64(*partition, F.floor(bytes_before / target_bytes)))
-        .selectExpr("file", "bin", "count AS file_rows", "file_bytes AS bytes")
-    )
-    totals = files.rows.agg(F.count("*"), F.count_distinct("bin"), F.sum("file_rows"), F.sum("bytes"))
-    file_count, bin_count, row_count, size = totals.first()
-    if file_count - bin_count <= spare_files:
-        return False
-    tasks = max(table.spark.sparkContext.defaultParallelism, size // target_bytes)
-    packed = files.add_to(with_file(stored), ["file"], "inner").repartition(tasks, "bin").select(*stored.columns)
-    load = Table(table.spark, table.path, replace(table.layout, rebalance=False)).write_rearranged(packed)
-    if table.version != version:
-        raise RuntimeError(f"{table.path} was written to while it was being compacted")
-    if load.row_count != row_count:
-        raise RuntimeError(f"compacting {table.path} gave {load.row_count} rows instead of {row_count}")
+    is_large = partition.isin([name for name, size in sizes.items() if size > target_bytes])
+    expected = []
+
+    def arranged(rows: DataFrame) -> DataFrame:
+        expected.append(rows.count())
+        # The hash lets a range end inside a key that holds a large share of the rows.
+        place = F.when(is_large, F.struct(*layout.order, F.xxhash64(*rows.columns)))
+        return rows.repartitionByRange(math.ceil(sum(sizes.values()) / target_bytes), partition, place)
+
+    load = table.rewrite(arranged, partitions=list(sizes) if layout.partition else None, rebalance=False)
+    if [load.row_count] != expected:
+        raise RuntimeError(f"compacting {table.path} gave {load.row_count} rows instead of {expected[0]}")
     load.commit()
     return True
 
 
+def remove_rows(table: Table, keys: DataFrame) -> None:
+    """Take out the rows that agree with some row of ``keys``, rewriting only the loads and partitions with any."""
+    if not table.stored_rows():
+        return
+    keys, partition = materialize(keys.distinct()), table.layout.partition
+    hits = with_keys_in(table.read(with_load=True), keys)
+    loads, partitions = hits.agg(F.collect_set("load"), F.collect_set(partition) if partition else F.lit(None)).first()
+    if loads:
+        table.rewrite(lambda rows: without_keys_in(rows, keys), loads, partitions).commit()
+
+
 def compact_deals(table: Table) -> DataFrame:
     """``compact`` a table of staged rows; gives control totals and numbers of files per deal."""
     before = with_file(table.read()).groupBy("deal_name").agg(F.count_distinct("file").alias("files_before"))

@@ -1,10 +1,10 @@
 """Tables that take changes as appends and merge them when read.
 
-A micro-batch then costs what it changes, not the size of the table. At ``MAX_LOADS`` loads the
-recent ones are merged into one; a large old load joins them only once they have outgrown it.
+A micro-batch then costs what it changes, not the size of the table.
 """
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,6 @@ from dealvault.operators.joins import with_keys_in
 from dealvault.operators.picking import last_by
 from dealvault.sources.tables import Layout, Load, Table
 
-MAX_LOADS = 24
-
 
 class MergingTable(Table):
     """A table whose content is ``merge`` applied to everything appended.
@@ -37,23 +35,26 @@ class MergingTable(Table):
 
     def merged(self, keys: DataFrame | None = None) -> DataFrame:
         """The table's content, or the part of it whose key columns occur in ``keys``."""
-        rows = self.read() if keys is None else with_keys_in(self.read(), keys)
-        return self.merge(rows) if len(self.folders) > 1 else rows
+        return self._merged(self.read() if keys is None else with_keys_in(self.read(), keys))
 
     def write(self, rows: DataFrame) -> Load:
         """Write changes to be merged into the table."""
-        sizes = self.load_sizes
-        if len(sizes) >= MAX_LOADS:
-            after = _last_dominant(sizes)
-            self.write_rearranged(self.merge(self.read(after)), after).commit()
         return super().write(self._prepare(rows))
 
     def write_replacement(self, rows: DataFrame, partitions: Sequence | None = None) -> Load:
         return super().write_replacement(self._prepare(rows), partitions)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], *which: Any, **options: Any) -> Load:
+        return super().rewrite(lambda rows: change(self._merged(rows)), *which, **options)
+
     def _prepare(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows)
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """A single load needs no merging, unless a writer that knew nothing of ``merge`` compacted it."""
+        state = self._state()
+        return rows if len(state["loads"]) == 1 and state["merges_loads"] else self.merge(rows)
+
 
 class UpsertTable(MergingTable):
     """One row per key: a load's rows, unique in the key, replace those of earlier loads."""
@@ -77,14 +78,3 @@ def rolled_up(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> Cal
         return rows.groupBy(*keys).agg(*reduced)
 
     return merge
-
-
-def _last_dominant(sizes: dict[int, int]) -> int:
-    """The version up to which each load is larger than all later ones together; two are always left."""
-    dominant, later = 0, sum(sizes.values())
-    for version, rows in list(sizes.items())[:-2]:
-        later -= rows
-        if rows <= later:
-            break
-        dominant = version
-    return dominant

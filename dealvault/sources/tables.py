@@ -6,12 +6,13 @@ the writer's progress, such as a batch id or a poll mark. A stop before that fil
 table as it was, and data and progress can never disagree. Nothing is overwritten or deleted, so
 a table may be rewritten from itself and running readers are not disturbed.
 
-A table has one writer at a time.
+Folding small loads, compacting files and removing rows are all a ``rewrite`` of the loads and
+partitions concerned. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,9 @@ from dealvault.schemas import PRODUCT_ID, ddl
 from dealvault.session import Tally
 from dealvault.sources.files import SmallFiles
 
+# At this many loads the recent ones are folded into one.
+MAX_LOADS = 24
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -28,13 +32,15 @@ class Layout:
 
     There is a folder per value of the column ``partition``, named by that value or, for free
     text, by its ``safe_name``. Rebalancing gives a small partition one file and splits a huge one
-    over many tasks.
+    over many tasks. The files of a table that is ``streamed`` are never rewritten, since the stream
+    would take them for new ones.
     """
 
     order: Sequence[str] = ()
     partition: str | None = None
     safe_names: bool = False
     rebalance: bool = True
+    streamed: bool = False
 
     @property
     def partition_columns(self) -> list[str]:
@@ -87,7 +93,7 @@ class Table:
         self.path = path
         self.layout = layout
         self.commits = SmallFiles(spark, f"{path}/_commits")
-        self._last: dict | None = None
+        self._last = {"version": 0, "loads": [], "progress": {}}
 
     @staticmethod
     def find(spark: SparkSession, path: str) -> "Table | None":
@@ -96,7 +102,7 @@ class Table:
         state = table._state()
         if not state["version"]:
             return None
-        table.layout, table.merges_loads = Layout(**state["layout"]), state["merges_loads"]
+        table.layout = Layout(**state["layout"])
         return table
 
     @staticmethod
@@ -106,10 +112,15 @@ class Table:
         return {name: table for name in names if (table := Table.find(spark, f"{root}/{name}"))}
 
     def _state(self) -> dict:
-        """The last commit. Once one is known, only its successors are looked for."""
-        while text := self.commits.read_last(_commit_name(self._last["version"] + 1) if self._last else "*.json"):
-            self._last = json.loads(text)
-        return self._last or {"version": 0, "loads": [], "progress": {}}
+        """The last commit. Commits are numbered without gaps, so it is found without listing them."""
+        state, step = self._last, 1
+        version = state["version"]
+        while step:
+            found = self.commits.names(_commit_name(version + step))
+            version, step = (version + step, step * 2) if found else (version, step // 2)
+        if version > state["version"]:
+            self._last = state = json.loads(self.commits.read_last(_commit_name(version)))
+        return state
 
     @property
     def version(self) -> int:
@@ -132,40 +143,34 @@ class Table:
 
     @property
     def unused_folders(self) -> list[str]:
-        """The loads that are superseded or were never committed. They may go once no job is running."""
+        """The loads and partitions that are superseded or were never committed. They may go once no job runs."""
         present = {f"{self.path}/{name}" for name in SmallFiles(self.spark, self.path).names("load=*")}
-        return sorted(present.difference(self.folders))
+        replaced = (
+            f"{self.path}/load={load['name']}/{self.layout.folder_column}={name}"
+            for load in self._state()["loads"]
+            for name in load.get("replaced", ())
+        )
+        return sorted(present.difference(self.folders).union(replaced))
 
-    @property
-    def load_sizes(self) -> dict[int, int]:
-        """The rows of each load in use, by version and without reading them; replaced partitions count too."""
-        return {load["version"]: load["rows"] for load in self._state()["loads"]}
+    def stored_rows(self, after: int = 0) -> int:
+        """The rows of ``read(after)``, without reading them."""
+        return sum(load["rows"] for load in self._state()["loads"] if load["version"] > after)
 
-    @property
-    def stored_rows(self) -> int:
-        return sum(self.load_sizes.values())
+    def read(self, after: int = 0, partitions: Sequence | None = None, with_load: bool = False) -> DataFrame:
+        """The rows, or those of some partitions, or those of the loads that came after a version.
 
-    def read(self, after: int = 0, partitions: Sequence | None = None) -> DataFrame:
-        """The rows, or only those loaded after a version, or only those of some partitions."""
+        Older rows that were rewritten together with such a load come along.
+        """
         state = self._state()
         if not state["version"]:
             raise FileNotFoundError(f"there is no table in {self.path} yet")
-        loads = [load for load in state["loads"] if load["version"] > after]
-        folder_columns = {"load": "string"} | ({self.layout.folder_column: "string"} if self.layout.safe_names else {})
-        rows = (
-            self.spark.read.schema(ddl(state["columns"] | folder_columns))
-            .option("basePath", self.path)
-            .parquet(*(f"{self.path}/load={load['name']}" for load in loads))
-        )
-        for load in loads:
-            if replaced := load.get("replaced"):
-                rows = rows.where((F.col("load") != load["name"]) | ~self.layout.in_partitions(replaced))
-        if partitions is not None:
-            rows = rows.where(self.layout.in_partitions(partitions))
-        return rows.selectExpr(*state["columns"])
+        rows = self._scan(state, [load for load in state["loads"] if load["version"] > after], partitions)
+        return rows.selectExpr(*state["columns"], *["load"] * with_load)
 
     def write(self, rows: DataFrame) -> Load:
         """Write rows to be appended."""
+        if len(loads := self._state()["loads"]) >= MAX_LOADS and not self.layout.streamed:
+            self.rewrite(lambda stored: stored, _recent(loads)).commit()
         state = self._state()
         return self._write(rows, state, state["loads"])
 
@@ -175,19 +180,21 @@ class Table:
         A partition that is named but gets no rows ends up empty.
         """
         state = self._state()
-        if partitions is None:
-            return self._write(rows, state, [])
-        kept = [
-            load | {"replaced": sorted({*load.get("replaced", ()), *partitions})}
-            for load in state["loads"]
-        ]
-        return self._write(rows, state, kept)
-
-    def write_rearranged(self, rows: DataFrame, after: int = 0) -> Load:
-        """Write the rows of ``read(after)`` anew. They do not count as loaded again."""
+        return self._write(rows, state, self._without(state, state["loads"], partitions))
+
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        loads: Collection[str] | None = None,
+        partitions: Sequence | None = None,
+        rebalance: bool = True,
+    ) -> Load:
+        """Write the rows, or those of some loads and partitions, anew and changed. They are not loaded again."""
         state = self._state()
-        kept = [load for load in state["loads"] if load["version"] <= after]
-        return self._write(rows, state, kept, loaded_as=state["loads"][-1]["version"])
+        chosen = [load for load in state["loads"] if loads is None or load["name"] in loads]
+        kept = [load for load in state["loads"] if load not in chosen] + self._without(state, chosen, partitions)
+        rows = change(self._scan(state, chosen, partitions).selectExpr(*state["columns"]))
+        return self._write(rows, state, kept, chosen[-1]["version"], rebalance)
 
     def append(self, rows: DataFrame, **progress: object) -> Load:
         return self.write(rows).commit(**progress)
@@ -195,20 +202,49 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Sequence | None = None) -> Load:
         return self.write_replacement(rows, partitions).commit()
 
-    def _write(self, rows: DataFrame, state: dict, kept: list[dict], loaded_as: int | None = None) -> Load:
+    def _scan(self, state: dict, loads: list[dict], partitions: Sequence | None) -> DataFrame:
+        folder_columns = {"load": "string"} | ({self.layout.folder_column: "string"} if self.layout.safe_names else {})
+        rows = (
+            self.spark.read.schema(ddl(state["columns"] | folder_columns))
+            .option("basePath", self.path)
+            .parquet(*(f"{self.path}/load={load['name']}" for load in loads))
+        )
+        for load in loads:
+            if replaced := load.get("replaced"):
+                rows = rows.where((F.col("load") != load["name"]) | ~F.col(self.layout.folder_column).isin(replaced))
+        return rows if partitions is None else rows.where(self.layout.in_partitions(partitions))
+
+    def _without(self, state: dict, loads: list[dict], partitions: Sequence | None) -> list[dict]:
+        """What is left of the loads without these partitions, or without all."""
+        if partitions is None or not loads:
+            return []
+        goes, folder = self.layout.in_partitions(partitions), F.col(self.layout.folder_column)
+        by_load = self._scan(state, loads, None).groupBy("load")
+        found = by_load.agg(F.count_if(~goes), F.collect_set(F.when(goes, folder))).collect()
+        named = {load["name"]: load for load in loads}
+        return [
+            named[name] | {"rows": rows, "replaced": [*named[name].get("replaced", ()), *gone]}
+            for name, rows, gone in sorted(found)
+            if rows
+        ]
+
+    def _write(
+        self, rows: DataFrame, state: dict, kept: list[dict], loaded_as: int | None = None, rebalance: bool = True
+    ) -> Load:
         columns = state["columns"] if kept else dict(rows.dtypes)
         require_columns(rows, columns, self.path)
         version = state["version"] + 1
         name = f"{version:06d}-{uuid.uuid4().hex[:12]}"
-        row_count = self._write_files(rows.selectExpr(*columns), f"{self.path}/load={name}")
+        row_count = self._write_files(rows.selectExpr(*columns), f"{self.path}/load={name}", rebalance)
         loads = [*kept, {"name": name, "version": loaded_as or version, "rows": row_count}]
+        loads.sort(key=lambda load: load["version"])
         shape = {"columns": columns, "layout": asdict(self.layout), "merges_loads": self.merges_loads}
         return Load(self, row_count, state | shape | {"version": version, "loads": loads})
 
-    def _write_files(self, rows: DataFrame, folder: str) -> int:
+    def _write_files(self, rows: DataFrame, folder: str, rebalance: bool) -> int:
         layout, tally = self.layout, Tally()
         folders = [layout.folder_column] if layout.partition else []
-        if layout.partition and layout.rebalance:
+        if layout.partition and layout.rebalance and rebalance:
             rows = rows.hint("rebalance", layout.partition)
         if layout.safe_names:
             rows = rows.withColumn(layout.folder_column, safe_name(F.col(layout.partition)))
@@ -231,5 +267,12 @@ def require_columns(rows: DataFrame, types: dict[str, str], what: str) -> None:
         raise ValueError(f"the rows do not fit {what}: {'; '.join(wrong)}")
 
 
+def _recent(loads: list[dict]) -> list[str]:
+    """The loads to fold, two at least. An old load joins them only once they have outgrown it."""
+    while len(loads) > 2 and loads[0]["rows"] > sum(load["rows"] for load in loads[1:]):
+        loads = loads[1:]
+    return [load["name"] for load in loads]
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

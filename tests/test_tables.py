@@ -1,6 +1,7 @@
 """Stored tables: whole loads, partitions, merging and compaction."""
 
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,11 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dealvault.session import job_folder, local_rows
-from dealvault.sources import merging
-from dealvault.sources.compaction import compact, compact_deals
+from dealvault.sources import tables
+from dealvault.sources.compaction import compact, compact_deals, remove_rows, with_file
 from dealvault.sources.merging import UpsertTable
 from dealvault.sources.products import BY_MONTH, store_by_month
-from dealvault.sources.tables import Load, Table, by_deal
+from dealvault.sources.tables import Layout, Load, Table, by_deal
 from dealvault.vault.staging import bulk_load, staging_table
 from tests.support.results import bag
 from tests.support.rows import MAY, frame, product
@@ -28,6 +29,10 @@ def staged(spark, ids, deals=("Soap",)):
     return frame(spark, "stg_products", [product(key, deal_name=deal) for key in ids for deal in deals])
 
 
+def files_of(table, deal):
+    return set(with_file(table.read(partitions=[deal])).select("file").collect())
+
+
 def test_a_load_is_invisible_until_it_is_committed(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(spark.range(3), mark=1)
@@ -75,7 +80,7 @@ def test_rewriting_one_month_leaves_the_others_untouched(spark, tmp_path):
 
 
 def test_recent_upserts_are_merged_without_rewriting_a_large_old_load(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merging, "MAX_LOADS", 3)
+    monkeypatch.setattr(tables, "MAX_LOADS", 3)
     table = UpsertTable(spark, str(tmp_path / "table"), ["key"])
     expected = {}
 
@@ -90,10 +95,23 @@ def test_recent_upserts_are_merged_without_rewriting_a_large_old_load(spark, tmp
     for load in range(1, 5):
         upsert({load: -load, load + 1: -load})
     assert large in table.folders
-    assert not compact(Table.all_in(spark, str(tmp_path))["table"])
     upsert(dict.fromkeys(range(10, 40), 7))
     upsert({0: 1})
     assert large not in table.folders
+    for compacted in (Table.all_in(spark, str(tmp_path))["table"], table):
+        upsert({0: expected[0] + 1})
+        assert compact(compacted) and len(table.folders) == 1
+        assert sorted(table.merged().collect()) == sorted(expected.items())
+
+
+def test_a_hundred_loads_leave_a_bounded_number_of_folders(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(100):
+        version = table.version
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        assert len(table.folders) <= tables.MAX_LOADS
+        assert table.stored_rows(after=version) == 1
+    assert bag(Table(spark, str(tmp_path)).read()) == bag(spark.range(100))
 
 
 @pytest.fixture
@@ -118,6 +136,32 @@ def test_compaction_leaves_files_of_the_target_size_alone(fragmented):
     assert not compact(fragmented, target_bytes=100)
 
 
+def test_compaction_leaves_the_files_of_other_partitions_where_they_are(spark, fragmented):
+    fragmented.append(staged(spark, [7], ["whole"]))
+    before = files_of(fragmented, "whole")
+    assert compact(fragmented) and not compact(fragmented)
+    assert files_of(fragmented, "whole") == before
+
+
+def test_a_large_partition_is_compacted_into_files_of_separate_ranges(spark, tmp_path):
+    table = Table(spark, str(tmp_path), Layout(["id"]))
+    table.append(spark.range(4000).selectExpr("id", "sha2(string(id), 256) AS text").repartition(40))
+    assert compact(table, target_bytes=100_000)
+    ranges = sorted(with_file(table.read()).groupBy("file").agg(F.min("id"), F.max("id")).drop("file").collect())
+    assert 1 < len(ranges) < 6
+    assert all(last < first for (_, last), (first, _) in pairwise(ranges))
+
+
+def test_removing_rows_rewrites_only_the_files_that_hold_them(spark, fragmented):
+    before = files_of(fragmented, "a") | files_of(fragmented, "A")
+    for _ in range(2):
+        remove_rows(fragmented, staged(spark, [5, 99], ["a"]).select("product_base_id", "deal_name"))
+    assert (fragmented.read().count(), fragmented.version, fragmented.stored_rows(after=3)) == (11, 4, 0)
+    assert len(before - files_of(fragmented, "a") - files_of(fragmented, "A")) == 1
+    (superseded,) = fragmented.unused_folders
+    assert (spark.read.parquet(superseded).count(), fragmented.stored_rows()) == (2, 11)
+
+
 def test_a_stopped_compaction_leaves_the_old_table(fragmented, monkeypatch):
     def stop(load):
         raise InterruptedError
@@ -130,14 +174,15 @@ def test_a_stopped_compaction_leaves_the_old_table(fragmented, monkeypatch):
 
 
 def test_compaction_gives_way_to_a_load_that_comes_in_between(spark, fragmented, monkeypatch):
-    rearrange = Table.write_rearranged
+    rewrite = Table.rewrite
 
-    def append_then_rearrange(table, rows):
+    def rewrite_then_append(*arguments, **options):
+        load = rewrite(*arguments, **options)
         fragmented.append(staged(spark, [9]))
-        return rearrange(table, rows)
+        return load
 
-    monkeypatch.setattr(Table, "write_rearranged", append_then_rearrange)
-    with pytest.raises(RuntimeError, match="written to"):
+    monkeypatch.setattr(Table, "rewrite", rewrite_then_append)
+    with pytest.raises(FileExistsError):
         compact(fragmented)
     assert fragmented.read().count() == 13
 
