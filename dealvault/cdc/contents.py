@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealvault.cdc.envelope import RECORD_TYPES, open_messages
+from dealvault.cdc.envelope import RECORD_TYPES, open_messages, with_record_fields
 from dealvault.cdc.messages import (
     DELETE,
     REJECTED,
@@ -18,7 +18,8 @@ from dealvault.cdc.messages import (
 from dealvault.operators.columns import with_evaluated_apart
 from dealvault.schemas import BUSINESS, FINGERPRINT, MESSAGE_ID, PRODUCT_ID
 
-JSON_TYPES = {'"': "string", "tf": "boolean", "[": "array", "{": "object", "n": "null"}
+# By the first character of a value whose strings are hidden; any other value is a number.
+JSON_TYPES = {"s": "string", "tf": "boolean", "[": "array", "{": "object"}
 
 
 def cdc_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,17 +68,20 @@ def cdc_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the change records really carry, and since when."""
-    record = F.try_variant_get(F.try_parse_json("msg_value"), F.col("path"), "map<string, variant>")
-    # The first character of a value's JSON text tells its type.
-    initials = F.map_entries(F.transform_values(record, lambda _, value: F.to_json(value).substr(1, 1)))
-    shapes = each_once(open_messages(read_messages(spark, data_dir)), initials.alias("fields")).groupBy("fields").agg(
+    records = with_record_fields(open_messages(read_messages(spark, data_dir)), hide_strings=True)
+    typed = F.transform("fields", lambda field: field.withField("value", _json_type(field.value)))
+    shapes = each_once(records, typed.alias("fields")).groupBy("fields").agg(
         F.count("*").alias("messages"), F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("last")
     )
-    named = (F.when(F.col("value").isin(list(letters)), kind) for letters, kind in JSON_TYPES.items())
     return (
         shapes.select("messages", "first", "last", F.inline("fields"))
-        .groupBy(F.col("key").alias("field_name"), F.coalesce(*named, F.lit("number")).alias("json_type"))
+        .where(F.col("value").isNotNull())
+        .groupBy(F.col("key").alias("field_name"), F.col("value").alias("json_type"))
         .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
-        .where(F.col("json_type") != "null")
         .withColumn("expected", F.col("field_name").isin(*RECORD_TYPES, "operation_type"))
     )
+
+
+def _json_type(value: Column) -> Column:
+    named = (F.when(value.substr(1, 1).isin(*letters), kind) for letters, kind in JSON_TYPES.items())
+    return F.coalesce(*named, F.when(value.isNotNull(), "number"))

@@ -4,7 +4,8 @@ An envelope ``{"op", "before", "after"}`` carries its record in ``before`` if it
 ``after`` otherwise; its op defaults to c. An object with ``operation_type`` and none of those three
 is flat: it is its own record. A JSON null is absent.
 
-Each message is parsed once, by ``from_json`` with every field as text.
+Each message is parsed once, by ``from_json`` with every field as text. That would pass a fraction
+through a double, so fractions are first put in quotes, with a mark by which ``as_written`` knows them.
 """
 
 from collections.abc import Collection
@@ -12,6 +13,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealvault.operators.columns import with_evaluated
 from dealvault.schemas import BUSINESS_TYPES, DELETE_OPERATION, PRODUCT_ID
 
 RECORD_TYPES = {**BUSINESS_TYPES, "change_timestamp": "bigint"}
@@ -19,16 +21,21 @@ DELETE_FIELDS = [PRODUCT_ID, "change_timestamp"]
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
+# A code point that Unicode reserves for use inside programs.
+MARK = "\ufdd0"
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Each pattern goes on from its last match and steps over whole strings, so it never looks inside one.
+NEXT_FRACTION = (
+    rf'\G((?:{STRING}|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])"
+)
+NEXT_STRING_VALUE = rf'\G((?:[^"]++|{STRING}(?=\s*+:))*+){STRING}'
+
 # Spark's parsers ignore whatever follows a complete value. So the text is parsed as the first item
 # of an array, whose second item proves that nothing else stood in between.
-SEALED_TEXT = """concat('{"sealed":[', msg_value, ',{"op":"end of message"}]}')"""
+SEAL = '{"sealed":[', ',{"op":"end of message"}]}'
+IS_SEALED = "size(parsed.sealed) = 2 AND get(parsed.sealed, 1).op = 'end of message'"
 
-# ``from_json`` reports a fault both for broken JSON and for a before or after that is no object.
-# The slower variant parser tells the two apart.
-IS_WELL_FORMED = f"""
-    size(parsed.sealed) = 2 AND get(parsed.sealed, 1).op = 'end of message'
-    AND (parsed.fault IS NULL OR try_parse_json({SEALED_TEXT}) IS NOT NULL)
-"""
 IS_FLAT = """
     body.operation_type IS NOT NULL
     AND body.op IS NULL AND body.before IS NULL AND body.after IS NULL AND parsed.fault IS NULL
@@ -46,20 +53,57 @@ def open_messages(messages: DataFrame, before_fields: Collection[str] = DELETE_F
     record = _by_shape(flat=_record("body"), delete=_record("body.before", DELETE_FIELDS), other=_record("body.after"))
     before = ", ".join(f"body.before.{name} AS before_{name}" for name in before_fields)
     opened = f"struct({op} AS op, {path} AS path, record.*, body.before IS NOT NULL AS has_before, {before})"
+    opening, closing = map(F.lit, SEAL)
+    reread = F.from_json("sealed_text", "sealed array<string>, fault string", STRICT_JSON)
+    # A fault is reported both for broken JSON and for a before or after that is no object. Only then is
+    # the text read a second time, to tell the two apart.
+    is_well_formed = F.expr(IS_SEALED) & (F.isnull("parsed.fault") | reread["fault"].isNull())
     return (
-        messages.withColumn("parsed", F.from_json(F.expr(SEALED_TEXT), _sealed_schema(before_fields), STRICT_JSON))
-        .selectExpr("*", f"if({IS_WELL_FORMED}, parsed.sealed[0], NULL) AS body")
+        messages.withColumn("sealed_text", F.concat(opening, _with_quoted_fractions(), closing))
+        .withColumn("parsed", F.from_json("sealed_text", _sealed_schema(before_fields), STRICT_JSON))
+        .withColumn("body", F.when(is_well_formed, F.col("parsed.sealed")[0]))
         .selectExpr("*", f"{record} AS record")
         # As in ``with_evaluated``, the generator keeps later filters from parsing the text again.
         .selectExpr(*messages.columns, f"inline(array({opened}))")
     )
 
 
+def as_written(field: Column) -> Column:
+    """The text of a parsed field, with its fractions as the message has them."""
+    unquoted = F.replace(F.replace(field, F.lit(f'"{MARK}')), F.lit(f'{MARK}"'))
+    return F.replace(unquoted, F.lit(MARK))
+
+
+def with_record_fields(opened: DataFrame, hide_strings: bool = False) -> DataFrame:
+    """Add ``fields``: the ``key`` and ``value`` of all that the record at ``path`` holds, null if it is no object.
+
+    Of a repeated key the last value counts. Values are for ``as_written``. With ``hide_strings`` every
+    string reads "s", so that a value's first character tells its type.
+    """
+    text = F.regexp_replace("msg_value", NEXT_STRING_VALUE, '$1"s"') if hide_strings else _with_quoted_fractions()
+    rows = with_evaluated(opened, outer=_members(F.when(F.isnotnull("path"), text)))
+    images = F.filter("outer", lambda member: F.concat(F.lit("$."), member.key) == F.col("path"))
+    inner = _members(F.try_element_at(images, F.lit(-1)).value)
+    rows = with_evaluated(rows, members=F.when(F.col("path") == "$", F.col("outer")).otherwise(inner))
+    keys = F.col("members.key")
+    lasts = F.filter("members", lambda member, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), member.key))
+    fields = F.when(F.array_distinct(keys) == keys, F.col("members")).otherwise(lasts)
+    return rows.select(*opened.columns, fields.alias("fields"))
+
+
 def may_be_delete() -> Column:
     """A test that spares parsing most messages: JSON has just these two ways of writing the op d."""
     return F.col("msg_value").contains('"d"') | F.col("msg_value").contains(r'"\u0064"')
 
 
+def _with_quoted_fractions() -> Column:
+    return F.regexp_replace("msg_value", NEXT_FRACTION, f'$1"{MARK}$2{MARK}"')
+
+
+def _members(text: Column) -> Column:
+    return F.map_entries(F.from_json(text, "map<string, string>"))
+
+
 def _sealed_schema(before_fields: Collection[str]) -> str:
     record, before = (", ".join(f"{name}: string" for name in names) for names in (RECORD_TYPES, before_fields))
     body = f"struct<op: string, operation_type: string, before: struct<{before}>, after: struct<{record}>, {record}>"

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealvault.cdc.envelope import DELETE_FIELDS, RECORD_TYPES, open_messages
+from dealvault.cdc.envelope import DELETE_FIELDS, RECORD_TYPES, as_written, open_messages
 from dealvault.functions.text import read_amount, read_float, read_whole_number
 from dealvault.functions.times import from_epoch_millis
 from dealvault.operators.columns import spread, with_evaluated, with_evaluated_apart
@@ -25,7 +25,7 @@ REQUIRED = [PRODUCT_ID, "product_name", "category", "price", "revenue", "sale_mo
 
 
 def decode(messages: DataFrame, before_image: bool = False) -> DataFrame:
-    """Add ``status``, ``field_name``, ``shape``, ``op``, ``change_time`` and the typed record.
+    """Add ``status``, ``field_name``, ``shape``, ``path``, ``op``, ``change_time`` and the typed record.
 
     ``field_name`` is the first field that is missing or unreadable in a message rejected for that.
     ``change_time`` falls back on the time of arrival. Of an envelope's delete, only the id and the
@@ -61,21 +61,16 @@ def _text(name: str) -> Column:
     return F.col(f"record_{name}")
 
 
-def _typed(name: str, text: Column, path: Column) -> Column:
-    """A field of the object at ``path`` in its declared type; null if absent or unreadable."""
+def _typed(name: str, text: Column) -> Column:
+    """A field in its declared type; null if absent or unreadable."""
     match RECORD_TYPES[name]:
         case "string":
-            return text
+            return as_written(text)
         case "bigint":
-            return read_whole_number(text)
+            return read_whole_number(as_written(text))
         case "float":
-            return read_float(text)
-    # An unquoted fraction has passed through a double. If that came out as whole cents, the digits
-    # as written round to the same; any other amount is read again, exactly.
-    rough = text.try_cast("double")
-    in_doubt = (F.abs(rough) >= 1e13) | (F.rint(rough * 100) / 100 != rough)
-    written = F.try_variant_get(F.try_parse_json("msg_value"), F.concat(path, F.lit(f".{name}")), "string")
-    return F.when(in_doubt, read_amount(F.coalesce(written, text))).otherwise(read_amount(text))
+            return read_float(as_written(text))
+    return read_amount(as_written(text))
 
 
 # The expressions below are the same for every batch, and take far longer to build than to reuse.
@@ -83,7 +78,7 @@ def _typed(name: str, text: Column, path: Column) -> Column:
 
 @cache
 def _deciding_fields() -> dict[str, Column]:
-    return {name: _typed(name, _text(name), F.col("path")) for name in (*REQUIRED, "change_timestamp")}
+    return {name: _typed(name, _text(name)) for name in (*REQUIRED, "change_timestamp")}
 
 
 @cache
@@ -105,14 +100,14 @@ def _decoded_columns() -> list[Column | str]:
     blamed = F.when(has_status("missing_field"), _first_null(map(_text, REQUIRED))).when(
         has_status("bad_type"), _first_null(map(F.col, REQUIRED))
     )
-    record = (name if name in REQUIRED else _typed(name, _text(name), F.col("path")).alias(name) for name in BUSINESS)
+    record = (name if name in REQUIRED else _typed(name, _text(name)).alias(name) for name in BUSINESS)
     shape = F.when(F.col("path") == "$", "flat").otherwise("envelope")
-    return ["status", blamed.alias("field_name"), shape.alias("shape"), "op", "change_time", *record]
+    return ["status", blamed.alias("field_name"), shape.alias("shape"), "path", "op", "change_time", *record]
 
 
 @cache
 def _before_image() -> Column:
-    fields = (_typed(name, F.col(f"before_{name}"), F.lit("$.before")).alias(name) for name in BUSINESS)
+    fields = (_typed(name, F.col(f"before_{name}")).alias(name) for name in BUSINESS)
     return F.when(F.col("has_before"), F.struct(*fields)).alias("before")
 
 

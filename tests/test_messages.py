@@ -12,6 +12,7 @@ from random import Random
 
 import pytest
 
+from dealvault.cdc.contents import cdc_schema_drift
 from dealvault.cdc.messages import REJECTED, REQUIRED, decode
 from dealvault.cdc.records import cdc_delete_records
 from dealvault.functions.times import EPOCH
@@ -124,10 +125,26 @@ def test_every_mix_of_envelope_parts_is_routed(spark):
 
 def test_other_values_in_text_fields_become_their_json_text(spark):
     values = ["12", "-1.5", "true", '["b","a"]', '{"z":"é","a":[null]}', '""', "null", None]
+    values += ["2025.10", "12345678.5", "1E+2", "-0", "1e400", r'"1.50, \"a\": 2.50}"']
     names = ["product_name", "category", "brand", "sale_month"]
     assert_decoded_plainly(spark, [f'{{"after":{record_text(**{name: value})}}}' for name in names for value in values])
 
 
+def test_fractions_inside_a_nested_value_stay_as_written(spark):
+    nested = '{"price":2.50,"list":[1e3,"1.0",-0.0]}'
+    messages = frame(spark, "cdc_messages", [message(0, f'{{"after":{record_text(brand=nested)}}}')])
+    assert decode(messages).first().brand == nested
+
+
+def test_drift_takes_a_repeated_keys_last_value_and_each_values_own_type(spark, tmp_path):
+    record = r'{"a":"x","a":1e400,"b":"12","c":"true","d":false,"e":["]"],"f":{"a":1,"a":2},"g":1,"g":null,"h\"":"{"}'
+    texts = [f'{{"after":5,"op":"x","after":{record}}}', f'{{"after":{record}}}', json.dumps({"after": record})]
+    data_dir = write_inputs(tmp_path, cdc_messages=[message(offset, text) for offset, text in enumerate(texts)])
+    kinds = {"a": "number", "b": "string", "c": "string", "d": "boolean", "e": "array", "f": "object", 'h"': "string"}
+    found = cdc_schema_drift(spark, data_dir).select("field_name", "json_type", "messages")
+    assert sorted(found.collect()) == [(name, kind, 2) for name, kind in kinds.items()]
+
+
 def test_only_exactly_one_strict_json_object_is_well_formed(spark):
     good = f'{{"after":{record_text()}}}'
     wrappers = ["%s x", "%s}", "%s,", "%s{}", "%s,{}", "%s,5", "[%s]", '%s],"x":[1', "%s]}", " \n%s\t", "\ufeff%s"]
