@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealvault.schemas import CHANGE_FEED, LINK, PRODUCT_ID
+from dealvault.session import materialize
 from dealvault.sources.inputs import read_input
 from dealvault.vault.models import HUB_DEAL, HUB_PRODUCT, LINK_PRODUCT_DEAL
 
-TIME_COLUMNS = {"products": "updated_at", "product_changes_log": "change_timestamp", "stg_products": "load_date"}
+TIME_COLUMNS = {"products": "updated_at", "product_changes_log": "change_timestamp"}
 BUSINESS_KEYS = {HUB_PRODUCT.name: [PRODUCT_ID], HUB_DEAL.name: ["deal_name"], LINK_PRODUCT_DEAL.name: LINK}
 
 PRIOR_DAYS = 7
@@ -18,14 +19,20 @@ ALERT_FACTOR = 3
 
 def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and the newest time of the source, the change log, staging, both hubs and the link."""
-    staged = read_input(spark, data_dir, "stg_products")
-    times = {name: read_input(spark, data_dir, name).select(column) for name, column in TIME_COLUMNS.items()}
-    times |= {name: staged.groupBy(*keys).agg(F.min("load_date")).drop(*keys) for name, keys in BUSINESS_KEYS.items()}
+    links = materialize(
+        read_input(spark, data_dir, "stg_products")
+        .groupBy(*LINK)
+        .agg(F.count("*").alias("rows"), F.min("load_date").alias("first"), F.max("load_date").alias("last"))
+    )
+    tables = {name: read_input(spark, data_dir, name).select(F.lit(1), time) for name, time in TIME_COLUMNS.items()}
+    tables["stg_products"] = links.select("rows", "last")
+    for name, keys in BUSINESS_KEYS.items():
+        tables[name] = links.groupBy(*keys).agg(F.lit(1), F.min("first")).drop(*keys)
     lines = (
-        rows.toDF("time").select(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.max("time").alias("newest")
+        rows.toDF("rows", "time").selectExpr(
+            f"'{name}' AS table_name", "coalesce(sum(rows), 0) AS row_count", "max(time) AS newest"
         )
-        for name, rows in times.items()
+        for name, rows in tables.items()
     )
     return reduce(DataFrame.union, lines)
 

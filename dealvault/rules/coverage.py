@@ -5,19 +5,14 @@ from pyspark.sql import functions as F
 
 from dealvault.functions.text import folded, folded_or_empty
 from dealvault.operators.columns import spread
-from dealvault.operators.joins import with_keys_in
 from dealvault.rules.book import RuleBook, evaluate
 from dealvault.rules.conditions import clean_conditions
 from dealvault.rules.predicates import Dialect
-from dealvault.schemas import BUSINESS, PRODUCT_ID
-from dealvault.session import materialize
+from dealvault.schemas import PRODUCT_ID
 from dealvault.sources.inputs import read_input
 from dealvault.sources.products import read_current_products
 from dealvault.sources.workbook import read_rules
 
-# A share p is then estimated with a standard error of at most 0.0032 times the root of p.
-PREVIEW_ROWS = 100_000
-
 
 def deal_membership_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products belong to no deal, one deal, two deals and so on."""
@@ -78,37 +73,20 @@ def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership_changes(read_current_products(spark, data_dir), old, new)
 
 
-def weighted_sample(rows: DataFrame, rate: float) -> DataFrame:
-    """About that fraction of the rows, each with the ``weight`` of rows that it stands for.
+def approx_rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the source that each drafted deal would extract.
 
-    Rows are drawn by their hash, so the sample does not depend on how the input is cut into files.
-    Copies of a row are drawn together with a chance that grows with their number, so a mass of
-    copies is always drawn and weighs exactly what it is.
+    It is exact: tagging reads only the columns that the rules name, and shuffles a count per deal.
     """
-    if rate >= 1:
-        return spread(rows).withColumn("weight", F.lit(1.0))
-    hashed = rows.withColumn("_draw", F.xxhash64(*rows.columns))
-    lot = F.pmod("_draw", F.lit(2**53)) / 2**53
-    drawn = materialize(hashed.groupBy("_draw").count().where(lot < F.col("count") * rate))
-    sample = with_keys_in(hashed, drawn.select("_draw")).distinct().join(drawn, "_draw")
-    return sample.select(*rows.columns, F.greatest("count", F.lit(1 / rate)).alias("weight"))
-
-
-def approx_rule_preview(spark: SparkSession, data_dir: str, sample_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """An estimate, from a sample, of the share of the source that each drafted deal would extract."""
-    products = read_input(spark, data_dir, "products").select(*BUSINESS)
-    rules = read_rules(spark, data_dir, "deal_rules_next")
+    products, rules = read_input(spark, data_dir, "products"), read_rules(spark, data_dir, "deal_rules_next")
     source_rows = products.count()
-    sample = weighted_sample(products, sample_rows / max(source_rows, 1))
-    matches = RuleBook.of(rules).tag(sample, Dialect.BATCH).select("deal_name", "weight")
-    # Adding decimals gives the same total in any order.
-    matched_rows = F.sum(F.col("weight").cast("decimal(24,4)")).cast("double")
+    matches = RuleBook.of(rules).tag(spread(products), Dialect.BATCH).select("deal_name", F.lit(1).alias("rows"))
     return (
-        matches.union(clean_conditions(rules).select("deal_name", F.lit(0.0)))
+        matches.union(clean_conditions(rules).select("deal_name", F.lit(0)))
         .groupBy("deal_name")
         .agg(
             F.lit(source_rows).cast("bigint").alias("source_rows"),
-            F.least(matched_rows / max(source_rows, 1), F.lit(1.0)).alias("estimated_share"),
+            (F.sum("rows") / max(source_rows, 1)).alias("estimated_share"),
         )
     )
 
