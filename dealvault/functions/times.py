@@ -1,6 +1,6 @@
 """Arithmetic on timestamp_ntz values that does not depend on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def now() -> datetime:
+    """The present second in UTC, without a zone like all times of the warehouse."""
+    return datetime.now(UTC).replace(microsecond=0, tzinfo=None)
+
+
 def millis_between(start: Column, end: Column) -> Column:
     """Whole milliseconds from ``start`` to ``end``; negative if ``end`` comes first."""
     return ((end - start).cast("decimal(18,6)") * 1000).cast("bigint")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealvault.session import job_folder, local_rows
 from dealvault.sources.inputs import read_input
 from dealvault.vault.history import HISTORY
-from dealvault.vault.models import MODELS, SAT_PRODUCT
+from dealvault.vault.models import HUB_PRODUCT, MODELS, SAT_PRODUCT
 from dealvault.vault.staging import monthly_loads
 from dealvault.vault.warehouse import Warehouse
 
@@ -30,8 +30,8 @@ def build_vault(warehouse: Warehouse, staged: DataFrame, layer: str | None = Non
 
 
 def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per vault table its rows, its distinct keys, and checksums of its distinct keys and diffs."""
-    keys = {model.name: model.keys for model in MODELS} | {HISTORY: SAT_PRODUCT.keys}
+    """Per table its rows, its distinct keys, and checksums of its distinct keys and diffs."""
+    keys = {model.name: model.keys for model in MODELS} | {HISTORY: SAT_PRODUCT.keys, "stg_products": HUB_PRODUCT.keys}
     hashes = (
         rows.select(F.lit(name).alias("table_name"), F.posexplode(F.array(*keys[name][:2])).alias("part", "hash"))
         for name, rows in tables.items()
@@ -65,13 +65,10 @@ def vault_full_build(
 
 
 def vault_incremental_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Refresh the vault once per month of loads; gives what each run added to each table.
-
-    Earlier months are in the vault by then, so a run reads only its own month of staging.
-    """
+    """Refresh the vault once per month of loads; gives what each run added to each table."""
     warehouse = Warehouse(spark, job_folder(spark, location))
     report = []
-    for month, staged in monthly_loads(read_input(spark, data_dir, "stg_products")).items():
-        for model, load in warehouse.refresh(staged).items():
-            report.append((month, model.name, load.row_count, load.table.stored_rows))
+    for month, staged, seen in monthly_loads(read_input(spark, data_dir, "stg_products")):
+        for model, load in warehouse.refresh(staged, seen).items():
+            report.append((month, model.name, load.row_count, load.table.stored_rows()))
     return local_rows(spark, report, REFRESH_REPORT)

@@ -41,7 +41,7 @@ def scd4_current_history_merge(spark: SparkSession, data_dir: str, location: str
     """Apply staging month by month to a current and a history table; gives the current one."""
     tables = CurrentAndHistory(spark, job_folder(spark, location))
     staged = read_input(spark, data_dir, "stg_products")
-    for load in monthly_loads(staged).values() or [staged]:
+    for load in [rows for _, rows, _ in monthly_loads(staged)] or [staged]:
         tables.apply(load)
     sizes = tables.history.read().groupBy(PRODUCT_ID).agg(F.count("*").alias("history_rows"))
     return tables.current.merged().join(sizes, PRODUCT_ID).select(*COLUMNS, "first_load_date", "history_rows")

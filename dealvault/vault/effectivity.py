@@ -55,9 +55,12 @@ def deal_spells(changes: DataFrame, book: RuleBook) -> DataFrame:
     )
 
 
-def link_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stay of a product in a deal, derived from the change log."""
-    return deal_spells(spread(read_input(spark, data_dir, "product_changes_log")), RuleBook.read(spark, data_dir))
+def link_effectivity(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write every stay of a product in a deal, derived from the change log."""
+    table = Table(spark, f"{job_folder(spark, location)}/link_effectivity", Layout([*LINK, "spell_no"]))
+    changes = spread(read_input(spark, data_dir, "product_changes_log"))
+    table.replace(deal_spells(changes, RuleBook.read(spark, data_dir)))
+    return table.read()
 
 
 def status_periods(changes: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.functions.hashing import vault_hash, with_hashes
 from dealvault.functions.times import OPEN_END, instant
-from dealvault.operators.joins import with_keys_in
+from dealvault.operators.joins import lookup, with_keys_in
 from dealvault.operators.picking import last_by
 from dealvault.operators.sequences import along, following, position, previous, running_sum
 from dealvault.schemas import ATTRIBUTES, CHANGE_FEED, PRODUCT_ID
@@ -21,8 +21,8 @@ from dealvault.vault.staging import last_staged, product_versions
 
 HISTORY = "sat_product_history"
 SIGHTING = ["product_hash_key", "load_date"]
-# Saving no more files than this is not worth writing the history a second time.
-SPARE_FILES = 32
+VALIDITY = ["version_no", "load_end_date", "is_current"]
+VERSION_ORDER = ["load_date", "product_hash_diff"]
 
 
 def history_table(spark: SparkSession, root: str) -> UpsertTable:
@@ -34,9 +34,13 @@ def merge_versions(satellite: DataFrame) -> DataFrame:
     return last_by(satellite, PRODUCT_VERSION, ["load_date", *ATTRIBUTES, *TIE_BREAKERS])
 
 
-def with_validity(versions: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number each product's versions, and end each one where the next begins."""
-    ranged = along(versions, ["product_hash_key"], order, number=position(), next=following("load_date"))
+def with_validity(versions: DataFrame, order: Sequence[str], counts_as: Column | None = None) -> DataFrame:
+    """Number each product's versions, and end each one where the next begins.
+
+    ``counts_as`` lets a row stand for earlier ones that are not among the versions.
+    """
+    number = position() if counts_as is None else running_sum(counts_as)
+    ranged = along(versions, ["product_hash_key"], order, number=number, next=following("load_date"))
     return ranged.select(
         *versions.columns,
         F.col("number").cast("int").alias("version_no"),
@@ -47,23 +51,59 @@ def with_validity(versions: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def build_history(satellite: DataFrame) -> DataFrame:
     """The whole history of the products in these satellite rows."""
-    versions = merge_versions(SAT_PRODUCT.rows(satellite)).drop(*TIE_BREAKERS)
-    return with_validity(versions, ["load_date", "product_hash_diff"])
+    return with_validity(_history_versions(satellite), VERSION_ORDER)
 
 
 def history_changes(history: UpsertTable, satellite: DataFrame) -> DataFrame:
-    """The history rows that new satellite rows add, renumber or shorten, however late they come."""
+    """The history rows that some versions add, alter, renumber or shorten, however late they come.
+
+    ``satellite`` has all contents of those versions. Ranges are worked out on keys and dates alone, and
+    attributes are fetched only for the rows that change.
+    """
     if not history.exists:
         return build_history(satellite)
-    validity = F.struct("version_no", "load_end_date", "is_current")
-    stored = with_keys_in(history.read(), satellite.select("product_hash_key"))
-    stored = stored.select(*PRODUCT_VERSION, *ATTRIBUTES, *PROVENANCE, "revision", validity.alias("was"))
-    # A version's load date only ever grows, so this also picks the latest of its stored rows. At
-    # the same load date a stored row wins, as it does in the insert-only satellite.
-    candidates = stored.unionByName(SAT_PRODUCT.rows(satellite), allowMissingColumns=True)
-    versions = last_by(candidates, PRODUCT_VERSION, ["load_date", "revision", *ATTRIBUTES, *TIE_BREAKERS])
-    ranged = with_validity(versions.drop("revision", *TIE_BREAKERS), ["load_date", "product_hash_diff"])
-    return ranged.where(~F.col("was").eqNullSafe(validity)).drop("was")
+    content, validity = F.struct(*ATTRIBUTES, *PROVENANCE), F.struct(*VALIDITY)
+    affected = affected_versions(history, satellite)
+    counts_as = F.when(F.col("was.load_date") < F.col("since"), F.col("was.version_no")).otherwise(1)
+    ranges = materialize(
+        with_validity(affected, VERSION_ORDER, counts_as)
+        .where("offered_date IS NOT NULL OR version_no != was.version_no OR load_end_date != was.load_end_date")
+        .select(*PRODUCT_VERSION, *VALIDITY, F.isnotnull("was").alias("is_stored"))
+    )
+    stored = history.merged(ranges.where("is_stored").select(*PRODUCT_VERSION))
+    stored = stored.select(*PRODUCT_VERSION, content.alias("old"), validity.alias("old_validity"))
+    offered = _history_versions(satellite).select(*PRODUCT_VERSION, content.alias("new"))
+    return (
+        ranges.join(offered, PRODUCT_VERSION, "left")
+        .join(stored, PRODUCT_VERSION, "left")
+        .withColumn("new", F.coalesce("new", "old"))
+        .where(~(F.col("old").eqNullSafe(F.col("new")) & F.col("old_validity").eqNullSafe(validity)))
+        .select(*PRODUCT_VERSION, "new.*", *VALIDITY)
+    )
+
+
+def affected_versions(history: UpsertTable, satellite: DataFrame) -> DataFrame:
+    """Per product its versions from the one in force just before the earliest that is added or moved.
+
+    ``since`` is that earliest date, and ``was`` a stored version's place so far.
+    """
+    was = F.struct("revision", "load_date", "version_no", "load_end_date").alias("was")
+    stored = with_keys_in(history.read().select(*PRODUCT_VERSION, was), satellite.select("product_hash_key"))
+    timeline = materialize(
+        stored.unionByName(satellite.selectExpr(*PRODUCT_VERSION, "load_date AS offered_date"), True)
+        .groupBy(*PRODUCT_VERSION)
+        .agg(F.max("was").alias("was"), F.max("offered_date").alias("offered_date"))
+    )
+    earliest = F.min(F.least("was.load_date", "offered_date")).alias("since")
+    since = timeline.where("offered_date IS NOT NULL").groupBy("product_hash_key").agg(earliest)
+    affected = lookup(timeline, since, ["product_hash_key"], "inner").where("was IS NULL OR was.load_end_date >= since")
+    return affected.withColumn("load_date", F.coalesce("offered_date", "was.load_date"))
+
+
+def mended_history(history: UpsertTable, products: DataFrame, satellite: DataFrame) -> DataFrame:
+    """The whole history of products from which versions were removed; those in ``satellite`` come back."""
+    stored = history.merged(products).drop(*VALIDITY)
+    return with_validity(stored.unionByName(_history_versions(satellite)), VERSION_ORDER)
 
 
 def merge_sightings(timeline: UpsertTable, staged: DataFrame) -> DataFrame:
@@ -98,7 +138,7 @@ def sat_product_history(spark: SparkSession, data_dir: str, location: str | None
     """Rebuild the history table, with a validity range per version and the current one flagged."""
     history = history_table(spark, job_folder(spark, location))
     history.replace(build_history(_satellite_rows(spark, data_dir)))
-    compact(history, spare_files=SPARE_FILES)
+    compact(history)
     return history.merged()
 
 
@@ -134,5 +174,9 @@ def sat_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.select(*columns, F.col("version_no").cast("int"), "load_end_date", "sightings")
 
 
+def _history_versions(satellite: DataFrame) -> DataFrame:
+    return merge_versions(SAT_PRODUCT.rows(satellite)).drop(*TIE_BREAKERS)
+
+
 def _satellite_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return SAT_PRODUCT.rows(product_versions(read_input(spark, data_dir, "stg_products")))

@@ -23,13 +23,18 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Model:
-    """A run offers ``rows(view(staged))`` and appends those whose ``keys`` the table lacks."""
+    """A run offers ``rows(view(staged))`` and appends those whose ``keys`` the table lacks.
+
+    ``hashed_from`` is compared too, so that a colliding hash becomes a duplicate key, which the
+    integrity test reports, rather than a row that is silently left out.
+    """
 
     name: str
     layer: str
     view: Transform
     rows: Transform
     keys: tuple[str, ...]
+    hashed_from: tuple[str, ...] = ()
 
 
 def _hub(candidates: DataFrame, hash_key: str, source_key: str, business_key: str) -> DataFrame:
@@ -45,6 +50,7 @@ HUB_PRODUCT = Model(
     view=product_versions,
     rows=lambda versions: _hub(versions, "product_hash_key", PRODUCT_ID, "product_business_key"),
     keys=("product_hash_key",),
+    hashed_from=("product_business_key",),
 )
 HUB_DEAL = Model(
     name="hub_deal",
@@ -59,6 +65,7 @@ LINK_PRODUCT_DEAL = Model(
     view=product_deal_pairs,
     rows=lambda pairs: pairs.select("product_deal_hash_key", "product_hash_key", "deal_hash_key", *PROVENANCE),
     keys=("product_deal_hash_key",),
+    hashed_from=("product_hash_key", "deal_hash_key"),
 )
 SAT_PRODUCT = Model(
     name="sat_product_current",

@@ -2,19 +2,20 @@
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.functions.hashing import HASH_KEYS, HASHED_COLUMNS, STAGED_HASHES, vault_hash, with_hashes
-from dealvault.functions.times import month_number, month_start
+from dealvault.functions.times import instant, month_number, month_start
 from dealvault.operators.joins import collect_small
 from dealvault.operators.picking import last_by
 from dealvault.schemas import AMOUNT_TOTAL, BUSINESS, FIGURES, LINK, PRODUCT_ID, STAGING_ORDER, STAGING_TYPES
 from dealvault.session import job_folder
 from dealvault.sources.inputs import read_input, read_landed
-from dealvault.sources.tables import Layout, Load, Table, by_deal, require_columns
+from dealvault.sources.tables import Load, Table, by_deal, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,21 @@ def staging_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/stg_products", by_deal())
 
 
+def withdrawals_table(spark: SparkSession, root: str) -> Table:
+    """The hashes and load dates of rows that were staged wrongly and taken out again, for the vault to follow."""
+    return Table(spark, f"{root}/stg_withdrawals")
+
+
+def deal_marks(staging: Table) -> dict[str, datetime]:
+    """Per deal that was loaded from the source, the time up to which that load covers its changes."""
+    return {deal: datetime.fromisoformat(mark) for deal, mark in staging.progress.get("marks", {}).items()}
+
+
+def marking(staging: Table, deals: Iterable[str], mark: datetime) -> dict:
+    """The progress that a load from the source commits with its rows, so that ``deal_marks`` finds it."""
+    return {"marks": staging.progress.get("marks", {}) | dict.fromkeys(deals, mark.isoformat())}
+
+
 def staging_rows(rows: DataFrame) -> DataFrame:
     """Check rows against the staging schema, and give them their hashes and lineage columns."""
     require_columns(rows, STAGING_TYPES, "the staging schema")
@@ -43,15 +59,21 @@ def staging_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*STAGING_TYPES, *map(vault_hash, STAGED_HASHES), *lineage)
 
 
-def bulk_load(rows: DataFrame, staging: Table) -> Load:
+def bulk_load(rows: DataFrame, staging: Table, **progress: object) -> Load:
     """Append rows to staging. If any write fails, the error is raised and no row appears."""
     started = time.monotonic()
-    load = staging.append(staging_rows(rows))
+    load = staging.append(staging_rows(rows), **progress)
     seconds = time.monotonic() - started
     log.info("staged %d rows in %.1f s (%.0f rows/s)", load.row_count, seconds, load.row_count / seconds)
     return load
 
 
+def adopt_staged_rows(data_dir: str, staging: Table) -> None:
+    """A new warehouse starts from the rows that earlier runs have staged, if there are any."""
+    if not staging.exists:
+        bulk_load(read_landed(staging.spark, data_dir, "stg_products", optional=True), staging)
+
+
 def product_versions(staged: DataFrame) -> DataFrame:
     """Each distinct content once, however many deals or loads carried it."""
     return _latest_load(staged, BUSINESS, ["product_hash_key", "product_hash_diff"])
@@ -89,20 +111,13 @@ def final_figures(staged: DataFrame) -> DataFrame:
     return last_by(figures, [*LINK, "sale_month"], ["load_date", "quantity", "revenue"]).drop("load_date")
 
 
-def monthly_loads(staged: DataFrame) -> dict[str, DataFrame]:
-    """The rows of each calendar month with loads, by yyyy-MM and in order.
-
-    One pass lays the rows out by month, so that no month has to read the others.
-    """
-    spark = staged.sparkSession
-    table = Table(spark, job_folder(spark, None), Layout(partition="load_month", rebalance=False))
-    table.append(staged.withColumn("load_month", month_number(F.col("load_date"))))
-    rows = table.read()
-    months = collect_small(rows.select("load_month").distinct(), CALENDAR_MONTHS, "load months")
-    return {
-        month_start(number).isoformat()[:7]: rows.where(F.col("load_month") == number).drop("load_month")
-        for (number,) in sorted(months)
-    }
+def monthly_loads(staged: DataFrame) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+    """Per calendar month with loads, in order: its yyyy-MM, its rows, and all rows up to its end."""
+    loaded = F.col("load_date")
+    months = collect_small(staged.groupBy(month_number(loaded)).agg(F.max(loaded)), CALENDAR_MONTHS, "load months")
+    for number, last_load in sorted(months):
+        first, seen = month_start(number), staged.where(loaded <= instant(last_load))
+        yield first.isoformat()[:7], seen.where(loaded >= instant(first)), seen
 
 
 def staging_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:

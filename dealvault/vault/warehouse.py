@@ -8,13 +8,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealvault.operators.joins import absent_from
+from dealvault.functions.hashing import with_hashes
+from dealvault.operators.joins import absent_from, with_keys_in
+from dealvault.schemas import STAGING_TYPES
 from dealvault.session import concurrently, materialize
+from dealvault.sources.compaction import remove_rows
+from dealvault.sources.files import SmallFiles
+from dealvault.sources.inputs import read_input
 from dealvault.sources.tables import Layout, Load, Table
 from dealvault.vault import integrity
-from dealvault.vault.history import HISTORY, build_history, history_changes, history_table
-from dealvault.vault.models import MODELS, SAT_PRODUCT, Model, Transform
-from dealvault.vault.staging import product_deal_pairs, product_versions, staging_table
+from dealvault.vault.history import HISTORY, build_history, history_changes, history_table, mended_history
+from dealvault.vault.models import (
+    HUB_DEAL,
+    HUB_PRODUCT,
+    LINK_PRODUCT_DEAL,
+    MODELS,
+    PRODUCT_VERSION,
+    SAT_PRODUCT,
+    SAT_REVENUE,
+    Model,
+    Transform,
+)
+from dealvault.vault.staging import product_deal_pairs, product_versions, staging_table, withdrawals_table
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +41,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.staging = staging_table(spark, root)
+        self.withdrawals = withdrawals_table(spark, root)
         self.history = history_table(spark, root)
         self.tables = {model: Table(spark, f"{root}/{model.name}", Layout(model.keys)) for model in MODELS}
 
@@ -37,6 +53,14 @@ class Warehouse:
         stored = {model.name: table.read() for model, table in self.tables.items() if table.exists}
         return stored | ({HISTORY: self.history.merged()} if self.history.exists else {})
 
+    def staged_links(self) -> DataFrame:
+        """The link without the pairs that a backfill has ended; the vault itself keeps those."""
+        links = self.read(LINK_PRODUCT_DEAL)
+        if not self.staging.progress.get("backfilled"):
+            return links
+        key = list(LINK_PRODUCT_DEAL.keys)
+        return links.join(self.staging.read().select(*key).distinct(), key, "left_semi")
+
     def create_views(self) -> None:
         """Let Spark SQL read staging, its two normalised views and the vault, as they stand now."""
         views = self.read_vault()
@@ -52,13 +76,14 @@ class Warehouse:
         loads = concurrently(self.spark, [partial(self._write, model, views[model.view]) for model in models])
         return {model: load.commit() for model, load in zip(models, loads)}
 
-    def refresh(self, staged: DataFrame, **progress: object) -> dict[Model, Load]:
-        """``extend`` all tables, and repair the history of the products concerned.
+    def refresh(self, staged: DataFrame, seen: DataFrame, **progress: object) -> dict[Model, Load]:
+        """``extend`` all tables as a run over ``seen`` would, and repair the history.
 
-        The tables are written side by side but appear in order: hubs, link, satellites, history.
-        After a stop in between, the same call adds just what is still missing.
+        ``staged`` is the part of ``seen`` that earlier runs have not had. Of the rest, only the rows of
+        versions that come again can matter. The tables are written side by side but appear in order:
+        hubs, link, satellites, history. After a stop in between, the same call adds what is missing.
         """
-        views = self._views(staged, MODELS)
+        views = self._views(staged, MODELS, self._with_earlier_loads(staged, seen))
         writes = [partial(self._write, model, views[model.view]) for model in MODELS]
         writes.append(lambda: self.history.write(history_changes(self.history, views[SAT_PRODUCT.view])))
         *loads, history = concurrently(self.spark, writes)
@@ -73,34 +98,88 @@ class Warehouse:
             self.extend(staged)
             self.rebuild_history()
         else:
-            self.refresh(staged)
+            self.refresh(staged, staged)
 
     def catch_up(self) -> None:
-        """``refresh`` from the loads that staging has gained since the last complete catch-up."""
+        """Follow what staging has gained, and what was withdrawn from it, since the last complete catch-up."""
         done, latest = self.history.progress.get("staging_version", 0), self.staging.version
-        waiting = [rows for version, rows in self.staging.load_sizes.items() if version > done]
         # Even an empty first load creates the tables.
-        if any(waiting) or (waiting and not self.history.exists):
-            self.refresh(self.staging.read(after=done), staging_version=latest)
+        if self.staging.stored_rows(done) or (latest and not self.history.exists):
+            self.refresh(self.staging.read(done), self.staging.read(), staging_version=latest)
+        done, latest = self.history.progress.get("withdrawals_version", 0), self.withdrawals.version
+        if self.withdrawals.stored_rows(done):
+            self._withdraw(self.withdrawals.read(done), withdrawals_version=latest)
+
+    def update_from(self, data_dir: str) -> None:
+        """``catch_up``; a warehouse that keeps no staging table is extended from the one in ``data_dir``."""
+        if self.staging.exists:
+            self.catch_up()
+        else:
+            self.extend(read_input(self.spark, data_dir, "stg_products"))
+
+    def erase(self, products: DataFrame) -> None:
+        """Remove all rows of the products with these hash keys, each table before those that it refers to."""
+        products = materialize(products.select("product_hash_key"))
+        links = with_keys_in(self.read(LINK_PRODUCT_DEAL), products).select(*LINK_PRODUCT_DEAL.keys)
+        leaves = {self.staging: products, self.history: products, self.tables[SAT_PRODUCT]: products}
+        leaves[self.tables[SAT_REVENUE]] = links
+        concurrently(self.spark, [partial(remove_rows, table, keys) for table, keys in leaves.items()])
+        for model in (LINK_PRODUCT_DEAL, HUB_PRODUCT):
+            remove_rows(self.tables[model], products)
 
     def rebuild_history(self) -> None:
         """Replace the history whole by one built from the product satellite."""
         self.history.replace(build_history(self.read(SAT_PRODUCT)))
 
     def verify(self) -> None:
-        """Raise ``IntegrityError`` if the vault has duplicate keys or orphaned rows."""
-        integrity.verify(self.read_vault())
+        """Raise ``IntegrityError`` if the vault has duplicate keys or orphaned rows.
 
-    def _views(self, staged: DataFrame, models: Sequence[Model]) -> dict[Transform, DataFrame]:
+        A state of the tables that has passed is noted, and not tested again.
+        """
+        passed = SmallFiles(self.spark, f"{self.root}/_verified")
+        state = "-".join(str(table.version) for table in (*self.tables.values(), self.history))
+        if not passed.names(state) and (vault := self.read_vault()):
+            integrity.verify(vault)
+            passed.create(state, b"")
+
+    def _with_earlier_loads(self, staged: DataFrame, seen: DataFrame) -> DataFrame:
+        """Add the rows of ``seen`` whose versions come again. If none does, ``seen`` is not read."""
+        if not self.history.exists:
+            return staged
+        offered = with_hashes(staged, *PRODUCT_VERSION).select(*PRODUCT_VERSION)
+        known = with_keys_in(self.history.read().select(*PRODUCT_VERSION), offered)
+        earlier = with_keys_in(with_hashes(seen, *PRODUCT_VERSION), known)
+        return staged.select(*STAGING_TYPES).union(earlier.select(*STAGING_TYPES))
+
+    def _withdraw(self, withdrawn: DataFrame, **progress: object) -> None:
+        """Leave the vault as if these rows had never been staged. Every step can be repeated."""
+        staged = SAT_REVENUE.view(self.staging.read())
+        for model in (SAT_PRODUCT, SAT_REVENUE):
+            keys = withdrawn.select(*model.keys)
+            remove_rows(self.tables[model], keys)
+            # A row that stays may have had the same key.
+            self.extend(with_keys_in(staged, keys), [model])
+        remove_rows(self.history, withdrawn.select(*PRODUCT_VERSION))
+        referrers = {LINK_PRODUCT_DEAL: SAT_REVENUE, HUB_PRODUCT: LINK_PRODUCT_DEAL, HUB_DEAL: LINK_PRODUCT_DEAL}
+        for model, referrer in referrers.items():
+            unused = absent_from(withdrawn.select(*model.keys), self.tables[referrer], model.keys)
+            remove_rows(self.tables[model], unused)
+        remaining = product_versions(with_keys_in(staged, withdrawn.select(*PRODUCT_VERSION)))
+        self.history.append(mended_history(self.history, withdrawn.select("product_hash_key"), remaining), **progress)
+
+    def _views(
+        self, staged: DataFrame, models: Sequence[Model], for_versions: DataFrame | None = None
+    ) -> dict[Transform, DataFrame]:
         """The views of staging that the models read; one that several share is computed once."""
         readers = Counter(model.view for model in models)
 
         def build(view: Transform) -> DataFrame:
-            return materialize(view(staged)) if readers[view] > 1 else view(staged)
+            rows = view(for_versions if view is product_versions and for_versions is not None else staged)
+            return materialize(rows) if readers[view] > 1 else rows
 
         return dict(zip(readers, concurrently(self.spark, [partial(build, view) for view in readers])))
 
     def _write(self, model: Model, view: DataFrame) -> Load:
         table = self.tables[model]
-        new_rows = absent_from(model.rows(view), table, model.keys)
+        new_rows = absent_from(model.rows(view), table, model.keys + model.hashed_from)
         return table.write(new_rows.withColumn("run_no", F.lit(table.version + 1)))
