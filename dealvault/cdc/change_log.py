@@ -1,5 +1,6 @@
 """The change log, and publishing it to the topic."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from dealvault.operators.joins import lookup
 from dealvault.operators.sequences import along_with_ties, position
 from dealvault.schemas import BUSINESS, LOG_ORDER, MESSAGE_ID, OPERATIONS, PRODUCT_ID
 from dealvault.session import Tally, job_folder
-from dealvault.sources.inputs import read_input, stream_files
+from dealvault.sources.inputs import TOPIC_PARTITIONS, read_input, stream_files
 from dealvault.sources.tables import Layout, Table
 
-TOPIC_PARTITIONS = 3
+logger = logging.getLogger(__name__)
+
 POLL_ROWS = 1000
 
 
@@ -26,7 +28,7 @@ class Topic:
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = TOPIC_PARTITIONS):
-        self.table = Table(spark, path, Layout(MESSAGE_ID))
+        self.table = Table(spark, path, Layout(MESSAGE_ID, streamed=True))
         self.partitions = partitions
 
     def publish(self, changes: DataFrame, **progress: object) -> None:
@@ -55,15 +57,27 @@ class Topic:
         """Publish the log's rows from the stored mark on, up to ``until`` if it is given.
 
         More rows with the mark's own timestamp may have been logged since the last poll, so those
-        are compared with the messages already sent.
+        are compared with the messages already sent. Rows logged since under an earlier timestamp are
+        not published: their number is logged and stored as ``late_rows``, and ``missed`` lists them.
         """
         logged = F.col("change_timestamp")
         due = log if until is None else log.where(logged <= instant(until))
-        if stored_mark := self.table.progress.get("mark"):
-            mark = instant(datetime.fromisoformat(stored_mark))
-            sent = published_changes(self.table.read().where(F.col("msg_timestamp") == mark))
-            due = due.where(logged > mark).union(due.where(logged == mark).exceptAll(sent.select(*log.columns)))
-        self.publish(due)
+        stored, late_rows = self.table.progress, 0
+        if "mark" in stored:
+            mark = instant(datetime.fromisoformat(stored["mark"]))
+            at_mark = self.table.read().where(F.col("msg_timestamp") == mark)
+            unsent = due.where(logged == mark).exceptAll(published_changes(at_mark).select(*log.columns))
+            due = due.where(logged > mark).union(unsent)
+            late_rows = max(log.where(logged < mark).count() + at_mark.count() - sum(stored["next_offsets"]), 0)
+        if late_rows:
+            logger.warning("%d rows were logged below the mark %s and are not published", late_rows, stored["mark"])
+        self.publish(due, late_rows=late_rows)
+
+    def missed(self, log: DataFrame) -> DataFrame:
+        """The rows that were logged too late for any poll. ``publish`` can send them after all."""
+        mark = F.lit(self.table.progress.get("mark")).cast("timestamp_ntz")
+        sent = published_changes(self.table.read()).select(*log.columns)
+        return log.where(F.col("change_timestamp") < mark).exceptAll(sent)
 
     def stream(self) -> DataFrame:
         """The messages published so far, as a stream."""

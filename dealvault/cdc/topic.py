@@ -9,11 +9,18 @@ from dealvault.operators.joins import collect_small
 from dealvault.operators.picking import last_by
 from dealvault.schemas import ARRIVAL_ORDER, MESSAGE_ID
 from dealvault.session import job_folder
-from dealvault.sources.inputs import read_input
+from dealvault.sources.inputs import Positions, read_input, read_landed
 from dealvault.sources.tables import Layout, Table
 
 # Positions grow with the readers and partitions of a topic, not with its messages.
 MAX_POSITIONS = 100_000
+# The group under which the warehouse reads the topic.
+VAULT_GROUP = "vault_loader"
+
+
+def published_commits(spark: SparkSession, root: str) -> Table:
+    """The commits of a warehouse's own consumers, in the layout of ``consumer_offsets``."""
+    return Table(spark, f"{root}/published_offsets")
 
 
 def committed_positions(commits: DataFrame) -> dict[str, dict[int, int]]:
@@ -25,6 +32,15 @@ def committed_positions(commits: DataFrame) -> dict[str, dict[int, int]]:
     return positions
 
 
+def current_positions(spark: SparkSession, data_dir: str, root: str) -> dict[str, Positions]:
+    """The positions of ``consumer_offsets``, or where the warehouse has published its own, those."""
+    positions = committed_positions(read_landed(spark, data_dir, "consumer_offsets", optional=True))
+    if (published := published_commits(spark, root)).exists:
+        for group, own in committed_positions(published.read()).items():
+            positions.setdefault(group, {}).update(own)
+    return positions
+
+
 def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset range and message counts of each partition of the topic, with totals."""
     first, end = F.min("msg_offset"), F.max("msg_offset") + 1
@@ -44,9 +60,12 @@ def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group is behind in each partition, and whether messages wait for it."""
-    positions = committed_positions(read_input(spark, data_dir, "consumer_offsets"))
+def consumer_lag(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """How far each consumer group is behind in each partition, and whether messages wait for it.
+
+    It includes the consumers of the warehouse in ``location``, or else in ``data_dir``.
+    """
+    positions = current_positions(spark, data_dir, location or data_dir)
     marks = {}
     for group in positions.values():
         for partition, offset in group.items():
@@ -85,9 +104,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_messages(messages: DataFrame) -> DataFrame:
     """The last message of each key and partition, unless its value is null."""
-    keyed = messages.where(F.col("msg_key").isNotNull()).distinct()
-    last = last_by(keyed, ["msg_key", "partition_id"], ["msg_offset"], superseded=F.count("*") - 1)
-    return last.where(F.col("msg_value").isNotNull()).select(
+    keys, keyed = ["msg_key", "partition_id"], messages.where(F.col("msg_key").isNotNull())
+    counts = keyed.groupBy(*keys).agg((F.count_distinct("msg_offset") - 1).alias("superseded"))
+    survivors = last_by(keyed, keys, ["msg_offset"]).where(F.col("msg_value").isNotNull())
+    return survivors.join(counts, keys).select(
         "partition_id", "msg_key", "msg_offset", "msg_timestamp", "msg_value", "superseded"
     )
 

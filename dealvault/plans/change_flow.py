@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.cdc.change_log import Topic
+from dealvault.cdc.topic import VAULT_GROUP
 from dealvault.operators.joins import lookup
 from dealvault.operators.picking import last_by
 from dealvault.rules.book import RuleBook
@@ -33,13 +34,21 @@ def publish_stream(changes: DataFrame, topic: Topic) -> None:
     consume(changes, topic.table, process)
 
 
-def cdc_vault_sync(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Stage the topic's new changes and extend the vault; gives what the topic has brought each link."""
-    root = job_folder(spark, location)
-    warehouse = Warehouse(spark, root)
-    consumer = ChangeConsumer(spark, root, partial(RuleBook.read, spark, data_dir))
-    consumer.run(stream_input(spark, data_dir, "cdc_messages"))
+def sync(warehouse: Warehouse, data_dir: str, group: str = VAULT_GROUP) -> ChangeConsumer:
+    """Stage the topic's new changes, extend the vault, and publish the group's positions."""
+    consumer = ChangeConsumer.of(warehouse.spark, warehouse.root, data_dir)
+    consumer.run(stream_input(warehouse.spark, data_dir, "cdc_messages"))
     warehouse.catch_up()
+    consumer.publish_positions(group)
+    return consumer
+
+
+def cdc_vault_sync(
+    spark: SparkSession, data_dir: str, location: str | None = None, group: str = VAULT_GROUP
+) -> DataFrame:
+    """Stage the topic's new changes and extend the vault; gives what the topic has brought each link."""
+    warehouse = Warehouse(spark, job_folder(spark, location))
+    consumer = sync(warehouse, data_dir, group)
 
     link, arrival = ["product_deal_hash_key", *LINK], ["load_date", *MESSAGE_ID]
     staged = last_by(

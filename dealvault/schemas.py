@@ -34,6 +34,7 @@ FINGERPRINT = [PRODUCT_ID, "product_name", "price", "revenue", "sale_month"]
 
 MESSAGE_ID = ["partition_id", "msg_offset"]
 ARRIVAL_ORDER = ["msg_timestamp", *MESSAGE_ID]
+CHANGE_ORDER = ["change_time", *ARRIVAL_ORDER]
 LOG_ORDER = ["change_timestamp", "operation_type", *BUSINESS]
 STAGING_ORDER = ["load_date", "product_hash_diff", *BUSINESS]
 
@@ -86,6 +87,13 @@ INPUT_TABLES = {
     "deal_rules": RULE_TYPES,
     "deal_rules_next": RULE_TYPES,
     "cdc_messages": MESSAGE_TYPES,
+    "cdc_corrections": {
+        "correction_id": "bigint",
+        "partition_id": "bigint",
+        "msg_offset": "bigint",
+        "msg_value": "string",
+        "submitted_at": "timestamp_ntz",
+    },
     "consumer_offsets": {
         "group_id": "string",
         "partition_id": "bigint",

@@ -4,7 +4,10 @@ An input folder holds one ``<table>.parquet`` per table of ``schemas.INPUT_TABLE
 single file or a folder in which files land.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.functions.times import from_epoch_millis
@@ -13,12 +16,24 @@ from dealvault.session import local_rows
 from dealvault.sources.files import SmallFiles
 from dealvault.sources.tables import Table
 
+# Per partition of the topic, the next offset to read.
+Positions = Mapping[int, int]
+
+TOPIC_PARTITIONS = 3
+# What Spark's Kafka source takes for the earliest offset of a partition.
+EARLIEST = -2
+
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table. If the folder is also a warehouse's, its staging table is ``stg_products``."""
-    if stored := Table.find(spark, f"{data_dir}/{table}"):
-        return stored.read().selectExpr(*INPUT_TABLES[table])
-    return read_landed(spark, data_dir, table)
+    """One input table.
+
+    If the folder is also a warehouse's, its staging table is ``stg_products``, and the rows that it has
+    added to the change log are read with the landed ones.
+    """
+    if not (stored := Table.find(spark, f"{data_dir}/{table}")):
+        return read_landed(spark, data_dir, table)
+    rows = stored.read().selectExpr(*INPUT_TABLES[table])
+    return rows if table == "stg_products" else rows.union(read_landed(spark, data_dir, table, optional=True))
 
 
 def read_landed(spark: SparkSession, data_dir: str, table: str, optional: bool = False) -> DataFrame:
@@ -28,16 +43,23 @@ def read_landed(spark: SparkSession, data_dir: str, table: str, optional: bool =
     return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table as a stream of the files that land in it.
+def stream_input(spark: SparkSession, data_dir: str, table: str, start: Positions | None = None) -> DataFrame:
+    """One input table as a stream of the files that land in it; the messages may ``start`` at positions.
 
     The messages come from Kafka instead if the session has settings ``spark.dealvault.topic.*``.
     Those are the options of Spark's Kafka source, such as ``subscribe``.
     """
-    if table == "cdc_messages" and (options := topic_options(spark)):
-        return kafka_messages(spark.readStream.load(format="kafka", **{"startingOffsets": "earliest"} | options))
+    if table == "cdc_messages" and (options := topic_options(spark, start)):
+        return kafka_messages(spark.readStream.load(format="kafka", **options))
     # The file source takes a folder or a pattern; braces make a pattern of a single file's name.
-    return stream_files(spark, f"{data_dir}/{{{table}.parquet}}", table)
+    rows = stream_files(spark, f"{data_dir}/{{{table}.parquet}}", table)
+    return rows.where(~before(start)) if start else rows
+
+
+def before(positions: Positions) -> Column:
+    """Whether a message lies before its partition's position, in a form by which a scan skips row groups."""
+    tests = (f"partition_id = {partition:d} AND msg_offset < {offset:d}" for partition, offset in positions.items())
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -53,9 +75,18 @@ def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def topic_options(spark: SparkSession) -> dict[str, str]:
+def topic_options(spark: SparkSession, start: Positions | None = None) -> dict[str, str]:
+    """The options of the Kafka source; none if the session names no topic.
+
+    Kafka wants a starting offset for every partition; ``spark.dealvault.topicPartitions`` is their number.
+    """
     prefix = "spark.dealvault.topic."
-    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+    options = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+    if options and start:
+        partitions = range(int(spark.conf.get("spark.dealvault.topicPartitions", None) or TOPIC_PARTITIONS))
+        offsets = dict.fromkeys(partitions, EARLIEST) | dict(start)
+        options["startingOffsets"] = json.dumps({options["subscribe"]: offsets})
+    return options and {"startingOffsets": "earliest"} | options
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

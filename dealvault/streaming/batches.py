@@ -12,13 +12,20 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealvault.operators.columns import spread
-from dealvault.operators.joins import absent_from
-from dealvault.schemas import MESSAGE_ID
+from dealvault.operators.joins import SideTable, collect_small
 from dealvault.session import concurrently, local_rows
+from dealvault.sources.merging import MergingTable, rolled_up
 from dealvault.sources.tables import Layout, Load, Table
 
+CHECKPOINT = "_checkpoint"
+MAX_TOPIC_PARTITIONS = 10_000
+# A receipt stands for 64 consecutive offsets of a partition, with a bit for each that was read.
+RECEIPT = ["partition_id", "offset_block"]
+OFFSET_BLOCK, OFFSET_BIT = "shiftright(msg_offset, 6) AS offset_block", "shiftleft(1L, int(msg_offset & 63))"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -53,7 +60,7 @@ class Batch:
             load.commit(**self.progress)
 
 
-def consume(stream: DataFrame, table: Table, process: Callable[[Batch], None]) -> None:
+def consume(stream: DataFrame, table: Table, process: Callable[[Batch], None], checkpoint: str = CHECKPOINT) -> None:
     """Process all that is new in the stream. ``process`` writes ``table``, which keeps the position.
 
     A batch that fails ends the run with its error, and is the first batch of the next run.
@@ -64,24 +71,40 @@ def consume(stream: DataFrame, table: Table, process: Callable[[Batch], None]) -
         process(Batch(rows, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     writer = stream.writeStream.foreachBatch(process_numbered).trigger(availableNow=True)
-    query = writer.start(checkpointLocation=f"{table.path}/_checkpoint")
+    query = writer.start(checkpointLocation=f"{table.path}/{checkpoint}")
     query.awaitTermination()
     if query.id not in table.progress:
         # Nothing has ever arrived. An empty batch creates the tables, so that they can be read.
         process(Batch(local_rows(spark, [], dict(stream.dtypes)), "before_any_input", 0))
 
 
-def consume_messages(messages: DataFrame, table: Table, process: Callable[[Batch], None]) -> None:
+def consume_messages(
+    messages: DataFrame, table: Table, process: Callable[[Batch], None], checkpoint: str = CHECKPOINT
+) -> None:
     """``consume``, but without the messages that an earlier batch held already.
 
     Copies within a batch are left to ``process``, which can drop them once its rows are narrow.
     """
-    receipts = Table(table.spark, f"{table.path}_receipts", Layout(MESSAGE_ID))
+    receipts = MergingTable(table.spark, f"{table.path}_read", rolled_up(RECEIPT, bits=F.bit_or), Layout(RECEIPT))
 
     def process_unread(batch: Batch) -> None:
-        unread = replace(batch, rows=absent_from(spread(batch.rows), receipts, MESSAGE_ID))
-        write_receipts = partial(batch.write, {receipts: batch.rows.select(*MESSAGE_ID)})
-        loads, _ = concurrently(table.spark, [write_receipts, partial(process, unread)])
+        unread = replace(batch, rows=_without_receipt(spread(batch.rows), receipts))
+        read_now = batch.rows.selectExpr("partition_id", OFFSET_BLOCK, f"{OFFSET_BIT} AS bits")
+        loads, _ = concurrently(table.spark, [partial(batch.write, {receipts: read_now}), partial(process, unread)])
         batch.commit(loads)
 
-    consume(messages, table, process_unread)
+    consume(messages, table, process_unread, checkpoint)
+
+
+def _without_receipt(messages: DataFrame, receipts: MergingTable) -> DataFrame:
+    """Only the receipts within each partition's range of these offsets are read: one, if they come in order."""
+    if not receipts.stored_rows():
+        return messages
+    blocks = messages.selectExpr("*", OFFSET_BLOCK)
+    spans = blocks.groupBy("partition_id").agg(F.min("offset_block"), F.max("offset_block"))
+    tests = [
+        f"partition_id = {partition} AND offset_block BETWEEN {first} AND {last}"
+        for partition, first, last in collect_small(spans, MAX_TOPIC_PARTITIONS, "partitions")
+    ]
+    nearby = SideTable(receipts.merge(receipts.read().where(" OR ".join(tests) or "false")))
+    return nearby.add_to(blocks, RECEIPT).where(f"coalesce(bits & {OFFSET_BIT}, 0) = 0").select(*messages.columns)

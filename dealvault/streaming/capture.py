@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealvault.schemas import BUSINESS
+from dealvault.schemas import BUSINESS, INPUT_TABLES, ddl
 from dealvault.session import job_folder
-from dealvault.sources.inputs import read_input, stream_input
+from dealvault.sources.inputs import stream_input
 
 
 def capture_inserts(products: DataFrame, root: str) -> str:
-    """Append a stream of source rows to the change log in ``root``; returns the log's folder.
+    """Append a stream of source rows to the log of captured changes in ``root``; returns its folder.
 
     An insert does not say whether its product existed before, so each is logged as an update.
-    Spark's file sink lists the files of complete batches, and its readers see only those.
+    Spark's file sink lists the files of complete batches, and its readers see only those, so the
+    log has a folder of its own.
     """
-    folder = f"{root}/product_changes_log.parquet"
+    folder = f"{root}/captured_changes"
     changes = products.select(
         *BUSINESS, F.lit("u").alias("operation_type"), F.col("updated_at").alias("change_timestamp")
     )
@@ -25,6 +26,5 @@ def capture_inserts(products: DataFrame, root: str) -> str:
 
 def change_capture_stream(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Log every row that is inserted into the source table; gives the change log."""
-    root = job_folder(spark, location)
-    capture_inserts(stream_input(spark, data_dir, "products"), root)
-    return read_input(spark, root, "product_changes_log")
+    folder = capture_inserts(stream_input(spark, data_dir, "products"), job_folder(spark, location))
+    return spark.read.schema(ddl(INPUT_TABLES["product_changes_log"])).parquet(folder)

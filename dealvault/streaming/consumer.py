@@ -1,27 +1,42 @@
 """The consumer that turns the change topic into staged rows."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.cdc.messages import REJECTED, UPSERT, decode, has_status
 from dealvault.cdc.records import change_records, delete_records, rejects, with_deals
+from dealvault.cdc.topic import published_commits
+from dealvault.functions.hashing import HASHED_COLUMNS, content_digest, with_hashes
+from dealvault.functions.times import instant, now
+from dealvault.operators.joins import SideTable, with_keys_in
 from dealvault.rules.book import RuleBook
-from dealvault.schemas import ARRIVAL_ORDER, BUSINESS, MESSAGE_ID
-from dealvault.session import materialize
+from dealvault.schemas import ARRIVAL_ORDER, BUSINESS, INITIAL_LOAD, MESSAGE_ID, PRODUCT_ID
+from dealvault.session import Tally, local_rows, materialize
+from dealvault.sources.compaction import remove_rows
 from dealvault.sources.tables import Layout, Table
-from dealvault.streaming.batches import Batch, consume_messages
+from dealvault.streaming.batches import CHECKPOINT, Batch, consume_messages
 from dealvault.streaming.suppression import PassedChanges
-from dealvault.vault.staging import staging_rows, staging_table
+from dealvault.vault.staging import deal_marks, staging_rows, staging_table, withdrawals_table
+
+UPSERT_COLUMNS = [*ARRIVAL_ORDER, *BUSINESS, "op", "change_time"]
+# What ties a staged row to its message, even where several topics feed one warehouse.
+ORIGIN = [*MESSAGE_ID, "load_date", PRODUCT_ID]
 
 
 class ChangeConsumer:
     """Validates, de-duplicates, tags and stages change messages; no message makes it fail.
 
-    Beside staging it keeps, under its ``name``, the rejects, the deletes, the known fingerprints
-    and two ledgers: per batch the messages by partition and status, and the staged rows by deal.
-    Each topic needs a consumer of its own name. ``rules`` is asked anew for each batch.
+    Staging ends up the same however the messages are cut into batches: if one turns out to precede the
+    upsert that was staged for its fingerprint, that upsert's rows are withdrawn.
+
+    Beside staging it keeps, under its ``name``, the rejects, the deletes, the changes that a load from
+    the source had staged already, the known fingerprints and two ledgers: per batch the messages by
+    partition and status, and the staged rows by deal. Each topic needs a consumer of its own name.
+    ``rules`` is asked anew for each batch.
     """
 
     def __init__(
@@ -32,48 +47,101 @@ class ChangeConsumer:
         name: str = "sync",
         order: Sequence[str] = ARRIVAL_ORDER,
     ):
-        self.rules = rules
+        self.spark, self.root, self.rules, self.name = spark, root, rules, name
         self.staging = staging_table(spark, root)
-        self.quarantine = Table(spark, f"{root}/{name}_quarantine", Layout(MESSAGE_ID))
-        self.deletes = Table(spark, f"{root}/{name}_deletes", Layout(MESSAGE_ID))
-        self.message_counts = Table(spark, f"{root}/{name}_message_counts")
-        self.deal_counts = Table(spark, f"{root}/{name}_deal_counts")
+        self.quarantine = self.own_table("quarantine", MESSAGE_ID)
+        self.deletes = self.own_table("deletes", MESSAGE_ID)
+        self.overlap = self.own_table("overlap", MESSAGE_ID)
+        self.message_counts = self.own_table("message_counts")
+        self.deal_counts = self.own_table("deal_counts")
         self.passed = PassedChanges(spark, f"{root}/{name}_passed_changes", order)
 
-    def run(self, messages: DataFrame, after_writes: Callable[[Batch], None] | None = None) -> None:
-        """Consume what is new in the stream. ``after_writes`` runs before a batch counts as done."""
+    @classmethod
+    def of(cls, spark: SparkSession, root: str, data_dir: str) -> Self:
+        """The consumer of the topic in ``data_dir``, by the rules there."""
+        return cls(spark, root, partial(RuleBook.read, spark, data_dir))
 
-        def process(batch: Batch) -> None:
-            # This table is committed last, so a batch that it holds is in all of them.
-            if batch.is_new_to(self.passed.table):
-                batch.store(self._outputs(batch))
-            if after_writes:
-                after_writes(batch)
+    def own_table(self, name: str, order: Sequence[str] = ()) -> Table:
+        return Table(self.spark, f"{self.root}/{self.name}_{name}", Layout(order))
 
-        consume_messages(messages, self.message_counts, process)
-
-    def staged_changes(self) -> DataFrame:
-        """The staged rows of the first upsert of each fingerprint."""
-        return self.passed.standing(self.staging.read().where(F.col("msg_offset").isNotNull()))
+    def run(self, messages: DataFrame, settled: Column | None = None, checkpoint: str = CHECKPOINT) -> None:
+        """Consume what is new in the stream. Earlier messages that are ``settled`` are never withdrawn."""
+        consume_messages(messages, self.message_counts, partial(self.process, settled=settled), checkpoint)
 
-    def _outputs(self, batch: Batch) -> dict[Table, DataFrame]:
+    def process(self, batch: Batch, settled: Column | None = None) -> None:
+        # This table is committed last, so a batch that it holds is in all of them.
+        if not batch.is_new_to(self.passed.table):
+            return
         raw_if_rejected = F.when(has_status(*REJECTED), F.col("msg_value"))
         decoded = materialize(decode(batch.rows).withColumn("msg_value", raw_if_rejected))
-        upserts = decoded.where(has_status(UPSERT)).select(*ARRIVAL_ORDER, *BUSINESS, "op", "change_time")
-        passed = materialize(with_deals(self.passed.admit(upserts), self.rules()))
-        records = change_records(passed)
-        batch_id = F.lit(batch.number).cast("bigint").alias("batch_id")
-        return {
+        passed = self.admit(batch, decoded.where(has_status(UPSERT)), settled)
+        counts = decoded.groupBy(_batch_id(batch), "partition_id", "status").agg(
+            F.count_distinct("msg_offset").alias("messages"), F.max("msg_offset").alias("last_offset")
+        )
+        outputs = {
             self.quarantine: rejects(decoded).distinct(),
             self.deletes: delete_records(decoded).distinct(),
-            self.staging: staging_rows(records),
-            self.message_counts: decoded.groupBy(batch_id, "partition_id", "status").agg(
-                F.count_distinct("msg_offset").alias("messages")
-            ),
-            self.deal_counts: records.groupBy(batch_id, "deal_name").agg(
-                F.count("*").alias("staged_rows"),
-                F.min("change_timestamp").alias("first_change"),
-                F.max("change_timestamp").alias("last_change"),
-            ),
-            self.passed.table: passed.select(*self.passed.columns),
+            self.message_counts: counts,
         }
+        batch.store(outputs | self.staging_outputs(batch, passed))
+
+    def admit(self, batch: Batch, upserts: DataFrame, settled: Column | None = None) -> DataFrame:
+        """The upserts that are no duplicates, with their ``deals``. Those that they overtake are withdrawn."""
+        admitted = self.passed.admit(upserts.select(*UPSERT_COLUMNS), settled)
+        tally = Tally(overtaking=F.count("overtakes"))
+        passed = materialize(tally.watch(with_deals(admitted, self.rules())))
+        if tally["overtaking"]:
+            overtaken = passed.where("overtakes IS NOT NULL").select("overtakes.*", PRODUCT_ID)
+            self._withdraw(batch, overtaken.withColumnRenamed("msg_timestamp", "load_date").select(*ORIGIN))
+        return passed
+
+    def staging_outputs(self, batch: Batch, passed: DataFrame) -> dict[Table, DataFrame]:
+        """What to store for the upserts that ``admit`` gave; the known fingerprints come last."""
+        rows, outputs = staging_rows(change_records(passed)), {}
+        if deal_marks(self.staging):
+            offers = self._with_overlap(rows)
+            outputs[self.overlap] = offers.where("is_loaded").select(*ORIGIN, "deal_name", "product_deal_hash_key")
+            rows = offers.where("is_loaded IS NULL").select(*rows.columns)
+        counts = rows.groupBy(_batch_id(batch), "deal_name").agg(
+            F.count("*").alias("staged_rows"),
+            F.min("change_timestamp").alias("first_change"),
+            F.max("change_timestamp").alias("last_change"),
+        )
+        outputs |= {self.staging: rows, self.deal_counts: counts}
+        return outputs | {self.passed.table: passed.select(*self.passed.columns)}
+
+    def publish_positions(self, group: str) -> None:
+        """Tell the lag report how far the topic is read, unless it knows that already."""
+        commits, key = published_commits(self.spark, self.root), f"{self.name}/{group}"
+        if self.message_counts.stored_rows(after=commits.progress.get(key, 0)):
+            positions = self.message_counts.read().groupBy(F.lit(group).alias("group_id"), "partition_id").agg(
+                (F.max("last_offset") + 1).alias("committed_offset"), instant(now()).alias("commit_timestamp")
+            )
+            commits.append(positions, **{key: self.message_counts.version})
+
+    def staged_changes(self) -> DataFrame:
+        """The staged rows that came from messages."""
+        return self.staging.read().where(F.col("msg_offset").isNotNull())
+
+    def _withdraw(self, batch: Batch, origins: DataFrame) -> None:
+        """The rows are noted for the vault before they go, so that a stop in between loses nothing."""
+        rows = with_hashes(with_keys_in(self.staging.read(), origins), *HASHED_COLUMNS)
+        batch.store({withdrawals_table(self.spark, self.root): rows.select(*HASHED_COLUMNS, "load_date")})
+        for table in (self.staging, self.overlap):
+            remove_rows(table, origins)
+
+    def _with_overlap(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_loaded``: true for a change up to its deal's mark whose content came from the source, else null."""
+        mark_types = {"deal_name": "string", "mark": "timestamp_ntz"}
+        # There is one mark per deal of the workbook.
+        marks = F.broadcast(local_rows(self.spark, list(deal_marks(self.staging).items()), mark_types))
+        digest = F.when(F.col("change_timestamp") <= F.col("mark"), content_digest())
+        offers = rows.join(marks, "deal_name", "left").withColumn("digest", digest)
+        early = offers.where("change_timestamp <= mark").select(PRODUCT_ID, "product_hash_diff")
+        similar = with_keys_in(self.staging.read().where(F.col("record_source") == INITIAL_LOAD), early)
+        loaded = similar.select("deal_name", content_digest().alias("digest"), F.lit(True).alias("is_loaded"))
+        return SideTable(loaded.distinct()).add_to(offers, ["deal_name", "digest"])
+
+
+def _batch_id(batch: Batch) -> Column:
+    return F.lit(batch.number).cast("bigint").alias("batch_id")

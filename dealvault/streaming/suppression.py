@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.cdc.messages import UPSERT, decode, has_status
@@ -31,25 +31,30 @@ class PassedChanges:
         self.order = order
         self.columns = list(dict.fromkeys([*PASSED_COLUMNS, *order, "overtakes"]))
 
-    def admit(self, upserts: DataFrame) -> DataFrame:
-        """The upserts that pass, with ``overtakes`` added. The caller stores their ``columns``."""
+    def admit(self, upserts: DataFrame, settled: Column | None = None) -> DataFrame:
+        """The upserts that pass, with ``overtakes`` added. The caller stores their ``columns``.
+
+        A known upsert for which ``settled`` holds cannot be overtaken.
+        """
         firsts = first_by(upserts, FINGERPRINT, self.order)
-        rank, message = F.struct(*self.order), F.struct(*MESSAGE_ID)
-        if not self.table.stored_rows:
+        rank, message = F.struct(*self.order), F.struct(*ARRIVAL_ORDER)
+        if not self.table.stored_rows():
             return firsts.withColumn("overtakes", F.when(F.lit(False), message))
         similar = with_keys_in(self.table.read(), upserts.select(PRODUCT_ID, "price", "revenue"))
+        rank_to_beat = rank if settled is None else F.when(~settled, rank)
         known = first_by(similar, FINGERPRINT, self.order).select(
-            *FINGERPRINT, rank.alias("known_rank"), message.alias("overtakes")
+            *FINGERPRINT, rank_to_beat.alias("rank_to_beat"), message.alias("overtakes")
         )
-        passes = F.col("known_rank").isNull() | (rank < F.col("known_rank"))
-        return firsts.join(known, FINGERPRINT, "left").where(passes).drop("known_rank")
+        passes = F.col("overtakes").isNull() | (rank < F.col("rank_to_beat"))
+        return firsts.join(known, FINGERPRINT, "left").where(passes).drop("rank_to_beat")
 
-    def standing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose message was not overtaken."""
+    def standing(self) -> DataFrame:
+        """The upserts that passed and were not overtaken."""
+        passed = self.table.read()
         if self.table.version == 1:
-            return rows
-        overtaking = self.table.read().where(F.col("overtakes").isNotNull())
-        return without_keys_in(rows, overtaking.select("overtakes.*"))
+            return passed
+        overtaken = passed.where(F.col("overtakes").isNotNull()).select("overtakes.*")
+        return without_keys_in(passed, overtaken.select(*MESSAGE_ID))
 
 
 def cdc_dedup_first(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -61,4 +66,4 @@ def cdc_dedup_first(spark: SparkSession, data_dir: str, location: str | None = N
         batch.store({passed.table: passed.admit(upserts)})
 
     consume(stream_input(spark, data_dir, "cdc_messages"), passed.table, process)
-    return passed.standing(passed.table.read()).select(*PASSED_COLUMNS)
+    return passed.standing().select(*PASSED_COLUMNS)
