@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -13,14 +13,21 @@ from dealvault.catalog import Job, jobs
 from dealvault.session import build_session, local_rows
 from dealvault.sources.compaction import compact
 from dealvault.sources.tables import Table
+from dealvault.vault.history import HISTORY, history_table
 from dealvault.vault.warehouse import Warehouse
 
-OPTION_TYPES = {datetime: datetime.fromisoformat, int: int}
+OPTION_TYPES = {datetime: datetime.fromisoformat, datetime | None: datetime.fromisoformat, int: int}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and show the start of its result or write all of it."""
-    options = vars(_parser().parse_args(arguments))
+    """Run one command of the warehouse."""
+    commands = {**jobs(), "sql": run_sql, "compact": compact_warehouse}
+    run_command("dealvault", "Jobs of a Data Vault warehouse for deals.", commands, arguments)
+
+
+def run_command(program: str, about: str, commands: Mapping[str, Job], arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, and show the start of its result or write all of it."""
+    options = vars(_parser(program, about, commands).parse_args(arguments))
     command, master, output, rows = (options.pop(name) for name in ("command", "master", "output", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dealvault").setLevel(logging.INFO)
@@ -41,15 +48,15 @@ def compact_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """Merge the small files of all tables in a location; gives the folders that are no longer in use."""
     unused = []
     for name, table in Table.all_in(spark, location).items():
-        compact(table)
+        compact(history_table(spark, location) if name == HISTORY else table)
         unused += [(name, folder) for folder in table.unused_folders]
     return local_rows(spark, unused, {"table_name": "string", "unused_folder": "string"})
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dealvault", description="Jobs of a Data Vault warehouse for deals.")
+def _parser(program: str, about: str, named_jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=about)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, job in {**jobs(), "sql": run_sql, "compact": compact_warehouse}.items():
+    for name, job in named_jobs.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
@@ -65,6 +72,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             add(required=True)
         elif parameter.annotation is bool:
             add(action=argparse.BooleanOptionalAction)
+        elif parameter.annotation == Sequence[datetime]:
+            add(type=datetime.fromisoformat, nargs="*")
         else:
             add(type=OPTION_TYPES.get(parameter.annotation, str), help="default: %(default)s")
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")

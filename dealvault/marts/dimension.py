@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealvault.functions.times import WELL_FORMED_MONTH
+from dealvault.functions.times import OPEN_END, WELL_FORMED_MONTH, instant
 from dealvault.operators.joins import lookup
 from dealvault.operators.picking import last_by
 from dealvault.schemas import ATTRIBUTES, PRODUCT_ID
 from dealvault.session import job_folder
-from dealvault.sources.inputs import read_input
 from dealvault.sources.tables import Table, by_deal
-from dealvault.vault.models import HUB_DEAL, HUB_PRODUCT, LINK_PRODUCT_DEAL, PRODUCT_VERSION, SAT_PRODUCT, SAT_REVENUE
+from dealvault.vault.effectivity import sat_product_status
+from dealvault.vault.models import HUB_DEAL, HUB_PRODUCT, PRODUCT_VERSION, SAT_PRODUCT, SAT_REVENUE
 from dealvault.vault.warehouse import Warehouse
 
 
@@ -26,7 +26,7 @@ def product_deal_dimension(warehouse: Warehouse) -> DataFrame:
         F.max(F.when(F.col("sale_month").rlike(WELL_FORMED_MONTH), figures)).alias("latest"),
     )
     links = (
-        warehouse.read(LINK_PRODUCT_DEAL)
+        warehouse.staged_links()
         .join(sales, "product_deal_hash_key")
         .join(products.join(attributes, "product_hash_key"), "product_hash_key")
         .select("product_deal_hash_key", "deal_hash_key", PRODUCT_ID, "linked_since", *ATTRIBUTES, "latest")
@@ -43,10 +43,19 @@ def product_deal_dimension(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def dim_product_deals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Bring the vault up to date and publish its flat view as a mart with a folder per deal."""
+def dim_product_deals(
+    spark: SparkSession, data_dir: str, location: str | None = None, skip_deleted: bool = False
+) -> DataFrame:
+    """Bring the vault up to date and publish its flat view as a mart with a folder per deal.
+
+    ``skip_deleted`` also refreshes the status satellite, and leaves out the products that are deleted now.
+    """
     warehouse = Warehouse(spark, job_folder(spark, location))
-    warehouse.extend(read_input(spark, data_dir, "stg_products"))
+    warehouse.update_from(data_dir)
+    rows = product_deal_dimension(warehouse)
+    if skip_deleted:
+        current = sat_product_status(spark, data_dir, warehouse.root).where(F.col("valid_to") == instant(OPEN_END))
+        rows = rows.join(current.where("status = 'deleted'"), PRODUCT_ID, "left_anti").select(*rows.columns)
     mart = Table(spark, f"{warehouse.root}/dim_product_deals", by_deal())
-    mart.replace(product_deal_dimension(warehouse))
+    mart.replace(rows)
     return mart.read()

@@ -1,62 +1,86 @@
 """Bringing deals into the warehouse from the source: new ones, and those whose rules were edited."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealvault.functions.times import now
 from dealvault.operators.joins import lookup
 from dealvault.rules.book import RuleBook
-from dealvault.rules.tagging import DEFAULT_LOAD_TIME, extract_deals
-from dealvault.schemas import LINK, PRODUCT_ID
+from dealvault.rules.tagging import extract_deals
+from dealvault.schemas import INITIAL_LOAD, LINK, PRODUCT_ID
 from dealvault.session import job_folder
-from dealvault.sources.inputs import read_input, read_landed
-from dealvault.sources.tables import Table
+from dealvault.sources.inputs import read_input
 from dealvault.vault.models import HUB_DEAL, HUB_PRODUCT, PROVENANCE
-from dealvault.vault.staging import bulk_load, staging_rows, staging_table
+from dealvault.vault.staging import adopt_staged_rows, bulk_load, deal_marks, marking, staging_rows, staging_table
 from dealvault.vault.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def new_deals(warehouse: Warehouse, book: RuleBook) -> RuleBook:
-    """The part of the workbook whose deals the deal hub lacks."""
+def loaded_deals(warehouse: Warehouse, book: RuleBook) -> set[str]:
+    """The workbook's deals that the deal hub holds."""
     if not warehouse.tables[HUB_DEAL].exists:
-        return book
+        return set()
     names = warehouse.read(HUB_DEAL).select("deal_business_key")
-    loaded = names.where(F.array_contains(book.names(), F.col("deal_business_key"))).collect()
-    return book.only(book.deals.keys() - {name for (name,) in loaded})
+    return {name for (name,) in names.where(F.array_contains(book.names(), F.col("deal_business_key"))).collect()}
 
 
-def onboard(warehouse: Warehouse, products: DataFrame, book: RuleBook, load_time: datetime) -> None:
+def deals_without_history(warehouse: Warehouse, deals: set[str]) -> set[str]:
+    """Those of the loaded deals that only the change feed has brought in."""
+    if not (unmarked := deals - deal_marks(warehouse.staging).keys()):
+        return set()
+    from_source = warehouse.staging.read(partitions=sorted(unmarked)).where(F.col("record_source") == INITIAL_LOAD)
+    return unmarked - {name for (name,) in from_source.select("deal_name").distinct().collect()}
+
+
+def onboard(
+    warehouse: Warehouse, products: DataFrame, book: RuleBook, load_time: datetime, also: Collection[str] = ()
+) -> None:
     """Stage the source history of every new deal, extend the vault and test it.
 
-    The vault first catches up with staging. The deals that a stopped run has staged are then in
-    the hub and no longer new, so a retry stages nothing twice.
+    A deal is new if the hub lacks it, or if it is named in ``also`` and has never been loaded from the
+    source. ``load_time`` becomes its mark, up to which the change consumer stages nothing a second time.
+
+    The vault first catches up with staging. The deals that a stopped run has staged are then no
+    longer new, so a retry stages nothing twice.
     """
     book.report_faults()
     warehouse.catch_up()
-    new = new_deals(warehouse, book)
-    if not new.deals:
-        log.info("there are no new deals")
-        return
-    log.info("new deals: %s", list(new.deals))
-    bulk_load(extract_deals(products, new, load_time), warehouse.staging)
-    warehouse.catch_up()
+    loaded = loaded_deals(warehouse, book)
+    lacking = deals_without_history(warehouse, loaded)
+    for name in sorted(lacking.difference(also)):
+        log.warning("deal %r has changes but was never loaded from the source; name it to load it", name)
+    new = book.only(book.deals.keys() - loaded | lacking.intersection(also))
+    log.info("new deals: %s", list(new.deals) or "none")
+    if new.deals:
+        marks = marking(warehouse.staging, new.deals, load_time)
+        bulk_load(extract_deals(products, new, load_time), warehouse.staging, **marks)
+        warehouse.catch_up()
     warehouse.verify()
 
 
 def initial_load(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = DEFAULT_LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    load_time: datetime | None = None,
+    deal: str | None = None,
 ) -> DataFrame:
-    """Onboard the deals that the warehouse lacks; gives the links that this run added."""
+    """Onboard the deals that the warehouse lacks; gives the links that this run added.
+
+    ``load_time`` defaults to the present. ``deal`` also onboards one that a sync has seen first.
+    """
     warehouse = Warehouse(spark, job_folder(spark, location))
-    _adopt_staged_rows(spark, data_dir, warehouse.staging)
+    adopt_staged_rows(data_dir, warehouse.staging)
     warehouse.catch_up()
     hub = warehouse.tables[HUB_PRODUCT]
     staging_before, hub_before = warehouse.staging.version, hub.version
-    onboard(warehouse, read_input(spark, data_dir, "products"), RuleBook.read(spark, data_dir), load_time)
+    products, book = read_input(spark, data_dir, "products"), RuleBook.read(spark, data_dir)
+    onboard(warehouse, products, book, load_time or now(), also=[] if deal is None else [deal])
     links = (
         warehouse.staging.read(after=staging_before)
         .groupBy("product_deal_hash_key", *LINK, *PROVENANCE)
@@ -69,26 +93,21 @@ def initial_load(
 
 
 def deal_backfill(
-    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime = DEFAULT_LOAD_TIME
+    spark: SparkSession, data_dir: str, location: str | None = None, load_time: datetime | None = None
 ) -> DataFrame:
     """Stage anew only the deals whose rules were edited; gives each deal's rows before and after."""
-    staging = staging_table(spark, job_folder(spark, location))
-    _adopt_staged_rows(spark, data_dir, staging)
+    staging, load_time = staging_table(spark, job_folder(spark, location)), load_time or now()
+    adopt_staged_rows(data_dir, staging)
     edited = RuleBook.read(spark, data_dir, "deal_rules_next")
     changed = RuleBook.read(spark, data_dir).changed_in(edited)
     before = staging.read()
     if changed:
         extract = extract_deals(read_input(spark, data_dir, "products"), edited.only(changed), load_time)
-        staging.replace(staging_rows(extract), partitions=changed)
+        load = staging.write_replacement(staging_rows(extract), partitions=changed)
+        load.commit(backfilled=True, **marking(staging, changed, load_time))
     return _comparison(before, staging.read(), changed)
 
 
-def _adopt_staged_rows(spark: SparkSession, data_dir: str, staging: Table) -> None:
-    """A new warehouse starts from the rows that earlier runs have staged, if there are any."""
-    if not staging.exists:
-        bulk_load(read_landed(spark, data_dir, "stg_products", optional=True), staging)
-
-
 def _comparison(before: DataFrame, after: DataFrame, changed: list[str]) -> DataFrame:
     names = F.lit(changed).cast("array<string>")
     links = (

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealvault.functions.times import instant
+from dealvault.functions.times import instant, now
 from dealvault.operators.columns import spread
 from dealvault.rules.book import RuleBook, all_hold, array_of, evaluate
 from dealvault.rules.predicates import Condition, Dialect, text_literal
@@ -14,8 +14,6 @@ from dealvault.schemas import BUSINESS, INITIAL_LOAD, PRODUCT_ID, UPSERT_OPERATI
 from dealvault.sources.inputs import read_input
 from dealvault.sources.products import read_current_products
 
-DEFAULT_LOAD_TIME = datetime(2025, 7, 1)
-
 
 def extract_deals(products: DataFrame, book: RuleBook, load_time: datetime) -> DataFrame:
     """The full source history of the workbook's deals, stamped for staging, in a single scan."""
@@ -28,11 +26,11 @@ def extract_deals(products: DataFrame, book: RuleBook, load_time: datetime) -> D
 
 
 def extract_single_deal(
-    spark: SparkSession, data_dir: str, deal: str = "Velquon", load_time: datetime = DEFAULT_LOAD_TIME
+    spark: SparkSession, data_dir: str, deal: str = "Velquon", load_time: datetime | None = None
 ) -> DataFrame:
-    """Every source row of one deal, stamped for staging."""
+    """Every source row of one deal, stamped for staging with ``load_time`` or else the present."""
     book = RuleBook.read(spark, data_dir).only([deal])
-    return extract_deals(read_input(spark, data_dir, "products"), book, load_time)
+    return extract_deals(read_input(spark, data_dir, "products"), book, load_time or now())
 
 
 def tag_deals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
