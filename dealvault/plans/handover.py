@@ -6,12 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealvault.functions.times import instant
+from dealvault.functions.times import instant, now
 from dealvault.operators.joins import lookup, with_keys_in
-from dealvault.schemas import BUSINESS, CHANGE_FEED, INITIAL_LOAD, PRODUCT_ID, UPSERT_OPERATIONS
+from dealvault.plans.change_flow import sync
+from dealvault.plans.onboarding import onboard
+from dealvault.rules.book import RuleBook
+from dealvault.schemas import BUSINESS, CHANGE_FEED, INITIAL_LOAD, LINK, PRODUCT_ID, UPSERT_OPERATIONS
 from dealvault.session import Tally, job_folder, materialize
 from dealvault.sources.inputs import read_input
 from dealvault.sources.tables import Layout, Table
+from dealvault.vault.models import LINK_PRODUCT_DEAL
+from dealvault.vault.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -57,5 +62,31 @@ def initial_to_cdc_handover(
     return feed.read()
 
 
+def warehouse_go_live(
+    spark: SparkSession, data_dir: str, location: str | None = None, mark: datetime | None = None
+) -> DataFrame:
+    """Load every deal up to a mark, then let the change consumer take over; gives each link's rows by flow.
+
+    ``mark`` defaults to the present. The consumer drops a change from before it that the load has staged.
+    """
+    warehouse, book, mark = Warehouse(spark, job_folder(spark, location)), RuleBook.read(spark, data_dir), mark or now()
+    products = read_input(spark, data_dir, "products").where(F.col("updated_at") <= instant(mark))
+    onboard(warehouse, products, book, mark, also=book.deals)
+    consumer = sync(warehouse, data_dir)
+    warehouse.verify()
+
+    key, source = "product_deal_hash_key", F.col("record_source")
+    rows = warehouse.staging.read().select(key, *LINK, source, "load_date")
+    if consumer.overlap.exists:
+        rows = rows.unionByName(consumer.overlap.read().select(key, *LINK), allowMissingColumns=True)
+    links = rows.groupBy(key, *LINK).agg(
+        F.count_if(source == INITIAL_LOAD).alias("initial_rows"),
+        F.count_if(source == CHANGE_FEED).alias("cdc_rows"),
+        F.count_if(source.isNull()).alias("overlap_dropped"),
+        F.max("load_date").alias("last_load_date"),
+    )
+    return links.join(warehouse.read(LINK_PRODUCT_DEAL), key, "left_semi")
+
+
 def _feed_rows(rows: DataFrame, source: str, time: str) -> DataFrame:
     return rows.select(*BUSINESS, F.lit(source).alias("record_source"), F.col(time).alias("change_time"))

@@ -1,90 +1,57 @@
-"""Taking over a consumer group at its committed offsets, and proving that a restart is safe."""
+"""Taking over a consumer group at its committed offsets, and working off its backlog."""
 
+import hashlib
+import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.cdc.messages import DELETE, UPSERT, has_status
-from dealvault.cdc.topic import committed_positions
-from dealvault.functions.times import from_epoch_millis
-from dealvault.rules.book import RuleBook
-from dealvault.session import job_folder
-from dealvault.sources.inputs import read_input, stream_input
-from dealvault.sources.tables import Table
-from dealvault.streaming.batches import Batch
+from dealvault.cdc.topic import MAX_POSITIONS, VAULT_GROUP, committed_positions, current_positions
+from dealvault.functions.times import instant
+from dealvault.operators.joins import collect_small
+from dealvault.session import job_folder, local_rows
+from dealvault.sources.files import SmallFiles
+from dealvault.sources.inputs import Positions, before, read_input, read_landed, stream_input
+from dealvault.streaming.batches import CHECKPOINT
 from dealvault.streaming.consumer import ChangeConsumer
+from dealvault.vault.models import LINK_PRODUCT_DEAL
+from dealvault.vault.staging import adopt_staged_rows
+from dealvault.vault.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+RUN_FIGURES = ["position_before", "position_after", "unread_before", "unread_after", "staged_rows", "vault_links"]
+RUN_REPORT = {"run_no": "int"} | dict.fromkeys(["partition_id", *RUN_FIGURES], "bigint")
 
-class PlannedStop(Exception):
-    """Ends a run between the writes of a batch and its commit."""
 
-
-def start_offset(positions: Mapping[int, int]) -> Column:
-    """The position in the row's partition, null if there is none."""
-    partitions, offsets = (F.lit(list(part)).cast("array<bigint>") for part in (positions, positions.values()))
-    return F.try_element_at(F.map_from_arrays(partitions, offsets), F.col("partition_id"))
-
-
-def next_positions(messages: DataFrame, group: str) -> DataFrame:
-    """The commits that follow these messages, in the layout of ``consumer_offsets``."""
-    return messages.groupBy(F.lit(group).alias("group_id"), "partition_id").agg(
-        (F.max("msg_offset") + 1).alias("committed_offset"),
-        from_epoch_millis(F.unix_millis(F.current_timestamp())).alias("commit_timestamp"),
-    )
-
-
-def stop_before_commit(consumer: ChangeConsumer, messages: DataFrame) -> None:
-    """Let the consumer write its next batch, and stop it at the worst moment: before the commit."""
-    stopped = []
-
-    def stop(batch: Batch) -> None:
-        stopped.append(batch.number)
-        raise PlannedStop(f"batch {batch.number} is written but not committed")
-
-    try:
-        consumer.run(messages, after_writes=stop)
-    except (StreamingQueryException, PlannedStop):
-        if not stopped:
-            raise
-        log.info("stopped as planned before the commit of batch %d", stopped[0])
+def resume(consumer: ChangeConsumer, data_dir: str, group: str = VAULT_GROUP) -> Positions:
+    """Consume the topic from the group's commits in ``consumer_offsets``, which it returns, and publish new ones."""
+    start = committed_positions(read_input(consumer.spark, data_dir, "consumer_offsets")).get(group, {})
+    consumer.run(stream_input(consumer.spark, data_dir, "cdc_messages", start))
+    consumer.publish_positions(group)
+    return start
 
 
 def cdc_resume_from_commit(
-    spark: SparkSession, data_dir: str, location: str | None = None, group: str = "vault_loader", drill: bool = True
+    spark: SparkSession, data_dir: str, location: str | None = None, group: str = VAULT_GROUP
 ) -> DataFrame:
-    """Consume the topic from a group's committed offsets; gives what was read and staged per partition.
+    """Consume the topic from a group's committed offsets; gives what was read and staged per partition."""
+    consumer = ChangeConsumer.of(spark, job_folder(spark, location), data_dir)
+    start = _position(resume(consumer, data_dir, group))
 
-    With ``drill``, the consumer is stopped once between writing and committing, and restarted.
-    """
-    root = job_folder(spark, location)
-    consumer = ChangeConsumer(spark, root, partial(RuleBook.read, spark, data_dir))
-    commits = Table(spark, f"{root}/committed_offsets")
-    start = start_offset(committed_positions(read_input(spark, data_dir, "consumer_offsets")).get(group, {}))
-    unread = stream_input(spark, data_dir, "cdc_messages").where(start.isNull() | (F.col("msg_offset") >= start))
-    if drill:
-        stop_before_commit(consumer, unread)
-    consumer.run(unread, after_writes=lambda batch: batch.store({commits: next_positions(batch.rows, group)}))
-    messages = read_input(spark, data_dir, "cdc_messages")
-    committed = commits.read() if commits.exists else next_positions(messages.limit(0), group)
-    return _progress_report(messages, consumer, committed, start)
-
-
-def _progress_report(messages: DataFrame, consumer: ChangeConsumer, committed: DataFrame, start: Column) -> DataFrame:
     def total(name: str, *statuses: str) -> Column:
         counted = F.when(has_status(*statuses), F.col(name)) if statuses else F.col(name)
         return F.coalesce(F.sum(counted), F.lit(0))
 
     facts = [
-        messages.select("partition_id"),
+        read_landed(spark, data_dir, "cdc_messages", optional=True).select("partition_id"),
         consumer.message_counts.read(),
         consumer.staged_changes().select("partition_id", F.lit(1).alias("staged_rows")),
-        committed,
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts).groupBy("partition_id").agg(
         start.alias("start_offset"),
@@ -92,5 +59,87 @@ def _progress_report(messages: DataFrame, consumer: ChangeConsumer, committed: D
         total("messages", UPSERT).alias("upserts"),
         total("messages", DELETE).alias("deletes"),
         total("staged_rows").alias("staged_rows"),
-        F.coalesce(F.max("committed_offset"), start).alias("next_offset"),
+        _position(current_positions(spark, data_dir, consumer.root).get(group, {})).alias("next_offset"),
     )
+
+
+class Backlog:
+    """The landed messages that a group has yet to read into a warehouse."""
+
+    def __init__(self, warehouse: Warehouse, data_dir: str, group: str = VAULT_GROUP):
+        self.warehouse, self.data_dir, self.group = warehouse, data_dir, group
+        self.consumer = ChangeConsumer.of(warehouse.spark, warehouse.root, data_dir)
+        self.messages = read_input(warehouse.spark, data_dir, "cdc_messages")
+
+    def positions(self) -> Positions:
+        return current_positions(self.warehouse.spark, self.data_dir, self.warehouse.root).get(self.group, {})
+
+    def unread(self, positions: Positions) -> dict[int, int]:
+        """Per partition, the messages from its position on."""
+        return _per_partition(self.messages, F.count_distinct(F.when(~before(positions), F.col("msg_offset"))))
+
+    def work_off(self, start: Positions, until: datetime | None = None) -> dict[int, int]:
+        """Read each partition through its last message from before ``until``, or to its end.
+
+        What earlier runs have staged stands. Gives the rows staged per partition, and writes nothing if no
+        message waits.
+        """
+        waiting = self.messages.where(~before(start))
+        due = waiting if until is None else waiting.where(F.col("msg_timestamp") < instant(until))
+        if not (end := _per_partition(due, F.max("msg_offset") + 1)):
+            log.info("no messages wait for group %s", self.group)
+            return {}
+        stream, checkpoint = stream_input(self.warehouse.spark, self.data_dir, "cdc_messages", start), CHECKPOINT
+        if until is not None:
+            # Such a run leaves part of a file unread, so it must not mark the file as done for later ones.
+            checkpoint += "_" + hashlib.sha256(repr(sorted(start.items())).encode()).hexdigest()[:16]
+            stream = stream.where(before(self._pinned(checkpoint, end)))
+        self.consumer.run(stream, before(start), checkpoint)
+        self.warehouse.catch_up()
+        self.consumer.publish_positions(self.group)
+        return _per_partition(self.consumer.staged_changes().where(~before(start)), F.count("*"))
+
+    def _pinned(self, run: str, end: Positions) -> Positions:
+        """The end that the run's first attempt chose, so that a replayed batch holds the same messages."""
+        plans = SmallFiles(self.warehouse.spark, f"{self.warehouse.root}/_backlog_runs")
+        if not plans.names(run):
+            plans.create(run, json.dumps(list(end.items())).encode())
+        return dict(json.loads(plans.read_last(run)))
+
+
+def warehouse_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    group: str = VAULT_GROUP,
+    pauses: Sequence[datetime] = (),
+) -> DataFrame:
+    """Work off a group's backlog into the warehouse; gives the positions and the lag around each run.
+
+    There is a run up to each time of arrival in ``pauses``, and a last one to the end of the topic.
+    """
+    warehouse = Warehouse(spark, job_folder(spark, location))
+    adopt_staged_rows(data_dir, warehouse.staging)
+    warehouse.catch_up()
+    backlog, report = Backlog(warehouse, data_dir, group), []
+    start = backlog.positions()
+    waiting = backlog.unread(start)
+    for run_no, until in enumerate([*pauses, None], start=1):
+        staged, end = backlog.work_off(start, until), backlog.positions()
+        left, links = backlog.unread(end), warehouse.tables[LINK_PRODUCT_DEAL].stored_rows()
+        report += [
+            (run_no, each, start.get(each), end.get(each), waiting[each], left[each], staged.get(each, 0), links)
+            for each in waiting
+        ]
+        start, waiting = end, left
+    return local_rows(spark, report, RUN_REPORT)
+
+
+def _per_partition(rows: DataFrame, figure: Column) -> dict[int, int]:
+    return dict(collect_small(rows.groupBy("partition_id").agg(figure), MAX_POSITIONS, "partitions"))
+
+
+def _position(positions: Positions) -> Column:
+    """The position in the row's partition, null if there is none."""
+    partitions, offsets = (F.lit(list(part)).cast("array<bigint>") for part in (positions, positions.values()))
+    return F.try_element_at(F.map_from_arrays(partitions, offsets), F.col("partition_id"))

@@ -1,9 +1,9 @@
--- uses: all_conditions, source_rows, log_rows, hashed_staging, upserts
+-- uses: all_conditions, source_rows, log_rows, hashed_staging, decoded_bodies
 -- Every content that occurs anywhere against every condition, in both dialects.
 WITH contents AS (
     SELECT DISTINCT ON (content) * FROM (
         FROM source_rows UNION ALL BY NAME FROM log_rows
-        UNION ALL BY NAME FROM hashed_staging UNION ALL BY NAME FROM upserts
+        UNION ALL BY NAME FROM hashed_staging UNION ALL BY NAME FROM decoded_bodies WHERE status = 'upsert'
     )
 ), cells AS (
     SELECT md5_number(content) AS content_id, unnest([
