@@ -8,7 +8,7 @@ import json
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.support.rows import message, product, record, rule
+from tests.support.rows import commit, correction, message, product, record, rule
 
 HOT_PRODUCT = 7
 PRODUCT_IDS = [-4, 0, 2**62, *range(10, 40)]
@@ -36,7 +36,9 @@ MOMENTS = [
     datetime(2025, 4, 15),
     datetime(2025, 5, 1),
     datetime(2025, 5, 4),
+    datetime(2025, 5, 15),
     datetime(2025, 6, 1),
+    datetime(2025, 6, 6, 12),
 ]
 SECONDS_OFF = [0, 0, 0, -1, 1, 60, 61, 300, 600, 1200, 1801]
 DELAYS_MS = [0, 1, 250, 250, -2000, 300_000, 300_001, 86_400_000, 86_400_001]
@@ -87,7 +89,7 @@ def odd_catalogue(seed=1):
         for row in random.choices(versions, k=170)
     ]
     commits = [
-        {"group_id": group, "partition_id": partition, "committed_offset": offset, "commit_timestamp": MOMENTS[moment]}
+        commit(group, partition, offset, MOMENTS[moment])
         for group, partition, offset, moment in [
             ("vault_loader", 0, 900, 0),
             ("vault_loader", 0, 150, 1),
@@ -97,13 +99,15 @@ def odd_catalogue(seed=1):
             ("idle", 9, 5, 0),
         ]
     ]
+    messages = _messages(random, changes)
     return {
         "products": _with_repeats(random, versions),
         "product_changes_log": _with_repeats(random, changes),
         "stg_products": _with_repeats(random, staged),
         "deal_rules": RULES,
         "deal_rules_next": NEXT_RULES,
-        "cdc_messages": _with_repeats(random, _messages(random, changes)),
+        "cdc_messages": _with_repeats(random, messages),
+        "cdc_corrections": _with_repeats(random, _corrections(random, messages, changes)),
         "consumer_offsets": commits * 2,
     }
 
@@ -129,6 +133,7 @@ def _messages(random, changes):
         spoiled = random.choice([*after, "currency"])
         after |= {spoiled: random.choice([None, "n/a", True, [1]])} if random.random() < 0.15 else {}
         after |= {"price": float(row["price"])} if random.random() < 0.5 else {}
+        after |= {name: random.choice(["A", "A", "A", 7, None]) for name in ("badge", "Badge") if random.random() < 0.7}
         before = random.choice([None, record(random.choice(changes)), after, {}])
         bodies = [
             {"op": op, "before": after} if op == "d" else {"op": op, "before": before, "after": after},
@@ -142,6 +147,15 @@ def _messages(random, changes):
     return messages
 
 
+def _corrections(random, messages, changes):
+    named = random.sample(messages, 120) + [message(1, None)]
+    bodies = [*BROKEN * 9, *changes, *(product(price=price) for price in [1, 2, 3] * 30)]
+    return [
+        correction(number, each["msg_offset"], random.choice(bodies), _moment(random), each["partition_id"])
+        for number, each in enumerate(random.choices(named, k=250))
+    ]
+
+
 def _deal(random, row):
     return DEAL_NAMES[(row["product_base_id"] + random.choice([0, 0, 0, row["product_base_id"] % 3])) % len(DEAL_NAMES)]
 

@@ -2,13 +2,26 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 
-from dealvault.catalog import expected_sql, self_contained
+from dealvault.catalog import expected_sql, jobs, self_contained
 from dealvault.schemas import INPUT_TABLES
 
+# The times for which the jobs' SQL states their results.
+STATED_OPTIONS = {
+    **dict.fromkeys(["extract_single_deal", "initial_load", "deal_backfill"], {"load_time": datetime(2025, 7, 1)}),
+    "source_resync": {"time": datetime(2025, 7, 1)},
+    "warehouse_go_live": {"mark": datetime(2025, 5, 15)},
+    "warehouse_catch_up": {"pauses": [datetime(2025, 6, 6, 12, 0), datetime(2025, 6, 6, 12, 5)]},
+}
+
+
+def run_as_stated(spark, name, data_dir, **options):
+    return jobs()[name](spark, str(data_dir), **STATED_OPTIONS.get(name, {}), **options)
+
 
 def duckdb_table(data_dir, query):
     with duckdb.connect() as database:

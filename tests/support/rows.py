@@ -72,6 +72,17 @@ def message(offset, value, arrival=None, partition=0, key=None):
     return dict(zip(INPUT_TABLES["cdc_messages"], (key, text, partition, offset, arrival or minute(offset))))
 
 
+def correction(number, offset, value, submitted=None, partition=0):
+    """A new body for a message; by default one is submitted per minute, a day after the messages."""
+    text = envelope(value) if isinstance(value, dict) else value
+    fields = number, partition, offset, text, submitted or minute(1440 + number)
+    return dict(zip(INPUT_TABLES["cdc_corrections"], fields))
+
+
+def commit(group, partition, offset, time=MAY):
+    return dict(zip(INPUT_TABLES["consumer_offsets"], (group, partition, offset, time)))
+
+
 def arrow_table(table, rows):
     schema = pyarrow.schema({name: ARROW_TYPES[kind] for name, kind in INPUT_TABLES[table].items()})
     return pyarrow.Table.from_pylist(list(rows), schema)

@@ -8,31 +8,35 @@ import pytest
 from dealvault.catalog import jobs
 from dealvault.cdc.change_log import Topic, published_changes
 from dealvault.cli import main
+from dealvault.functions.times import now
 from dealvault.plans.change_flow import cdc_vault_sync
 from dealvault.plans.handover import initial_to_cdc_handover
 from dealvault.plans.onboarding import deal_backfill, initial_load
-from dealvault.plans.vault_build import LAYERS, vault_full_build
+from dealvault.plans.vault_build import LAYERS, vault_full_build, vault_incremental_refresh
 from dealvault.sources.inputs import read_input
-from dealvault.sources.tables import Load, Table
+from dealvault.sources.tables import Table
 from dealvault.streaming.consumer import ChangeConsumer
 from dealvault.streaming.rule_reload import stream_rule_reload
-from dealvault.vault.history import build_history
+from dealvault.vault.history import affected_versions
 from dealvault.vault.integrity import IntegrityError, breaches
-from dealvault.vault.models import SAT_PRODUCT
+from dealvault.vault.models import HUB_PRODUCT
+from dealvault.vault.staging import bulk_load, product_versions
 from dealvault.vault.warehouse import Warehouse
 from tests.support.catalogue import odd_catalogue
-from tests.support.results import assert_as_stated, bag, run_ahead
+from tests.support.results import assert_as_stated, bag, run_ahead, run_as_stated
 from tests.support.rows import frame, land, message, minute, product, rule, write_inputs
+from tests.support.warehouses import CHEAP, SOAP, sizes, stop_at, table_versions
 
-SOAP, CHEAP = rule("Soap", 1, "product_name", "CONTAINS", "soap"), rule("Cheap", 1, "price", "LESS_THAN", "11")
 KEY_COLUMNS = "product_hash_key bigint, deal_hash_key bigint, product_deal_hash_key bigint"
 REPEATABLE = [
+    "business_vault_mart",
     "cdc_delete_records",
     "change_log_publish",
     "dim_product_deals",
     "hub_deal_load",
     "hub_product_load",
     "link_product_deal_load",
+    "quarantine_replay",
     "sat_product_deal_load",
     "sat_product_history",
     "sat_product_load",
@@ -40,31 +44,16 @@ REPEATABLE = [
     "scd4_current_history_merge",
     "topic_compaction",
     "vault_full_build",
+    "warehouse_go_live",
 ]
 
 
-def sizes(warehouse):
-    return {name: rows.count() for name, rows in warehouse.read_vault().items()}
-
-
-def stop_at(patch, table, version):
-    """Let the commit of that version of a table fail."""
-    commit = Load.commit
-
-    def commit_or_stop(load, **progress):
-        if load.table.path.endswith(f"/{table}") and load.table.version + 1 == version:
-            raise InterruptedError
-        return commit(load, **progress)
-
-    patch.setattr(Load, "commit", commit_or_stop)
-
-
 @pytest.fixture(scope="module")
 def second_runs(request, spark, odd_dir, tmp_path_factory):
     def compare(name):
         location = str(tmp_path_factory.mktemp(f"{name}_twice"))
-        jobs()[name](spark, odd_dir, location=location)
-        assert_as_stated(jobs()[name](spark, odd_dir, location=location).toArrow(), name, odd_dir)
+        run_as_stated(spark, name, odd_dir, location=location)
+        assert_as_stated(run_as_stated(spark, name, odd_dir, location=location).toArrow(), name, odd_dir)
 
     yield from run_ahead(request, compare)
 
@@ -86,12 +75,47 @@ def test_a_stopped_initial_load_completes_without_staging_twice(spark, tmp_path)
     assert bag(staged) == Counter([(1, "Soap"), (1, "Cheap"), (2, "Cheap")])
     assert list(sizes(warehouse).values()) == [2, 2, 3, 3, 3, 2]
 
-    versions = {name: table.version for name, table in Table.all_in(spark, warehouse.root).items()}
+    versions = table_versions(warehouse)
     assert initial_load(spark, data_dir, warehouse.root).isEmpty()
-    assert {name: table.version for name, table in Table.all_in(spark, warehouse.root).items()} == versions
+    assert table_versions(warehouse) == versions
+
+
+def test_a_retried_initial_load_still_fails_on_a_breach(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", products=[product(1)], deal_rules=[SOAP])
+    warehouse, started = Warehouse(spark, str(tmp_path / "out")), now()
+    assert started <= initial_load(spark, data_dir, warehouse.root).first().load_date <= now()
+    warehouse.tables[HUB_PRODUCT].append(warehouse.read(HUB_PRODUCT))
+    for _ in range(2):
+        with pytest.raises(IntegrityError, match="duplicate_hub_key"):
+            initial_load(spark, data_dir, warehouse.root)
+
+
+def test_a_colliding_hash_key_is_a_breach_and_not_a_lost_product(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.extend(frame(spark, "stg_products", [product(1)]), [HUB_PRODUCT])
+    warehouse.tables[HUB_PRODUCT].replace(warehouse.read(HUB_PRODUCT).replace(1, 2, "product_business_key"))
+    warehouse.extend(frame(spark, "stg_products", [product(1)]), [HUB_PRODUCT])
+    with pytest.raises(IntegrityError, match="duplicate_hub_key"):
+        warehouse.verify()
+
 
+def test_a_deal_that_a_sync_saw_first_can_still_get_its_history(spark, tmp_path, caplog):
+    products, messages = [product(1), product(2)], [message(0, product(1))]
+    data_dir = write_inputs(tmp_path / "in", products=products, cdc_messages=messages, deal_rules=[SOAP])
+    location = str(tmp_path / "out")
+    cdc_vault_sync(spark, data_dir, location)
+    assert initial_load(spark, data_dir, location).isEmpty()
+    assert "'Soap' has changes but was never loaded" in caplog.text
+    assert [initial_load(spark, data_dir, location, deal="Soap").count() for _ in range(2)] == [2, 0]
 
-def test_a_repeated_backfill_replaces_only_the_edited_deals(spark, tmp_path):
+
+def test_capture_leaves_the_rows_of_an_existing_log_readable(spark, tmp_path):
+    folder = write_inputs(tmp_path, products=[product(1)], product_changes_log=[product(2), product(3)])
+    assert jobs()["change_capture_stream"](spark, folder, location=folder).count() == 1
+    assert read_input(spark, folder, "product_changes_log").count() == 2
+
+
+def test_a_repeated_backfill_replaces_only_the_edited_deals_and_the_flat_mart_follows(spark, tmp_path):
     data_dir = write_inputs(
         tmp_path / "in",
         products=[product(1), product(2, price=5)],
@@ -100,10 +124,12 @@ def test_a_repeated_backfill_replaces_only_the_edited_deals(spark, tmp_path):
         deal_rules_next=[SOAP, rule("Cheap", 1, "price", "LESS_THAN", "6")],
     )
     warehouse = Warehouse(spark, str(tmp_path / "out"))
+    initial_load(spark, data_dir, warehouse.root)
     for _ in range(2):
         deal_backfill(spark, data_dir, warehouse.root)
         staged = warehouse.staging.read().select("product_base_id", "deal_name")
         assert bag(staged) == Counter([(9, "Soap"), (2, "Cheap")])
+    assert bag(jobs()["dim_product_deals"](spark, data_dir, warehouse.root).select(*staged.columns)) == bag(staged)
 
 
 def test_the_vault_can_be_built_layer_by_layer_but_not_out_of_order(spark, odd_dir, tmp_path):
@@ -133,13 +159,31 @@ def test_every_kind_of_breach_is_found(spark):
 
 
 @pytest.mark.parametrize("in_order", [True, False])
-def test_a_repaired_history_equals_a_rebuilt_one(spark, tmp_path, in_order):
+def test_a_repaired_history_equals_a_rebuilt_one(spark, odd_dir, tmp_path, in_order):
     warehouse, rows = Warehouse(spark, str(tmp_path)), odd_catalogue()["stg_products"]
     if in_order:
         rows.sort(key=lambda row: row["load_date"])
     for start in range(0, len(rows), 150):
-        warehouse.refresh(frame(spark, "stg_products", rows[start : start + 150]))
-    assert bag(warehouse.history.merged()) == bag(build_history(warehouse.read(SAT_PRODUCT)))
+        bulk_load(frame(spark, "stg_products", rows[start : start + 150]), warehouse.staging)
+        warehouse.catch_up()
+    assert_as_stated(warehouse.history.merged().toArrow(), "sat_product_history", odd_dir)
+
+
+def test_a_monthly_run_sees_the_record_sources_of_earlier_months(spark, tmp_path):
+    loads = [product(load_date=datetime(2025, 1, 5), record_source="initial_load"), product()]
+    vault_incremental_refresh(spark, write_inputs(tmp_path / "in", stg_products=loads), str(tmp_path / "out"))
+    history = Warehouse(spark, str(tmp_path / "out")).history.merged()
+    assert history.select("load_date", "record_source").collect() == [(minute(0), "initial_load")]
+
+
+def test_a_new_version_of_a_product_with_a_long_history_ranges_only_its_end(spark, tmp_path):
+    def versions(*minutes):
+        return frame(spark, "stg_products", [product(price=each, load_date=minute(each)) for each in minutes])
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.refresh(versions(*range(0, 1000, 2)), versions())
+    assert affected_versions(warehouse.history, product_versions(versions(1000))).count() == 2
+    assert affected_versions(warehouse.history, product_versions(versions(995))).count() == 4
 
 
 def test_the_sync_keeps_rejects_deletes_and_ledgers_and_ends_quietly(spark, tmp_path):
@@ -169,6 +213,16 @@ def test_a_poll_finds_rows_logged_later_under_its_marks_timestamp(spark, tmp_pat
     assert sorted(published.collect()) == [(0, 5), (1, 2), (2, 5), (3, 1)]
 
 
+def test_rows_logged_below_the_mark_are_reported_and_can_be_sent_after_all(spark, tmp_path, caplog):
+    topic = Topic(spark, str(tmp_path / "topic"))
+    for rows in ([product(1), product(2, change_timestamp=minute(9))], [product(1), product(3)]):
+        land(tmp_path, product_changes_log=rows)
+        topic.poll(log := read_input(spark, str(tmp_path), "product_changes_log"))
+    assert topic.table.progress["late_rows"] == 2 and "2 rows were logged below the mark" in caplog.text
+    topic.publish(topic.missed(log))
+    assert bag(published_changes(topic.table.read()).select(*log.columns)) == bag(log)
+
+
 def test_edited_rules_apply_to_later_batches_only(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "in", product_changes_log=[product(1)], deal_rules=[SOAP])
     stream_rule_reload(spark, data_dir, str(tmp_path / "out"))

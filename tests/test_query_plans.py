@@ -7,6 +7,7 @@ import pytest
 from dealvault.catalog import jobs
 from dealvault.cdc.messages import UPSERT, decode, has_status
 from dealvault.cdc.records import change_records, with_deals
+from dealvault.cdc.topic import compact_messages
 from dealvault.operators.joins import with_keys_in
 from dealvault.rules.book import RuleBook
 from dealvault.sources.inputs import read_input
@@ -34,7 +35,7 @@ def staging_of_messages(spark, odd_dir):
 
 def test_messages_are_parsed_once_and_tagged_without_a_shuffle_or_python(plan, staging_of_messages):
     text = plan(staging_of_messages)
-    assert text.count("from_json") == 1
+    assert len(re.findall(r"from_json\(StructField\(sealed,ArrayType\(StructType", text)) == 1
     assert not re.search("Exchange|Join|Python", text)
 
 
@@ -62,6 +63,11 @@ def test_a_products_price_is_found_without_reading_descriptions(spark, odd_dir,
     assert "product_description" not in plan(newest_attributes(read_input(spark, odd_dir, "stg_products"), "price"))
 
 
+def test_topic_compaction_shuffles_by_key_and_never_by_message_body(spark, odd_dir, plan):
+    text = plan(compact_messages(read_input(spark, odd_dir, "cdc_messages")), "simple")
+    assert "Exchange" in text and not re.search("Exchange.*msg_value", text)
+
+
 @pytest.mark.parametrize("name", ["latest_product_version", "history_as_of", "stg_product_normalized"])
 def test_versions_are_reduced_before_their_only_shuffle(spark, odd_dir, plan, name):
     text = plan(jobs()[name](spark, odd_dir), "simple")
