@@ -132,13 +132,11 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
 def _revisiting(rows: DataFrame) -> DataFrame:
     """All rows but the response of each content, without their payloads and with that ``original``."""
-    page = F.struct("page_id", "url")
     described = ["content", "page_id", "url", F.sha1("payload").alias("sha1"), F.length("payload").alias("bytes")]
-    visits = materialize(rows.groupBy(*described).agg(F.count("*").alias("copies")))
-    repeated = visits.groupBy("content").agg(F.max(page).alias("original"), F.sum("copies").alias("visits"))
-    visits = SideTable(repeated.where("visits > 1")).add_to(visits, ["content"], "inner")
-    copies = visits.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return copies.where((F.col("copy") > 1) | (page != F.col("original")))
+    visits = store_numbered(rows.select(*described), "visit")
+    original = F.max(F.struct("page_id", "url", "visit")).alias("original")
+    repeated = SideTable(visits.groupBy("content").agg(original, F.count("*").alias("visits")).where("visits > 1"))
+    return repeated.add_to(visits, ["content"], "inner").where("visit != original.visit")
 
 
 def _response(page: dict, date: str, layout: ArchiveLayout) -> Iterator[dict]:
@@ -157,7 +155,7 @@ def _response(page: dict, date: str, layout: ArchiveLayout) -> Iterator[dict]:
 
 def _revisit(page: dict, date: str) -> Iterator[dict]:
     original = _record_id(page["content"], page["original"]["page_id"], date)
-    fields = _fields("revisit", _record_id(original, page["page_id"], page["url"], page["copy"]), page, date)
+    fields = _fields("revisit", _record_id(original, page["page_id"], page["visit"]), page, date)
     fields |= _payload_fields(page, warc_records.base32(bytes.fromhex(page["sha1"])))
     fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": original}
     yield {"gz": warc_records.format_record(fields, warc_records.bodiless_response(page["bytes"]))}
