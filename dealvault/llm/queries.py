@@ -7,6 +7,7 @@ from dealvault.llm.exact_dedup import mark_copies
 from dealvault.llm.host_quality import judge_documents
 from dealvault.llm.jaccard_join import similar_groups
 from dealvault.llm.language_model import score_documents, train_model
+from dealvault.llm.licences import scan_files
 from dealvault.llm.packing import cut_documents, pack
 from dealvault.llm.sentence_pieces import encode_documents
 from dealvault.llm.shingles import Similarity
@@ -86,6 +87,11 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
+def file_licences(spark: SparkSession, data_dir: str, table: str = "files") -> DataFrame:
+    """Find the licence of every file in a table of source trees, with doc_id, repo, path and text."""
+    return scan_files(read_table(spark, data_dir, table))
+
+
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, verified against the sentencepiece library and by decoding."""
     return encode_documents(read_table(spark, data_dir, "documents"), PIECE_MODEL)
@@ -104,3 +110,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's address."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+QUERIES = (
+    language_model_scores,
+    archived_pages,
+    token_counts,
+    exact_copies,
+    packed_pieces,
+    file_licences,
+    sentence_piece_ids,
+    near_copies,
+    quality_verdicts,
+    url_verdicts,
+)

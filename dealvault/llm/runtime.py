@@ -1,6 +1,7 @@
 """What the operators share on the Spark side: reading texts, running Arrow code and keeping results."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -23,6 +24,8 @@ Batches = Iterable[pa.RecordBatch]
 # Text is worked on in blocks of about this size, so that the arrays made from it stay in the CPU's cache.
 BLOCK_BYTES = 2**20
 
+_shipping = threading.Lock()
+
 
 def text_of(column: str = "text") -> Column:
     """A text column as Python code gets it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -35,7 +38,8 @@ def id_of(column: str = "doc_id") -> Column:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this library, which the executors need not have installed."""
-    _ship_library(rows.sparkSession, shared_folder(rows.sparkSession))
+    with _shipping:
+        _ship_library(rows.sparkSession, shared_folder(rows.sparkSession))
     return rows.mapInArrow(function, schema)
 
 
