@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealvault.llm import warc_records
-from dealvault.llm.runtime import flat_map, id_of, text_of
+from dealvault.llm.runtime import flat_map, id_of, store_numbered, text_of
 from dealvault.llm.warc_records import Fields
 from dealvault.operators.joins import SideTable
 from dealvault.session import materialize
