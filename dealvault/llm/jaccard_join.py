@@ -145,7 +145,8 @@ def _list_entries(sets: DataFrame, similarity: Similarity, boundary: int | None)
     """The entries of all lists with two or more ``members``, each with its list's ``pivot``.
 
     A ``list`` is that of a shingle or of a subset. An entry ``probes`` it if it looks for partners there, and
-    ``reach`` bounds the overlap with a partner if this list is among the first two in which they meet.
+    ``reach`` bounds the overlap with a partner if this list is among the first two in which they meet. It is
+    ``strong`` if that would do for a partner of its own size, as it must for the smaller set of any pair.
     """
     prefixes = materialize(prefixes_of(sets, similarity))
     boundary = boundary or choose_boundary(prefixes, similarity)
@@ -170,11 +171,13 @@ def _list_entries(sets: DataFrame, similarity: Similarity, boundary: int | None)
         F.lit(True).alias("probes"),
         F.expr("shared - position + 1 AS reach"),
     )
-    entries = singles.union(subsets)
+    entries = singles.union(subsets).withColumn("strong", similarity.suffices(F.col("reach"), size, size))
     # The pivot is the set with the least share of shingles before this list: the most typical one.
     pivot = F.min_by(F.struct("set_id", "size", "reach", *BITMAP), F.struct(size / F.col("reach"), "set_id"))
-    lists = entries.groupBy("list").agg(F.count("*").alias("members"), pivot.alias("pivot"))
-    return store(lookup(entries, lists.where("members > 1"), ["list"], "inner"))
+    lists = entries.groupBy("list").agg(
+        F.count("*").alias("members"), F.count_if("strong").alias("strong_members"), pivot.alias("pivot")
+    )
+    return store(lookup(entries, lists.where("members > 1 AND strong_members > 0"), ["list"], "inner"))
 
 
 def _pivot_candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,15 +195,18 @@ def _with_groups(entries: DataFrame, groups: SideTable) -> DataFrame:
 def _remaining_candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of different groups that have a subset in common, or meet twice in the lists of shingles.
 
-    At least one of such a pair is outside the pivot's group, so only those entries scan their list.
+    At least one of such a pair is outside the pivot's group, so only those entries scan their list: all
+    of it if they are strong, and else just the strong entries of the pivot's group.
     """
-    tiles = F.ceil(F.col("members") / TILE_MEMBERS)
     entries = entries.withColumn("outside", F.col("group") != F.col("pivot_group")).drop("pivot")
-    listed = entries.withColumn("tile", F.pmod(F.xxhash64("set_id"), tiles)).alias("y")
-    scanning = entries.where("outside").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("x")
-    met = scanning.join(listed, ["list", "tile"]).where(
-        F.expr("x.group != y.group AND (x.probes OR y.probes) AND (NOT y.outside OR x.set_id < y.set_id)")
-        & _may_link("x", "y", similarity)
+    tiles = F.ceil(F.expr("if(whole, members, strong_members)") / TILE_MEMBERS)
+    listed = entries.selectExpr("*", "explode(if(strong AND NOT outside, array(true, false), array(true))) AS whole")
+    listed = listed.withColumn("tile", F.pmod(F.xxhash64("set_id"), tiles))
+    scanning = entries.where("outside").selectExpr("*", "strong AS whole")
+    scanning = scanning.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    met_the_other_way = F.expr("y.outside AND y.strong AND y.set_id < x.set_id")
+    met = scanning.alias("x").join(listed.alias("y"), ["list", "whole", "tile"]).where(
+        F.expr("x.group != y.group AND (x.probes OR y.probes)") & ~met_the_other_way & _may_link("x", "y", similarity)
     )
     one_suffices = similarity.suffices(F.lit(1), F.col("x.size"), F.col("y.size"))
     pairs = met.groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))

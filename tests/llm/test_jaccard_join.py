@@ -96,6 +96,12 @@ def test_a_mass_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(candidates) < 10 * len(texts)
 
 
+def test_pages_that_share_a_template_but_cannot_link_are_in_no_list(spark):
+    template = "transform(sequence(1, 100), n -> if(n <= 88, -n, id * 100 + n)) AS shingles"
+    sets = spark.range(3000).selectExpr("id AS set_id", template, "100L AS size", "array_repeat(0L, 8) AS bitmap")
+    assert jaccard_join._list_entries(sets, Similarity(4, 85), None).isEmpty()
+
+
 def test_subsets_are_chosen_for_common_shingles_unless_those_come_together(spark):
     def boundary(shingle):
         shingles = f"array_distinct(transform(sequence(1, 30), n -> {shingle})) AS shingles"
