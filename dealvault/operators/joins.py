@@ -12,7 +12,7 @@ from dealvault.operators.columns import with_evaluated
 from dealvault.session import Tally, materialize, materialize_counted
 from dealvault.sources.tables import Table
 
-# Keys of fixed width are broadcast up to this many rows, other columns up to this many bytes.
+# Nothing is broadcast beyond this many rows, and columns of varying width not beyond this many bytes.
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 * 2**20
 
@@ -37,7 +37,7 @@ class SideTable:
         self.rows = materialize(self.tally.watch(rows))
 
     def add_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        if (self.tally["bytes"] or 0) <= BROADCAST_BYTES:
+        if self.tally.rows <= BROADCAST_ROWS and (self.tally["bytes"] or 0) <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.rows), list(keys), how)
         return lookup(rows, self.rows, keys, how)
 
