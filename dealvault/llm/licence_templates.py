@@ -60,6 +60,7 @@ WORDINGS = {
     "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007"),
     "MIT": [
+        "MIT License",
         "Licensed under the MIT License.",
         "Released under the MIT License.",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and

@@ -24,6 +24,8 @@ Templates = Mapping[str, Sequence[str]]
 
 WORD_BYTES = byte_class(bytes(value for value in range(256) if value > 127 or chr(value).isalnum()))
 LICENCE_FILE = r"(?i)\A((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?\z"
+# One rare word, such as "mit", can carry a cosine alone, so a match needs this many or all of a template's.
+MIN_SHARED_WORDS = 3
 # What a licence file stands for if it matches no template. It still hides the licences further up.
 UNRECOGNISED = "NOASSERTION"
 
@@ -48,6 +50,7 @@ class TemplateIndex:
         weights = self._weigh(term, counts)
         self._weights = weights / np.sqrt(np.bincount(self._templates, weights**2))[self._templates]
         self._bounds, self._template_words = bounds_of(np.bincount(term)), words.counts
+        self._needed_words = np.minimum(np.bincount(self._templates, minlength=len(self.licences)), MIN_SHARED_WORDS)
 
     def match(self, texts: pa.Array, threshold: float) -> dict[str, pa.Array]:
         """Per text the licence that it ``declared`` and the ``similarity``, or nulls.
@@ -81,9 +84,12 @@ class TemplateIndex:
         fanned = bounds_of(np.diff(self._bounds)[term[entries]])
         entry = entries[owners(fanned)]
         posting = self._bounds[term[entry]] + np.arange(fanned[-1]) - fanned[owners(fanned)]
-        cosines = np.zeros((len(candidates), len(self.licences)))
         products = weights[entry] * self._weights[posting] / np.sqrt(squared_lengths[passage[entry]])
-        np.add.at(cosines, (np.searchsorted(candidates, passage[entry]), self._templates[posting]), products)
+        cells = np.searchsorted(candidates, passage[entry]), self._templates[posting]
+        cosines, shared_words = np.zeros((2, len(candidates), len(self.licences)))
+        np.add.at(cosines, cells, products)
+        np.add.at(shared_words, cells, 1)
+        cosines[shared_words < self._needed_words] = 0
         best = cosines.max(axis=1).round(9)
         return candidates[best >= threshold], cosines.argmax(axis=1)[best >= threshold], best[best >= threshold]
 

@@ -37,6 +37,8 @@ def test_every_wording_is_found_rewrapped_in_a_comment_deep_in_a_file():
         ("Copyright Example Ltd.\nAll rights reserved.\nLicensed under CC BY-NC 4.0", "CC-BY-NC-4.0"),
         ("The public has a right to see the license plate of the general.", None),
         ("She studied at MIT, and all of the rights to the song are hers.", None),
+        ("Mit.", None),
+        ("Apache", None),
     ],
 )
 def test_other_wordings(line, licence):
