@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from dealvault.llm.licence_templates import TEMPLATES
-from dealvault.llm.licences import UNRECOGNISED, TemplateIndex, scan_files
+from dealvault.llm.licences import MIN_SHARED_WORDS, UNRECOGNISED, TemplateIndex, scan_files
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing
 from tests.support.results import bag
 
@@ -60,10 +60,14 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors():
         weights = {word: (1 + math.log(count)) * idf.get(word, sum(used) / len(used)) for word, count in counts.items()}
         return Counter({word: weight / math.hypot(*weights.values()) for word, weight in weights.items()})
 
-    random, wordings = Random(0), [unit(text) for texts in templates.values() for text in texts]
-    texts = [", ".join([*random.choices(list(idf), k=size), "Other"]) for size in range(1, 12)]
-    vectors = [unit(text).items() for text in texts]
-    expected = [max(sum(each[word] * weight for word, weight in vector) for each in wordings) for vector in vectors]
+    def best_cosine(vector):
+        wordings = (unit(text) for texts in templates.values() for text in texts)
+        eligible = (each for each in wordings if len(each & vector) >= min(len(each), MIN_SHARED_WORDS))
+        return max((sum(each[word] * vector[word] for word in vector) for each in eligible), default=None)
+
+    random = Random(0)
+    texts = [", ".join([*random.choices(list(idf), k=size), "Other"]) for size in range(1, 30)]
+    expected = [best_cosine(unit(text)) for text in texts]
     assert TemplateIndex(templates).match(pa.array(texts), 0.01)["similarity"].to_pylist() == pytest.approx(expected)
 
 
