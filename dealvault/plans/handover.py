@@ -16,6 +16,7 @@ from dealvault.session import Tally, job_folder, materialize
 from dealvault.sources.inputs import read_input
 from dealvault.sources.tables import Layout, Table
 from dealvault.vault.models import LINK_PRODUCT_DEAL
+from dealvault.vault.staging import keep_landed_rows
 from dealvault.vault.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,6 +72,7 @@ def warehouse_go_live(
     """
     warehouse, book, mark = Warehouse(spark, job_folder(spark, location)), RuleBook.read(spark, data_dir), mark or now()
     products = read_input(spark, data_dir, "products").where(F.col("updated_at") <= instant(mark))
+    keep_landed_rows(warehouse.root, warehouse.staging)
     onboard(warehouse, products, book, mark, also=book.deals)
     consumer = sync(warehouse, data_dir)
     warehouse.verify()

@@ -20,7 +20,7 @@ from dealvault.sources.compaction import remove_rows
 from dealvault.sources.tables import Layout, Table
 from dealvault.streaming.batches import CHECKPOINT, Batch, consume_messages
 from dealvault.streaming.suppression import PassedChanges
-from dealvault.vault.staging import deal_marks, staging_rows, staging_table, withdrawals_table
+from dealvault.vault.staging import deal_marks, keep_landed_rows, staging_rows, staging_table, withdrawals_table
 
 UPSERT_COLUMNS = [*ARRIVAL_ORDER, *BUSINESS, "op", "change_time"]
 # What ties a staged row to its message, even where several topics feed one warehouse.
@@ -66,6 +66,7 @@ class ChangeConsumer:
 
     def run(self, messages: DataFrame, settled: Column | None = None, checkpoint: str = CHECKPOINT) -> None:
         """Consume what is new in the stream. Earlier messages that are ``settled`` are never withdrawn."""
+        keep_landed_rows(self.root, self.staging)
         consume_messages(messages, self.message_counts, partial(self.process, settled=settled), checkpoint)
 
     def process(self, batch: Batch, settled: Column | None = None) -> None:

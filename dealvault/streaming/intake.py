@@ -12,7 +12,7 @@ from dealvault.session import job_folder, materialize
 from dealvault.sources.inputs import stream_input
 from dealvault.sources.tables import Layout, Table
 from dealvault.streaming.batches import Batch, consume_messages
-from dealvault.vault.staging import staging_rows, staging_table
+from dealvault.vault.staging import keep_landed_rows, staging_rows, staging_table
 
 
 def cdc_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -31,7 +31,9 @@ def cdc_quarantine(spark: SparkSession, data_dir: str, location: str | None = No
 
 def cdc_change_records(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stage every upsert, typed and hashed, once per deal that it matches; gives the staged rows."""
-    staging = staging_table(spark, job_folder(spark, location))
+    root = job_folder(spark, location)
+    staging = staging_table(spark, root)
+    keep_landed_rows(root, staging)
 
     def process(batch: Batch) -> None:
         tagged = with_deals(decode(batch.rows).where(has_status(UPSERT)), RuleBook.read(spark, data_dir))
@@ -40,4 +42,5 @@ def cdc_change_records(spark: SparkSession, data_dir: str, location: str | None
 
     consume_messages(stream_input(spark, data_dir, "cdc_messages"), staging, process)
     provenance = ["operation_type", "change_timestamp", "load_date", "record_source"]
-    return staging.read().select(*MESSAGE_ID, "deal_name", *BUSINESS, *provenance, *STAGED_HASHES)
+    changes = staging.read().where(F.col("msg_offset").isNotNull())
+    return changes.select(*MESSAGE_ID, "deal_name", *BUSINESS, *provenance, *STAGED_HASHES)

@@ -14,6 +14,7 @@ from dealvault.operators.joins import collect_small
 from dealvault.operators.picking import last_by
 from dealvault.schemas import AMOUNT_TOTAL, BUSINESS, FIGURES, LINK, PRODUCT_ID, STAGING_ORDER, STAGING_TYPES
 from dealvault.session import job_folder
+from dealvault.sources.files import SmallFiles
 from dealvault.sources.inputs import read_input, read_landed
 from dealvault.sources.tables import Load, Table, by_deal, require_columns
 
@@ -74,6 +75,12 @@ def adopt_staged_rows(data_dir: str, staging: Table) -> None:
         bulk_load(read_landed(staging.spark, data_dir, "stg_products", optional=True), staging)
 
 
+def keep_landed_rows(root: str, staging: Table) -> None:
+    """A staging table hides the rows that have landed beside it, so it must start from them."""
+    if SmallFiles(staging.spark, root).names("stg_products.parquet"):
+        adopt_staged_rows(root, staging)
+
+
 def product_versions(staged: DataFrame) -> DataFrame:
     """Each distinct content once, however many deals or loads carried it."""
     return _latest_load(staged, BUSINESS, ["product_hash_key", "product_hash_diff"])

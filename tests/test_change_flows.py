@@ -64,6 +64,12 @@ def test_a_sync_after_an_initial_load_skips_the_overlap_and_ends_the_lag(spark,
     assert lag() == {"vault_loader": 0, "audit": 2}
 
 
+def test_a_sync_into_the_input_folder_keeps_the_rows_staged_there(spark, tmp_path):
+    folder = write_inputs(tmp_path, stg_products=[product(1)], cdc_messages=[message(0, product(2))], deal_rules=[SOAP])
+    cdc_vault_sync(spark, folder, location=folder)
+    assert read_input(spark, folder, "stg_products").count() == 2
+
+
 def test_kafka_is_told_where_to_start(spark):
     session = spark.newSession()
     assert topic_options(session, {0: 5}) == {}
