@@ -15,7 +15,7 @@ STATED_OPTIONS = {
     **dict.fromkeys(["extract_single_deal", "initial_load", "deal_backfill"], {"load_time": datetime(2025, 7, 1)}),
     "source_resync": {"time": datetime(2025, 7, 1)},
     "warehouse_go_live": {"mark": datetime(2025, 5, 15)},
-    "warehouse_catch_up": {"pauses": [datetime(2025, 6, 6, 12, 0), datetime(2025, 6, 6, 12, 5)]},
+    "warehouse_catch_up": {"pauses": (datetime(2025, 6, 6, 12, 0), datetime(2025, 6, 6, 12, 5))},
 }
 
 
