@@ -11,7 +11,7 @@ Plan = list[tuple[np.ndarray, int]]
 TOLERANCE = 1e-9
 # Column generation ends once it is proven to be within this share of the linear program's optimum.
 OPTIMALITY_GAP = 1e-3
-# Every basis packs all pieces, so ending after this many rounds of pricing could only cost padding.
+# Every basis packs all pieces, so ending after this many pricings could only cost padding.
 MAX_PRICINGS = 500
 ROUND_UP_ABOVE = 0.25
 
@@ -60,7 +60,7 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
 
     A revised simplex method keeps one pattern per size. Its dual values price the sizes, and a pattern
     that is worth more than the one sequence that it costs enters the basis. The knapsack offers such
-    patterns; those of a greedy packing are on offer throughout, which saves most rounds of pricing.
+    patterns; those of a greedy packing are on offer throughout, which saves most of the pricing.
     """
     basis, greedy = np.diag(capacity // sizes), _greedy_patterns(sizes, demand, capacity)
     bound = sizes @ demand / capacity
