@@ -52,15 +52,16 @@ WEIGHT_SLICES = 64
 class ModelSettings:
     """``passes`` divide the documents among them, each taking twice as many as the one before.
 
-    Backpropagation stops after ``window`` steps. A block of text is folded into as many columns as leave
-    it ``block_updates`` windows. ``broadcast_tokens`` bounds the counts that are broadcast, and
-    ``broadcast_token_bytes`` the length of their tokens.
+    Backpropagation stops after ``window`` steps. A task folds its text into ``columns`` that advance side by
+    side, or into fewer if that would not leave it ``min_updates`` windows. ``broadcast_tokens`` bounds the
+    counts that are broadcast, and ``broadcast_token_bytes`` the length of their tokens.
     """
 
     shape: Shape = Shape()
     passes: int = 3
     window: int = 24
-    block_updates: int = 128
+    columns: int = 320
+    min_updates: int = 80
     learning_rate: float = 0.01
     broadcast_tokens: int = 2**18
     broadcast_token_bytes: int = 64
@@ -190,10 +191,11 @@ def _trained_copies(
     """Per partition, the slices of a network trained on it, and the number of its tokens."""
 
     def train(batches: Batches) -> Batches:
-        trainer, seen = Trainer(Network(settings.shape, weights.value.copy()), learning_rate, settings.window), 0
+        trainer = Trainer(Network(settings.shape, weights.value.copy()), learning_rate, settings.window)
+        seen = columns = 0
         for block in text_blocks(batches, BLOCK_BYTES):
             tokens, bounds = tokens_of(block["text"])
-            columns = -(-len(tokens) // (settings.window * settings.block_updates))
+            columns = min(max(columns, -(-len(tokens) // (settings.window * settings.min_updates))), settings.columns)
             trainer.learn(vocabulary.value.symbols(tokens), bounds, columns)
             seen += len(tokens)
         if seen:
