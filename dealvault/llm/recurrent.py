@@ -13,7 +13,11 @@ import numpy as np
 from dealvault.llm.words import bounds_of, owners
 
 # Scoring passes this many states through the output layer at once.
-SCORED_TOGETHER = 4096
+SCORED_TOGETHER = 6000
+# States lie between -1 and 1, and training holds an output's bias, and its weights together, within this.
+# So a logit's exponential always fits 32 bits, and no softmax has to find and subtract the largest.
+OUTPUT_LIMIT = 40.0
+HALF = np.float32(0.5)
 
 
 @dataclass(frozen=True)
@@ -58,8 +62,15 @@ class Network:
         by_class = frequencies.reshape(shape.classes, shape.class_size)
         network.to_class[:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
         network.to_member[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        network.limit_outputs()
         return network
 
+    def limit_outputs(self) -> None:
+        limits = np.append(np.full(self.shape.hidden, OUTPUT_LIMIT / self.shape.hidden), OUTPUT_LIMIT).astype("f4")
+        for layer in (self.to_class[None], self.to_member):
+            per_class = np.tile(limits, (layer.shape[1], 1))
+            np.maximum(np.minimum(layer, per_class, out=layer), -per_class, out=layer)
+
     def inputs_for(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per symbol of some texts, none of them empty, the one before it or the start."""
         inputs = np.roll(symbols, 1)
@@ -82,11 +93,11 @@ class Network:
         firsts = np.flatnonzero(np.diff(step_bounds[:-1] // SCORED_TOGETHER, prepend=-1))
         for first, last in zip(firsts, [*firsts[1:], len(step_bounds) - 1]):
             window = slice(step_bounds[first], step_bounds[last])
-            drives, states = self._drives(self.embedding[inputs[window]]), []
+            drives, states = self._drives(self._embedded(inputs[window])), []
             for start, end in pairwise((step_bounds[first : last + 1] - window.start).tolist()):
-                state, *_ = self._step(drives[:, start:end], state[:, : end - start])
-                states.append(state.T)
-            found[window] = _Prediction(self, np.concatenate(states), targets[window]).log_likelihoods
+                state = self._step(drives[:, start:end], state[:, : end - start])[0]
+                states.append(state)
+            found[window] = _Prediction(self, np.concatenate(states, axis=1), targets[window]).log_likelihoods
         return found[place]
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,104 +106,116 @@ class Network:
         Gives the gradient of the mean negative log-likelihood, and the state for the next window.
         """
         hidden, gradient = self.shape.hidden, Network(self.shape, np.zeros_like(self.weights))
-        embedded = self.embedding[inputs]
-        continues = (inputs != self.shape.symbols).astype(state.dtype)
-        steps = []
-        for drive, kept in zip(self._drives(embedded), continues):
-            steps.append((state * kept, *self._step(drive, state * kept)))
-            state = steps[-1][1]
-        before, after, reset, update, recalled, candidate = map(np.array, zip(*steps))
-        prediction = _Prediction(self, after.transpose(0, 2, 1).reshape(-1, hidden), targets.ravel())
-        by_state = np.ascontiguousarray(prediction.backward(gradient).reshape(*inputs.shape, hidden).transpose(0, 2, 1))
-
-        # How a state changes with the sums of the three gates, as far as they come from the state before.
-        via_candidate = (1 - update) * (1 - candidate**2)
-        via_recalled = via_candidate * reset
-        via_update = (before - candidate) * update * (1 - update)
-        by_sums = np.stack([via_recalled * recalled * (1 - reset), via_update, via_recalled], axis=1)
+        embedded, continues = self._embedded(inputs), (inputs != self.shape.symbols).astype(state.dtype)
+        states, cells = [], []
+        for step_inputs, kept in zip(embedded, continues):
+            before = state * kept
+            state, *inside = self._step(self._drives(step_inputs), before)
+            states.append(state)
+            cells.append((before, *inside))
+        prediction = _Prediction(self, np.concatenate(states, axis=1), targets.ravel())
+        by_states = prediction.backward(gradient).reshape(hidden, *inputs.shape)
+
+        by_sums, by_embedded = np.empty((3 * hidden, inputs.shape[1]), state.dtype), np.empty_like(by_states)
         from_later = 0
-        for step in reversed(range(len(inputs))):
-            by_state[step] += from_later
-            by_sums[step] *= by_state[step]
-            through_gates = self.from_state.T @ by_sums[step].reshape(3 * hidden, -1)
-            from_later = (by_state[step] * update[step] + through_gates) * continues[step]
-
-        by_sums = by_sums.reshape(len(inputs), 3 * hidden, -1)
-        gradient.from_state[:] = (by_sums @ before.transpose(0, 2, 1)).sum(axis=0)
-        # The input reaches the candidate without passing the reset gate.
-        by_sums[:, 2 * hidden :] = by_state * via_candidate
-        gradient.from_input[:] = (by_sums @ embedded).sum(axis=0)
-        gradient.gate_bias[:, 0] = by_sums.sum(axis=0).sum(axis=1)
-        by_embedded = self.from_input.T @ by_sums
-        for unit in range(hidden):
-            gradient.embedding[:, unit] = np.bincount(inputs.ravel(), by_embedded[:, unit].ravel(), len(self.embedding))
+        for step, (before, gates, recalled, candidate, retained) in reversed(list(enumerate(cells))):
+            by_state, closed = by_states[:, step] + from_later, 1 - gates
+            renewing = by_state * closed[hidden:]
+            by_candidate = renewing * (1 - candidate * candidate)
+            by_recalled = np.multiply(by_candidate, gates[:hidden], out=by_sums[2 * hidden :])
+            np.multiply(by_recalled * recalled, closed[:hidden], out=by_sums[:hidden])
+            np.multiply(renewing, retained, out=by_sums[hidden : 2 * hidden])
+            gradient.from_state += by_sums @ before.T
+            from_later = (by_state - renewing + self.from_state.T @ by_sums) * continues[step]
+            # The input reaches the candidate without passing the reset gate.
+            by_sums[2 * hidden :] = by_candidate
+            gradient.from_input += by_sums @ embedded[step].T
+            gradient.gate_bias[:, 0] += by_sums @ np.ones_like(continues[step])
+            np.matmul(self.from_input.T, by_sums, out=by_embedded[:, step])
+        rows = inputs.ravel().astype(np.int64)
+        for unit, by_unit in enumerate(by_embedded):
+            gradient.embedding[:, unit] = np.bincount(rows, by_unit.ravel(), len(self.embedding))
         return gradient.weights / targets.size, state
 
+    def _embedded(self, inputs: np.ndarray) -> np.ndarray:
+        """The inputs' embeddings as columns."""
+        return self.embedding.take(inputs, axis=0).swapaxes(-1, -2).copy()
+
     def _drives(self, embedded: np.ndarray) -> np.ndarray:
         """What the inputs add to the sums of the reset gate, the update gate and the candidate."""
-        return self.from_input @ embedded.swapaxes(-1, -2) + self.gate_bias
+        drives = self.from_input @ embedded
+        drives += self.gate_bias
+        return drives
 
     def _step(self, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and the values inside the cell that backpropagation needs."""
         hidden = self.shape.hidden
-        sums = self.from_state @ state
-        gates = np.tanh((drive[: 2 * hidden] + sums[: 2 * hidden]) * 0.5) * 0.5 + 0.5
-        reset, update, recalled = gates[:hidden], gates[hidden:], sums[2 * hidden :]
-        candidate = np.tanh(drive[2 * hidden :] + reset * recalled)
-        return candidate + update * (state - candidate), reset, update, recalled, candidate
+        drive, sums = drive.copy(), self.from_state.dot(state)
+        gates, recalled, candidate = sums[: 2 * hidden], sums[2 * hidden :], drive[2 * hidden :]
+        # The logistic function, by way of tanh and in place.
+        gates += drive[: 2 * hidden]
+        gates *= HALF
+        np.tanh(gates, out=gates)
+        gates *= HALF
+        gates += HALF
+        candidate += gates[:hidden] * recalled
+        np.tanh(candidate, out=candidate)
+        retained = state - candidate
+        retained *= gates[hidden:]
+        return candidate + retained, gates, recalled, candidate, retained
 
 
 class _Prediction:
-    """Both softmaxes for some states (as rows) and their targets, which are sorted by class meanwhile."""
+    """Both softmaxes for some columns of states and their targets, which are sorted by class meanwhile."""
 
     def __init__(self, network: Network, states: np.ndarray, targets: np.ndarray):
-        self._network, self._order = network, np.argsort(targets, kind="stable")
-        classes, members = np.divmod(targets[self._order], network.shape.class_size)
-        self._states = np.ones((len(targets), network.shape.hidden + 1), states.dtype)
-        self._states[:, :-1] = states[self._order]
+        order, self._places = np.argsort(targets, kind="stable"), np.empty(len(targets), np.int64)
+        self._network, self._places[order] = network, np.arange(len(targets))
+        classes, members = np.divmod(targets[order], network.shape.class_size)
+        self._states = np.ones((len(states) + 1, len(targets)), states.dtype)
+        states.take(order, axis=1, out=self._states[:-1], mode="wrap")
         spans = enumerate(pairwise(bounds_of(np.bincount(classes)).tolist()))
-        self._rows_of = {each: slice(start, end) for each, (start, end) in spans if end > start}
+        self._columns_of = {each: np.s_[:, start:end] for each, (start, end) in spans if end > start}
+        in_bits = self._states * math.log2(math.e)
         member_logits = np.empty((network.shape.class_size, len(targets)), states.dtype)
-        for each, rows in self._rows_of.items():
-            np.matmul(network.to_member[each], self._states[rows].T, out=member_logits[:, rows])
-        self._choices = _Softmax(network.to_class @ self._states.T, classes), _Softmax(member_logits, members)
+        for each, columns in self._columns_of.items():
+            np.matmul(network.to_member[each], in_bits[columns], out=member_logits[columns])
+        self._members = _Softmax(member_logits, members)
+        self._classes = _Softmax(network.to_class @ in_bits, classes)
 
     @property
     def log_likelihoods(self) -> np.ndarray:
-        return self._unsorted(sum(choice.log_likelihoods for choice in self._choices))
+        return (self._members.log_likelihoods + self._classes.log_likelihoods)[self._places]
 
     def backward(self, gradient: Network) -> np.ndarray:
         """Fill in the gradient of the output layers; gives that of the states."""
-        class_error, member_error = (choice.into_error() for choice in self._choices)
-        gradient.to_class[:] = class_error @ self._states
-        by_state = class_error.T @ self._network.to_class[:, :-1]
-        for each, rows in self._rows_of.items():
-            np.matmul(member_error[:, rows], self._states[rows], out=gradient.to_member[each])
-            by_state[rows] += member_error[:, rows].T @ self._network.to_member[each, :, :-1]
-        return self._unsorted(by_state)
-
-    def _unsorted(self, values: np.ndarray) -> np.ndarray:
-        restored = np.empty_like(values)
-        restored[self._order] = values
-        return restored
+        error, scale = self._classes.into_error()
+        gradient.to_class[:] = error @ (self._states * scale).T
+        via_classes = self._network.to_class[:, :-1].T @ error * scale
+        error, scale = self._members.into_error()
+        states, via_members = self._states * scale, np.empty_like(via_classes)
+        for each, columns in self._columns_of.items():
+            np.matmul(error[columns], states[columns].T, out=gradient.to_member[each])
+            np.matmul(self._network.to_member[each, :, :-1].T, error[columns], out=via_members[columns])
+        return (via_classes + via_members * scale).take(self._places, axis=1, mode="wrap")
 
 
 class _Softmax:
-    """A softmax over each column of the logits, computed in their place."""
+    """A softmax over each column of logits to the base 2, computed in their place."""
 
     def __init__(self, logits: np.ndarray, chosen: np.ndarray):
-        self._chosen = chosen, np.arange(len(chosen))
-        logits -= logits.max(axis=0)
-        chosen_logits = logits[self._chosen]
-        self._odds = np.exp(logits, out=logits)
-        self._totals = self._odds.sum(axis=0)
-        self.log_likelihoods = chosen_logits - np.log(self._totals)
+        self._chosen = chosen.astype(np.int64) * len(chosen) + np.arange(len(chosen))
+        self._odds = np.exp2(logits, out=logits)
+        self._totals = np.ones(len(logits), logits.dtype) @ self._odds
+
+    @property
+    def log_likelihoods(self) -> np.ndarray:
+        return np.log(self._odds.take(self._chosen)) - np.log(self._totals)
 
-    def into_error(self) -> np.ndarray:
-        """The gradient of the negative log-likelihood by the logits."""
-        self._odds *= 1 / self._totals
-        self._odds[self._chosen] -= 1
-        return self._odds
+    def into_error(self) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the negative log-likelihood by the logits, as a matrix and a factor for each column."""
+        self._odds.ravel()[self._chosen] -= self._totals
+        return self._odds, 1 / self._totals
 
 
 class Trainer:
@@ -223,3 +246,4 @@ class Trainer:
         self._square += (1 - square_decay) * (gradient**2 - self._square) + 1e-20
         rate = self._learning_rate * math.sqrt(1 - square_decay**self._updates) / (1 - mean_decay**self._updates)
         self.network.weights -= rate * self._mean / (np.sqrt(self._square) + 1e-6)
+        self.network.limit_outputs()

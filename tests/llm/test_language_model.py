@@ -61,6 +61,14 @@ def test_backpropagation_equals_finite_differences():
     assert gradient == pytest.approx(differences, abs=1e-7)
 
 
+@pytest.mark.parametrize("extreme", [-1e3, 1e3])
+def test_limited_outputs_keep_every_probability_finite(extreme):
+    network = Network(TINY, np.full_like(Network(TINY).weights, extreme))
+    network.to_member[:, 0] *= -1
+    network.limit_outputs()
+    assert np.isfinite(network.log_likelihoods(np.arange(TINY.symbols), np.array([0, TINY.symbols]))).all()
+
+
 def test_counts_are_exact_and_scores_are_the_same_whether_broadcast_or_joined(spark):
     random = Random(0)
     training = [*ODD_TEXTS[::2], *(prose(random, 80) for _ in range(60))]
