@@ -40,6 +40,28 @@ LOCAL_NORMALISERS = (
 )
 
 
+class _Lists:
+    """Lists of numbers, the first of them empty. They grow in place, where Arrow would copy them each time."""
+
+    def __init__(self, kind: type):
+        self._kind, self._values, self._offsets = kind, bytearray(), bytearray(np.zeros(2, np.int64))
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._values) + len(self._offsets)
+
+    def arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        """Views of the values and the offsets, which must be dropped before the lists grow again."""
+        return np.frombuffer(self._values, self._kind), np.frombuffer(self._offsets, np.int64)
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> int:
+        """Gives the number of the first new list."""
+        first, end = len(self.arrays()[1]) - 1, len(self.arrays()[0])
+        self._values += values.tobytes()
+        self._offsets += (offsets[1:].astype(np.int64) + end).tobytes()
+        return first
+
+
 class RememberingEncoder:
     """Wraps an encoder, given per pair of adjacent bytes whether a text may be cut between them."""
 
@@ -58,24 +80,25 @@ class RememberingEncoder:
         cuts = np.flatnonzero(is_cut)
         fragments = Words(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets))
         entries = self._entries(from_buffers(data, cuts), fragments.hashes())
-        ids = self._ids.take(entries)
+        known_ids, id_offsets = self._ids.arrays()
+        ids = pa.LargeListArray.from_arrays(id_offsets, known_ids).take(entries)
         return lists(ids.values, ids.offsets.to_numpy()[fragments.bounds])
 
     def _entries(self, fragments: pa.Array, hashes: np.ndarray) -> np.ndarray:
         """Where each fragment is remembered. The hash only proposes an entry; the bytes are compared."""
         slots = (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)
         entries = self._entry_in_slot[slots]
-        missed = np.flatnonzero(pc.not_equal(self._fragments.take(entries), fragments))
+        missed = np.flatnonzero(pc.not_equal(from_buffers(*self._fragments.arrays()).take(entries), fragments))
         new = fragments.take(missed).dictionary_encode()
-        entries[missed] = len(self._fragments) + new.indices.to_numpy()
-        self._ids = pa.concat_arrays([self._ids, self._encode(new.dictionary)])
-        self._fragments = pa.concat_arrays([self._fragments, new.dictionary])
+        ids = self._encode(new.dictionary)
+        self._ids.extend(ids.values.to_numpy(), ids.offsets.to_numpy())
+        entries[missed] = self._fragments.extend(*buffers(new.dictionary)) + new.indices.to_numpy()
         self._entry_in_slot[slots[missed]] = entries[missed]
         return entries
 
     def _forget(self) -> None:
         self._entry_in_slot = np.zeros(2**SLOT_BITS, np.int32)
-        self._fragments, self._ids = pa.array([""], pa.large_string()), pa.array([[]], IDS)
+        self._fragments, self._ids = _Lists(np.uint8), _Lists(np.int32)
 
 
 def share_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:
