@@ -85,29 +85,34 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per logical record of the ``*.warc`` and ``*.warc.gz`` files in ``path``.
 
     Gives the file, the ``FIELD_COLUMNS``, the number of segments, status, payload, and its base32 SHA-1
-    as payload_digest. The status is ``ok`` or else, with a null payload: ``damaged_archive`` for the
-    unreadable rest of a file, ``missing_segment``, ``conflicting_segments``, ``wrong_length``,
-    ``bad_framing`` or ``wrong_digest``. A segment that is there twice counts once. A revisit has no
-    payload of its own. A task holds one file at a time in memory.
+    as payload_digest. The status is ``ok`` or else, with a null payload: ``damaged_archive`` for each
+    unreadable stretch of a file, ``missing_segment``, ``conflicting_segments``, ``wrong_length``,
+    ``bad_framing`` or ``wrong_digest``. A stated digest may be that of the payload or, as many crawlers
+    write it, of the body with its framing. A repeated segment counts once, and one that names no record
+    is a ``missing_segment`` by itself. A revisit has no payload of its own. A task holds one file at a time
+    in memory.
     """
     files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.{warc,warc.gz}").select("path", "content")
     described = ", ".join(f"{name} string" for name in DESCRIPTION)
     segment_fields = ", ".join(f"{name} string" for name in SEGMENT_COLUMNS)
     records = flat_map(files, _physical_records, f"{described}, {segment_fields}, block binary")
-    whole = records.where("number IS NULL").selectExpr(
-        *DESCRIPTION, "1 AS segments", "if(block IS NULL, 'damaged_archive', 'ok') AS status", "block"
-    )
-    logical = whole.unionByName(reassemble(records.where("number IS NOT NULL")))
+    is_joinable = F.expr("number IS NOT NULL AND coalesce(origin_id, record_id) IS NOT NULL")
+    status = F.when(F.isnull("block"), "damaged_archive").when(F.isnull("number"), "ok").otherwise("missing_segment")
+    single = records.where(~is_joinable).withColumns({"segments": F.lit(1), "status": status}).drop(*SEGMENT_COLUMNS)
+    logical = single.unionByName(reassemble(records.where(is_joinable)))
     columns = f"{described}, segments int, status string, payload binary, payload_digest string"
     return flat_map(logical, _decoded, columns).withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 
 def reassemble(segments: DataFrame) -> DataFrame:
-    """Join first segments and their continuations into one record each, described by the first."""
+    """Join first segments and their continuations into one record each, described by the first.
+
+    Each task drops its repeats of a segment before the shuffle, so a group is as large as its record.
+    """
     number = F.col("number").try_cast("int").alias("number")
     grouped = segments.groupBy(F.coalesce("origin_id", "record_id").alias("origin")).agg(
         F.min(F.struct(number, *DESCRIPTION)).alias("first"),
-        F.array_distinct(F.sort_array(F.collect_list(F.struct(number, "block")))).alias("parts"),
+        F.array_distinct(F.sort_array(F.collect_set(F.struct(number, "block")))).alias("parts"),
         F.max(F.col("total_length").try_cast("bigint")).alias("total_length"),
     )
     block = F.concat_ws("", F.col("parts.block").cast("array<string>")).cast("binary")
@@ -196,7 +201,9 @@ def _payload(record: dict, block: bytes) -> dict:
         return {"status": "bad_framing"}
     digest, stated = warc_records.sha1_base32(payload), SHA1_FIELD.fullmatch(record["stated_digest"] or "")
     if stated and stated[1].upper() != digest:
-        return {"status": "wrong_digest"}
+        as_sent = warc_records.http_body(block) if is_http else block
+        if stated[1].upper() != warc_records.sha1_base32(as_sent):
+            return {"status": "wrong_digest"}
     return {"payload": payload, "payload_digest": digest}
 
 

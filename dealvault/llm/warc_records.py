@@ -14,11 +14,44 @@ HTTP_START = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked\s*$")
 CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
-GZIP_MAGIC = b"\x1f\x8b"
+RECORD_START = b"WARC/"
+# A gzip member starts with its two magic bytes and the code of deflate, and zeros may follow it (RFC 1952).
+MEMBER_START = b"\x1f\x8b\x08"
+MEMBER_PADDING = re.compile(rb"\0*")
+GZIP_WINDOW_BITS = 16 + zlib.MAX_WBITS
+COMPRESSED_STEP_BYTES = 2**13
+BUFFER_BYTES = 2**16
 
 Fields = dict[str, object]
 
 
+class _Members(io.RawIOBase):
+    """Inflates consecutive gzip members and, unlike ``gzip.GzipFile``, knows the ``start`` of the current one."""
+
+    def __init__(self, content: bytes, start: int):
+        self._content, self._member = content, zlib.decompressobj(GZIP_WINDOW_BITS)
+        self.start = self._position = start
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflated = b""
+        while not inflated:
+            if self._member.eof:
+                self._position = MEMBER_PADDING.match(self._content, self._position).end()
+                if self._position == len(self._content):
+                    return 0
+                self.start, self._member = self._position, zlib.decompressobj(GZIP_WINDOW_BITS)
+            step = self._content[self._position : self._position + COMPRESSED_STEP_BYTES]
+            inflated = self._member.decompress(step, len(buffer))
+            self._position += len(step) - len(self._member.unused_data or self._member.unconsumed_tail)
+            if not (step or inflated or self._member.eof):
+                raise EOFError("a gzip member is cut off")
+        buffer[: len(inflated)] = inflated
+        return len(inflated)
+
+
 def format_record(fields: Fields, block: bytes) -> bytes:
     """A record as a gzip member of its own. Fields without a value are left out."""
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
@@ -29,19 +62,24 @@ def format_record(fields: Fields, block: bytes) -> bytes:
 def parse_archive(content: bytes) -> Iterator[tuple[Fields, bytes | None]]:
     """The fields, by lower-case name, and the block of each record of a plain or gzipped archive.
 
-    Where an archive is damaged or cut off, a last record without a block stands for the rest.
+    A record without a block stands for each damaged stretch. Reading goes on at the next gzip member
+    that starts a record or, in a plain archive, at the next version line.
     """
-    stream = io.BytesIO(content)
-    if content.startswith(GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                yield _parse_record(stream)
-            elif line.strip():
-                raise ValueError("a record does not start with its version")
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
-        yield {}, None
+    is_gzipped = content.startswith(MEMBER_START)
+    start, is_damaged = 0, False
+    while start >= 0:
+        stream = _open_at(content, start, is_gzipped)
+        try:
+            while line := stream.readline():
+                if line.strip():
+                    start = stream.raw.start if is_gzipped else stream.tell() - len(line)
+                    yield _parse_record(line, stream)
+                    is_damaged = False
+            return
+        except (ValueError, EOFError, zlib.error):
+            if not is_damaged:
+                yield {}, None
+            start, is_damaged = content.find(MEMBER_START if is_gzipped else RECORD_START, start + 1), True
 
 
 def chunked_response(payload: bytes, chunk_bytes: int) -> bytes:
@@ -55,12 +93,14 @@ def bodiless_response(payload_bytes: int) -> bytes:
     return b"%bContent-Length: %d\r\n\r\n" % (HTTP_START, payload_bytes)
 
 
+def http_body(message: bytes) -> bytes:
+    """The body of an HTTP message as it was sent. Raises ``ValueError`` if the head does not end."""
+    return message[_body_start(message) :]
+
+
 def http_payload(message: bytes) -> bytes:
     """The body of an HTTP message without its chunked framing. Raises ``ValueError`` if that is broken."""
-    head_end = HTTP_HEAD_END.search(message)
-    if not head_end:
-        raise ValueError("the HTTP head does not end")
-    position = head_end.end()
+    position = _body_start(message)
     if not CHUNKED.search(message, 0, position):
         return message[position:]
     chunks = []
@@ -83,7 +123,23 @@ def base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def _parse_record(stream: BinaryIO) -> tuple[Fields, bytes]:
+def _body_start(message: bytes) -> int:
+    if not (head_end := HTTP_HEAD_END.search(message)):
+        raise ValueError("the HTTP head does not end")
+    return head_end.end()
+
+
+def _open_at(content: bytes, start: int, is_gzipped: bool) -> BinaryIO:
+    if is_gzipped:
+        return io.BufferedReader(_Members(content, start), BUFFER_BYTES)
+    stream = io.BytesIO(content)
+    stream.seek(start)
+    return stream
+
+
+def _parse_record(version_line: bytes, stream: BinaryIO) -> tuple[Fields, bytes]:
+    if not version_line.startswith(RECORD_START):
+        raise ValueError("a record does not start with its version")
     fields, name = {}, None
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
@@ -93,6 +149,6 @@ def _parse_record(stream: BinaryIO) -> tuple[Fields, bytes]:
             name = label.lower()
             fields[name] = value.strip()
     length = int(fields.get("content-length", ""))
-    if not 0 <= length < 2**31 or len(block := stream.read(length)) < length:
+    if not 0 <= length < 2**31 or len(block := stream.read(length)) < length or stream.readline().strip():
         raise ValueError("a block does not have its stated length")
     return fields, block

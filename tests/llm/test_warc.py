@@ -5,12 +5,13 @@ import gzip
 import hashlib
 import zlib
 from collections import Counter
+from itertools import groupby
 from random import Random
 
 import pytest
 
 from dealvault.llm.warc import ArchiveLayout, read_archives, resolve_revisits, write_archives
-from dealvault.llm.warc_records import http_payload
+from dealvault.llm.warc_records import http_payload, parse_archive, sha1_base32
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, rows_of, table, with_clashing
 
 SMALL_PARTS = ArchiveLayout(chunk_bytes=7, segment_bytes=200, file_records=40)
@@ -86,6 +87,9 @@ def test_every_fault_is_named_and_spoils_only_its_own_record(spark, tmp_path):
     records = [
         *segments("whole"),
         *segments("twice") * 2,
+        *segments("often") * 3000,
+        *segments("digest as sent", Payload_Digest=f"sha1:{sha1_base32(MESSAGE.removeprefix(CHUNKED_HEAD))}"),
+        *(record(b"of no record", Type="continuation", Segment_Number=number) for number in (2, 3)),
         *segments("no start")[1:],
         *segments("no middle")[::2],
         *segments("no end")[:2],
@@ -101,6 +105,9 @@ def test_every_fault_is_named_and_spoils_only_its_own_record(spark, tmp_path):
     assert Counter((row["record_id"], row["status"], row["payload"]) for row in rows) == {
         ("whole", "ok", PAYLOAD): 1,
         ("twice", "ok", PAYLOAD): 1,
+        ("often", "ok", PAYLOAD): 1,
+        ("digest as sent", "ok", PAYLOAD): 1,
+        (None, "missing_segment", None): 2,
         ("no start", "missing_segment", None): 1,
         ("no middle", "missing_segment", None): 1,
         ("no end", "missing_segment", None): 1,
@@ -112,6 +119,37 @@ def test_every_fault_is_named_and_spoils_only_its_own_record(spark, tmp_path):
     }
 
 
+def numbered_records():
+    """Blocks from empty to several buffers long, with their records."""
+    blocks = [prose(Random(words), words).encode() for words in (40, 0, 60_000, 3000, 900, 1)]
+    return blocks, [record(block, Type="resource", Record_ID=number) for number, block in enumerate(blocks)]
+
+
+@pytest.mark.parametrize("store", [bytes, gzip.compress])
+@pytest.mark.parametrize("spoilt", [{0}, {2}, {2, 3}, {0, 4}])
+def test_the_records_after_one_that_is_cut_off_are_read(store, spoilt):
+    blocks, records = numbered_records()
+    stored = [store(each) for each in records]
+    content = b"".join(each[: len(each) // 2] if number in spoilt else each for number, each in enumerate(stored))
+    expected = [None if number in spoilt else block for number, block in enumerate(blocks)]
+    assert [block for _, block in parse_archive(content)] == [block for block, _ in groupby(expected)]
+
+
+def test_a_flipped_bit_spoils_only_its_own_member():
+    blocks, records = numbered_records()
+    before, member, after = (b"".join(map(gzip.compress, part)) for part in (records[:4], records[4:5], records[5:]))
+    for place in range(12, len(member), 37):
+        flipped = member[:place] + bytes([member[place] ^ 1]) + member[place + 1 :]
+        assert [block for _, block in parse_archive(before + flipped + after)] == [*blocks[:4], None, *blocks[5:]]
+
+
+def test_members_may_be_padded_and_end_anywhere():
+    blocks, records = numbered_records()
+    plain = b"".join(records)
+    content = b"\0\0".join(gzip.compress(plain[start : start + 999]) for start in range(0, len(plain) + 999, 999))
+    assert [block for _, block in parse_archive(content + b"\0")] == blocks
+
+
 def test_a_body_is_taken_as_it_is_unless_it_is_chunked():
     assert http_payload(b"HTTP/1.0 200 OK\n\nTransfer-Encoding: chunked\n") == b"Transfer-Encoding: chunked\n"
 
