@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from dealvault.llm.encoding import IDS, RememberingEncoder, cuts_between_words, share_tokenizer, use_threads
@@ -24,6 +24,7 @@ MARKER = "▁"
 Piece = ModelProto.SentencePiece
 # How far below all others a unigram model scores the pieces that no text may spell, such as <s>.
 UNSPELLABLE_PENALTY = 1000.0
+NO_NORMALISING = NormalizerSpec(precompiled_charsmap=b"", add_dummy_prefix=False, remove_extra_whitespaces=False)
 
 
 def encode_documents(docs: DataFrame, model: str, folder: str | None = None, threads: int = 2) -> DataFrame:
@@ -71,12 +72,7 @@ def rebuild_tokenizer(model: ModelProto) -> Tokenizer:
     if kind not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or model.trainer_spec.treat_whitespace_as_suffix:
         raise ValueError("only unigram and BPE models that mark the starts of words are supported")
     tokenizer = Tokenizer(_unigram(model) if kind == TrainerSpec.UNIGRAM else _byte_pairs(model))
-    steps = [normalizers.Precompiled(rules.precompiled_charsmap)] if rules.precompiled_charsmap else []
-    if rules.remove_extra_whitespaces:
-        steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
-    if rules.add_dummy_prefix:
-        steps.append(normalizers.Prepend(" "))
-    if steps:
+    if steps := _normalising_steps(rules):
         tokenizer.normalizer = normalizers.Sequence(steps)
     tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
     tokenizer.add_tokens([AddedToken(piece, normalized=False) for piece in _pieces(model, Piece.USER_DEFINED)])
@@ -88,8 +84,9 @@ def rebuild_tokenizer(model: ModelProto) -> Tokenizer:
 class Codec:
     """Encodes and decodes blocks of texts.
 
-    If the model does not normalise, texts are cut between bytes that no piece holds side by side, and
-    each distinct fragment is encoded and verified once.
+    A text is normalised whole and then cut between bytes that no piece holds side by side, so each distinct
+    fragment is encoded and verified once. That settles the parity of a BPE model which leaves texts as they
+    are. With other models, or once a fragment is disputed, whole texts are compared as well.
     """
 
     def __init__(self, proto: bytes):
@@ -99,19 +96,19 @@ class Codec:
         self._surfaces = _surfaces(model)
         inside, opening = np.split(pc.binary_length(self._surfaces).to_numpy() > 0, 2)
         self._shows = opening if rules.remove_extra_whitespaces else inside
-        self._disputed = False
-        by_fragments = not rules.precompiled_charsmap and not rules.remove_extra_whitespaces
-        # A fragment from inside a text gets no dummy prefix, so the text gets it before it is cut.
-        self._prefix = " " if by_fragments and rules.add_dummy_prefix else ""
-        rules.add_dummy_prefix = rules.add_dummy_prefix and not by_fragments
+        normalises = bool(rules.precompiled_charsmap) or rules.remove_extra_whitespaces
+        self._normaliser = normalizers.Sequence(_normalising_steps(rules)) if normalises else None
+        self._prefix = " " * rules.add_dummy_prefix
+        # A unigram path's score is rounded as it grows, so a near tie may fall otherwise within a long text.
+        self._disputed = normalises or model.trainer_spec.model_type == TrainerSpec.UNIGRAM
+        rules.MergeFrom(NO_NORMALISING)
         self._backend = rebuild_tokenizer(model)
         self._verifier = SentencePieceProcessor(model_proto=model.SerializeToString())
-        self._encode = RememberingEncoder(self._verified, _cuts(model)) if by_fragments else self._verified
+        self._encode = RememberingEncoder(self._verified, _cuts(model))
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The backend's ids of each text, and whether the sentencepiece library agrees."""
-        texts = texts.cast(pa.string())
-        ids = self._encode(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(self._prefix, texts, "")))
+        ids = self._encode(self._normalised(texts.cast(pa.string())))
         if not self._disputed:
             return ids, np.ones(len(texts), bool)
         expected = self._native.encode(texts.to_pylist(), num_threads=1)
@@ -131,6 +128,11 @@ class Codec:
         joined = pc.binary_join(lists(self._surfaces.take(flat), bounds), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
+    def _normalised(self, texts: pa.Array) -> pa.Array:
+        if self._normaliser is None:
+            return pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(self._prefix, texts, ""))
+        return pa.array(map(self._normaliser.normalize_str, texts.to_pylist()), pa.string())
+
     def _verified(self, texts: pa.Array) -> pa.ListArray:
         strings = texts.to_pylist()
         ids = [encoding.ids for encoding in self._backend.encode_batch_fast(strings, add_special_tokens=False)]
@@ -144,6 +146,19 @@ def load_codec(proto: bytes) -> Codec:
     return Codec(proto)
 
 
+def _normalising_steps(rules: NormalizerSpec) -> list[normalizers.Normalizer]:
+    # The backend looks a short cluster up by its start and a long one by single characters, which would
+    # lose or strand combining marks. Where the rules compose such clusters anyway, that is done first.
+    steps = [normalizers.NFC()] if rules.precompiled_charsmap and "nfkc" in rules.name else []
+    if rules.precompiled_charsmap:
+        steps.append(normalizers.Precompiled(rules.precompiled_charsmap))
+    if rules.remove_extra_whitespaces:
+        steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
+    if rules.add_dummy_prefix:
+        steps.append(normalizers.Prepend(" "))
+    return steps
+
+
 def _pieces(model: ModelProto, *kinds: int) -> dict[str, float]:
     return {piece.piece: piece.score for piece in model.pieces if piece.type in kinds}
 

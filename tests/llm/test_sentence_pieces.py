@@ -1,10 +1,11 @@
 """The rebuilt tokenizer against the sentencepiece library on whole texts."""
 
+import unicodedata
 from random import Random
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from dealvault.llm import sentence_pieces
@@ -43,7 +44,15 @@ def with_a_user_piece(model):
     model.pieces.add(piece="<|endoftext|>", type=Piece.USER_DEFINED)
 
 
-@pytest.mark.parametrize("alter", [None, as_unigram, without_byte_fallback, tidying_spaces, with_a_user_piece])
+def tidying_around_a_user_piece(model):
+    tidying_spaces(model)
+    with_a_user_piece(model)
+
+
+ALTERATIONS = [as_unigram, without_byte_fallback, tidying_spaces, with_a_user_piece, tidying_around_a_user_piece]
+
+
+@pytest.mark.parametrize("alter", [None, *ALTERATIONS])
 def test_ids_and_decoded_texts_are_those_of_sentencepiece(proto, alter):
     model = ModelProto.FromString(proto)
     if alter:
@@ -55,6 +64,30 @@ def test_ids_and_decoded_texts_are_those_of_sentencepiece(proto, alter):
     assert codec.decode(ids).to_pylist() == native.decode(ids.to_pylist())
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nmt_nfkc_cf"])
+def test_a_precompiled_normaliser_is_rebuilt(proto, rules):
+    model = ModelProto.FromString(proto)
+    compiled = ModelProto.FromString(SentencePieceNormalizer(rule_name=rules).serialized_model_proto())
+    model.normalizer_spec.name = rules
+    model.normalizer_spec.precompiled_charsmap = compiled.normalizer_spec.precompiled_charsmap
+    tidying_spaces(model)
+    usual = ["Tiếng Việt rất đẹp", "한국어 がぎぐ", "Ｗｉｄｅ ﬁne ½ ㍿", " tabs\tand\r\nlines  end ", "\x01 a", "\x01"]
+    usual += [unicodedata.normalize("NFD", text) for text in usual]
+    texts = usual + TEXTS
+    ids, parity = Codec(model.SerializeToString()).encode(pa.array(texts))
+    expected = SentencePieceProcessor(model_proto=model.SerializeToString()).encode(texts)
+    assert ids.to_pylist()[: len(usual)] == expected[: len(usual)]
+    assert parity.tolist() == [ours == theirs for ours, theirs in zip(ids.to_pylist(), expected)]
+
+
+def test_the_parity_of_a_unigram_model_is_that_of_the_whole_text(proto):
+    model, random = ModelProto.FromString(proto), Random(1)
+    as_unigram(model)
+    text = " ".join("".join(random.choices("etaoinshr", k=9)) for _ in range(60_000))
+    ids, parity = Codec(model.SerializeToString()).encode(pa.array([text]))
+    assert parity[0] == (ids[0].as_py() == SentencePieceProcessor(model_proto=model.SerializeToString()).encode(text))
+
+
 def test_the_rebuilt_tokenizer_stands_alone(proto):
     tokenizer, native = rebuild_tokenizer(ModelProto.FromString(proto)), SentencePieceProcessor(model_proto=proto)
     ids = [encoding.ids for encoding in tokenizer.encode_batch(TEXTS)]
