@@ -1,15 +1,17 @@
 """From raw documents to packed training data: quality rules, exact and near deduplication, packing.
 
-    spark-submit corpus_pipeline.py DATA_DIR NEW_FOLDER
+    spark-submit corpus_pipeline.py DATA_DIR LOCATION
 
 Each stage reads all that the one before has written. The first three return rows of their input,
 unchanged and with all their columns. What nulls, repeated rows and empty tables give is stated by
-the operator that each stage calls.
+the operator that each stage calls. After a stop, the same command goes on from the last finished stage.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealvault.llm.exact_dedup import drop_copies
 from dealvault.llm.host_quality import drop_poor_documents
@@ -18,6 +20,7 @@ from dealvault.llm.packing import cut_documents, pack
 from dealvault.llm.queries import END_ID, SEQUENCE_TOKENS, TOKENIZER, read_table, with_checksums
 from dealvault.llm.shingles import Similarity
 from dealvault.session import build_session, job_folder
+from dealvault.sources.files import SmallFiles
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,17 +52,41 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``; each writes a folder in ``location``, or else in the shared folder."""
+    """Apply the stages to ``documents``; each writes a folder in ``location``, or else in the shared folder.
+
+    The file ``_finished/<stage>`` names a stage's folder once that is complete, and a later run in the same
+    ``location`` skips the stage. It raises if the files of ``documents`` are no longer the same.
+    """
     folder, docs = job_folder(spark, location), read_table(spark, sf_dir, "documents")
+    finished = SmallFiles(spark, f"{folder}/_finished")
+    if location:
+        _require_same_input(docs, finished)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not finished.names(name):
+            target = _unused_name(SmallFiles(spark, folder), name)
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{target}")
+            finished.create(name, target.encode())
+        docs = spark.read.parquet(f"{folder}/{finished.read_last(name).decode()}")
     return docs
 
 
+def _require_same_input(docs: DataFrame, finished: SmallFiles) -> None:
+    files = docs.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    digest = str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]).encode()
+    if not finished.names("input"):
+        finished.create("input", digest)
+    elif finished.read_last("input") != digest:
+        raise ValueError("the location holds stages that were made from other documents; take a new one")
+
+
+def _unused_name(folder: SmallFiles, name: str) -> str:
+    """The stage's own name, unless a stopped run has left part of a result under it."""
+    return f"{name}-{uuid.uuid4().hex[:12]}" if folder.names(name) else name
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("location", help="a new folder for the stages' results")
+    parser.add_argument("location", help="a folder for the stages' results: a new one, or that of a stopped run")
     arguments = parser.parse_args()
     run(build_session(), arguments.data_dir, arguments.location)
