@@ -1,6 +1,7 @@
 """The queries and the pipeline on sample tables, and on empty ones."""
 
 import zlib
+from functools import partial
 from random import Random
 
 import duckdb
@@ -101,3 +102,26 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     assert extra == [[1, 13, 15, 16], [15, 16]]
     assert {number: row["text"] for number, row in by_id(stages[-1]).items()} == dict(enumerate(clean))
     assert sorted(by_id(pieces)) == list(range(10))
+
+
+def test_a_stopped_pipeline_goes_on_from_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    conditions, calls = {"first": "doc_id > 0", "second": "assert_true(doc_id != 3) IS NULL"}, []
+
+    def filtered(name, spark, docs, data_dir):
+        calls.append(name)
+        return docs.where(conditions[name])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(filtered, name)) for name in conditions])
+    run = partial(corpus_pipeline.run, spark, str(tmp_path), str(tmp_path / "stages"))
+    documents(spark, list("abcde")).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        run()
+
+    conditions["second"] = "doc_id != 3"
+    for _ in range(2):
+        assert sorted(by_id(run())) == [1, 2, 4]
+    assert calls == ["first", "second", "second"]
+
+    documents(spark, ["f"], ids=[5]).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    with pytest.raises(ValueError, match="other documents"):
+        run()
