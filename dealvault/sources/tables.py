@@ -51,9 +51,12 @@ class Layout:
         return f"{self.partition}_folder" if self.safe_names else self.partition
 
     def in_partitions(self, values: Iterable) -> Column:
-        """A test on the folder names, by which Spark skips the other folders."""
-        listed = F.lit(list(values))
-        names = F.transform(listed, safe_name) if self.safe_names else listed
+        """A test on the folder names, by which Spark skips the other folders.
+
+        The names are constants of the plan. A ``transform`` would derive all of them anew for each test.
+        """
+        listed = [F.lit(value) for value in values]
+        names = F.array(*map(safe_name, listed)).cast("array<string>") if self.safe_names else F.array(*listed)
         return F.array_contains(names, F.col(self.folder_column))
 
 
@@ -219,8 +222,9 @@ class Table:
         if partitions is None or not loads:
             return []
         goes, folder = self.layout.in_partitions(partitions), F.col(self.layout.folder_column)
-        by_load = self._scan(state, loads, None).groupBy("load")
-        found = by_load.agg(F.count_if(~goes), F.collect_set(F.when(goes, folder))).collect()
+        sizes = self._scan(state, loads, None).groupBy("load", folder).agg(F.count("*").alias("_rows"))
+        left = F.sum(F.when(~goes, F.col("_rows"))).alias("rows")
+        found = sizes.groupBy("load").agg(left, F.collect_set(F.when(goes, folder)).alias("gone")).collect()
         named = {load["name"]: load for load in loads}
         return [
             named[name] | {"rows": rows, "replaced": [*named[name].get("replaced", ()), *gone]}
