@@ -1,8 +1,10 @@
 """Rewriting parts of a stored table: to merge small files, or to take rows out."""
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealvault.operators.joins import collect_small, with_keys_in, without_keys_in
@@ -12,6 +14,8 @@ from dealvault.sources.tables import Table
 
 MAX_PARTITIONS = 100_000
 TARGET_FILE_BYTES = 128 * 2**20
+# Several tasks per core even out partitions of different sizes.
+TASKS_PER_CORE = 4
 
 
 def with_file(rows: DataFrame) -> DataFrame:
@@ -32,14 +36,11 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
     fragmented = sizes.where(f"files > 1 AND 2 * bytes <= files * {target_bytes:d}").drop("files")
     if layout.streamed or not (sizes := dict(collect_small(fragmented, MAX_PARTITIONS, "partitions"))):
         return False
-    is_large = partition.isin([name for name, size in sizes.items() if size > target_bytes])
     expected = []
 
     def arranged(rows: DataFrame) -> DataFrame:
         expected.append(rows.count())
-        # The hash lets a range end inside a key that holds a large share of the rows.
-        place = F.when(is_large, F.struct(*layout.order, F.xxhash64(*rows.columns)))
-        return rows.repartitionByRange(math.ceil(sum(sizes.values()) / target_bytes), partition, place)
+        return _dealt_to_writers(rows, partition, layout.order, sizes, target_bytes)
 
     load = table.rewrite(arranged, partitions=list(sizes) if layout.partition else None, rebalance=False)
     if [load.row_count] != expected:
@@ -72,3 +73,22 @@ def compact_deals(table: Table) -> DataFrame:
         F.sum("revenue_total").cast(AMOUNT_TOTAL).alias("revenue_total"),
     )
     return totals.join(before, "deal_name").join(after, "deal_name")
+
+
+def _dealt_to_writers(
+    rows: DataFrame, partition: Column, order: Sequence[str], sizes: dict, target_bytes: int
+) -> DataFrame:
+    """Partitions that fit one file are spread whole over all cores; larger ones get a task per file."""
+    large = {name: size for name, size in sizes.items() if size > target_bytes and name is not None}
+    small = [size for name, size in sizes.items() if name not in large]
+    is_large, shares = F.coalesce(partition.isin(list(large)), F.lit(False)), []
+    if large:
+        # The hash lets a range end inside a key that holds a large share of the rows.
+        place = F.struct(*order, F.xxhash64(*rows.columns))
+        tasks = math.ceil(sum(large.values()) / target_bytes)
+        shares.append(rows.where(is_large).repartitionByRange(tasks, partition, place))
+    if small:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(len(small), TASKS_PER_CORE * max(cores, math.ceil(sum(small) / target_bytes)))
+        shares.append(rows.where(~is_large).repartition(tasks, partition))
+    return reduce(DataFrame.union, shares)
