@@ -46,10 +46,14 @@ def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns.
 
     The few keys of a micro-batch are broadcast, so a large table is not shuffled, and their range
-    goes into the scan, which then skips the row groups of older offsets and load dates.
+    goes into the scan, which then skips the row groups of older offsets and load dates. With more
+    keys than that, only the rows that pass a Bloom filter of them are shuffled.
     """
     keys, count, in_range = _with_key_range(keys.distinct(), keys.columns)
-    return _filter_by(rows.where(in_range), keys, count, "left_semi") if count else rows.limit(0)
+    if not count:
+        return rows.limit(0)
+    rows = rows.where(in_range)
+    return _filter_by(_sieved(rows, keys) if count > BROADCAST_ROWS else rows, keys, count, "left_semi")
 
 
 def without_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def without_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def absent_from(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
     """The rows whose key, which is never null, the table does not hold. Repeats all stay.
 
-    The table's keys are shuffled only if both sides are large.
+    The table's keys are shuffled only if both sides are large, and the rows only if it may hold many of them.
     """
     at_most = table.stored_rows()
     if not at_most:
@@ -70,9 +74,9 @@ def absent_from(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame
     if at_most > BROADCAST_ROWS:
         rows, count, in_range = _with_key_range(rows, keys)
         stored = stored.where(in_range)
-        if count <= BROADCAST_ROWS:
-            stored, at_most = _filter_by(stored, rows.select(*keys), count, "left_semi"), count
-        stored = stored.distinct()
+        if count > BROADCAST_ROWS:
+            return without_keys_in(rows, _sieved(stored, rows.select(*keys)))
+        stored, at_most = _filter_by(stored, rows.select(*keys), count, "left_semi").distinct(), count
     return _filter_by(rows, stored, at_most, "left_anti")
 
 
@@ -95,6 +99,19 @@ def _with_key_range(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, in
     return rows, tally.rows, reduce(operator.and_, tests)
 
 
+def _sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that agree with a row of ``keys``, and few others. A key sets three bits in one word of 64."""
+    if rows.select(*keys.columns).dtypes != keys.dtypes:
+        # Equal values of different types hash differently.
+        return rows
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod(shiftright({digest}, 18), {max(BROADCAST_ROWS, 1):d})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12)))
+    words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_agree = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_agree, "left_semi")
+
+
 def _filter_by(rows: DataFrame, keys: DataFrame, at_most: int, how: str) -> DataFrame:
     fixed_width = all(isinstance(key.dataType, (NumericType, TimestampNTZType)) for key in keys.schema)
     if fixed_width and at_most <= BROADCAST_ROWS:

@@ -14,6 +14,7 @@ from dealvault.cdc.messages import DELETE, UPSERT, has_status
 from dealvault.cdc.topic import MAX_POSITIONS, VAULT_GROUP, committed_positions, current_positions
 from dealvault.functions.times import instant
 from dealvault.operators.joins import collect_small
+from dealvault.schemas import MESSAGE_ID
 from dealvault.session import job_folder, local_rows
 from dealvault.sources.files import SmallFiles
 from dealvault.sources.inputs import Positions, before, read_input, read_landed, stream_input
@@ -94,7 +95,9 @@ class Backlog:
             # Such a run leaves part of a file unread, so it must not mark the file as done for later ones.
             checkpoint += "_" + hashlib.sha256(repr(sorted(start.items())).encode()).hexdigest()[:16]
             stream = stream.where(before(self._pinned(checkpoint, end)))
-        self.consumer.run(stream, before(start), checkpoint)
+        # The messages of one run lie side by side in a few of the topic's files, and parsing them is costly.
+        tasks = max(self.warehouse.spark.sparkContext.defaultParallelism, self.messages.rdd.getNumPartitions())
+        self.consumer.run(stream.repartition(tasks, *MESSAGE_ID), before(start), checkpoint)
         self.warehouse.catch_up()
         self.consumer.publish_positions(self.group)
         return _per_partition(self.consumer.staged_changes().where(~before(start)), F.count("*"))

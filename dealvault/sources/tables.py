@@ -170,6 +170,12 @@ class Table:
         rows = self._scan(state, [load for load in state["loads"] if load["version"] > after], partitions)
         return rows.selectExpr(*state["columns"], *["load"] * with_load)
 
+    def read_through(self, version: int) -> DataFrame:
+        """The rows that ``read(after=version)`` leaves out."""
+        state = self._state()
+        loads = [load for load in state["loads"] if load["version"] <= version]
+        return self._scan(state, loads, None).selectExpr(*state["columns"])
+
     def write(self, rows: DataFrame) -> Load:
         """Write rows to be appended."""
         if len(loads := self._state()["loads"]) >= MAX_LOADS and not self.layout.streamed:

@@ -87,12 +87,15 @@ def affected_versions(history: UpsertTable, satellite: DataFrame) -> DataFrame:
 
     ``since`` is that earliest date, and ``was`` a stored version's place so far.
     """
-    was = F.struct("revision", "load_date", "version_no", "load_end_date").alias("was")
-    stored = with_keys_in(history.read().select(*PRODUCT_VERSION, was), satellite.select("product_hash_key"))
+    place = ["load_date", "version_no", "load_end_date"]
+    stored = history.read().select(*PRODUCT_VERSION, "revision", *place)
+    stored = with_keys_in(stored, satellite.select("product_hash_key"))
+    # A version has one row per revision. Unlike a struct, single columns are aggregated without sorting.
+    latest = F.struct(*(F.max_by(name, "revision").alias(name) for name in place))
     timeline = materialize(
         stored.unionByName(satellite.selectExpr(*PRODUCT_VERSION, "load_date AS offered_date"), True)
         .groupBy(*PRODUCT_VERSION)
-        .agg(F.max("was").alias("was"), F.max("offered_date").alias("offered_date"))
+        .agg(F.when(F.count("revision") > 0, latest).alias("was"), F.max("offered_date").alias("offered_date"))
     )
     earliest = F.min(F.least("was.load_date", "offered_date")).alias("since")
     since = timeline.where("offered_date IS NOT NULL").groupBy("product_hash_key").agg(earliest)

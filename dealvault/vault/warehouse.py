@@ -8,9 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealvault.functions.hashing import with_hashes
 from dealvault.operators.joins import absent_from, with_keys_in
-from dealvault.schemas import STAGING_TYPES
+from dealvault.schemas import PRODUCT_ID, STAGING_TYPES
 from dealvault.session import concurrently, materialize
 from dealvault.sources.compaction import remove_rows
 from dealvault.sources.files import SmallFiles
@@ -76,14 +75,14 @@ class Warehouse:
         loads = concurrently(self.spark, [partial(self._write, model, views[model.view]) for model in models])
         return {model: load.commit() for model, load in zip(models, loads)}
 
-    def refresh(self, staged: DataFrame, seen: DataFrame, **progress: object) -> dict[Model, Load]:
-        """``extend`` all tables as a run over ``seen`` would, and repair the history.
+    def refresh(self, staged: DataFrame, earlier: DataFrame, **progress: object) -> dict[Model, Load]:
+        """``extend`` all tables as a run over ``earlier`` and ``staged`` would, and repair the history.
 
-        ``staged`` is the part of ``seen`` that earlier runs have not had. Of the rest, only the rows of
-        versions that come again can matter. The tables are written side by side but appear in order:
-        hubs, link, satellites, history. After a stop in between, the same call adds what is missing.
+        ``earlier`` is what earlier runs have had. Of that, only the rows of versions that come again
+        can matter. The tables are written side by side but appear in order: hubs, link, satellites,
+        history. After a stop in between, the same call adds what is missing.
         """
-        views = self._views(staged, MODELS, self._with_earlier_loads(staged, seen))
+        views = self._views(staged, MODELS, self._with_earlier_loads(staged, earlier))
         writes = [partial(self._write, model, views[model.view]) for model in MODELS]
         writes.append(lambda: self.history.write(history_changes(self.history, views[SAT_PRODUCT.view])))
         *loads, history = concurrently(self.spark, writes)
@@ -98,14 +97,14 @@ class Warehouse:
             self.extend(staged)
             self.rebuild_history()
         else:
-            self.refresh(staged, staged)
+            self.refresh(staged, staged.limit(0))
 
     def catch_up(self) -> None:
         """Follow what staging has gained, and what was withdrawn from it, since the last complete catch-up."""
         done, latest = self.history.progress.get("staging_version", 0), self.staging.version
         # Even an empty first load creates the tables.
         if self.staging.stored_rows(done) or (latest and not self.history.exists):
-            self.refresh(self.staging.read(done), self.staging.read(), staging_version=latest)
+            self.refresh(self.staging.read(done), self.staging.read_through(done), staging_version=latest)
         done, latest = self.history.progress.get("withdrawals_version", 0), self.withdrawals.version
         if self.withdrawals.stored_rows(done):
             self._withdraw(self.withdrawals.read(done), withdrawals_version=latest)
@@ -142,14 +141,14 @@ class Warehouse:
             integrity.verify(vault)
             passed.create(state, b"")
 
-    def _with_earlier_loads(self, staged: DataFrame, seen: DataFrame) -> DataFrame:
-        """Add the rows of ``seen`` whose versions come again. If none does, ``seen`` is not read."""
+    def _with_earlier_loads(self, staged: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Add the rows of ``earlier`` whose versions come again."""
         if not self.history.exists:
             return staged
-        offered = with_hashes(staged, *PRODUCT_VERSION).select(*PRODUCT_VERSION)
-        known = with_keys_in(self.history.read().select(*PRODUCT_VERSION), offered)
-        earlier = with_keys_in(with_hashes(seen, *PRODUCT_VERSION), known)
-        return staged.select(*STAGING_TYPES).union(earlier.select(*STAGING_TYPES))
+        # Equal for all rows of a version, and far cheaper than the vault's hashes.
+        version = F.xxhash64(PRODUCT_ID, F.coalesce("product_name", F.lit("")), "price", "revenue").alias("version")
+        again = with_keys_in(earlier.select(*STAGING_TYPES, version), staged.select(version))
+        return staged.select(*STAGING_TYPES).union(again.select(*STAGING_TYPES))
 
     def _withdraw(self, withdrawn: DataFrame, **progress: object) -> None:
         """Leave the vault as if these rows had never been staged. Every step can be repeated."""
