@@ -9,7 +9,7 @@ from dealvault.session import job_folder, local_rows
 from dealvault.sources.inputs import read_input
 from dealvault.vault.history import HISTORY
 from dealvault.vault.models import HUB_PRODUCT, MODELS, SAT_PRODUCT
-from dealvault.vault.staging import monthly_loads
+from dealvault.vault.staging import stored_monthly_loads
 from dealvault.vault.warehouse import Warehouse
 
 LAYERS = [*dict.fromkeys(model.layer for model in MODELS), "history"]
@@ -68,7 +68,7 @@ def vault_incremental_refresh(spark: SparkSession, data_dir: str, location: str
     """Refresh the vault once per month of loads; gives what each run added to each table."""
     warehouse = Warehouse(spark, job_folder(spark, location))
     report = []
-    for month, staged, seen in monthly_loads(read_input(spark, data_dir, "stg_products")):
-        for model, load in warehouse.refresh(staged, seen).items():
+    for month, staged, earlier in stored_monthly_loads(read_input(spark, data_dir, "stg_products")):
+        for model, load in warehouse.refresh(staged, earlier).items():
             report.append((month, model.name, load.row_count, load.table.stored_rows()))
     return local_rows(spark, report, REFRESH_REPORT)

@@ -16,7 +16,7 @@ from dealvault.schemas import AMOUNT_TOTAL, BUSINESS, FIGURES, LINK, PRODUCT_ID,
 from dealvault.session import job_folder
 from dealvault.sources.files import SmallFiles
 from dealvault.sources.inputs import read_input, read_landed
-from dealvault.sources.tables import Load, Table, by_deal, require_columns
+from dealvault.sources.tables import Layout, Load, Table, by_deal, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +127,22 @@ def monthly_loads(staged: DataFrame) -> Iterator[tuple[str, DataFrame, DataFrame
         yield first.isoformat()[:7], seen.where(loaded >= instant(first)), seen
 
 
+def stored_monthly_loads(staged: DataFrame) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+    """Per month of ``monthly_loads``: its yyyy-MM, its rows, and the rows of earlier months.
+
+    For runs that read all columns several times. The rows are first copied into a folder per month, so
+    that a run scans no later months, and into a file per core at least, however they had landed.
+    """
+    spark, month = staged.sparkSession, F.substring(F.col("load_date").cast("date").cast("string"), 1, 7)
+    copy = Table(spark, f"{job_folder(spark, None)}/monthly_loads", Layout([PRODUCT_ID], "month", rebalance=False))
+    tasks = max(spark.sparkContext.defaultParallelism, staged.rdd.getNumPartitions())
+    dealt = staged.repartition(tasks, PRODUCT_ID, "price", "revenue", "load_date")
+    copy.append(dealt.withColumn("month", month))
+    rows = copy.read()
+    for name, _, _ in monthly_loads(staged):
+        yield name, rows.where(F.col("month") == name).drop("month"), rows.where(F.col("month") < name).drop("month")
+
+
 def staging_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three hash keys and two change fingerprints of every staged row."""
     staged = read_input(spark, data_dir, "stg_products")
