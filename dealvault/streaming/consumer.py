@@ -136,12 +136,15 @@ class ChangeConsumer:
         mark_types = {"deal_name": "string", "mark": "timestamp_ntz"}
         # There is one mark per deal of the workbook.
         marks = F.broadcast(local_rows(self.spark, list(deal_marks(self.staging).items()), mark_types))
-        digest = F.when(F.col("change_timestamp") <= F.col("mark"), content_digest())
-        offers = rows.join(marks, "deal_name", "left").withColumn("digest", digest)
-        early = offers.where("change_timestamp <= mark").select(PRODUCT_ID, "product_hash_diff")
-        similar = with_keys_in(self.staging.read().where(F.col("record_source") == INITIAL_LOAD), early)
+        offers = rows.join(marks, "deal_name", "left")
+        is_early = F.coalesce(F.col("change_timestamp") <= F.col("mark"), F.lit(False))
+        early = offers.where(is_early).withColumn("digest", content_digest())
+        from_source = self.staging.read().where(F.col("record_source") == INITIAL_LOAD)
+        similar = with_keys_in(from_source, early.select(PRODUCT_ID, "product_hash_diff"))
         loaded = similar.select("deal_name", content_digest().alias("digest"), F.lit(True).alias("is_loaded"))
-        return SideTable(loaded.distinct()).add_to(offers, ["deal_name", "digest"])
+        # Later changes skip the join: having no digest, all those of a deal would meet in one task.
+        compared = materialize(SideTable(loaded.distinct()).add_to(early, ["deal_name", "digest"]))
+        return compared.unionByName(offers.where(~is_early), allowMissingColumns=True)
 
 
 def _batch_id(batch: Batch) -> Column:
