@@ -23,7 +23,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 # A code point that Unicode reserves for use inside programs.
 MARK = "\ufdd0"
-STRING = r'"(?:[^"\\]++|\\.)*+"'
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # Each pattern goes on from its last match and steps over whole strings, so it never looks inside one.
 NEXT_FRACTION = (
     rf'\G((?:{STRING}|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE]))*+)'
@@ -71,7 +71,8 @@ def open_messages(messages: DataFrame, before_fields: Collection[str] = DELETE_F
 def as_written(field: Column) -> Column:
     """The text of a parsed field, with its fractions as the message has them."""
     unquoted = F.replace(F.replace(field, F.lit(f'"{MARK}')), F.lit(f'{MARK}"'))
-    return F.replace(unquoted, F.lit(MARK))
+    # One search is far cheaper than three replacements that find nothing.
+    return F.when(field.contains(MARK), F.replace(unquoted, F.lit(MARK))).otherwise(field)
 
 
 def with_record_fields(opened: DataFrame, hide_strings: bool = False) -> DataFrame:

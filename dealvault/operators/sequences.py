@@ -129,12 +129,13 @@ def _find_cuts(rows: DataFrame, count: int, keys: Sequence[str], order: list[str
 
 def _with_slice(rows: DataFrame, order: list[str], most: int) -> DataFrame:
     """Replace ``_cuts`` by the number of cuts at or before the row, found by binary search."""
-    rows = rows.withColumn("_slice", F.lit(0))
+    # Building the struct at every step would make the generated method too large for the JVM to compile.
+    rows = with_evaluated(rows, _place=F.struct(*order)).withColumn("_slice", F.lit(0))
     for bit in reversed(range(most.bit_length())):
         further = F.col("_slice") + (1 << bit)
-        reached = F.try_element_at("_cuts", further) <= F.struct(*order)
+        reached = F.try_element_at("_cuts", further) <= F.col("_place")
         rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    found = rows.drop("_cuts").withColumnRenamed("_slice", "_found")
+    found = rows.drop("_cuts", "_place").withColumnRenamed("_slice", "_found")
     return with_evaluated(found, _slice=F.col("_found"))
 
 
